@@ -1,0 +1,12 @@
+"""Every exact query that reads HTML or CSV returns the same rows as a row-by-row version of it."""
+
+import pytest
+
+from hirelake.queries.catalog import find_queries
+from tests.brute_force import BruteForce
+from tests.support import assert_same_rows
+
+
+@pytest.mark.parametrize("name", [name for name in vars(BruteForce) if not name.startswith("_")])
+def test_query_matches_brute_force(spark, data_dir, name):
+    assert_same_rows(find_queries()[name](spark, data_dir), list(getattr(BruteForce(data_dir), name)()))

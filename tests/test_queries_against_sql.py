@@ -1,0 +1,18 @@
+"""Every query that plain SQL can state returns the same columns, types and rows as that SQL."""
+
+import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from hirelake.queries import sql
+from hirelake.queries.catalog import find_queries
+from tests.support import assert_same_rows, run_sql
+
+STATEMENTS = sql.statements()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(spark, data_dir, name):
+    expected = run_sql(data_dir, STATEMENTS[name])
+    result = find_queries()[name](spark, data_dir)
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert_same_rows(result, expected.to_pylist())
