@@ -3,9 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CURRENCY = "EUR|€"
 _NUMBER = r"[0-9]{1,3}(?:[, \u00a0][0-9]{3}){1,2}|[0-9]{1,9}"
-_RANGE = rf"(?=[0-9])(?<![0-9])({_NUMBER}) ?[-–] ?({_NUMBER}) (?:{CURRENCY}) per (month|year)"
+_RANGE = rf"(?=[0-9])(?<![0-9])({_NUMBER}) ?[-–] ?({_NUMBER}) (?:EUR|€) per (month|year)"
+
+
+def names_currency(text: Column) -> Column:
+    """Whether a text has either spelling of the currency."""
+    return text.contains("EUR") | text.contains("€")
 
 
 def pay_phrase(text: Column | str) -> Column:

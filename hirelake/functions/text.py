@@ -7,8 +7,9 @@ from pyspark.sql.types import StringType
 
 # Unicode white space together with the separators U+001C to U+001F: what Python's str.strip removes.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-# Regular expression class members for "a letter or a digit".
-WORD_CHARACTERS = r"\p{L}\p{Nd}"
+_WHITE_SPACE_RUN = r"[\t-\r\x1c-\x1f\x85\p{Z}]++"
+# The regular expression for any Unicode letter or decimal digit.
+WORD_CHARACTERS = r"\p{javaLetterOrDigit}"
 
 
 def as_column(value: Column | str) -> Column:
@@ -28,7 +29,7 @@ def strip_text(text: Column | str) -> Column:
 
 def tidy_text(text: Column | str) -> Column:
     """Turn each run of white space into one space and strip the ends."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, _WHITE_SPACE_RUN, " "))
 
 
 def fold_text(text: Column | str) -> Column:
@@ -53,8 +54,7 @@ def join_lines(lines: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits in a text, in order. Null gives none."""
-    pieces = F.split(F.lower(F.coalesce(as_column(text), F.lit(""))), f"[^{WORD_CHARACTERS}]+")
-    return F.array_remove(pieces, "")
+    return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(f"{WORD_CHARACTERS}++"), 0)
 
 
 def sha256(text: Column | str) -> Column:

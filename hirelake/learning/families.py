@@ -1,12 +1,12 @@
 """Job families found from the skills that postings ask for, whatever their titles say."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.skew import balanced_join
-from hirelake.operators.terms import skill_dictionary, skill_sets
+from hirelake.operators.terms import skill_sets
 from hirelake.sources.scratch import materialize
 
 
@@ -20,9 +20,7 @@ def skill_clusters(postings: DataFrame, skill_terms: DataFrame, clusters: int =
     if sets.isEmpty():
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
-        # The vocabulary is the hand-kept dictionary, which does not grow with the postings.
-        vocabulary = sorted(skill_dictionary(skill_terms).agg(F.collect_set("skill")).first()[0])
-        counted = CountVectorizerModel.from_vocabulary(vocabulary, "skills", "present").transform(points)
+        counted = CountVectorizer(inputCol="skills", outputCol="present").fit(points).transform(points)
         vectors = materialize(Normalizer(inputCol="present", outputCol="features").transform(counted).drop("present"))
         k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", tol=0.005, seed=seed)
         assigned = k_means.fit(vectors).transform(vectors).drop("features")
@@ -40,14 +38,10 @@ def _with_distance(points: DataFrame) -> DataFrame:
     sizes = points.groupBy("cluster_no").agg(F.sum("weight").alias("size"))
     sums = entries.groupBy("cluster_no", "skill").agg(F.sum(F.col("value") * F.col("weight")).alias("sum"))
     mean = F.col("sum") / F.col("size")
-    means = (
-        sums.join(sizes, "cluster_no")
-        .groupBy("cluster_no")
-        .agg(F.map_from_entries(F.collect_list(F.struct("skill", mean))).alias("mean"), F.sum(mean * mean).alias("norm"))
-    )
+    vector = F.map_from_entries(F.collect_list(F.struct("skill", mean))).alias("mean")
+    means = sums.join(sizes, "cluster_no").groupBy("cluster_no").agg(vector, F.sum(mean * mean).alias("norm"))
     along = F.aggregate("skills", F.lit(0.0), lambda total, skill: total + F.col("mean")[skill])
     squared = 1 - 2 * along / F.sqrt(F.size("skills")) + F.col("norm")
-    # One row per cluster, with at most one entry per dictionary skill.
-    return points.join(F.broadcast(means), "cluster_no").select(
+    return balanced_join(points, means, ["cluster_no"]).select(
         "skills", "cluster_no", F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance")
     )

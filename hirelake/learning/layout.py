@@ -1,9 +1,10 @@
 """Finding the description again after the site has changed its layout."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import sha256, words
+from hirelake.functions.text import empty_to_null, sha256, words
+from hirelake.operators.captures import usable
 from hirelake.operators.extraction import attribute, every, extract, record, span, tag_name, text, text_after_tags
 from hirelake.operators.keyed import union_all
 from hirelake.operators.postings import DESCRIPTION_PATH, content_text
@@ -12,6 +13,7 @@ from hirelake.sources.scratch import materialize
 
 # Weights are whole numbers, so that an element and a bare wrapper around it score exactly the same.
 _FULL_WEIGHT = 1000
+_ELEMENTS = every("*", record(span=span(), tag=tag_name(), id=attribute("id"), classes=attribute("class")))
 
 
 def propose_description_paths(pages: DataFrame, path: str = DESCRIPTION_PATH, min_words: int = 8) -> DataFrame:
@@ -22,50 +24,73 @@ def propose_description_paths(pages: DataFrame, path: str = DESCRIPTION_PATH, mi
     that is worth ``min_words`` description words, so sign-in pages abstain. A proposed path can be
     given to any job that takes a description path.
     """
-    read = extract(pages.select("html").filter(F.col("html") != ""), "html", keep_html=True, inside=content_text(path), whole=text(" "))
-    readable = F.isnotnull("inside")
-    read = materialize(read.withColumns({"html": F.when(~readable, F.col("html")), "whole": F.when(readable, F.col("whole"))}))
+    read = extract(usable(pages).select("html"), "html", keep_html=True, inside=content_text(path), whole=text("\n"))
+    outside = F.replace(F.col("whole"), F.col("inside")).alias("outside")
+    read = materialize(read.select("inside", outside, F.when(F.isnull("inside"), F.col("html")).alias("html")))
 
-    element = record(span=span(), tag=tag_name(), id=attribute("id"), classes=attribute("class"))
-    unreadable = read.select("html", sha256("html").alias("page")).dropna().dropDuplicates(["page"])
-    outlines = materialize(extract(unreadable, "html", elements=every("*", element), texts=text_after_tags()))
+    unreadable = read.select("html", sha256("html").alias("page")).dropna(subset="html").dropDuplicates(["page"])
+    outlines = materialize(extract(unreadable, "html", elements=_ELEMENTS, texts=text_after_tags()))
 
-    best = _best_elements(outlines, _word_weights(read.filter(readable)))
-    votes = outlines.join(best.filter(F.col("score") >= min_words * _FULL_WEIGHT), "page")
-    return votes.groupBy(_path_to(F.col("start")).alias("path")).agg(
-        F.count("*").alias("page_count"), (F.avg("score") / _FULL_WEIGHT).alias("mean_score")
-    ).withColumn("unreadable_share", F.col("page_count") / outlines.agg(F.count("*")).scalar())
+    best = _best_elements(outlines, _word_weights(read)).filter(F.col("score") >= min_words * _FULL_WEIGHT)
+    paths = _shared_paths(outlines.join(best, "page").select("score", _ancestry(F.col("start")).alias("chain")))
+    return paths.withColumn("unreadable_share", F.col("page_count") / outlines.agg(F.count("*")).scalar())
 
 
-def _word_weights(readable: DataFrame) -> DataFrame:
+def _word_weights(read: DataFrame) -> DataFrame:
     """From the full weight for words seen only in descriptions down to its negative for those never there."""
-    found = readable.unpivot([], ["inside", "whole"], "part", "text").select("part", F.explode(words("text")).alias("word"))
-    inside, whole = (F.count_if(F.col("part") == part) for part in ("inside", "whole"))
-    return found.groupBy("word").agg(F.round(_FULL_WEIGHT * (2 * F.try_divide(inside, whole) - 1)).cast("bigint").alias("weight"))
+    parts = read.dropna(subset="inside").unpivot([], ["inside", "outside"], "part", "text")
+    sign = F.when(F.col("part") == "inside", _FULL_WEIGHT).otherwise(-_FULL_WEIGHT)
+    found = parts.withColumn("sign", sign).select("sign", F.explode(words("text")).alias("word"))
+    return found.groupBy("word").agg(F.avg("sign").cast("bigint").alias("weight"))
 
 
 def _best_elements(outlines: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(page, start, score)``. An element's score is the page's running weight at its end less that at its start."""
-    page_words = outlines.select("page", F.posexplode("texts").alias("at", "text"))
-    page_words = page_words.select("page", "at", F.explode(words("text")).alias("word"))
-    edges = outlines.select("page", F.inline("elements.span")).withColumn("element", F.col("start"))
+    """``(page, score, start)``. An element scores the page's running weight at its end less that at its start."""
+    texts = outlines.select("page", F.posexplode("texts").alias("at", "text"))
+    page_words = texts.select("page", "at", F.explode(words("text")).alias("word"))
+    spans = outlines.select("page", F.inline("elements.span")).withColumn("element", F.col("start"))
     events = union_all(
         balanced_join(page_words, weights, ["word"]).groupBy("page", "at").agg(F.sum("weight").alias("weight")),
-        edges.unpivot(["page", "element"], ["start", "stop"], "edge", "at"),
+        spans.unpivot(["page", "element"], ["start", "stop"], "edge", "at"),
+    )
+    before = Window.partitionBy("page").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    signed = F.sum("weight").over(before) * F.when(F.col("edge") == "stop", 1).otherwise(-1)
+    return (
+        events.withColumn("signed", signed)
+        .dropna(subset="edge")
+        .groupBy("page", F.col("element").alias("start"))
+        .agg(F.sum("signed").alias("score"))
+        .groupBy("page")
+        .agg(F.max(F.struct("score", "start")).alias("best"))
+        .select("page", "best.*")
     )
-    so_far = F.sum("weight").over(Window.partitionBy("page").orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
-    signed = events.withColumn("so_far", so_far * F.when(F.col("edge") == "stop", 1).otherwise(-1)).dropna(subset="edge")
-    scores = signed.groupBy("page", "element").agg(F.sum("so_far").alias("score"))
-    best = scores.groupBy("page").agg(F.max(F.struct("score", F.col("element").alias("start"))).alias("best"))
-    return best.select("page", "best.*")
 
 
-def _path_to(start):
-    """The child steps down to the element at ``start`` from its nearest ancestor that has an id."""
+def _ancestry(start: Column) -> Column:
+    """The elements down to the one at ``start``, from the innermost of them that has an id."""
     chain = F.filter("elements", lambda e: (e["span"]["start"] <= start) & (start < e["span"]["stop"]))
+    top = F.array_max(F.transform(chain, lambda element, index: F.when(element["id"] != "", index).otherwise(0)))
+    return F.slice(chain, top + 1, F.size("elements"))
+
+
+def _shared_paths(votes: DataFrame) -> DataFrame:
+    """One path per sequence of tags, with the classes that all its pages have at each step."""
+    tags = F.transform("chain", lambda element: F.concat_ws("#", element["tag"], empty_to_null(element["id"])))
+    steps = votes.select(tags.alias("tags"), "score", F.posexplode("chain.classes").alias("depth", "classes"))
+    # The empty class is on every step of every page, which makes its rows the path's totals.
+    names = F.array_union(F.lit([""]), F.split(F.coalesce("classes", F.lit("")), r"\s+"))
+    counts = (
+        steps.withColumn("name", F.explode(names))
+        .groupBy("tags", "depth", "name")
+        .agg(F.count("*").alias("page_count"), (F.avg("score") / _FULL_WEIGHT).alias("mean_score"))
+    )
+    totals = counts.filter("depth = 0 and name = ''").select("tags", "page_count")
+    shared = counts.join(totals, ["tags", "page_count"]).groupBy("tags", "page_count")
+    shared = shared.agg(
+        F.sort_array(F.collect_list(F.struct("depth", "name"))).alias("kept"), F.max("mean_score").alias("mean_score")
+    )
 
-    def step(element):
-        classes = F.sort_array(F.array_remove(F.split(element["classes"], r"\s+"), ""))
-        return F.concat_ws(".", F.concat_ws("#", element["tag"], F.nullif(element["id"], F.lit(""))), classes)
+    def step(tag: Column, depth: Column) -> Column:
+        return F.concat(tag, F.array_join(F.filter("kept", lambda kept: kept["depth"] == depth)["name"], "."))
 
-    return F.regexp_replace(F.array_join(F.transform(chain, step), " > "), r"\A.* > (?=[^ .]*#)", "")
+    return shared.select(F.array_join(F.transform("tags", step), " > ").alias("path"), "page_count", "mean_score")

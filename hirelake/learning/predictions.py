@@ -2,14 +2,15 @@
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.pay import CURRENCY, pay_fields, pay_phrase
+from hirelake.functions.pay import names_currency, pay_fields, pay_phrase
 from hirelake.functions.text import join_lines, split_lines, words
 from hirelake.learning.training import field_words, hash_tokens, predict_labels, split_by_posting
-from hirelake.operators.extraction import extract, spread
+from hirelake.operators.extraction import extract
 from hirelake.operators.postings import FACTS, content_text, fact
+from hirelake.operators.skew import spread
 from hirelake.sources.scratch import materialize
 
 
@@ -42,19 +43,17 @@ def estimate_pay(postings: DataFrame) -> DataFrame:
     A sparse linear model is fitted to the logarithm of pay, since level and place act as factors.
     Stated amounts and estimates are held to the middle 98% of the train rows, against typing errors.
     """
-    unpriced = join_lines(F.filter(split_lines("raw_text"), lambda line: ~line.rlike(CURRENCY)))
-    rows = spread(postings).withColumn("phrase", pay_phrase("raw_text")).select(
-        "posting_id",
-        pay_fields("phrase")["monthly_mid"].alias("stated_pay"),
-        F.concat(field_words("job_title"), field_words("location"), words(unpriced)).alias("tokens"),
-    )
+    unpriced = join_lines(F.filter(split_lines("raw_text"), lambda line: ~names_currency(line)))
+    tokens = F.concat(field_words("job_title"), field_words("location"), words(unpriced))
+    rows = spread(postings).withColumn("phrase", pay_phrase("raw_text"))
+    rows = rows.select("posting_id", pay_fields("phrase")["monthly_mid"].alias("stated_pay"), tokens.alias("tokens"))
     rows = materialize(hash_tokens(rows.withColumn("split", split_by_posting("stated_pay")), 1 << 13))
     train, kept = rows.filter(F.col("split") == "train"), ["posting_id", "stated_pay", "split"]
     bounds = train.approxQuantile("stated_pay", [0.01, 0.99], 0.001)
     if not bounds:
         return rows.select(*kept, F.lit(None).cast("double").alias("estimated_pay"))
 
-    def clamp(pay):
+    def clamp(pay: Column) -> Column:
         return F.least(F.greatest(pay, F.lit(bounds[0])), F.lit(bounds[1]))
 
     regression = LinearRegression(regParam=0.002, elasticNetParam=1.0, maxIter=20, solver="l-bfgs")

@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import WORD_CHARACTERS, fold_text
-from hirelake.operators.edit_join import close_pairs
+from hirelake.operators.edit_join import both_ways, close_pairs
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import listing_keys
 from hirelake.operators.skew import balanced_join
 from hirelake.sources.scratch import materialize
 
-ABBREVIATIONS = {"sr": "senior", "snr": "senior", "jr": "junior", "mgr": "manager", "eng": "engineer", "dev": "developer"}
+ABBREVIATIONS = {
+    "dev": "developer",
+    "eng": "engineer",
+    "jr": "junior",
+    "mgr": "manager",
+    "snr": "senior",
+    "sr": "senior",
+}
 LEVELS = {
     "intern": "trainee",
     "trainee": "trainee",
@@ -47,7 +54,9 @@ def standard_roles(sightings: DataFrame, postings: DataFrame, min_uses: int = 3)
     """
     used = union_all(listing_keys(sightings).distinct(), listing_keys(postings))
     titles = used.dropna(subset="job_title").groupBy("job_title").agg(F.count("*").alias("uses"))
-    titles = materialize(titles.withColumn("core", _core_words(fold_text("job_title"))))
+    # Folding would turn a line break, which sets off an add-on like a comma does, into a space.
+    folded = titles.withColumn("core", fold_text(F.translate("job_title", "\n", ",")))
+    titles = materialize(folded.withColumn("core", _core_words(F.col("core"))))
 
     cores = titles.filter(F.size("core") > 0).groupBy("core").agg(F.sum("uses").alias("uses"))
     stems = materialize(_without_modifiers(cores))
@@ -95,9 +104,8 @@ def _without_modifiers(cores: DataFrame) -> DataFrame:
 
 def _roles(stems: DataFrame, min_uses: int) -> DataFrame:
     """``(stem, role, matched_by)`` for the stems that can be given a role."""
-    pairs = close_pairs(stems, [], "stem")
-    near = pairs.select(F.inline(F.arrays_zip(F.array("text_a", "text_b"), F.array("text_b", "text_a"))))
-    typos = near.toDF("stem", "role").join(stems, "stem").join(stems.toDF("role", "role_uses"), "role")
+    near = both_ways(close_pairs(stems, [], "stem", anchor=F.col("uses") >= min_uses), "stem", "role")
+    typos = near.drop("edits").join(stems, "stem").join(stems.toDF("role", "role_uses"), "role")
 
     stem_words = F.split("stem", " ")
     spans = stems.withColumn("start", F.explode(F.sequence(F.lit(1), F.size(stem_words))))

@@ -10,6 +10,7 @@ from hirelake.functions.text import words
 from hirelake.sources.scratch import materialize
 
 _HELD_OUT_ONE_IN = 5
+_MOST_CLASSES = 100
 
 
 def split_by_posting(label: str) -> Column:
@@ -25,25 +26,28 @@ def field_words(column: str) -> Column:
 
 def hash_tokens(rows: DataFrame, size: int) -> DataFrame:
     """Replace ``tokens`` by ``features`` that tell which are present. Hashing bounds the model's size."""
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True).transform(rows).drop("tokens")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True)
+    return hashing.transform(rows).drop("tokens")
 
 
 def predict_labels(rows: DataFrame, classifier: ProbabilisticClassifier, feature_count: int) -> DataFrame:
     """Learn ``label`` from the ``tokens`` of the train rows; add ``split``, ``predicted`` and ``confidence``.
 
-    Without train rows, the last two are null.
+    Without train rows, the last two are null. Labels are free text and the model grows with their
+    number, so only the commonest are learned.
     """
-    rows = hash_tokens(rows.withColumn("split", split_by_posting("label")), feature_count)
-    kept = rows.drop("features").columns
-    train = materialize(rows.filter(F.col("split") == "train").select("label", "features"))
-    classes = sorted(train.agg(F.collect_set("label")).first()[0])
-    if len(classes) < 2:
-        only, sure = (classes[0], 1.0) if classes else (None, None)
-        return rows.select(*kept, F.lit(only).cast("string").alias("predicted"), F.lit(sure).cast("double").alias("confidence"))
-
-    model = classifier.fit(train.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1))
-    return model.transform(rows.withColumnRenamed("label", "given")).withColumnRenamed("given", "label").select(
-        *kept,
-        F.lit(classes)[F.col("prediction").cast("int")].alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    rows = materialize(hash_tokens(rows.withColumn("split", split_by_posting("label")), feature_count))
+    train, kept = rows.filter(F.col("split") == "train"), rows.drop("features").columns
+    commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MOST_CLASSES)
+    classes = [row.label for row in commonest.collect()]
+    if len(classes) > 1:
+        class_no = F.array_position(F.lit(classes), F.col("label")) - 1
+        examples = train.select("features", class_no.alias("class_no")).filter("class_no >= 0")
+        rows = classifier.fit(examples, {classifier.labelCol: "class_no"}).transform(rows)
+        predicted = F.lit(classes)[F.col("prediction").cast("int")]
+        confidence = F.array_max(vector_to_array("probability"))
+    else:
+        predicted, confidence = map(F.lit, (classes[0], 1.0) if classes else (None, None))
+    return rows.withColumns({"predicted": predicted.cast("string"), "confidence": confidence.cast("double")}).select(
+        *kept, "predicted", "confidence"
     )

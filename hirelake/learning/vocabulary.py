@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.edit_join import close_pairs
+from hirelake.operators.edit_join import both_ways, close_pairs
 from hirelake.operators.keyed import union_all
 from hirelake.operators.skew import balanced_join
 from hirelake.operators.terms import skill_dictionary
@@ -17,21 +17,23 @@ _LONGEST_PHRASE = 3
 _CHARACTERS_PER_EDIT = 5
 
 
-def propose_terms(lists: DataFrame, skill_terms: DataFrame, *, min_known: int = 3, min_score: float = 0.1) -> DataFrame:
+def propose_terms(
+    lists: DataFrame, skill_terms: DataFrame, *, min_known: int = 3, min_score: float = 0.05, likely_score: float = 0.3
+) -> DataFrame:
     """Phrases of up to three words that the dictionary lacks, with a ``score`` for being a skill.
 
     A context is the two words before a phrase and the one after it. Its worth is the share of its uses
     that known terms fill, provided that ``min_known`` different ones do. A phrase's score is the mean
     worth of the contexts it stands in, so one that is mostly used in other ways scores low.
+    ``is_likely`` marks those that score like known skills; the others are for a person to look through.
     ``spelling_of`` names the known skill of which the phrase looks like another spelling.
     """
     dictionary = skill_dictionary(skill_terms).select(F.array_join(_tokens("term"), " ").alias("phrase"), "skill")
     dictionary = dictionary.groupBy("phrase").agg(F.min("skill").alias("skill"))
     uses = materialize(_phrase_uses(lists).join(dictionary, "phrase", "left"))
 
-    contexts = uses.groupBy("context").agg(
-        F.count("skill").alias("known"), (F.sum(F.when(F.isnotnull("skill"), F.col("uses"))) / F.sum("uses")).alias("worth")
-    )
+    worth = F.sum(F.when(F.isnotnull("skill"), F.col("uses"))) / F.sum("uses")
+    contexts = uses.groupBy("context").agg(F.count("skill").alias("known"), worth.alias("worth"))
     unknown = uses.filter(F.isnull("skill")).drop("skill")
     scored = (
         balanced_join(unknown, contexts.filter(F.col("known") >= min_known), ["context"], "left")
@@ -44,7 +46,8 @@ def propose_terms(lists: DataFrame, skill_terms: DataFrame, *, min_known: int =
         )
     )
     proposals = materialize(scored.filter((F.col("score") >= min_score) & (F.col("context_count") > 1)))
-    return proposals.join(_spellings(proposals, dictionary), "phrase", "left")
+    judged = proposals.withColumn("is_likely", F.col("score") >= likely_score)
+    return judged.join(_spellings(proposals, dictionary), "phrase", "left")
 
 
 def _tokens(text: str) -> Column:
@@ -65,8 +68,7 @@ def _phrase_uses(lists: DataFrame) -> DataFrame:
 
 
 def _spellings(proposals: DataFrame, dictionary: DataFrame) -> DataFrame:
-    pairs = close_pairs(union_all(proposals.select("phrase"), dictionary.select("phrase")), [], "phrase")
-    both_ways = F.inline(F.arrays_zip(F.array("text_a", "text_b"), F.array("text_b", "text_a")))
-    near = pairs.select("edits", both_ways.alias("phrase", "term")).join(dictionary.toDF("term", "skill"), "term")
+    pairs = close_pairs(union_all(proposals, dictionary), [], "phrase", anchor=F.isnotnull("skill"))
+    near = both_ways(pairs, "phrase", "term").join(dictionary.toDF("term", "skill"), "term")
     alike = near.filter(F.col("edits") * _CHARACTERS_PER_EDIT <= F.length("term"))
     return alike.groupBy("phrase").agg(F.min(F.struct("edits", "skill"))["skill"].alias("spelling_of"))

@@ -10,13 +10,14 @@ from pyspark.sql.types import ArrayType
 
 from hirelake.functions.text import tidy_text
 from hirelake.operators.extraction import Reader, extract, first
-from hirelake.operators.markup import Page
+from hirelake.operators.markup import Page, element_path
 from hirelake.operators.postings import DESCRIPTION_PATH
 from hirelake.schemas import INT, TEXT, schema
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LIST_TAGS = ("ul", "ol")
+_ITEMS = element_path("> li")
 
 
 def bullets_with_headings(postings: DataFrame, path: str = DESCRIPTION_PATH) -> DataFrame:
@@ -41,7 +42,7 @@ def _outline(page: Page, description: int) -> list[tuple[int, str | None, list[s
         while open_until and open_until[-1] <= index:
             open_until.pop()
         if page.tags[index] == "ul":
-            items = [item for item in page.children(index) if page.tags[item] == "li"]
+            items = page.select(_ITEMS, index)
             lists.append((len(open_until), heading, ["".join(_own_text(page, item)) for item in items]))
         if page.tags[index] in _LIST_TAGS:
             open_until.append(page.ends[index])

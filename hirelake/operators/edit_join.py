@@ -19,9 +19,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake import settings
 from hirelake.operators.keyed import union_all
 from hirelake.operators.skew import balanced_join
 from hirelake.sources.scratch import materialize, reusable
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_EDITS = 2
 _HASHES_IN_MEMORY = 1 << 20
+# Checking one candidate pair costs about as much as making and shuffling this many deletion signatures.
+_COMPARISON_COST = 8
 _SEGMENTS = MAX_EDITS + 1
 # (how much shorter the partner is, which of its segments, how far that may have moved in this text)
 _PROBES = [
@@ -41,60 +44,75 @@ _PROBES = [
 ]
 
 
-def close_pairs(rows: DataFrame, block_by: Sequence[str], text: str) -> DataFrame:
+def close_pairs(rows: DataFrame, block_by: Sequence[str], text: str, anchor: Column | None = None) -> DataFrame:
     """Pairs of different ``text`` values one or two code-point edits apart, within each block.
 
     Blocks are equal values of ``block_by``, nulls included. The result has those columns, ``text_a``
-    (the smaller), ``text_b`` and ``edits``.
+    (the smaller), ``text_b`` and ``edits``. With an ``anchor`` condition, only pairs are sought in which
+    it holds for at least one text, as when looking texts up in a dictionary.
     """
-    texts = rows.select(F.struct(F.lit(0).alias("_any"), *block_by).alias("values"), F.col(text).alias("text"))
-    texts = reusable(texts.dropna(subset="text").distinct().withColumn("block", F.xxhash64("values")))
+    # The constant keeps the struct valid when there are no blocks.
+    values = F.struct(F.lit(0).alias("_any"), *block_by).alias("values")
+    texts = rows.dropna(subset=text).groupBy(values, F.col(text).alias("text"))
+    texts = texts.agg(F.bool_or(F.lit(True) if anchor is None else anchor).alias("anchor"))
+    texts = reusable(texts.withColumn("block", F.xxhash64("values")))
     texts = balanced_join(texts, texts.groupBy("block").count().filter("count > 1"), ["block"], "left_semi")
     texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
 
     signatures = _segment_signatures(texts)
     crowded = texts.join(signatures.filter("crowded").select("id"), "id", "left_semi")
     candidates = union_all(_meet_in_segments(signatures.filter("not crowded")), _meet_in_deletions(crowded))
-    candidates = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     for end in ("a", "b"):
-        candidates = candidates.join(texts.select("id", "values", "text").toDF(end, f"values_{end}", f"text_{end}"), end)
-    pairs = candidates.filter("values_a = values_b").select(
-        *[F.col("values_a")[name].alias(name) for name in block_by],
-        F.least("text_a", "text_b").alias("text_a"),
-        F.greatest("text_a", "text_b").alias("text_b"),
-        F.levenshtein("text_a", "text_b", MAX_EDITS).alias("edits"),
+        pairs = pairs.join(texts.select("id", F.struct("values", "text", "anchor")).toDF(end, f"row_{end}"), end)
+    pairs = pairs.filter("row_a.values = row_b.values and (row_a.anchor or row_b.anchor)").select(
+        *[F.col("row_a.values")[name].alias(name) for name in block_by],
+        F.least("row_a.text", "row_b.text").alias("text_a"),
+        F.greatest("row_a.text", "row_b.text").alias("text_b"),
+        F.levenshtein("row_a.text", "row_b.text", MAX_EDITS).alias("edits"),
     )
     return pairs.filter("edits > 0")
 
 
+def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each pair from :func:`close_pairs` in both orders, as ``(first, second, edits)``."""
+    orders = F.arrays_zip(F.array("text_a", "text_b"), F.array("text_b", "text_a"))
+    return pairs.select(F.inline(orders).alias(first, second), "edits")
+
+
 def _segment_signatures(texts: DataFrame) -> DataFrame:
-    """``(bucket, id, own, crowded)`` for the buckets in which a text's own segment meets another text."""
+    """``(bucket, id, anchor, own, crowded)`` for the buckets in which a text's own segment meets another text."""
     probes = F.array(*[F.struct(*map(F.lit, probe)) for probe in _PROBES])
-    probed = texts.select("id", "block", "text", F.inline(probes).alias("shorter", "segment", "shift"))
+    probed = texts.select("*", F.inline(probes).alias("shorter", "segment", "shift"))
     length = F.length("text") - F.col("shorter")
     start, stop = (F.floor(length * (F.col("segment") + edge) / _SEGMENTS).cast("int") for edge in (0, 1))
     piece = F.substring("text", start + F.col("shift") + 1, stop - start)
     signatures = probed.filter(length >= 0).select(
         F.xxhash64("block", length, "segment", piece).alias("bucket"),
         "id",
+        "anchor",
         ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"),
-        length.cast("bigint").alias("length"),
+        (F.pow(length, 2) / 2).alias("deletions"),
     )
-    size, deletions = F.count("*"), F.max("length") * F.max("length") / 2
     buckets = signatures.groupBy("bucket").agg(
-        (F.bool_or("own") & (F.min("id") < F.max("id"))).alias("meets"), (size > deletions).alias("crowded")
+        (F.bool_or("own") & F.bool_or("anchor") & (F.min("id") < F.max("id"))).alias("meets"),
+        (F.count_if("anchor") * _COMPARISON_COST > F.max("deletions")).alias("crowded"),
     )
-    return materialize(balanced_join(signatures, buckets.filter("meets"), ["bucket"]).drop("meets", "length"))
+    return materialize(balanced_join(signatures.drop("deletions"), buckets.filter("meets").drop("meets"), ["bucket"]))
 
 
 def _meet_in_segments(signatures: DataFrame) -> DataFrame:
-    owners = signatures.filter("own").select("bucket", F.col("id").alias("a"))
-    return owners.join(signatures.select("bucket", F.col("id").alias("b")), "bucket").filter("a != b").drop("bucket")
+    anchors = signatures.filter("anchor").select("bucket", "id", "own").toDF("bucket", "a", "own_a")
+    others = signatures.select("bucket", "id", "own", "anchor").toDF("bucket", "b", "own_b", "anchor_b")
+    met = balanced_join(others, anchors, ["bucket"])
+    return met.filter("a != b and (own_a or (own_b and not anchor_b))").select("a", "b")
 
 
 def _meet_in_deletions(texts: DataFrame) -> DataFrame:
-    forms = texts.select("id", "block", "text").mapInArrow(_deletion_signatures, "form long, id long")
+    tasks = settings.shuffle_partitions(texts.sparkSession)
+    texts = texts.select("id", "block", "text").repartition(tasks, "id")
+    forms = texts.mapInArrow(_deletion_signatures, "form long, id long")
     return forms.toDF("form", "a").join(forms.toDF("form", "b"), "form").filter("a < b").drop("form")
 
 

@@ -21,17 +21,13 @@ from pyspark.sql.types import ArrayType, DataType
 
 from hirelake.operators import markup
 from hirelake.operators.markup import Page, element_path
+from hirelake.operators.skew import spread
 from hirelake.schemas import INT, TEXT, schema
-from hirelake.sources.files import input_bytes
 
 # Sending this code with the tasks spares executors an installed copy of the package.
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spark gives a scan task at least 4 MiB of a file, while 256 KiB of compressed pages is worth a task.
-_SCAN_TASK_BYTES = 4 << 20
-_PARSE_TASK_BYTES = 256 << 10
-
 
 @dataclass(frozen=True)
 class Reader:
@@ -97,16 +93,6 @@ def every(path: str, value: Reader) -> Reader:
     )
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Share out a table that is too small on disk for its scan to occupy the cores.
-
-    Larger tables are left where they are read, so pages are not shuffled at scale.
-    """
-    size, cores = input_bytes(pages), pages.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    return pages.repartition(tasks) if tasks > 2 * max(1, size // _SCAN_TASK_BYTES) else pages
-
-
 def extract(pages: DataFrame, html_column: str, *, keep_html: bool = False, **values: Reader) -> DataFrame:
     """Replace ``html_column`` by one column per reader. A null page gives nulls.
 

@@ -7,31 +7,61 @@ inside it, the end of the page closes everything, and stray end tags are ignored
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from html.entities import html5
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
+_CODE = r"(?i:{0}[\s/>][^<]*+(?:<(?!/{0}[\s/>])[^<]*+)*+[^>]*+>?)"
 # A script or style with its content, a tag (name and attributes captured), a comment or a declaration.
 _MARKUP = re.compile(
-    rf"<(?:(?i:script[\s/>].*?(?:</script\s*>|\Z)|style[\s/>].*?(?:</style\s*>|\Z))"
-    rf"|(/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    rf"<(?:(?=[sS])(?:{_CODE.format('script')}|{_CODE.format('style')})"
+    rf"|(/?+[a-zA-Z][^ \t\n\r\f/>]*+)(?:>|({_ATTRIBUTES})>?+)|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?[a-zA-Z0-9]{1,32};?)(=?)")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_KEEPS_SPACE = ("pre", "textarea")
+_ANSWERS_KEPT = 1000
 _ASCII_SPACE = " \t\n\r\f"
 
 
-@dataclass(frozen=True)
+def _decode_in_text(entity: re.Match) -> str:
+    return html.unescape(entity[0])
+
+
+def _decode_in_attribute(entity: re.Match) -> str:
+    # In "?a=1&copy=2&region=3" nothing is an entity.
+    name, equals = entity.groups()
+    if name in html5 and (name.endswith(";") or not equals):
+        return html5[name] + equals
+    return html.unescape(entity[0]) if name.startswith("#") else entity[0]
+
+
+def _attribute(attributes: str | None, name: str) -> str | None:
+    for key, double, single, bare in _ATTRIBUTE.findall(attributes or ""):
+        if key.lower() == name:
+            return _ENTITY.sub(_decode_in_attribute, double or single or bare)
+    return None
+
+
 class Step:
-    """One step of an element path: a child or any descendant with this tag, id and classes."""
+    """One step of an element path: a child or any descendant with a tag, id and classes."""
 
-    tag: str
-    id: str
-    classes: frozenset[str]
-    child_only: bool
+    def __init__(self, test: str, child_only: bool) -> None:
+        head, *classes = test.split(".")
+        tag, _, self.id = head.partition("#")
+        self.tag, self.classes, self.child_only = tag.lower().strip("*"), set(classes), child_only
+        self._answers: dict[str | None, bool] = {}
+
+    def passes(self, attributes: str | None) -> bool:
+        """Test a tag's attribute text. A site repeats the same few on every page, so answers are kept."""
+        if not (self.id or self.classes):
+            return True
+        if attributes not in self._answers:
+            if len(self._answers) >= _ANSWERS_KEPT:
+                self._answers.clear()
+            has_classes = self.classes.issubset((_attribute(attributes, "class") or "").split())
+            self._answers[attributes] = has_classes and self.id in ("", _attribute(attributes, "id"))
+        return self._answers[attributes]
 
 
 def element_path(text: str) -> tuple[Step, ...]:
@@ -39,25 +69,10 @@ def element_path(text: str) -> tuple[Step, ...]:
 
     ``>`` means a direct child, a space any descendant and ``*`` any tag. Class names need no escaping.
     """
-    steps = []
-    for arrow, test in re.findall(r"(>?)\s*([^\s>]+)", text):
-        head, *classes = test.split(".")
-        tag, _, element_id = head.partition("#")
-        steps.append(Step(tag.lower().strip("*"), element_id, frozenset(classes), bool(arrow)))
+    steps = tuple(Step(test, bool(arrow)) for arrow, test in re.findall(r"(>?)\s*([^\s>]+)", text))
     if not steps:
         raise ValueError(f"element path {text!r} has no steps")
-    return tuple(steps)
-
-
-def _decode_in_text(entity: re.Match) -> str:
-    return html.unescape(entity[0])
-
-
-def _decode_in_attribute(entity: re.Match) -> str:
-    # In "?a=1&copy=2&region=3" nothing is an entity.
-    name, equals = entity.groups()
-    is_entity = name.startswith("#") or (name in html5 and (name.endswith(";") or not equals))
-    return html.unescape(entity[0]) if is_entity else entity[0]
+    return steps
 
 
 class Page:
@@ -85,15 +100,13 @@ class Page:
                     ends[open_elements.pop()] = index
         for element in open_elements:
             ends[element] = len(tags)
-        self._verbatim = {i for tag in _KEEPS_SPACE for e in self._named(tag, 0) for i in range(e, ends[e])}
+        self._verbatim = set()
+        if "pre" in tags or "textarea" in tags:
+            self._verbatim.update(*(range(e, ends[e]) for e, tag in enumerate(tags) if tag in ("pre", "textarea")))
 
     def attribute(self, element: int, name: str) -> str | None:
         """The decoded value of an attribute, or None if the element lacks it."""
-        for key, double, single, bare in _ATTRIBUTE.findall(self._attributes[element]):
-            if key.lower() == name:
-                value = double or single or bare
-                return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
-        return None
+        return _attribute(self._attributes[element], name)
 
     def text_nodes(self, start: int, stop: int) -> list[str]:
         """The decoded stretches of text between two tags.
@@ -110,40 +123,22 @@ class Page:
                 nodes.append(text)
         return nodes
 
-    def children(self, parent: int) -> Iterator[int]:
-        """The elements directly inside ``parent``."""
-        index = parent + 1
-        while index < self.ends[parent]:
-            if self.tags[index][:1].isalpha():
-                yield index
-            index = self.ends[index] + 1
-
     def select(self, path: tuple[Step, ...], scope: int) -> Iterator[int]:
         """The elements that ``path`` reaches from ``scope``, in document order."""
         found = self._matching(path[0], scope)
         for step in path[1:]:
-            found = sorted({element for parent in found for element in self._matching(step, parent)})
-        return iter(found)
-
-    def _named(self, tag: str, scope: int) -> Iterator[int]:
-        index, stop = scope, self.ends[scope]
-        try:
-            while True:
-                index = self.tags.index(tag, index + 1, stop)
-                yield index
-        except ValueError:
-            return
+            found = iter(sorted({element for parent in found for element in self._matching(step, parent)}))
+        return found
 
     def _matching(self, step: Step, scope: int) -> Iterator[int]:
-        if step.child_only:
-            found = (e for e in self.children(scope) if step.tag in ("", self.tags[e]))
-        elif step.tag:
-            found = self._named(step.tag, scope)
-        else:
-            inside = enumerate(self._attributes[scope + 1 : self.ends[scope]], scope + 1)
-            found = (e for e, raw in inside if step.id in (raw or "") and self.tags[e][:1].isalpha())
-        if step.id:
-            found = (e for e in found if self.attribute(e, "id") == step.id)
-        if step.classes:
-            found = (e for e in found if step.classes.issubset((self.attribute(e, "class") or "").split()))
-        return found
+        tags, wanted, index, stop = self.tags, step.tag, scope + 1, self.ends[scope]
+        while index < stop:
+            if wanted and not step.child_only:
+                try:
+                    index = tags.index(wanted, index, stop)
+                except ValueError:
+                    return
+            has_tag = tags[index] == wanted if wanted else tags[index][:1].isalpha()
+            if has_tag and step.passes(self._attributes[index]):
+                yield index
+            index = (self.ends[index] if step.child_only else index) + 1

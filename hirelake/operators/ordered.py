@@ -7,12 +7,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hirelake import settings
 from hirelake.functions.text import as_column
 from hirelake.operators.skew import hot_key_test
 from hirelake.sources.scratch import is_small, materialize
 
 # monotonically_increasing_id keeps the row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+# More slices than tasks even out the chance collisions of hash partitioning.
+_SLICES_PER_TASK = 4
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -49,6 +52,9 @@ class Analytic:
     """The final value, from the one within the slice and the one handed on."""
 
 
+Steps = Sequence[dict[str, Analytic]]
+
+
 def _running(aggregate: Callable[[Column], Column], value: Column, combine: Callable) -> Analytic:
     return Analytic(
         lambda window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
@@ -133,27 +139,24 @@ def over_groups(
     return ordinary.unionByName(_over_slices(rows.filter(is_hot), group_by, order_by, steps))
 
 
-def _over_whole_groups(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], steps: Sequence[dict[str, Analytic]]
-) -> DataFrame:
+def _over_whole_groups(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], steps: Steps) -> DataFrame:
     window = Window.partitionBy(*group_by).orderBy(*order_by)
     for step in steps:
-        rows = rows.withColumns({name: a.combine(a.over_rows(window), F.lit(None)) for name, a in step.items()})
+        rows = rows.withColumns({name: f.combine(f.over_rows(window), F.lit(None)) for name, f in step.items()})
     return rows
 
 
-def _over_slices(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], steps: Sequence[dict[str, Analytic]]
-) -> DataFrame:
-    ranged = rows.repartitionByRange(*group_by, *order_by)
-    rows = materialize(ranged.withColumn("_slice", F.struct(*group_by, F.spark_partition_id().alias("_no"))))
+def _over_slices(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], steps: Steps) -> DataFrame:
+    tasks = settings.shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(_SLICES_PER_TASK * tasks, *group_by, *order_by)
+    rows = materialize(ranged.withColumn("_slice", F.struct(F.spark_partition_id().alias("_no"), *group_by)))
+    order = F.struct(*order_by)
     within = Window.partitionBy("_slice").orderBy(*order_by)
-    # A group has at most one slice per shuffle partition, which bounds this window.
+    # This window sees one row per slice of a group, so the number of tasks bounds it.
     across = Window.partitionBy(*[F.col("_slice")[name] for name in group_by]).orderBy("_slice._no")
     for step in steps:
-        summaries = rows.groupBy("_slice").agg(*[a.summary(F.struct(*order_by)).alias(n) for n, a in step.items()])
-        handed_on = summaries.withColumns({name: a.over_slices(F.col(name), across) for name, a in step.items()})
-        rows = rows.join(handed_on, "_slice").withColumns(
-            {name: a.combine(a.over_rows(within), F.col(name)) for name, a in step.items()}
-        )
+        summaries = rows.groupBy("_slice").agg(*[f.summary(order).alias(name) for name, f in step.items()])
+        handed_on = summaries.withColumns({name: f.over_slices(F.col(name), across) for name, f in step.items()})
+        rows = rows.repartition(tasks, "_slice").join(handed_on, "_slice")
+        rows = rows.withColumns({name: f.combine(f.over_rows(within), F.col(name)) for name, f in step.items()})
     return rows.drop("_slice")

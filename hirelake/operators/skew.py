@@ -1,4 +1,4 @@
-"""Finding the keys that would overload one task, and joining without letting them."""
+"""Keeping work evenly spread: finding the keys that would overload a task, and joining around them."""
 
 from collections.abc import Sequence
 
@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from hirelake import settings
 from hirelake.operators.keyed import join_on
+from hirelake.sources.files import input_bytes
 from hirelake.sources.scratch import is_small
 
 # How many sampled rows a key of the smallest hot size is expected to leave.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # More salts than tasks even out the chance collisions of hash partitioning.
 _SALTS_PER_TASK = 8
+# Spark gives a scan task at least 4 MiB of a file, while 256 KiB of compressed text is worth a task.
+_SCAN_TASK_BYTES = 4 << 20
+_TEXT_TASK_BYTES = 256 << 10
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -63,3 +67,13 @@ def repeat_rows(rows: DataFrame, times: str, chunk_rows: int = 10_000) -> DataFr
     size = F.least(F.col(times) - F.col("_start"), F.lit(chunk_rows))
     spread = chunks.repartition(*columns, "_start")
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).select(columns)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out texts that are costly to process but too small on disk for their scan to occupy the cores.
+
+    Larger tables are left where they are read, so texts are not shuffled at scale.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _TEXT_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * max(1, size // _SCAN_TASK_BYTES) else rows

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import WORD_CHARACTERS, words
-from hirelake.operators.extraction import spread
+from hirelake.operators.skew import balanced_join, spread
+from hirelake.sources.scratch import is_small, materialize
 
 
 def skill_dictionary(skill_terms: DataFrame) -> DataFrame:
@@ -29,11 +30,17 @@ def mentions(rows: DataFrame, text: str, skill_terms: DataFrame) -> DataFrame:
             "_pattern": F.concat(F.lit(rf"(?:\A|{edge})"), literal, F.lit(rf"(?:{edge}|\z)")),
         }
     )
-    # The empty word lets terms that are all punctuation meet every text.
     texts = spread(rows).withColumn(text, F.lower(text))
-    texts = texts.withColumn("_word", F.explode(F.array_union(words(text), F.lit([""]))))
+    # The empty word lets terms that are all punctuation meet every text.
+    word = F.explode(F.array_union(words(text), F.lit([""]))).alias("_word")
+    if is_small(skill_terms):
+        candidates = texts.select("*", word).join(F.broadcast(entries), "_word")
+    else:
+        # A shuffle must not carry a copy of the text with each word, so words travel with an id.
+        texts = materialize(texts.withColumn("_id", F.monotonically_increasing_id()))
+        candidates = balanced_join(texts.select("_id", word), entries, ["_word"]).join(texts, "_id")
     is_mention = (term == F.col("_word")) | (F.col(text).contains(term) & F.regexp_like(text, F.col("_pattern")))
-    return texts.join(entries, "_word").filter(is_mention).drop("_word", "_pattern", text)
+    return candidates.filter(is_mention).select(*rows.drop(text).columns, "term", "skill")
 
 
 def skills_of(postings: DataFrame, skill_terms: DataFrame) -> DataFrame:

@@ -1,0 +1,16 @@
+"""Running independent writes side by side, so that one uses the cores that another's last tasks leave idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run all ``actions`` in the caller's job group, wait for each of them and raise the first error."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in running:
+        outcome.result()

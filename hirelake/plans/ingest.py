@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hirelake.operators.cards import JOB_CARDS, CardLayout, listing_cards
 from hirelake.operators.keyed import first_per_key, per_key, union_all
 from hirelake.operators.listings import check_listings
+from hirelake.plans.concurrency import run_together
 from hirelake.plans.quarantine import set_aside, split_rejected
 from hirelake.plans.run_files import save_runs
-from hirelake.plans.workspace import MERGED_ORDER, SOURCES, Workspace, as_merged
+from hirelake.plans.workspace import MERGED_ORDER, Workspace, as_merged, source_name
 from hirelake.schemas import KEY, SIGHTINGS
 from hirelake.sources import publishing
 from hirelake.sources.folders import read_page_captures
@@ -28,8 +29,9 @@ def ingest_pages(
 ) -> None:
     """Extract the cards of ``result_pages``, save them by run, merge them in and publish the list."""
     cards = set_aside(listing_cards(result_pages, layout), workspace.rejected_cards, strict)
-    save_runs(workspace, cards)
-    merge_sightings(workspace, cards, "page")
+    run_together(
+        workspace.spark, lambda: save_runs(workspace, cards), lambda: merge_sightings(workspace, cards, "page")
+    )
     publishing.publish(workspace.listings.read(), destination, publishing.LISTINGS)
 
 
@@ -50,6 +52,11 @@ def merge_sightings(workspace: Workspace, sightings: DataFrame, source: str) ->
     workspace.listings.replace(first_per_key(union_all(workspace.listings.read(), batch), KEY, MERGED_ORDER))
 
 
+def pool_sightings(history: DataFrame, records: DataFrame, cards: DataFrame) -> DataFrame:
+    """The history, run-file records and cards as one table in the merged list's columns, duplicates included."""
+    return union_all(as_merged(history, "table"), as_merged(records, "file"), as_merged(cards, "page"))
+
+
 def rebuild_listings(
     workspace: Workspace, history: DataFrame, run_files: DataFrame, result_pages: DataFrame, *, strict: bool = False
 ) -> DataFrame:
@@ -59,12 +66,12 @@ def rebuild_listings(
     """
     records = set_aside(parse_run_files(run_files), workspace.rejected_records, strict)
     cards = set_aside(listing_cards(result_pages), workspace.rejected_cards, strict)
-    pooled = union_all(as_merged(history, "table"), as_merged(records, "file"), as_merged(cards, "page"))
+    pooled = pool_sightings(history, records, cards)
     per_run = per_key(pooled, [*KEY, "run_id"], first=F.min(F.struct(*MERGED_ORDER, "link")))
     rebuilt = per_key(per_run, KEY, first=F.min("first"), run_count=F.count("*"))
     rebuilt = materialize(rebuilt.select(*KEY, "first.*", "run_count"))
     workspace.listings.replace(rebuilt)
-    return rebuilt.withColumn("source", F.lit(list(SOURCES))[F.col("source_no")])
+    return rebuilt.withColumn("source", source_name())
 
 
 @intermediate_tables()

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from hirelake.operators.postings import DESCRIPTION_PATH, parse_stored_pages, split_parent_child
+from hirelake.plans.concurrency import run_together
 from hirelake.plans.quarantine import split_rejected
 from hirelake.plans.workspace import Workspace
 from hirelake.schemas import RAW_POSTINGS
 from hirelake.sources import publishing
 from hirelake.sources.scratch import intermediate_tables
+from hirelake.sources.state import StateTable
 
 
 def parse_tables(
@@ -22,8 +24,14 @@ def parse_tables(
 def parse_store(workspace: Workspace, destination: str, *, strict: bool = False, path: str = DESCRIPTION_PATH) -> None:
     """Parse the whole store, replace the parent, child and quarantine tables, and publish the first two."""
     parents, children, rejected = parse_tables(workspace.store.read(), strict=strict, path=path)
-    workspace.rejected_postings.replace(rejected)
-    workspace.bullet_lists.replace(children)
-    workspace.parsed.replace(parents)
-    publishing.publish(workspace.bullet_lists.read(), destination, publishing.BULLET_LISTS)
-    publishing.publish(workspace.parsed.read(), destination, publishing.PARSED_POSTINGS)
+
+    def replace_and_publish(table: StateTable, rows: DataFrame, dataset: publishing.Dataset) -> None:
+        table.replace(rows)
+        publishing.publish(table.read(), destination, dataset)
+
+    run_together(
+        workspace.spark,
+        lambda: replace_and_publish(workspace.parsed, parents, publishing.PARSED_POSTINGS),
+        lambda: replace_and_publish(workspace.bullet_lists, children, publishing.BULLET_LISTS),
+        lambda: workspace.rejected_postings.replace(rejected),
+    )

@@ -2,17 +2,27 @@
 
 from pyspark.sql import functions as F
 
+from hirelake.operators.keyed import union_all
+from hirelake.operators.listings import with_posting_ids
+from hirelake.plans.concurrency import run_together
 from hirelake.plans.workspace import Workspace, as_merged
 from hirelake.sources import publishing
+from hirelake.sources.scratch import intermediate_tables
 
 
+@intermediate_tables()
 def restore_workspace(workspace: Workspace, source: str) -> None:
     """Replace the merged list and the store by the copies published at ``source``.
 
     Nothing is written if either is missing. The published list names no runs, so its rows come back
-    as page 0 of run 0, ahead of everything merged later.
+    as page 0 of run 0, ahead of everything merged later. Postings that another tool published without
+    an id are given the next free ones.
     """
-    listings = publishing.load_published(workspace.spark, source, publishing.LISTINGS)
-    postings = publishing.load_published(workspace.spark, source, publishing.POSTINGS)
-    workspace.store.replace(postings)
-    workspace.listings.replace(as_merged(listings.withColumns({"run_id": F.lit(0), "page_no": F.lit(0)}), "table"))
+    spark = workspace.spark
+    listings = publishing.load_published(spark, source, publishing.LISTINGS)
+    listings = as_merged(listings.withColumns({"run_id": F.lit(0), "page_no": F.lit(0)}), "table")
+    postings = publishing.load_published(spark, source, publishing.POSTINGS)
+    unnumbered = postings.filter(F.isnull("posting_id")).drop("posting_id")
+    if not unnumbered.isEmpty():
+        postings = union_all(postings.dropna(subset="posting_id"), with_posting_ids(unnumbered, postings, []))
+    run_together(spark, lambda: workspace.store.replace(postings), lambda: workspace.listings.replace(listings))

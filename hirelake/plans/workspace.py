@@ -1,6 +1,6 @@
 """The tables through which the stages hand over their work."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,9 @@ _PROVENANCE = schema(merge_no=INT, run_id=LONG, source_no=INT, file_path=TEXT, r
 MERGED_LISTINGS = schema(schemas.LISTING_FIELDS, _PROVENANCE)
 MERGED_ORDER = tuple(_PROVENANCE.names)
 
+_STORED_POSTINGS = schema(schemas.RAW_POSTINGS, captured_at=TIME)
+# Copies of one page compress to almost nothing, so a file's size alone would not bound the work of parsing it.
+_POSTINGS_PER_FILE = 20_000
 _CHECKED_LISTINGS = schema(schemas.SIGHTING_FIELDS, schemas.LISTING_FIELDS, listed_at=TIME)
 _LISTING_STATE = schema(
     **dict.fromkeys(schemas.KEY, TEXT),
@@ -38,6 +41,11 @@ def as_merged(sightings: DataFrame, source: str, merge_no: int = 0) -> DataFrame
     return blanks_to_null(conform(marked, MERGED_LISTINGS))
 
 
+def source_name() -> Column:
+    """The source of a row of the merged list, by name."""
+    return F.lit(list(SOURCES))[F.col("source_no")]
+
+
 class Workspace:
     """The state of one installation, kept under ``root``. Tables appear as they are first written.
 
@@ -60,7 +68,7 @@ class Workspace:
         self.valid_listings = self.table("listings/valid", _CHECKED_LISTINGS)
         self.listing_state = self.table("listings/state", _LISTING_STATE)
 
-        self.store = self.table("postings/raw", schema(schemas.RAW_POSTINGS, captured_at=TIME), store)
+        self.store = StateTable(spark, child(root, "postings/raw"), _STORED_POSTINGS, store, _POSTINGS_PER_FILE)
         self.compacted = self.table("postings/compacted", schemas.RAW_POSTINGS)
         self.parsed = self.table("parsed/parsed_postings.parquet", schemas.PARSED_POSTINGS)
         self.bullet_lists = self.table("parsed/posting_bullet_lists.parquet", schemas.BULLET_LISTS)

@@ -73,6 +73,12 @@ def retry_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.with_retry_status(attempts.link_tallies(log), attempts.latest(log, "started_at"))
 
 
+def fetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending links that the retry rule allows to be fetched now, in the order to fetch them."""
+    log, captures = read_inputs(spark, data_dir, "fetch_attempts", "detail_pages")
+    return attempts.links_to_fetch(pending_listings(spark, data_dir), log, captures)
+
+
 def collection_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fetch attempt, how far its run had come, its pace and the expected time left."""
     return attempts.run_progress(read_input(spark, data_dir, "fetch_attempts"))

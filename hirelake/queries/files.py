@@ -1,9 +1,12 @@
 """Run files, exports and published datasets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.listings import first_sightings
 from hirelake.plans import run_files
+from hirelake.plans.concurrency import run_together
 from hirelake.plans.restore import restore_workspace
 from hirelake.plans.workspace import Workspace
 from hirelake.reports.store import stored_per_listing
@@ -22,9 +25,12 @@ _PUBLISHED_FROM = {
 
 def _publish_inputs(spark: SparkSession, data_dir: str, *datasets: publishing.Dataset) -> str:
     destination = scratch_folder(spark, "published")
-    for dataset in datasets:
+
+    def publish(dataset: publishing.Dataset) -> None:
         rows = read_input(spark, data_dir, _PUBLISHED_FROM[dataset])
         publishing.publish(first_sightings(rows) if dataset is publishing.LISTINGS else rows, destination, dataset)
+
+    run_together(spark, *[partial(publish, dataset) for dataset in datasets])
     return destination
 
 

@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import sha256
+from hirelake.operators.cards import listing_cards
 from hirelake.operators.keyed import union_all
+from hirelake.operators.listings import without_errors
 from hirelake.operators.postings import with_list_count
 from hirelake.plans import collect, ingest, parse, upserts
 from hirelake.plans.stages import run_stages
-from hirelake.plans.workspace import Workspace
+from hirelake.plans.workspace import Workspace, source_name
+from hirelake.reports.quality import outcomes_per_input
 from hirelake.reports.store import listing_progress
 from hirelake.schemas import LISTING, SIGHTING_ORDER
 from hirelake.sources.inputs import read_input, read_inputs
+from hirelake.sources.listing_csv import parse_run_files
 from hirelake.sources.scratch import scratch_folder
 
 
@@ -94,6 +98,13 @@ def merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.listings.read().select(*LISTING, "run_id", "pos", "file_path")
 
 
+def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable sighting from the history, the run files and the results pages, not deduplicated."""
+    history, run_files, pages = read_inputs(spark, data_dir, "listing_runs", "listing_files", "result_pages")
+    pooled = ingest.pool_sightings(history, *map(without_errors, (parse_run_files(run_files), listing_cards(pages))))
+    return pooled.select(*LISTING, *SIGHTING_ORDER, "file_path", source_name().alias("source"))
+
+
 def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged list built anew from all runs in their true order, wherever each is kept."""
     runs = read_inputs(spark, data_dir, "listing_runs", "listing_files", "result_pages")
@@ -107,6 +118,12 @@ def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(workspace.valid_listings.read(), workspace.rejected_listings.read())
 
 
+def input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each input would be accepted, and how many rejected for each reason."""
+    tables = read_inputs(spark, data_dir, "listing_runs", "listing_files", "result_pages", "raw_postings")
+    return outcomes_per_input(*tables)
+
+
 def compact_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted copy of the store, with the size and hash of each page."""
     workspace = Workspace.temporary(spark, store=read_input(spark, data_dir, "raw_postings"))

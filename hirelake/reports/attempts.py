@@ -9,11 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import hour_start, seconds_between
+from hirelake.operators.captures import usable
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import first_sightings
-from hirelake.operators.ordered import group_sum, over_groups, previous, row_no, running_max, running_min, running_sum
+from hirelake.operators.ordered import (
+    group_sum,
+    number_rows,
+    over_groups,
+    previous,
+    row_no,
+    running_max,
+    running_min,
+    running_sum,
+)
 from hirelake.operators.skew import balanced_join
-from hirelake.schemas import KEY, LISTING
+from hirelake.schemas import KEY, LISTING, SIGHTING_ORDER
 from hirelake.sources.scratch import reusable
 
 _IN_TIME = ("started_at", "attempt_id")
@@ -28,7 +38,9 @@ class RetryRule:
 
 
 def _distinct_attempts(attempts: DataFrame, *columns: str) -> DataFrame:
-    return attempts.fillna(False, "ok").select("attempt_id", *columns).distinct()
+    rows = attempts.fillna(False, "ok").select("attempt_id", *columns)
+    # A stream has to remember what it compares; a table is deduplicated faster on whole rows.
+    return rows.dropDuplicates(["attempt_id"]) if rows.isStreaming else rows.distinct()
 
 
 def link_tallies(attempts: DataFrame) -> DataFrame:
@@ -62,6 +74,22 @@ def with_retry_status(tallies: DataFrame, as_of: Column, rule: RetryRule = Retry
     return tallies.withColumn("status", status).withColumn("next_try_at", F.when(is_open, next_try_at))
 
 
+def links_to_fetch(
+    pending_listings: DataFrame, attempts: DataFrame, captures: DataFrame, rule: RetryRule = RetryRule()
+) -> DataFrame:
+    """The links that crawlers should fetch now, each once, numbered by fewest attempts and then listing order.
+
+    A pending link is left out if it has a usable capture already, or if it is done, waiting or exhausted.
+    """
+    first = F.min(F.struct(*SIGHTING_ORDER)).alias("first")
+    links = pending_listings.dropna(subset="link").groupBy("link").agg(F.count("*").alias("listing_count"), first)
+    links = links.join(usable(captures).select(F.col("url").alias("link")).distinct(), "link", "left_anti")
+    states = with_retry_status(link_tallies(attempts), latest(attempts, "started_at"), rule)
+    due = links.join(states, "link", "left").fillna({"status": "due", "attempts": 0}).filter("status = 'due'")
+    due = due.select("link", "listing_count", "attempts", "last_started_at", "first")
+    return number_rows(due, ["attempts", "first"], "queue_pos").drop("first")
+
+
 def hourly_health(attempts: DataFrame) -> DataFrame:
     """Outcomes, failure rate and mean duration per clock hour. Works on a table or on a stream."""
     distinct = attempts.select("attempt_id", "started_at", "ok", "duration_ms").dropDuplicates(["attempt_id"])

@@ -1,9 +1,9 @@
 """How listings come, change and go from crawl to crawl."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.keyed import first_per_key, union_all
+from hirelake.operators.keyed import first_per_key
 from hirelake.operators.listings import blanks_to_null
 from hirelake.operators.ordered import following, over_groups, previous, running_max, running_sum
 from hirelake.operators.skew import balanced_join
@@ -21,18 +21,22 @@ def _runs_with_sightings(runs: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def yield_per_run(sightings: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: its cards, its distinct keys, those that no lower run had, and the history's size after it."""
-    keys = _run_keys(sightings).distinct()
-    counted = {
-        "card_count": sightings.select(*SIGHTING_ORDER).distinct(),
-        "key_count": keys,
-        "new_count": keys.groupBy(*KEY).agg(F.min("run_id").alias("run_id")),
-    }
-    tallies = union_all(*[rows.select("run_id", F.lit(True).alias(name)) for name, rows in counted.items()])
-    counts = tallies.groupBy("run_id").agg(*[F.count(name).alias(name) for name in counted])
+    keys = _run_keys(sightings)
+    new_keys = keys.groupBy(*KEY).agg(F.min("run_id").alias("run_id"))
+
+    def per_run(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("run_id").agg(F.count("*").alias(name))
+
+    counts = (
+        per_run(sightings.select(*SIGHTING_ORDER).distinct(), "card_count")
+        .join(per_run(keys.distinct(), "key_count"), "run_id")
+        .join(per_run(new_keys, "new_count"), "run_id", "left")
+        .fillna(0, "new_count")
+    )
     sized = over_groups(counts, [], ["run_id"], {"history_size": running_sum("new_count")})
     new_share = (F.col("new_count") / F.col("key_count")).alias("new_share")
     return sized.join(runs, "run_id", "left").select(
-        "run_id", "search_name", "started_at", *counted, new_share, "history_size"
+        "run_id", "search_name", "started_at", "card_count", "key_count", "new_count", new_share, "history_size"
     )
 
 
@@ -55,13 +59,14 @@ def change_feed(sightings: DataFrame, runs: DataFrame) -> DataFrame:
         {"seen_before": previous("run_id"), "seen_after": following("run_id")},
     )
 
-    def event(run, previous_run, change):
-        return F.struct(F.col(run).alias("run_id"), F.col(previous_run).alias("previous_run_id"), change.alias("change"))
+    def event(run: str, previous_run: str, change: Column) -> Column:
+        runs_compared = [F.col(run).alias("run_id"), F.col(previous_run).alias("previous_run_id")]
+        return F.struct(*runs_compared, change.alias("change"))
 
-    came = ~F.col("seen_before").eqNullSafe(F.col("run_before"))
-    went = ~F.col("seen_after").eqNullSafe(F.col("run_after"))
     arrival = F.when(F.isnull("seen_before"), "appeared").otherwise("returned")
-    events = F.array(event("run_id", "run_before", F.when(came, arrival)), event("run_after", "run_id", F.when(went, "gone")))
+    came = F.when(~F.col("seen_before").eqNullSafe(F.col("run_before")), arrival)
+    went = F.when(~F.col("seen_after").eqNullSafe(F.col("run_after")), "gone")
+    events = F.array(event("run_id", "run_before", came), event("run_after", "run_id", went))
     changes = seen.select("search_name", *KEY, F.inline(events)).dropna(subset="change")
     return changes.select("search_name", "run_id", "previous_run_id", *KEY, "change")
 
@@ -71,10 +76,9 @@ def lifetimes(sightings: DataFrame, runs: DataFrame) -> DataFrame:
 
     It is still listed if the latest run of any search, among those that found something, shows it.
     """
-    latest = _runs_with_sightings(runs, sightings).groupBy("search_name").agg(
-        F.max(F.struct("started_at", "run_id"))["run_id"].alias("run_id"), F.lit(True).alias("is_latest")
-    )
-    runs = runs.join(latest.drop("search_name"), "run_id", "left").fillna(False, "is_latest")
+    searches = _runs_with_sightings(runs, sightings).groupBy("search_name")
+    latest = searches.agg(F.max(F.struct("started_at", "run_id")).alias("run"))
+    runs = runs.join(latest.select("run.run_id", F.lit(True).alias("is_latest")), "run_id", "left")
     return (
         balanced_join(_run_keys(sightings), runs, ["run_id"])
         .distinct()
@@ -85,7 +89,7 @@ def lifetimes(sightings: DataFrame, runs: DataFrame) -> DataFrame:
             F.datediff(F.max("started_at"), F.min("started_at")).alias("days_listed"),
             F.count("*").alias("run_count"),
             F.count_distinct("search_name").alias("search_count"),
-            F.bool_or("is_latest").alias("still_listed"),
+            (F.count("is_latest") > 0).alias("still_listed"),
         )
     )
 

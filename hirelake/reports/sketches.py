@@ -1,6 +1,6 @@
 """Estimates about searches from summaries of fixed size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import week_start
@@ -59,7 +59,7 @@ def overlapping_searches(
     sketches = balanced_join(members, rarity, ["key"]).groupBy("search_name")
     sketches = materialize(sketches.agg(F.sort_array(F.collect_list(F.struct("searches", "key"))).alias("sketch")))
 
-    pairs = _prefix_candidates(sketches, min_overlap)
+    pairs = _prefix_candidates(sketches, min_overlap, sketch_size)
     for end in ("a", "b"):
         keys = sketches.select(F.col("search_name").alias(f"search_{end}"), F.col("sketch.key").alias(f"keys_{end}"))
         pairs = balanced_join(reusable(pairs), keys, [f"search_{end}"])
@@ -69,27 +69,31 @@ def overlapping_searches(
     return estimates.filter(F.col("overlap_estimate") >= min_overlap)
 
 
-def _prefix_candidates(sketches: DataFrame, min_overlap: float) -> DataFrame:
+def _prefix_candidates(sketches: DataFrame, min_overlap: float, sketch_size: int) -> DataFrame:
     """The pairs that can still reach ``min_overlap``, by prefix and position filters (Xiao et al., 2008).
 
     Sketches list their rarest keys first. Two that overlap enough must share a key early in both, so
     the listings that nearly every search shows, which stand last, pair up no searches by themselves.
     """
-    entries = sketches.select("search_name", F.size("sketch").alias("size"), F.posexplode("sketch"))
-    prefix = entries.filter("col.searches > 1").select(
-        "col.key",
-        "search_name",
-        (F.col("size") - F.col("pos") - 1).alias("after"),
-        (F.col("size") * min_overlap).alias("needed"),
-    )
-    prefix = prefix.filter("after + 1 >= needed")
-    left, right = (prefix.toDF("key", f"search_{end}", f"after_{end}", f"needed_{end}") for end in "ab")
-    reachable = F.count("*") + F.least(F.min("after_a"), F.min("after_b"))
+
+    def needed(size: Column, other_size: Column) -> Column:
+        """The fewest keys that two sketches must share, less a margin for rounding."""
+        return F.least((size + other_size) / (1 + min_overlap), F.lit(sketch_size)) * min_overlap - 1e-6
+
+    size = F.col("search.size")
+    entries = sketches.select(F.struct(F.size("sketch").alias("size"), "search_name").alias("search"), "sketch")
+    entries = entries.select("search", F.posexplode("sketch").alias("at", "entry")).filter("entry.searches > 1")
+    entries = entries.select("entry.key", "search", (size - F.col("at")).alias("left"))
+    smaller = entries.filter(F.col("left") >= needed(size, size)).toDF("key", "small", "left_in_small")
+    larger = entries.filter(F.col("left") >= needed(size, size * min_overlap)).toDF("key", "large", "left_in_large")
+
+    reachable = F.count("*") - 1 + F.least(F.min("left_in_small"), F.min("left_in_large"))
+    names = ["small.search_name", "large.search_name"]
     return (
-        balanced_join(left, right, ["key"])
-        .filter("search_a < search_b")
-        .groupBy("search_a", "search_b")
-        .agg((reachable >= F.max(F.greatest("needed_a", "needed_b"))).alias("possible"))
-        .filter("possible")
-        .drop("possible")
+        balanced_join(larger, smaller, ["key"])
+        .filter("small < large")
+        .groupBy("small", "large")
+        .agg(reachable.alias("reachable"))
+        .filter(F.col("reachable") >= needed(F.col("small.size"), F.col("large.size")))
+        .select(F.least(*names).alias("search_a"), F.greatest(*names).alias("search_b"))
     )

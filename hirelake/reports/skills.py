@@ -26,13 +26,14 @@ def tag_skills(postings: DataFrame, lists: DataFrame, skill_terms: DataFrame) ->
 def monthly_demand(postings: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """Per month and skill, the postings and companies that ask for it, and its share then and a month before."""
     month = month_start(listing_day("listing_date")).alias("month_start")
-    dated = postings.select("posting_id", month, "company_name", "raw_text").dropna(subset="month_start")
+    company = empty_to_null("company_name").alias("company")
+    dated = postings.select("posting_id", month, company, "raw_text").dropna(subset="month_start")
     totals = dated.groupBy("month_start").agg(F.count("*").alias("total"))
     totals_before = totals.select(F.add_months("month_start", 1), "total").toDF("month_start", "total_before")
     counts = (
         skills_of(dated, skill_terms)
         .groupBy("month_start", "skill")
-        .agg(F.count("*").alias("posting_count"), F.count_distinct(empty_to_null("company_name")).alias("company_count"))
+        .agg(F.count("*").alias("posting_count"), F.count_distinct("company").alias("company_count"))
     )
     month_no = F.year("month_start") * 12 + F.month("month_start")
     count_before = F.sum("posting_count").over(Window.partitionBy("skill").orderBy(month_no).rangeBetween(-1, -1))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.names import sequence_from_name
-from hirelake.functions.text import empty_to_null, join_lines
+from hirelake.functions.text import join_lines
 from hirelake.operators.ordered import over_groups, row_no
+from hirelake.operators.skew import spread
 from hirelake.schemas import LISTING, LISTING_CSV
 from hirelake.sources import files
 
@@ -46,24 +47,24 @@ def parse_run_files(run_files: DataFrame) -> DataFrame:
     ``no_run_number`` (none in the base name) and ``bad_record`` (wrong number of fields, unclosed
     quote, or a position that is no integer).
     """
-    split = run_files.select(
+    split = spread(run_files).select(
         "file_path",
         sequence_from_name("file_path").alias("run_id"),
         F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "").alias("records"),
-    ).withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
+    )
+    split = split.withColumn("header", F.transform(_fields(F.get("records", 0)), _value))
     body = F.posexplode(F.slice("records", 2, F.size("records"))).alias("record_no", "record")
-    records = split.select("file_path", "run_id", "header", body).withColumn("fields", _fields(F.col("record")))
-
-    def field(index: Column | int) -> Column:
-        return empty_to_null(_unquote(F.get("fields", index)))
-
-    records = records.withColumn("pos", F.regexp_extract(field(0), r"\A[+-]?[0-9]+\z", 0).try_cast("int"))
+    records = (
+        split.select("file_path", "run_id", "header", body)
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("values", F.transform("fields", _value))
+        .withColumn("pos", F.regexp_extract(F.get("values", 0), r"\A[+-]?[0-9]+\z", 0).try_cast("int"))
+    )
     # A field whose quote is never closed is missing from the fields, so they don't add up to the record.
     is_whole = (F.size("fields") == F.size("header")) & (F.array_join("fields", ",") == F.col("record"))
     error = F.when(F.isnull("run_id"), "no_run_number").when(~is_whole | F.isnull("pos"), "bad_record")
-    values = {"pos": F.col("pos")} | {
-        name: field(F.array_position("header", name).cast("int") - 1) for name in LISTING
-    }
+    values = {"pos": F.col("pos")}
+    values |= {name: F.get("values", F.array_position("header", name).cast("int") - 1) for name in LISTING}
     return records.withColumn("error", error).select(
         "file_path",
         "record_no",
@@ -97,6 +98,6 @@ def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _value(field: Column) -> Column:
+    unquoted = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED})"', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -40,13 +40,14 @@ class StateTable:
     """A table at ``path`` that reads as empty until it is first written.
 
     ``seed`` holds rows that existed before the table did. They are read in place instead of being
-    copied, and count as commit 0 until the table is replaced.
+    copied, and count as commit 0 until the table is replaced. ``rows_per_file`` is unlimited at 0.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     seed: DataFrame | None = None
+    rows_per_file: int = 0
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -102,4 +103,5 @@ class StateTable:
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         path = files.child(self.path, f"commit-{self.next_commit_no():06d}-{suffix}")
-        conform(rows, self.schema).write.options(**files.WRITE_OPTIONS).parquet(path, compression="zstd")
+        writer = conform(rows, self.schema).write.options(**files.WRITE_OPTIONS, maxRecordsPerFile=self.rows_per_file)
+        writer.parquet(path, compression="zstd")

@@ -1,7 +1,7 @@
 """Streams that keep one current row per url, link or hour.
 
 Crawlers hand in their logs arbitrarily late, so nothing is dropped by a watermark. The attempt ids
-seen so far live in Spark's state store, which should be RocksDB at scale (see ``session.RECOMMENDED``).
+seen so far live in Spark's state store, on disk, so a batch costs only as much as it has rows.
 """
 
 from collections.abc import Callable

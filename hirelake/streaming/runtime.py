@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hirelake import settings
 from hirelake.plans.workspace import Workspace
 from hirelake.sources import files
 from hirelake.sources.scratch import intermediate_tables
 
+# Spark's default store keeps all streaming state on the executors' heaps. A stream copies its settings at its start.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arrivals(spark: SparkSession, inbox: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
     """The rows of the Parquet files that land below ``inbox``, in batches of at most ``max_bytes``."""
@@ -33,10 +42,11 @@ def start(
     has arrived and ends. Either way the next start goes on from the saved progress.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", files.child(workspace.root, "progress", name))
         .foreachBatch(intermediate_tables()(write_batch))
         .trigger(**trigger)
-        .start()
     )
+    with settings.defaults(stream.sparkSession, _STATE_ON_DISK):
+        return writer.start()

@@ -43,6 +43,14 @@ TERMS = [
     *[("K", "K"), ("CI/CD", "CI/CD"), ("++", "plus"), ("data modeling", "models"), ("data modelling", "models")],
     *[("auditing", "auditing"), ("auditing", "compliance"), ("a\\E(b", "odd"), ("", "x"), (None, "x"), ("good", None)],
 ]
+WEB_PAGES = [
+    None,
+    "",
+    "<nav></nav><nav><ul><li><a href=/second>no</a></li></ul></nav><article></article>",
+    "<nav><ul></ul></nav><div><article><h1>cut &amp</h1><p><b>a<br><p>b</article>after",
+    "<NAV><UL><li><a HREF='/a?b=1&amp;c'> A <i>b</i>\x1f</a><ul><li><a href=''></a></ul><li>plain<li><a>x",
+    "<!DOCTYPE html><script>'<article>'</script><article>1 < 2<style>p{}</style><textarea>  </textarea>",
+]
 # The clocks of the session's time zone skip an hour in this night.
 START = datetime(2024, 3, 31, 2, 0)
 
@@ -53,7 +61,7 @@ def build(seed):
     keys = [dict(zip(KEY, map(rng.choice, (TITLES, COMPANIES, LOCATIONS, DATES)))) for _ in range(60)]
     keys += [dict(zip(KEY, (title, "Acme", None, "2024-01-01"))) for title in TITLES]
     keys += [dict(zip(KEY, ("Baker", "Kiln, Inc.", "", date))) for date in DATES]
-    keys += [dict(zip(KEY, values)) for values in ([None] * 4, [""] * 4, ["x", None, None, None], [None, "x", None, None])]
+    keys += [dict.fromkeys(KEY), dict.fromkeys(KEY, ""), *(dict.fromkeys(KEY) | {name: "x"} for name in KEY[:2])]
     links = [f"https://jobs.test/{n}{tail}" for n in range(120) for tail in ("", "?a=1&copy=2", "#top?x")]
     links += ["", None, "?only=tracking"] * 6
     homes = [rng.choice(links) for _ in keys]
@@ -80,7 +88,8 @@ def build(seed):
         extras = ["<li>Advert<ul><li>nested</li></ul></li>", site.card("x", "y").replace(" datetime", " title")]
         cards = [site.card(**listing()) if rng.random() < 0.9 else rng.choice(extras) for _ in range(rng.randrange(9))]
         cards += [site.card(link(), f"Fresh {rng.randrange(25)}") for _ in range(rng.randrange(3))]
-        return rng.choices([site.results_page(*cards), site.results_page(), site.SIGN_IN, "", None], [12, 1, 1, 1, 1])[0]
+        pages = [site.results_page(*cards), site.results_page(), site.SIGN_IN, "", None]
+        return rng.choices(pages, [12, 1, 1, 1, 1])[0]
 
     def run_file():
         columns = rng.choice([LISTING, LISTING, LISTING[::-1], LISTING[:3], (*LISTING, "note")])
@@ -129,7 +138,7 @@ def build(seed):
             [
                 {
                     "url": link(),
-                    "captured_at": START + timedelta(days=rng.choice([-9, -8, -1, 0, 0, 1, 20]), hours=rng.randrange(3)),
+                    "captured_at": START + timedelta(rng.choice([-9, -8, -1, 0, 0, 1, 20]), hours=rng.randrange(3)),
                     "html": detail_page() if rng.random() < 0.95 else None,
                 }
                 for _ in range(220)
@@ -155,18 +164,11 @@ def build(seed):
             {"label_id": n, "posting_id": rng.randrange(60), "list_pos": rng.randrange(2), "kind": kind}
             for n, kind in enumerate(rng.choices(["duties", "requirements", "offer", None], k=90))
         ],
-        "skill_terms": [{"term": term, "skill": skill, "category": rng.choice(["tool", None])} for term, skill in TERMS],
+        "skill_terms": [
+            {"term": term, "skill": skill, "category": rng.choice(["tool", None])} for term, skill in TERMS
+        ],
         "pages": [
             {"page_id": n, "url": rng.choice([None, "http://site.test"]), "html": html}
-            for n, html in enumerate(
-                [
-                    None,
-                    "",
-                    "<nav></nav><nav><ul><li><a href=/second>no</a></li></ul></nav><article></article>",
-                    "<nav><ul></ul></nav><div><article><h1>cut &amp</h1><p><b>a<br><p>b</article>after",
-                    "<NAV><UL><li><a HREF='/a?b=1&amp;c'> A <i>b</i>\x1f</a><ul><li><a href=''></a></ul><li>plain<li><a>x",
-                    "<!DOCTYPE html><script>'<article>'</script><article>1 < 2<style>p{}</style><textarea>  </textarea>",
-                ]
-            )
+            for n, html in enumerate(WEB_PAGES)
         ],
     }

@@ -8,7 +8,7 @@ import hashlib
 import io
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import groupby
 
@@ -152,7 +152,8 @@ class BruteForce:
     def extract_description_text(self):
         for row in self._store:
             text = dom.text(dom.description(row["posting_html"]))
-            yield pick(row, "posting_id", "link") | {"raw_text": text, "error": "no_description" if text is None else None}
+            error = "no_description" if text is None else None
+            yield pick(row, "posting_id", "link") | {"raw_text": text, "error": error}
 
     def extract_bullet_lists(self):
         for row in self._store:
@@ -207,10 +208,32 @@ class BruteForce:
     def merge_listings(self):
         return [pick(row, *LISTING, "run_id", "pos", "file_path") for row in firsts(self._history + self._records())]
 
+    def union_listings(self):
+        for source, rows in {"table": self._history, "file": self._records(), "page": self._cards()}.items():
+            for row in rows:
+                yield pick(cleaned(row), *LISTING, *SIGHTING_ORDER, "file_path") | {"source": source}
+
+    def input_quality(self):
+        def date_error(row):
+            try:
+                normal_date(row["listing_date"])
+            except ValueError:
+                return "bad_date"
+
+        errors = {
+            "sightings": [date_error(row) if row["link"] else "no_link" for row in self._history],
+            "run_file_records": [row["error"] for row in self.scan_listing_files()],
+            "cards": [row["error"] for row in self.extract_listing_cards()],
+            "postings": [
+                date_error(row) if dom.description(row["posting_html"]) else "no_description" for row in self._store
+            ],
+        }
+        for name, values in errors.items():
+            for error, count in Counter(values).items():
+                yield {"input": name, "outcome": error or "accepted", "row_count": count, "share": count / len(values)}
+
     def rebuild_history(self):
-        sources = {"table": self._history, "file": self._records(), "page": self._cards()}
-        pooled = [row | {"source": source} for source, rows in sources.items() for row in rows]
-        for rows in grouped(sorted(pooled, key=lambda row: row["run_id"]), key_of).values():
+        for rows in grouped(sorted(self.union_listings(), key=lambda row: row["run_id"]), key_of).values():
             yield pick(cleaned(rows[0]), *LISTING, "run_id", "source") | {"run_count": len(grouped(rows, "run_id"))}
 
     def append_listing_runs(self):

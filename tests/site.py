@@ -13,7 +13,8 @@ def card(link, job_title, company_name="Acme", location="Oulu", listing_date="20
     return (
         f'<li><a href="{link}"><span>Open</span></a><img src="logo.png">'
         '<div class="base-search-card__info-top"><h3>Featured</h3></div>'
-        f'<div class="wide base-search-card__info"><h3>\n {job_title}&nbsp;</h3><h4><a href="/c">{company_name}</a></h4>'
+        f'<div class="wide base-search-card__info"><h3>\n {job_title}&nbsp;</h3>'
+        f'<h4><a href="/c">{company_name}</a></h4>'
         f'<span>{location}</span><!-- <span>old</span> --><time datetime="{listing_date}">lately</time></div></li>'
     )
 
