@@ -18,9 +18,14 @@ HEADER = ",".join(["", *LISTING])
 # Records may span lines, so a file cannot be split between tasks and has to stay small.
 RECORDS_PER_FILE = 100_000
 
-_DIALECT = {"escape": '"', "lineSep": "\n"}
-_WRITING = _DIALECT | {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_READING = _DIALECT | {"multiLine": "true", "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
+_WRITING = {
+    "escape": '"',
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_READING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true", "mode": "FAILFAST"}
 
 # Possessive repeats keep Java's matcher from recursing on long fields. An unclosed quote takes the rest.
 _QUOTED = r'(?:[^"]++|"")*+'

@@ -1,15 +1,20 @@
 """Helpers for building input tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hirelake.schemas import INPUT_TABLES
+from hirelake.sources.state import StateTable
 
 
 def write_tables(folder, **tables):
@@ -71,3 +76,41 @@ def session_settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def table(spark, schema, rows):
+    """A DataFrame from tuples or dicts, for a schema or the name of an input table. Absent values are null."""
+    schema = INPUT_TABLES.get(schema) or StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def values(frame, *columns):
+    """The sorted values of one column, or tuples of several. Nulls come last."""
+    rows = sorted(map(tuple, frame.select(*columns).collect()), key=lambda row: [(v is None, v) for v in row])
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(state_table):
+    """Kill whatever writes to ``state_table`` just before it would finish, leaving its files behind."""
+    write = StateTable._write
+
+    def write_or_stop(self, rows, suffix):
+        write(self, rows, suffix)
+        if self.path == state_table.path:
+            Path(self.commits()[-1].path.removeprefix("file:"), "_SUCCESS").unlink()
+            raise Stopped("stopped on purpose")
+
+    with patch.object(StateTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
