@@ -10,7 +10,7 @@ from hirelake.operators.edit_join import both_ways, close_pairs
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import listing_keys
 from hirelake.operators.skew import balanced_join
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, reusable
 
 ABBREVIATIONS = {
     "dev": "developer",
@@ -56,14 +56,15 @@ def standard_roles(sightings: DataFrame, postings: DataFrame, min_uses: int = 3)
     titles = used.dropna(subset="job_title").groupBy("job_title").agg(F.count("*").alias("uses"))
     # Folding would turn a line break, which sets off an add-on like a comma does, into a space.
     folded = titles.withColumn("core", fold_text(F.translate("job_title", "\n", ",")))
-    titles = materialize(folded.withColumn("core", _core_words(F.col("core"))))
+    titles = folded.withColumn("core", _core_words(F.col("core")))
+    titles = materialize(titles.withColumn("core_id", F.xxhash64("core")))
 
-    cores = titles.filter(F.size("core") > 0).groupBy("core").agg(F.sum("uses").alias("uses"))
-    stems = materialize(_without_modifiers(cores))
-    roles = _roles(stems.groupBy("stem").agg(F.sum("uses").alias("uses")), min_uses)
+    cores = titles.filter(F.size("core") > 0).groupBy("core_id", "core").agg(F.sum("uses").alias("uses"))
+    stems = materialize(_without_modifiers(reusable(cores)))
+    roles = _roles(reusable(stems.groupBy("stem").agg(F.sum("uses").alias("uses"))), min_uses)
     matches = balanced_join(stems.drop("uses"), roles, ["stem"])
     level = F.get(F.array_compact(F.transform("core", lambda word: _look_up(LEVELS, word))), 0)
-    return balanced_join(titles, matches, ["core"], "left").select(
+    return balanced_join(titles, matches, ["core_id"], "left").select(
         "job_title", "uses", "role", level.alias("level"), "matched_by"
     )
 
@@ -80,7 +81,7 @@ def _core_words(folded_title: Column) -> Column:
 
 
 def _without_modifiers(cores: DataFrame) -> DataFrame:
-    """``(core, uses, stem)``, the stem being the core's words apart from learned modifiers."""
+    """``(core_id, uses, stem)``, the stem being the core's words apart from learned modifiers."""
     others = F.size("core") - 1
     cuts = F.array(
         *[
@@ -91,15 +92,15 @@ def _without_modifiers(cores: DataFrame) -> DataFrame:
     shortened = cores.filter(others > 0).select("uses", F.inline(cuts))
     evidence = F.count_if(F.col("rest_uses") >= F.col("uses"))
     modifiers = (
-        balanced_join(shortened, cores.toDF("rest", "rest_uses"), ["rest"], "left")
+        balanced_join(shortened, cores.select("core", "uses").toDF("rest", "rest_uses"), ["rest"], "left")
         .groupBy("word")
         .agg(((evidence >= _MODIFIER_EVIDENCE) & (2 * evidence >= F.count("*"))).alias("is_modifier"))
         .filter("is_modifier")
     )
-    core_words = cores.select("core", "uses", F.posexplode("core").alias("at", "word"))
+    core_words = cores.select("core_id", "uses", F.posexplode("core").alias("at", "word"))
     kept = balanced_join(core_words, modifiers, ["word"], "left_anti")
     stem = F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ")
-    return kept.groupBy("core", "uses").agg(stem.alias("stem"))
+    return kept.groupBy("core_id", "uses").agg(stem.alias("stem"))
 
 
 def _roles(stems: DataFrame, min_uses: int) -> DataFrame:
@@ -107,11 +108,12 @@ def _roles(stems: DataFrame, min_uses: int) -> DataFrame:
     near = both_ways(close_pairs(stems, [], "stem", anchor=F.col("uses") >= min_uses), "stem", "role")
     typos = near.drop("edits").join(stems, "stem").join(stems.toDF("role", "role_uses"), "role")
 
-    stem_words = F.split("stem", " ")
-    spans = stems.withColumn("start", F.explode(F.sequence(F.lit(1), F.size(stem_words))))
+    spans = stems.select(F.xxhash64("stem").alias("stem_id"), F.split("stem", " ").alias("words"))
+    spans = spans.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
     spans = spans.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_CONTAINED_ROLE))))
-    spans = spans.select("stem", "uses", F.array_join(F.slice(stem_words, "start", "length"), " ").alias("role"))
-    contained = balanced_join(spans, stems.toDF("role", "role_uses"), ["role"])
+    spans = spans.select("stem_id", F.array_join(F.slice("words", "start", "length"), " ").alias("role"))
+    contained = balanced_join(spans, stems.toDF("role", "role_uses"), ["role"]).distinct()
+    contained = contained.join(stems, F.col("stem_id") == F.xxhash64("stem")).drop("stem_id")
 
     options = union_all(typos.withColumn("is_typo", F.lit(True)), contained.withColumn("is_typo", F.lit(False)))
     options = materialize(options.filter(F.col("role_uses") >= min_uses))

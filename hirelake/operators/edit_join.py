@@ -15,6 +15,7 @@ neighbours, not on the size of its block.
 
 import sys
 from collections.abc import Iterator, Sequence
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from hirelake import settings
 from hirelake.operators.keyed import union_all
 from hirelake.operators.skew import balanced_join
+from hirelake.schemas import INT
 from hirelake.sources.scratch import materialize, reusable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_EDITS = 2
+_LONG_TEXT_BYTES = 200
 _HASHES_IN_MEMORY = 1 << 20
 # Checking one candidate pair costs about as much as making and shuffling this many deletion signatures.
 _COMPARISON_COST = 8
@@ -70,9 +73,9 @@ def close_pairs(rows: DataFrame, block_by: Sequence[str], text: str, anchor: Col
         *[F.col("row_a.values")[name].alias(name) for name in block_by],
         F.least("row_a.text", "row_b.text").alias("text_a"),
         F.greatest("row_a.text", "row_b.text").alias("text_b"),
-        F.levenshtein("row_a.text", "row_b.text", MAX_EDITS).alias("edits"),
+        _edits(F.col("row_a.text"), F.col("row_b.text")).alias("edits"),
     )
-    return pairs.filter("edits > 0")
+    return pairs.filter(F.col("edits").between(1, MAX_EDITS))
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -81,6 +84,26 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.select(F.inline(orders).alias(first, second), "edits")
 
 
+def _edits(a: Column, b: Column) -> Column:
+    """The edit distance if it is at most two. Spark's takes quadratic time even so, which rules out long texts."""
+
+    def distance(a: str, b: str, limit: int = MAX_EDITS) -> int:
+        same = len(commonprefix([a, b]))
+        if same in (len(a), len(b)):
+            return abs(len(a) - len(b))
+        rests = [(a[same + i :], b[same + j :]) for i, j in ((1, 1), (1, 0), (0, 1)) if limit]
+        return 1 + min((distance(*rest, limit - 1) for rest in rests), default=0)
+
+    @F.arrow_udf(INT)
+    def linear_distance(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([a and distance(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.int32())
+
+    is_long = F.octet_length(a) > _LONG_TEXT_BYTES
+    # Marked so that the optimizer does not compute it once for the filter and again for the result.
+    long_distance = linear_distance.asNondeterministic()(F.when(is_long, a), F.when(is_long, b))
+    return F.coalesce(long_distance, F.levenshtein(a, b, MAX_EDITS))
+
+
 def _segment_signatures(texts: DataFrame) -> DataFrame:
     """``(bucket, id, anchor, own, crowded)`` for the buckets in which a text's own segment meets another text."""
     probes = F.array(*[F.struct(*map(F.lit, probe)) for probe in _PROBES])

@@ -105,8 +105,10 @@ def extract(pages: DataFrame, html_column: str, *, keep_html: bool = False, **va
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [whole.read(Page(source or ""), 0) for source in batch[html_column].to_pylist()]
-            columns = batch.select(kept_names).columns + pa.array(found, arrow_type).flatten()
+            # Copies of a page within a batch are read once.
+            sources = batch[html_column].dictionary_encode("encode")
+            found = [whole.read(Page(source or ""), 0) for source in sources.dictionary.to_pylist()]
+            columns = batch.select(kept_names).columns + pa.array(found, arrow_type).take(sources.indices).flatten()
             yield pa.record_batch(columns, names=[*kept_names, *values])
 
     return spread(pages).mapInArrow(read_pages, schema(kept.schema, whole.data_type))

@@ -1,7 +1,8 @@
 """Keeping work evenly spread: finding the keys that would overload a task, and joining around them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,6 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     many hot keys as partitions, and only their hashes are collected. They are estimated from a
     sample; a wrong guess changes how work is spread, never a result.
     """
-    if is_small(rows):
-        return None
     least_rows = settings.hot_key_rows(rows.sparkSession)
     most_keys = 2 * settings.shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
@@ -48,7 +47,7 @@ def balanced_join(
     inner, left, left_semi or left_anti. ``rows`` is read twice, so it should be a scan or reusable.
     """
     join = join_on if nulls_match else DataFrame.join
-    is_hot = hot_key_test(rows, keys)
+    is_hot = None if is_small(rows) else hot_key_test(rows, keys)
     if is_hot is None:
         return join(rows, lookup, list(keys), how)
     salts = _SALTS_PER_TASK * settings.shuffle_partitions(rows.sparkSession)
@@ -59,6 +58,19 @@ def balanced_join(
     return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, without a shuffle.
+
+    Streaming deduplication has no map-side step, so it would send every copy of a row to one task.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk_rows: int = 10_000) -> DataFrame:
     """Undo a count: emit each row as often as its column ``times`` says, in chunks spread over tasks."""
     columns = [name for name in rows.columns if name != times]

@@ -74,12 +74,14 @@ def rebuild_listings(
     return rebuilt.withColumn("source", source_name())
 
 
-@intermediate_tables()
 def validate_sightings(workspace: Workspace, sightings: DataFrame, *, strict: bool = False) -> None:
     """Write the distinct sightings, dates typed, as a table of valid rows and one of rejected rows."""
     valid, rejected = split_rejected(check_listings(conform(sightings, SIGHTINGS).distinct()), strict)
-    workspace.rejected_listings.replace(rejected)
-    workspace.valid_listings.replace(valid)
+    run_together(
+        workspace.spark,
+        lambda: workspace.valid_listings.replace(valid),
+        lambda: workspace.rejected_listings.replace(rejected),
+    )
 
 
 def load_captures(workspace: Workspace, folder: str) -> None:

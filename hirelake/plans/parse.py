@@ -8,7 +8,7 @@ from hirelake.plans.quarantine import split_rejected
 from hirelake.plans.workspace import Workspace
 from hirelake.schemas import RAW_POSTINGS
 from hirelake.sources import publishing
-from hirelake.sources.scratch import intermediate_tables
+from hirelake.sources.scratch import intermediate_tables, materialize
 from hirelake.sources.state import StateTable
 
 
@@ -16,7 +16,8 @@ def parse_tables(
     postings: DataFrame, *, strict: bool = False, path: str = DESCRIPTION_PATH
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The parent rows, child rows and rejected rows of raw postings, from one pass over their pages."""
-    accepted, rejected = split_rejected(parse_stored_pages(postings.select(RAW_POSTINGS.names), path), strict)
+    parsed = materialize(parse_stored_pages(postings.select(RAW_POSTINGS.names), path))
+    accepted, rejected = split_rejected(parsed, strict)
     return *split_parent_child(accepted), rejected
 
 

@@ -13,11 +13,10 @@ class RejectedRowError(ValueError):
 
 
 def split_rejected(rows: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
-    """Compute ``rows`` once and part them into those without and those with an ``error``.
+    """Part ``rows`` into those without and those with an ``error``.
 
     With ``strict``, a rejected row raises before the job has changed any table.
     """
-    rows = materialize(rows)
     rejected = rows.filter(F.isnotnull("error"))
     if strict and (example := rejected.first()) is not None:
         values = [f"{name}={value!r:.80}" for name, value in example.asDict().items() if value is not None]
@@ -26,7 +25,7 @@ def split_rejected(rows: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]
 
 
 def set_aside(rows: DataFrame, quarantine: StateTable, strict: bool) -> DataFrame:
-    """Add the rejected rows that ``quarantine`` lacks to it, and return the sound rows."""
-    accepted, rejected = split_rejected(rows, strict)
+    """Compute ``rows`` once, add the rejected ones that ``quarantine`` lacks to it, and return the sound ones."""
+    accepted, rejected = split_rejected(materialize(rows), strict)
     quarantine.append_missing(rejected, quarantine.schema.names)
     return accepted

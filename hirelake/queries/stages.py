@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.text import sha256
 from hirelake.operators.cards import listing_cards
 from hirelake.operators.keyed import union_all
-from hirelake.operators.listings import without_errors
+from hirelake.operators.listings import blanks_to_null, without_errors
 from hirelake.operators.postings import with_list_count
 from hirelake.plans import collect, ingest, parse, upserts
 from hirelake.plans.stages import run_stages
@@ -30,9 +30,9 @@ def merged_list(workspace: Workspace) -> DataFrame:
 
 
 def running_installation(spark: SparkSession, data_dir: str) -> Workspace:
-    """A temporary workspace that starts from the history and the store in ``data_dir``."""
+    """A temporary workspace that starts from the history and the store in ``data_dir``, blanks read as null."""
     history, store = read_inputs(spark, data_dir, "listing_runs", "raw_postings")
-    return Workspace.temporary(spark, history=history, store=store)
+    return Workspace.temporary(spark, history=history, store=blanks_to_null(store))
 
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from hirelake.operators.ordered import (
     running_min,
     running_sum,
 )
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, thin_copies
 from hirelake.schemas import KEY, LISTING, SIGHTING_ORDER
 from hirelake.sources.scratch import reusable
 
@@ -37,10 +37,13 @@ class RetryRule:
     wait_seconds: int = 300
 
 
-def _distinct_attempts(attempts: DataFrame, *columns: str) -> DataFrame:
-    rows = attempts.fillna(False, "ok").select("attempt_id", *columns)
+def _once_each(rows: DataFrame) -> DataFrame:
     # A stream has to remember what it compares; a table is deduplicated faster on whole rows.
-    return rows.dropDuplicates(["attempt_id"]) if rows.isStreaming else rows.distinct()
+    return thin_copies(rows).dropDuplicates(["attempt_id"]) if rows.isStreaming else rows.distinct()
+
+
+def _distinct_attempts(attempts: DataFrame, *columns: str) -> DataFrame:
+    return _once_each(attempts.fillna(False, "ok").select("attempt_id", *columns))
 
 
 def link_tallies(attempts: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def links_to_fetch(
 
 def hourly_health(attempts: DataFrame) -> DataFrame:
     """Outcomes, failure rate and mean duration per clock hour. Works on a table or on a stream."""
-    distinct = attempts.select("attempt_id", "started_at", "ok", "duration_ms").dropDuplicates(["attempt_id"])
+    distinct = _once_each(attempts.select("attempt_id", "started_at", "ok", "duration_ms"))
     total, successes = F.count("*"), F.count_if("ok")
     return distinct.groupBy(hour_start("started_at").alias("hour_start")).agg(
         total.alias("attempts"),

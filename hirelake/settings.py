@@ -30,6 +30,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``values`` that the session has not set itself."""

@@ -16,7 +16,7 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 def _temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not settings.is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = f"file://{tempfile.gettempdir()}"
     return TemporaryFolder(spark, shared, f"hirelake-{label}")

@@ -48,5 +48,9 @@ def start(
         .foreachBatch(intermediate_tables()(write_batch))
         .trigger(**trigger)
     )
-    with settings.defaults(stream.sparkSession, _STATE_ON_DISK):
+    spark, preferred = stream.sparkSession, dict(_STATE_ON_DISK)
+    if settings.is_local(spark):
+        # Each shuffle partition keeps a store of its own, and the default of 200 swamps one machine.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with settings.defaults(spark, preferred):
         return writer.start()

@@ -260,7 +260,8 @@ class BruteForce:
                 yield pick(row, "posting_id", "link") | {"list_pos": list_pos, "parsed_lists": text}
 
     def run_all_stages(self):
-        store = [row | {"is_new": False} for row in self._store] + self._collected(self.ingest_listings(), self._store)
+        store = [cleaned(row) | {"is_new": False} for row in self._store]
+        store += self._collected(self.ingest_listings(), store)
         return [pick(row, "posting_id", *LISTING, "raw_text", "list_count", "is_new") for row in accepted(store)]
 
     def first_run_from_empty(self):

@@ -142,6 +142,7 @@ def test_close_pairs_finds_exactly_the_pairs_within_two_edits(spark, either_size
 
     # The first two blocks are crowded enough to go through deletions; the others meet in segments.
     seeds = [(None, "Data Analyst")] * 220 + [("short", "ab")] * 60
+    seeds += [("long", "ä" * 60 + "Senior Analyst | " * 5)] * 9
     seeds += [(f"block {n}", "Senior Reporting Analyst"[: 15 + n % 9]) for n in range(40) for _ in range(6)]
     rows = [(block, text, len(text) % 2 == 0) for block, text in {(block, retyped(seed)) for block, seed in seeds}]
     expected = [
@@ -153,6 +154,12 @@ def test_close_pairs_finds_exactly_the_pairs_within_two_edits(spark, either_size
     assert_same_rows(close_pairs(frame, ["block"], "text", F.col("even") if anchored else None), expected)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    middle = " ".join(map(str, range(100_000)))
+    texts = table(spark, "text string", [(f"{start}{middle}{end}",) for start, end in ("ax", "by", ("ccc", "x"))])
+    assert values(close_pairs(texts, [], "text"), F.left("text_b", F.lit(1)), "edits") == [("b", 2)]
+
+
 def test_bloom_filter_is_small_and_never_misses(spark, tmp_path):
     keys = spark.range(200_000).select(F.when(F.col("id") % 7 > 0, F.col("id") % 9).alias("a"), "id")
     build_filter(keys.filter("id < 100000"), ["a", "id"]).write.parquet(str(tmp_path / "filter"))
