@@ -13,7 +13,7 @@ from hirelake.sources.scratch import materialize
 # Sentence punctuation is a token of its own; other punctuation stays in its word, as in "c++" or ".net".
 _TOKEN = r"[,;:()!?]|[^ ,;:()!?]*[^ ,;:()!?.]"
 _LONGEST_PHRASE = 3
-# Two edits turn any short term into another, so spellings are compared only from this length on.
+# An edit or two turn any short term into another, so a spelling may differ by one edit per this many characters.
 _CHARACTERS_PER_EDIT = 5
 
 

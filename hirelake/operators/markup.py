@@ -1,4 +1,4 @@
-"""The one step that has to run in Python: picking elements out of a page of imperfect HTML.
+"""The per-page helper of the extraction: picking elements out of imperfect HTML.
 
 Spark's ``xpath`` functions need well-formed XML. Here an end tag also closes whatever is still open
 inside it, the end of the page closes everything, and stray end tags are ignored.
@@ -9,13 +9,19 @@ import re
 from collections.abc import Iterator
 from html.entities import html5
 
-_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
-_CODE = r"(?i:{0}[\s/>][^<]*+(?:<(?!/{0}[\s/>])[^<]*+)*+[^>]*+>?)"
-# A script or style with its content, a tag (name and attributes captured), a comment or a declaration.
+# Possessive repeats keep the time linear in the length of a page, whatever it holds.
 _MARKUP = re.compile(
-    rf"<(?:(?=[sS])(?:{_CODE.format('script')}|{_CODE.format('style')})"
-    rf"|(/?+[a-zA-Z][^ \t\n\r\f/>]*+)(?:>|({_ATTRIBUTES})>?+)|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
-    re.DOTALL | re.ASCII,
+    r"""<(?:
+        (?=[sS]) (?i:                                                   # code, together with its content
+            script[\s/>] [^<]*+ (?:<(?!/script[\s/>]) [^<]*+)*+
+          | style[\s/>]  [^<]*+ (?:<(?!/style[\s/>])  [^<]*+)*+
+        ) [^>]*+ >?
+      | (/?+ [a-zA-Z] [^ \t\n\r\f/>]*+)                                 # a tag's name
+        (?: > | ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+) >?+)   # and its attributes
+      | !-- .*? (?:-->|\Z)                                              # a comment
+      | [!?/] [^>]*+ >?                                                 # a declaration
+    )""",
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?[a-zA-Z0-9]{1,32};?)(=?)")

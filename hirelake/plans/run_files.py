@@ -1,9 +1,6 @@
-"""The archive of crawls: every run's cards, not deduplicated, in numbered CSV files.
+"""The archive of crawls: every run's cards, not deduplicated, in numbered CSV files."""
 
-A run folder is numbered in one of two ways, by :func:`save_runs` or by :func:`append_runs`.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.names import (
@@ -18,7 +15,7 @@ from hirelake.operators.keyed import union_all
 from hirelake.operators.ordered import number_rows
 from hirelake.operators.skew import balanced_join
 from hirelake.plans.quarantine import set_aside
-from hirelake.plans.workspace import Workspace
+from hirelake.plans.workspace import RunFolder, Workspace
 from hirelake.sources.folders import read_text_files
 from hirelake.sources.listing_csv import parse_run_files, write_run_files
 from hirelake.sources.scratch import intermediate_tables, reusable
@@ -28,7 +25,7 @@ _PAGE = ["run_id", "page_no"]
 
 def save_runs(workspace: Workspace, cards: DataFrame) -> None:
     """Save cards in files numbered by their ``run_id``."""
-    _save_new_pages(workspace, cards.withColumn("file_number", F.col("run_id")))
+    _save_new_pages(workspace.runs, cards.withColumn("file_number", F.col("run_id")))
 
 
 @intermediate_tables()
@@ -49,36 +46,37 @@ def append_runs(
 
     without_cards = runs.join(cards.select("run_id").distinct(), "run_id", "left_anti")
     rows = reusable(balanced_join(union_all(cards, without_cards), workspace.run_numbers.read(), ["run_id"]))
-    _save_new_pages(workspace, rows)
+    _save_new_pages(workspace.appended_runs, rows)
 
 
-def _save_new_pages(workspace: Workspace, cards: DataFrame) -> None:
+def _save_new_pages(folder: RunFolder, cards: DataFrame) -> None:
     """Write the cards of pages that are not saved yet, and then record those pages as saved.
 
     Pages that follow after their run was saved go to a further file with the same number, so finished
     files are never touched. A stop between the two writes only makes the rerun repeat the first.
     """
-    saved = workspace.saved_pages.read()
-    fresh = cards.withColumn("saved_before", F.lit(None).cast("bigint"))
-    if workspace.saved_pages.commits():
-        page_counts = saved.groupBy("run_id").agg(F.count("*").alias("saved_before"))
-        fresh = balanced_join(reusable(cards.join(saved, _PAGE, "left_anti")), page_counts, ["run_id"], "left")
-        fresh = fresh.filter(F.isnotnull("pos") | F.isnull("saved_before"))
     name = sequence_name(RUN_FILE_NAME, "file_number")
-    later_name = F.replace(name, F.lit(".csv"), F.format_string("_after%06d.csv", "saved_before"))
-    named = fresh.withColumn("file_name", F.when(F.isnull("saved_before"), name).otherwise(later_name))
-    write_run_files(named, workspace.run_folder)
-    workspace.saved_pages.append(fresh.select(_PAGE).dropna().distinct())
+    if folder.saved_pages.commits():
+        saved = folder.saved_pages.read()
+        page_counts = saved.groupBy("run_id").agg(F.count("*").alias("saved_before"))
+        cards = balanced_join(reusable(cards.join(saved, _PAGE, "left_anti")), page_counts, ["run_id"], "left")
+        is_new_run = F.isnull("saved_before")
+        cards = cards.filter(is_new_run | F.isnotnull("pos"))
+        further_name = F.replace(name, F.lit(".csv"), F.format_string("_after%06d.csv", "saved_before"))
+        name = F.when(is_new_run, name).otherwise(further_name)
+    write_run_files(cards.withColumn("file_name", name), folder.path)
+    folder.saved_pages.append(cards.select(_PAGE).dropna().distinct())
 
 
-def read_runs(workspace: Workspace) -> DataFrame:
-    """All records of the workspace's run files, duplicates included."""
-    return parse_run_files(read_text_files(workspace.spark, workspace.run_folder))
+def read_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of the run files below ``folder``, duplicates included."""
+    return parse_run_files(read_text_files(spark, folder))
 
 
 def describe_appended_runs(workspace: Workspace) -> DataFrame:
     """Each appended run's file number and name, and the number of records read back from it."""
-    counts = read_runs(workspace).groupBy(F.col("run_id").alias("file_number")).count()
+    records = read_runs(workspace.spark, workspace.appended_runs.path)
+    counts = records.groupBy(F.col("run_id").alias("file_number")).count()
     return (
         workspace.run_numbers.read()
         .join(counts, "file_number", "left")

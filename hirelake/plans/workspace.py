@@ -1,5 +1,7 @@
 """The tables through which the stages hand over their work."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +48,13 @@ def source_name() -> Column:
     return F.lit(list(SOURCES))[F.col("source_no")]
 
 
+class RunFolder(NamedTuple):
+    """A folder of numbered CSV run files, and the table of the pages whose cards they hold."""
+
+    path: str
+    saved_pages: StateTable
+
+
 class Workspace:
     """The state of one installation, kept under ``root``. Tables appear as they are first written.
 
@@ -60,9 +69,9 @@ class Workspace:
         self.spark, self.root = spark, root
 
         self.result_pages = self.table("listings/result_pages", schema(schemas.RESULT_PAGES, file_name=TEXT))
-        self.run_folder = child(root, "listings/runs")
-        self.run_numbers = self.table("listings/run_numbers", schema(run_id=LONG, file_number=LONG))
-        self.saved_pages = self.table("listings/saved_pages", schema(run_id=LONG, page_no=INT))
+        self.runs = self._run_folder("listings/runs")
+        self.appended_runs = self._run_folder("listings/appended_runs")
+        self.run_numbers = self.table("listings/appended_runs/numbers", schema(run_id=LONG, file_number=LONG))
         seed = None if history is None else as_merged(history, "table")
         self.listings = self.table("listings/merged", MERGED_LISTINGS, seed)
         self.valid_listings = self.table("listings/valid", _CHECKED_LISTINGS)
@@ -91,5 +100,9 @@ class Workspace:
         """The table kept in the subfolder ``name``."""
         return StateTable(self.spark, child(self.root, name), columns, seed)
 
+    def _run_folder(self, name: str) -> RunFolder:
+        saved_pages = self.table(f"{name}/saved_pages", schema(run_id=LONG, page_no=INT))
+        return RunFolder(child(self.root, name, "files"), saved_pages)
+
     def _quarantine(self, name: str, columns: StructType) -> StateTable:
         return self.table(f"quarantine/{name}", schema(columns, error=TEXT))

@@ -7,13 +7,13 @@ tests compare the Spark results with these.
 from importlib.resources import files
 
 
-def statements() -> dict[str, str]:
-    """Each query's complete statement, with the definitions of ``_common.sql`` in front."""
-    folder = files(__name__)
-    texts = {
-        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-        for path in folder.iterdir()
-        if path.name.endswith(".sql")
-    }
-    common = texts.pop("_common")
-    return {name: f"{common}SELECT * FROM (\n{body})" for name, body in sorted(texts.items())}
+def statement(name: str) -> str:
+    """The complete statement for the query ``name``, with the definitions of ``_common.sql`` in front."""
+    common, body = ((files(__name__) / f"{part}.sql").read_text(encoding="utf-8") for part in ("_common", name))
+    return f"{common}SELECT * FROM (\n{body})"
+
+
+def names() -> list[str]:
+    """The queries that have a statement."""
+    found = [path.name for path in files(__name__).iterdir()]
+    return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql") and not name.startswith("_"))

@@ -88,4 +88,4 @@ def applicant_rates(captures: DataFrame) -> DataFrame:
     )
     days = seconds_between("first_captured_at", "last_captured_at") / _SECONDS_PER_DAY
     gained = F.col("last_applicants") - F.col("first_applicants")
-    return spans.filter("reading_count > 1").withColumn("applicants_per_day", gained / days)
+    return spans.filter("reading_count > 1").withColumn("applicants_per_day", F.try_divide(gained, days))

@@ -36,10 +36,10 @@ def dropped_sightings(sightings: DataFrame) -> DataFrame:
     return number_rows(dropped, [F.asc_nulls_last(name) for name in sightings.columns], "sort_pos")
 
 
-def postings_sharing_a_key(postings: DataFrame) -> DataFrame:
-    """The postings whose key, exactly as stored, occurs more than once, numbered by title and company."""
+def postings_sharing_a_key(postings: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """The postings whose ``keys``, exactly as stored, occur more than once, numbered by title and company."""
     postings = postings.select("posting_id", *LISTING)
-    members = balanced_join(postings, _repeated_keys(postings, "group_size"), KEY, nulls_match=True)
+    members = balanced_join(postings, _repeated_keys(postings, keys, "group_size"), keys, nulls_match=True)
     order = [F.asc_nulls_last("job_title"), F.asc_nulls_last("company_name"), "posting_id"]
     return number_rows(members, order, "sort_pos")
 
@@ -71,7 +71,7 @@ def compare_repeated_postings(postings: DataFrame) -> DataFrame:
     Only the pages of such keys are parsed, and texts are compared by their SHA-256.
     """
     postings = blanks_to_null(postings)
-    repeated = reusable(_repeated_keys(postings, "posting_count"))
+    repeated = reusable(_repeated_keys(postings, KEY, "posting_count"))
     pages = balanced_join(postings.select(*KEY, "posting_html"), repeated, KEY, nulls_match=True)
     read = extract(pages, "posting_html", raw_text=content_text(), note=APPLICANT_NOTE)
     read = read.withColumns(applicant_fields("note") | {"digest": sha256("raw_text")})
@@ -84,6 +84,6 @@ def compare_repeated_postings(postings: DataFrame) -> DataFrame:
     return counts.withColumn("verdict", verdict.otherwise("different_text"))
 
 
-def _repeated_keys(postings: DataFrame, size_column: str) -> DataFrame:
-    sizes = postings.groupBy(*KEY).agg(F.count("*").alias(size_column), F.count_distinct("link").alias("link_count"))
+def _repeated_keys(postings: DataFrame, keys: Sequence[str], size_column: str) -> DataFrame:
+    sizes = postings.groupBy(*keys).agg(F.count("*").alias(size_column), F.count_distinct("link").alias("link_count"))
     return sizes.filter(F.col(size_column) > 1)

@@ -1,8 +1,8 @@
 """The input tables, read with their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hirelake.schemas import INPUT_TABLES
 from hirelake.sources.files import child
@@ -20,9 +20,14 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns and types of ``schema``: absent ones are null, others dropped."""
-    present = set(rows.columns)
-    values = [F.col(name) if name in present else F.lit(None) for name in schema.names]
-    return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def column(field: StructField) -> Column | str:
+        if types.get(field.name) == field.dataType:
+            return field.name
+        return (F.col(field.name) if field.name in types else F.lit(None)).cast(field.dataType).alias(field.name)
+
+    return rows.select([column(field) for field in schema])
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,12 +7,10 @@ from hirelake.queries import sql
 from hirelake.queries.catalog import find_queries
 from tests.support import assert_same_rows, run_sql
 
-STATEMENTS = sql.statements()
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", sql.names())
 def test_query_matches_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
+    expected = run_sql(data_dir, sql.statement(name))
     result = find_queries()[name](spark, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_rows(result, expected.to_pylist())

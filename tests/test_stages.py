@@ -28,12 +28,12 @@ def everything_written(workspace, destination):
     names = ["listings", "store", "compacted", "parsed", "bullet_lists", "rejected_cards", "rejected_postings"]
     tables = {name: getattr(workspace, name).read().drop("merge_no") for name in names}
     tables |= {d.name: publishing.load_published(workspace.spark, destination, d) for d in publishing.DATASETS}
-    files = [{"name": name, "content": content} for name, content in run_folder(workspace).items()]
+    files = [{"name": name, "content": content} for name, content in files_in(workspace.runs).items()]
     return {name: rows_of(frame) for name, frame in tables.items()} | {"run files": files}
 
 
-def run_folder(workspace):
-    return {path.name: path.read_bytes().decode() for path in Path(workspace.run_folder).iterdir()}
+def files_in(folder):
+    return {path.name: path.read_bytes().decode() for path in Path(folder.path).iterdir()}
 
 
 def page(run_id, page_no, *titles):
@@ -65,7 +65,7 @@ def test_bad_rows_are_quarantined_and_nothing_is_lost(undisturbed, awkward_dir):
 
 def test_stopped_and_repeated_runs_end_with_the_same_tables(spark, awkward_dir, tmp_path, undisturbed):
     workspace, destination = installation(spark, awkward_dir, tmp_path), str(tmp_path / "public")
-    for victim in (workspace.saved_pages, workspace.store, workspace.compacted, workspace.parsed):
+    for victim in (workspace.runs.saved_pages, workspace.store, workspace.compacted, workspace.parsed):
         with stopped_at(victim):
             run_stages(workspace, awkward_dir, destination)
     for _ in range(2):
@@ -98,22 +98,24 @@ def test_late_pages_are_saved_beside_their_run_and_lose_to_what_is_listed(spark,
     for pages in deliveries:
         ingest.ingest_pages(workspace, table(spark, "result_pages", pages), str(tmp_path / "public"), strict=True)
     assert values(workspace.listings.read(), "link") == ["a?run=5", "b?run=5", "c?run=5"]
-    assert values(run_files.read_runs(workspace), "run_id", "job_title") == [(1, "a"), *zip([5] * 4, "aabc")]
+    saved = run_files.read_runs(spark, workspace.runs.path)
+    assert values(saved, "run_id", "job_title") == [(1, "a"), *zip([5] * 4, "aabc")]
     records = [f"{pos},{title}?run=5,{title},Acme,Oulu,2024-01-05" for pos, title in enumerate("aba")]
-    assert run_folder(workspace)["postings_list5.csv"].splitlines() == [HEADER, *records]
+    assert files_in(workspace.runs)["postings_list5.csv"].splitlines() == [HEADER, *records]
 
 
 def test_a_replayed_run_keeps_its_file_number(spark, workspace):
     earlier = table(spark, "listing_files", [("node99/postings_list2.csv", ""), ("postings_list10.csv", "")])
     pages = [page(70, 1, "b"), page(70, 0, "a"), (8, 0, None)]
-    with stopped_at(workspace.saved_pages):
+    with stopped_at(workspace.appended_runs.saved_pages):
         run_files.append_runs(workspace, table(spark, "result_pages", pages), earlier)
     run_files.append_runs(workspace, table(spark, "result_pages", pages), earlier)
-    before = run_folder(workspace)
+    before = files_in(workspace.appended_runs)
     run_files.append_runs(workspace, table(spark, "result_pages", [(70, 2, None), page(3, 0, "c")]), earlier)
     runs = run_files.describe_appended_runs(workspace)
     assert values(runs, "run_id", "file_number", "card_count") == [(3, 13, 1), (8, 11, 0), (70, 12, 2)]
-    assert before.items() < run_folder(workspace).items() and before["postings_list11.csv"] == HEADER + "\n"
+    assert before.items() < files_in(workspace.appended_runs).items()
+    assert before["postings_list11.csv"] == HEADER + "\n"
 
 
 def test_merging_the_same_files_twice_changes_nothing(spark, workspace, awkward_dir):
