@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from hirelake import settings
 from hirelake.session import build_session
 from tests import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, TABLE_SETS, session_settings, table_set, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,15 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make tiny tables take the ways meant for large, skewed ones: salts, slices and many tasks."""
-    values = {
-        settings.SMALL_INPUT_BYTES: "0",
-        settings.HOT_KEY_ROWS: "3",
-        settings.ROWS_PER_TASK: "10",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, values):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -59,10 +50,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward_as_if_large", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request):
-    if request.param == "sample":
-        return str(request.getfixturevalue("sample_data") / "sf0.01")
-    if request.param == "awkward_as_if_large":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("empty_dir" if request.param == "empty" else "awkward_dir")
+    with table_set(request) as folder:
+        yield folder

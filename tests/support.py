@@ -13,9 +13,31 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hirelake import settings
 from hirelake.schemas import INPUT_TABLES
 from hirelake.sources.state import StateTable
 
+# These make tiny tables take the ways meant for large, skewed ones: salts, slices and many tasks.
+AS_IF_LARGE = {
+    settings.SMALL_INPUT_BYTES: "0",
+    settings.HOT_KEY_ROWS: "3",
+    settings.ROWS_PER_TASK: "10",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+TABLE_SETS = ["sample", "awkward", "awkward_as_if_large", "empty"]
+
+
+@contextmanager
+def table_set(request):
+    """The folder of the one of TABLE_SETS that parametrizes a fixture, with the settings that go with it."""
+    if request.param == "sample":
+        folder = str(request.getfixturevalue("sample_data") / "sf0.01")
+    else:
+        folder = request.getfixturevalue("empty_dir" if request.param == "empty" else "awkward_dir")
+    with session_settings(request.getfixturevalue("spark"), AS_IF_LARGE if "large" in request.param else {}):
+        yield folder
+
 
 def write_tables(folder, **tables):
     """Write every input table from lists of dicts, each in three files. Tables not given are empty."""
