@@ -34,8 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in find_queries().items():
-            print(f"{name:29}{inspect.getdoc(query).splitlines()[0]}")
+        print("".join(f"{name:29}{inspect.getdoc(query)}\n" for name, query in find_queries().items()), end="")
         return
     try:
         args.action(build_session(args.master), args)

@@ -11,7 +11,7 @@ from hirelake.functions.names import sequence_from_name
 from hirelake.functions.text import join_lines
 from hirelake.operators.ordered import over_groups, row_no
 from hirelake.operators.skew import spread
-from hirelake.schemas import LISTING, LISTING_CSV
+from hirelake.schemas import INT, LISTING, LISTING_CSV, LISTING_FIELDS, schema
 from hirelake.sources import files
 
 HEADER = ",".join(["", *LISTING])
@@ -40,8 +40,9 @@ def write_listings_csv(listings: DataFrame, path: str) -> None:
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sound CSV file or folder in the standard column order. A malformed record fails the job."""
-    return spark.read.schema(LISTING_CSV).options(**_READING).csv(path, header=True)
+    """Read a CSV file or folder in the standard layout. Another header or a malformed record fails the job."""
+    reader = spark.read.schema(schema(schema(**{"": INT}), LISTING_FIELDS)).options(**_READING)
+    return reader.csv(path, header=True, enforceSchema=False).toDF(*LISTING_CSV.names)
 
 
 def parse_run_files(run_files: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "Europe/Helsinki",
     }
-    session = build_session("local[*]", conf)
+    # A task that fails gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", conf)
     yield session
     session.stop()
 

@@ -57,6 +57,12 @@ def test_a_merged_list_from_another_tool_is_read(spark, tmp_path, line_end):
     ]
 
 
+def test_a_merged_list_with_other_columns_is_refused(spark, tmp_path):
+    (tmp_path / "merged.csv").write_text(",job_title,link,company_name,location,listing_date\n0,Analyst,a,,,\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_listings_csv(spark, str(tmp_path / "merged.csv")).collect()
+
+
 def test_a_long_run_is_saved_in_parts_that_read_back_as_one(spark, tmp_path, either_size, awkward_listings):
     folder = tmp_path / "node 7"
     write_run_files(awkward_listings.withColumn("file_name", F.lit("postings_list12.csv")), str(folder), 800)

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from hirelake.plans import collect, ingest, parse, run_files, upserts
 from hirelake.plans.quarantine import RejectedRowError
@@ -74,6 +75,28 @@ def test_stopped_and_repeated_runs_end_with_the_same_tables(spark, awkward_dir,
             assert_same_rows(rows, undisturbed[name])
 
 
+def losing_every_task_once(rows):
+    """The same rows, from tasks whose first attempt dies after it has handed them on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
+def test_lost_tasks_change_nothing(spark, awkward_dir, tmp_path, undisturbed):
+    tables = read_inputs(spark, awkward_dir, "listing_runs", "raw_postings", "result_pages", "detail_pages")
+    history, store, pages, captures = map(losing_every_task_once, tables)
+    workspace, destination = Workspace(spark, str(tmp_path), history=history, store=store), str(tmp_path / "public")
+    ingest.ingest_pages(workspace, pages, destination)
+    collect.collect_pages(workspace, captures, destination)
+    parse.parse_store(workspace, destination)
+    for name, rows in everything_written(workspace, destination).items():
+        assert_same_rows(rows, undisturbed[name])
+
+
 def test_unknown_stage_is_refused(workspace, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown stages"):
         run_stages(workspace, awkward_dir, str(tmp_path), ["crawl"])
