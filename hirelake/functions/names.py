@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import empty_to_null
-
 # The names that crawlers give to a run's card list and to a stored posting.
 RUN_FILE_NAME = "postings_list%d.csv"
 POSTING_FILE_NAME = "posting%d.pkl"
@@ -12,7 +10,8 @@ POSTING_FILE_NAME = "posting%d.pkl"
 
 def job_address(link: Column | str) -> Column:
     """A link cut before its first ``?`` or ``#``, which drops tracking parameters; null if nothing is left."""
-    return empty_to_null(F.substring_index(F.substring_index(link, "?", 1), "#", 1))
+    has_address = ~F.substring(link, 1, 1).isin("", "?", "#")
+    return F.when(has_address, F.substring_index(F.substring_index(link, "?", 1), "#", 1))
 
 
 def base_name(path: Column | str) -> Column:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import empty_to_null, sha256, words
+from hirelake.functions.text import empty_to_null, words
 from hirelake.operators.captures import usable
 from hirelake.operators.extraction import attribute, every, extract, record, span, tag_name, text, text_after_tags
 from hirelake.operators.keyed import union_all
 from hirelake.operators.postings import DESCRIPTION_PATH, content_text
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, never_broadcast
 from hirelake.sources.scratch import materialize
 
 # Weights are whole numbers, so that an element and a bare wrapper around it score exactly the same.
@@ -28,11 +28,12 @@ def propose_description_paths(pages: DataFrame, path: str = DESCRIPTION_PATH, mi
     outside = F.replace(F.col("whole"), F.col("inside")).alias("outside")
     read = materialize(read.select("inside", outside, F.when(F.isnull("inside"), F.col("html")).alias("html")))
 
-    unreadable = read.select("html", sha256("html").alias("page")).dropna(subset="html").dropDuplicates(["page"])
+    unreadable = read.select("html", F.xxhash64("html").alias("page")).dropna(subset="html").dropDuplicates(["page"])
     outlines = materialize(extract(unreadable, "html", elements=_ELEMENTS, texts=text_after_tags()))
 
     best = _best_elements(outlines, _word_weights(read)).filter(F.col("score") >= min_words * _FULL_WEIGHT)
-    paths = _shared_paths(outlines.join(best, "page").select("score", _ancestry(F.col("start")).alias("chain")))
+    votes = never_broadcast(outlines).join(best, "page").select("score", _ancestry(F.col("start")).alias("chain"))
+    paths = _shared_paths(materialize(votes))
     return paths.withColumn("unreadable_share", F.col("page_count") / outlines.agg(F.count("*")).scalar())
 
 
@@ -47,7 +48,7 @@ def _word_weights(read: DataFrame) -> DataFrame:
 def _best_elements(outlines: DataFrame, weights: DataFrame) -> DataFrame:
     """``(page, score, start)``. An element scores the page's running weight at its end less that at its start."""
     texts = outlines.select("page", F.posexplode("texts").alias("at", "text"))
-    page_words = texts.select("page", "at", F.explode(words("text")).alias("word"))
+    page_words = never_broadcast(texts.select("page", "at", F.explode(words("text")).alias("word")))
     spans = outlines.select("page", F.inline("elements.span")).withColumn("element", F.col("start"))
     events = union_all(
         balanced_join(page_words, weights, ["word"]).groupBy("page", "at").agg(F.sum("weight").alias("weight")),

@@ -9,7 +9,7 @@ from hirelake.functions.text import WORD_CHARACTERS, fold_text
 from hirelake.operators.edit_join import both_ways, close_pairs
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import listing_keys
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, never_broadcast
 from hirelake.sources.scratch import materialize, reusable
 
 ABBREVIATIONS = {
@@ -112,7 +112,7 @@ def _roles(stems: DataFrame, min_uses: int) -> DataFrame:
     spans = spans.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
     spans = spans.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_CONTAINED_ROLE))))
     spans = spans.select("stem_id", F.array_join(F.slice("words", "start", "length"), " ").alias("role"))
-    contained = balanced_join(spans, stems.toDF("role", "role_uses"), ["role"]).distinct()
+    contained = balanced_join(never_broadcast(spans), stems.toDF("role", "role_uses"), ["role"]).distinct()
     contained = contained.join(stems, F.col("stem_id") == F.xxhash64("stem")).drop("stem_id")
 
     options = union_all(typos.withColumn("is_typo", F.lit(True)), contained.withColumn("is_typo", F.lit(False)))

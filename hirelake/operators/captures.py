@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, narrow_to
 
 
 def usable(captures: DataFrame) -> DataFrame:
@@ -29,5 +29,6 @@ def attach_latest_page(listings: DataFrame, captures: DataFrame) -> DataFrame:
 
     Listings without one are left out. The join reuses the shuffle that picks the latest captures.
     """
-    pages = latest_per_url(usable(captures)).withColumnsRenamed({"url": "link", "html": "posting_html"})
+    wanted = narrow_to(usable(captures), listings.select(F.col("link").alias("url")), ["url"])
+    pages = latest_per_url(wanted).withColumnsRenamed({"url": "link", "html": "posting_html"})
     return balanced_join(listings, pages, ["link"])

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     whatever the graph's shape, so long chains need only logarithmically many passes. What is left
     once the edges fit the task budget is finished without further shuffles.
     """
-    budget = settings.rows_per_task(edges.sparkSession)
+    budget = settings.edges_per_task(edges.sparkSession)
     merges = []
     edges = materialize(edges.filter("a != b").distinct())
     while edges.count() > budget:

@@ -13,27 +13,21 @@ other buckets go through deletions. The work per text thus depends on its length
 neighbours, not on the size of its block.
 """
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from os.path import commonprefix
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake import settings
+from hirelake.operators.deletions import pairs_sharing_a_form
 from hirelake.operators.keyed import union_all
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, never_broadcast
 from hirelake.schemas import INT
 from hirelake.sources.scratch import materialize, reusable
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_EDITS = 2
 _LONG_TEXT_BYTES = 200
-_HASHES_IN_MEMORY = 1 << 20
 # Checking one candidate pair costs about as much as making and shuffling this many deletion signatures.
 _COMPARISON_COST = 8
 _SEGMENTS = MAX_EDITS + 1
@@ -64,7 +58,7 @@ def close_pairs(rows: DataFrame, block_by: Sequence[str], text: str, anchor: Col
 
     signatures = _segment_signatures(texts)
     crowded = texts.join(signatures.filter("crowded").select("id"), "id", "left_semi")
-    candidates = union_all(_meet_in_segments(signatures.filter("not crowded")), _meet_in_deletions(crowded))
+    candidates = union_all(_meet_in_segments(signatures.filter("not crowded")), pairs_sharing_a_form(crowded))
     pairs = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     for end in ("a", "b"):
@@ -122,7 +116,8 @@ def _segment_signatures(texts: DataFrame) -> DataFrame:
         (F.bool_or("own") & F.bool_or("anchor") & (F.min("id") < F.max("id"))).alias("meets"),
         (F.count_if("anchor") * _COMPARISON_COST > F.max("deletions")).alias("crowded"),
     )
-    return materialize(balanced_join(signatures.drop("deletions"), buckets.filter("meets").drop("meets"), ["bucket"]))
+    meeting = balanced_join(never_broadcast(signatures.drop("deletions")), buckets.filter("meets"), ["bucket"])
+    return never_broadcast(materialize(meeting.drop("meets")))
 
 
 def _meet_in_segments(signatures: DataFrame) -> DataFrame:
@@ -130,43 +125,3 @@ def _meet_in_segments(signatures: DataFrame) -> DataFrame:
     others = signatures.select("bucket", "id", "own", "anchor").toDF("bucket", "b", "own_b", "anchor_b")
     met = balanced_join(others, anchors, ["bucket"])
     return met.filter("a != b and (own_a or (own_b and not anchor_b))").select("a", "b")
-
-
-def _meet_in_deletions(texts: DataFrame) -> DataFrame:
-    tasks = settings.shuffle_partitions(texts.sparkSession)
-    texts = texts.select("id", "block", "text").repartition(tasks, "id")
-    forms = texts.mapInArrow(_deletion_signatures, "form long, id long")
-    return forms.toDF("form", "a").join(forms.toDF("form", "b"), "form").filter("a < b").drop("form")
-
-
-def _deletion_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    forms, ids, held = [], [], 0
-    for batch in batches:
-        for text_id, block, text in zip(*batch.to_pydict().values()):
-            for hashes in _hashes_after_deletions(text):
-                forms.append(hashes ^ block)
-                ids.append(np.full(len(hashes), text_id))
-                held += len(hashes)
-                if held >= _HASHES_IN_MEMORY:
-                    yield pa.record_batch({"form": np.concatenate(forms), "id": np.concatenate(ids)})
-                    forms, ids, held = [], [], 0
-    if held:
-        yield pa.record_batch({"form": np.concatenate(forms), "id": np.concatenate(ids)})
-
-
-def _hashes_after_deletions(text: str) -> Iterator[np.ndarray]:
-    """The hashes of ``text`` with up to two characters deleted, without building those forms.
-
-    A hash is the sum of the code points, each times a random weight for its position. Deleting two
-    characters moves the stretches after them left by one and two places, so every hash follows from
-    three running sums. Deleting one of the two zeros added at the end deletes nothing.
-    """
-    codes = np.array([ord(character) + 1 for character in text] + [0, 0])
-    places = np.arange(len(codes))
-    weights = np.random.PCG64(0).random_raw(len(codes) + 2).view(np.int64)
-    in_place, moved_once, moved_twice = (np.append(0, np.cumsum(codes * weights[places + 2 - n])) for n in range(3))
-    first_cut = in_place[:-1] - moved_once[1:]
-    second_cut = moved_once[:-1] + (moved_twice[-1] - moved_twice[1:])
-    for firsts in np.array_split(places, len(codes) ** 2 // _HASHES_IN_MEMORY + 1):
-        hashes = np.sort((first_cut[firsts, None] + second_cut)[firsts[:, None] < places])
-        yield np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])

@@ -12,14 +12,15 @@ from html.entities import html5
 # Possessive repeats keep the time linear in the length of a page, whatever it holds.
 _MARKUP = re.compile(
     r"""<(?:
-        (?=[sS]) (?i:                                                   # code, together with its content
+        (?=[sS]) (?i:                                                       # code, together with its content
             script[\s/>] [^<]*+ (?:<(?!/script[\s/>]) [^<]*+)*+
           | style[\s/>]  [^<]*+ (?:<(?!/style[\s/>])  [^<]*+)*+
         ) [^>]*+ >?
-      | (/?+ [a-zA-Z] [^ \t\n\r\f/>]*+)                                 # a tag's name
-        (?: > | ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+) >?+)   # and its attributes
-      | !-- .*? (?:-->|\Z)                                              # a comment
-      | [!?/] [^>]*+ >?                                                 # a declaration
+      | (/?+ [a-zA-Z] [^ \t\n\r\f/>]*+)                                     # a tag's name
+        (?: > | ([^>=]*+ (?:=\s*+ (?:"[^"]*+"|'[^']*+'|) [^>=]*+)*+) >)     # and its attributes
+      | /? [a-zA-Z] .*                                                      # a tag cut off by the page's end
+      | !-- .*? (?:-->|\Z)                                                  # a comment
+      | [!?/] [^>]*+ >?                                                     # a declaration
     )""",
     re.VERBOSE | re.DOTALL | re.ASCII,
 )

@@ -58,6 +58,23 @@ def balanced_join(
     return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows that were multiplied out of a table; the optimizer would take them to be as small as it is."""
+    return rows.hint("merge")
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` whose ``keys`` occur in ``batch``.
+
+    If the batch is small enough, its key hashes are broadcast, so that a large table is scanned but
+    not shuffled for it. Otherwise the table is returned whole.
+    """
+    if is_small(table) or batch.count() > settings.broadcast_hashes(table.sparkSession):
+        return table
+    hashes = batch.select(F.xxhash64(*keys).alias("_wanted"))
+    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that lie close together, without a shuffle.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import WORD_CHARACTERS, words
-from hirelake.operators.skew import balanced_join, spread
+from hirelake.operators.skew import balanced_join, never_broadcast, spread
 from hirelake.sources.scratch import is_small, materialize
 
 
@@ -38,7 +38,7 @@ def mentions(rows: DataFrame, text: str, skill_terms: DataFrame) -> DataFrame:
     else:
         # A shuffle must not carry a copy of the text with each word, so words travel with an id.
         texts = materialize(texts.withColumn("_id", F.monotonically_increasing_id()))
-        candidates = balanced_join(texts.select("_id", word), entries, ["_word"]).join(texts, "_id")
+        candidates = balanced_join(never_broadcast(texts.select("_id", word)), entries, ["_word"]).join(texts, "_id")
     is_mention = (term == F.col("_word")) | (F.col(text).contains(term) & F.regexp_like(text, F.col("_pattern")))
     return candidates.filter(is_mention).select(*rows.drop(text).columns, "term", "skill")
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from hirelake.operators.captures import attach_latest_page, latest_per_url, usable, with_capture
 from hirelake.operators.extraction import extract
 from hirelake.operators.keyed import union_all
-from hirelake.operators.listings import next_posting_id, pending, with_posting_ids
+from hirelake.operators.listings import listing_keys, next_posting_id, pending, with_posting_ids
 from hirelake.operators.postings import DESCRIPTION_PATH, content_tag, content_text
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, narrow_to
 from hirelake.plans.workspace import MERGED_ORDER, Workspace
-from hirelake.schemas import RAW_POSTINGS
+from hirelake.schemas import KEY, RAW_POSTINGS
 from hirelake.sources import publishing
 from hirelake.sources.scratch import intermediate_tables, materialize
 from hirelake.sources.state import StateTable
@@ -32,7 +32,8 @@ def store_pending(store: StateTable, listings: DataFrame, captures: DataFrame, *
     from the store, so any later session goes on without repeats or gaps.
     """
     stored = store.read()
-    waiting = materialize(pending(listings, stored, MERGED_ORDER))
+    stored_keys = narrow_to(listing_keys(stored), listing_keys(listings), KEY)
+    waiting = materialize(pending(listings, stored_keys, MERGED_ORDER))
     # Numbering comes before the pages are attached, which keeps them out of the sort.
     numbered = with_posting_ids(with_capture(waiting, captures), stored, MERGED_ORDER)
     if share < 1:

@@ -119,6 +119,7 @@ def open_per_day(sightings: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("location", "day")
         .agg(F.count_if(F.col("end") == "first").alias("opened"), F.count_if(F.col("end") == "last").alias("closed"))
     )
+    # A location has at most one row per calendar day here, however many listings it has.
     by_day = Window.partitionBy("location").orderBy("day")
     stock = events.withColumn("left_open", F.sum(F.col("opened") - F.col("closed")).over(by_day))
     until = F.when(F.col("left_open") > 0, F.date_sub(F.lead("day").over(by_day), 1)).otherwise(F.col("day"))

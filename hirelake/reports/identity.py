@@ -8,7 +8,7 @@ from hirelake.functions.names import job_address
 from hirelake.functions.text import fold_text, sha256
 from hirelake.operators.components import linked_groups
 from hirelake.operators.edit_join import close_pairs
-from hirelake.operators.keyed import per_key
+from hirelake.operators.keyed import per_key, union_all
 from hirelake.operators.listings import blanks_to_null, listing_keys
 from hirelake.operators.skew import balanced_join
 from hirelake.schemas import KEY, SIGHTING_ORDER
@@ -26,15 +26,15 @@ def first_per_address(sightings: DataFrame) -> DataFrame:
     """Each job address's first sighting, with how many full links and keys it was seen under."""
     sightings = with_address(sightings).dropna(subset="address")
     keys = per_key(sightings, ["address", *KEY], first=F.min(F.struct(*SIGHTING_ORDER, "link")))
-    firsts = per_key(keys, ["address"], row=F.min(F.struct("first", *KEY)), key_count=F.count("*"))
-    links = sightings.select("link").distinct().groupBy(job_address("link").alias("address")).count()
-    return firsts.join(links, "address").select(
+    links = sightings.select("link").distinct().select(job_address("link").alias("address"))
+    pooled = union_all(keys.select("address", F.struct("first", *KEY).alias("row")), links)
+    counts = {"link_count": F.count_if(F.isnull("row")), "key_count": F.count("row")}
+    return per_key(pooled, ["address"], row=F.min("row"), **counts).select(
         "address",
         "row.first.link",
         *[f"row.{name}" for name in KEY],
         *[f"row.first.{name}" for name in SIGHTING_ORDER],
-        F.col("count").alias("link_count"),
-        "key_count",
+        *counts,
     )
 
 

@@ -35,6 +35,7 @@ def monthly_demand(postings: DataFrame, skill_terms: DataFrame) -> DataFrame:
         .groupBy("month_start", "skill")
         .agg(F.count("*").alias("posting_count"), F.count_distinct("company").alias("company_count"))
     )
+    # This window sees one row per month of a skill.
     month_no = F.year("month_start") * 12 + F.month("month_start")
     count_before = F.sum("posting_count").over(Window.partitionBy("skill").orderBy(month_no).rangeBetween(-1, -1))
     return (

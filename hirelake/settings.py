@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 SMALL_INPUT_BYTES = "spark.hirelake.smallInputBytes"
 HOT_KEY_ROWS = "spark.hirelake.hotKeyRows"
-ROWS_PER_TASK = "spark.hirelake.rowsPerTask"
+EDGES_PER_TASK = "spark.hirelake.edgesPerTask"
+BROADCAST_HASHES = "spark.hirelake.broadcastHashes"
 
 
 def small_input_bytes(spark: SparkSession) -> int:
@@ -20,9 +21,14 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The most narrow rows, such as graph edges or key hashes, that one task may hold in memory."""
-    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
+def edges_per_task(spark: SparkSession) -> int:
+    """The most graph edges that one task may hold in memory."""
+    return int(spark.conf.get(EDGES_PER_TASK, "200000"))
+
+
+def broadcast_hashes(spark: SparkSession) -> int:
+    """The most 8-byte key hashes that may be broadcast to spare a large table a shuffle."""
+    return int(spark.conf.get(BROADCAST_HASHES, "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType
 
 from hirelake.operators.captures import usable
 from hirelake.operators.keyed import first_per_key
+from hirelake.operators.skew import narrow_to
 from hirelake.plans.workspace import Workspace
 from hirelake.reports.attempts import RetryRule, hourly_health, latest, link_tallies, with_retry_status
 from hirelake.schemas import LONG, TEXT, TIME, schema
@@ -63,7 +64,7 @@ def track_latest_captures(workspace: Workspace, captures: DataFrame, interval: s
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = _merge_captures(usable(batch).withColumn("first_captured_at", F.col("captured_at")))
-        spans = table.changes.read().groupBy("url")
+        spans = narrow_to(table.changes.read(), batch, ["url"]).groupBy("url")
         spans = spans.agg(F.min("first_captured_at").alias("known_from"), F.max("captured_at").alias("known_until"))
         is_stale = (F.col("first_captured_at") >= F.col("known_from")) & (F.col("captured_at") < F.col("known_until"))
         table.upsert(arrived.join(spans, "url", "left").filter(~is_stale.eqNullSafe(True)))

@@ -5,21 +5,19 @@ arrival time, so there is no watermark; and streaming deduplication would keep a
 where the first one is needed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake import settings
 from hirelake.operators.cards import listing_cards
 from hirelake.operators.keyed import first_per_key, first_per_new_key
+from hirelake.operators.skew import narrow_to
 from hirelake.plans.collect import store_pending
 from hirelake.plans.parse import parse_tables
 from hirelake.plans.quarantine import set_aside
 from hirelake.plans.workspace import MERGED_ORDER, Workspace, as_merged
 from hirelake.schemas import KEY
-from hirelake.sources.scratch import is_small
+from hirelake.sources.scratch import reusable
 from hirelake.streaming.runtime import start
 
 
@@ -50,7 +48,7 @@ def collect_arriving_captures(workspace: Workspace, captures: DataFrame, interva
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         links = batch.select(F.col("url").alias("link"))
-        store_pending(workspace.store, _touched_by(workspace.listings.read(), links, ["link"]), batch)
+        store_pending(workspace.store, reusable(narrow_to(workspace.listings.read(), links, ["link"])), batch)
 
     return start(captures, workspace, "collect", write_batch, interval)
 
@@ -77,16 +75,5 @@ def _settle_history(workspace: Workspace) -> None:
 
 def _append_new_listings(workspace: Workspace, sightings: DataFrame, source: str) -> None:
     batch = as_merged(sightings, source, merge_no=workspace.listings.next_commit_no())
-    listed = _touched_by(workspace.listings.read(), batch, KEY)
+    listed = narrow_to(workspace.listings.read(), batch, KEY)
     workspace.listings.append(first_per_new_key(batch, listed, KEY, MERGED_ORDER))
-
-
-def _touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of ``table`` whose keys occur in ``batch``.
-
-    The key hashes of a small batch are broadcast, so that a large table is scanned but not shuffled.
-    """
-    if is_small(table) or batch.count() > settings.rows_per_task(table.sparkSession):
-        return table
-    hashes = batch.select(F.xxhash64(*keys).alias("_wanted"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

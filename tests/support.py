@@ -21,7 +21,8 @@ from hirelake.sources.state import StateTable
 AS_IF_LARGE = {
     settings.SMALL_INPUT_BYTES: "0",
     settings.HOT_KEY_ROWS: "3",
-    settings.ROWS_PER_TASK: "10",
+    settings.EDGES_PER_TASK: "10",
+    settings.BROADCAST_HASHES: "60",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

@@ -52,11 +52,16 @@ def test_entities_in_attributes_are_decoded_once_and_parameters_are_kept():
     assert link == "?a&amp;b&copy=2&region=3&"
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", '<a b="', "<!--", "<script>", "&#99", "9", "</p>", "<"])
+@pytest.mark.parametrize("piece", ["<div>", "<a ", '<a b="', '<a b=">" ', "<!--", "<script>", "&#99", "9", "</p>", "<"])
 def test_long_hostile_pages_are_read_whole(piece):
     assert read(first("p", text()), "<p>start &#" + piece * 100_000).startswith("start")
 
 
+def test_a_tag_cut_off_by_the_end_of_the_page_gives_no_half_value():
+    assert read(first("time", attribute("datetime")), '<p>a<time datetime="2024-0') is None
+    assert read(first("p", text()), '<p>a<time datetime="2024-0') == "a"
+
+
 def test_empty_path_is_refused():
     with pytest.raises(ValueError, match="no steps"):
         element_path(" > ")
