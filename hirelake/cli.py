@@ -1,4 +1,4 @@
-"""The command line: run the stages, follow an inbox, restore a workspace or run a named query."""
+"""The command line: run the stages, follow an inbox, look after a workspace or run a named query."""
 
 import argparse
 import inspect
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from hirelake import schemas
 from hirelake.operators.postings import DESCRIPTION_PATH
-from hirelake.plans.ingest import merge_run_files
+from hirelake.plans import collect, ingest, run_files, upserts
 from hirelake.plans.quarantine import RejectedRowError
 from hirelake.plans.restore import restore_workspace
 from hirelake.plans.stages import STAGES, run_stages
@@ -16,9 +16,24 @@ from hirelake.plans.workspace import Workspace
 from hirelake.queries.catalog import find_queries
 from hirelake.session import build_session
 from hirelake.sources.folders import read_text_files
+from hirelake.sources.inputs import read_inputs
 from hirelake.streaming import monitors, stages
 from hirelake.streaming.runtime import arrivals
 
+# Each job with the input tables that it takes after the workspace.
+UPKEEP = {
+    "validate": (ingest.validate_sightings, ["listing_runs"]),
+    "rebuild": (ingest.rebuild_listings, ["listing_runs", "listing_files", "result_pages"]),
+    "append-runs": (run_files.append_runs, ["result_pages", "listing_files"]),
+    "compact": (collect.compact_store, []),
+    "repair": (collect.repair_store, ["detail_pages"]),
+    "key-filter": (collect.summarize_store, []),
+    "start-listing-state": (upserts.start_listing_state, ["listing_runs"]),
+    "update-listing-state": (upserts.update_listing_state, ["result_pages"]),
+    "start-postings-by-link": (upserts.start_postings_by_link, ["archived_postings", "archived_lists"]),
+    "upsert-postings-by-link": (upserts.upsert_postings_by_link, ["raw_postings"]),
+}
+# Each stream with the schema of the files in its inbox.
 STREAMS = {
     "sightings": (stages.merge_arriving_sightings, schemas.SIGHTINGS),
     "ingest": (stages.ingest_arriving_pages, schemas.RESULT_PAGES),
@@ -64,6 +79,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--strict", action="store_true", help="fail on a bad record instead of quarantining it")
     merge.set_defaults(action=_merge)
 
+    upkeep = commands.add_parser("upkeep", parents=[state], help="run one of the jobs that keep a workspace in order")
+    upkeep.add_argument("name", choices=UPKEEP)
+    upkeep.add_argument("--input", default=".", help="folder with the input tables that the job needs")
+    upkeep.set_defaults(action=_upkeep)
+
     restore = commands.add_parser("restore", parents=[state], help="fill the workspace from published datasets")
     restore.add_argument("--source", required=True, help="URI at which they are published")
     restore.set_defaults(action=_restore)
@@ -97,7 +117,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    merge_run_files(_workspace(spark, args), read_text_files(spark, args.folder), strict=args.strict)
+    ingest.merge_run_files(_workspace(spark, args), read_text_files(spark, args.folder), strict=args.strict)
+
+
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    job, tables = UPKEEP[args.name]
+    job(_workspace(spark, args), *read_inputs(spark, args.input, *tables))
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.bloom import build_filter
 from hirelake.operators.captures import attach_latest_page, latest_per_url, usable, with_capture
 from hirelake.operators.extraction import extract
 from hirelake.operators.keyed import union_all
@@ -49,6 +50,11 @@ def compact_store(workspace: Workspace) -> None:
     workspace.compacted.replace(workspace.store.read().hint("rebalance", "posting_id"))
 
 
+def summarize_store(workspace: Workspace) -> None:
+    """Write a Bloom filter of the stored keys, two bytes per posting, that crawlers can ask without the store."""
+    workspace.key_filter.replace(build_filter(listing_keys(workspace.store.read()), KEY))
+
+
 def repair_store(workspace: Workspace, captures: DataFrame, path: str = DESCRIPTION_PATH) -> DataFrame:
     """Replace stored pages without a description by the latest capture of their link that has one.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake import schemas
+from hirelake.operators.bloom import BLOOM_FILTER
 from hirelake.operators.listings import blanks_to_null
 from hirelake.schemas import INT, LONG, TEXT, TIME, schema
 from hirelake.sources.files import child
@@ -79,6 +80,7 @@ class Workspace:
 
         self.store = StateTable(spark, child(root, "postings/raw"), _STORED_POSTINGS, store, _POSTINGS_PER_FILE)
         self.compacted = self.table("postings/compacted", schemas.RAW_POSTINGS)
+        self.key_filter = self.table("postings/key_filter", BLOOM_FILTER)
         self.parsed = self.table("parsed/parsed_postings.parquet", schemas.PARSED_POSTINGS)
         self.bullet_lists = self.table("parsed/posting_bullet_lists.parquet", schemas.BULLET_LISTS)
         self.postings_by_link = self.table("by_link/postings", schema(schemas.PARSED_POSTINGS, change=TEXT))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.names import POSTING_FILE_NAME, sequence_name
-from hirelake.operators.bloom import BLOOM_FILTER, build_filter, probe_filter
+from hirelake.operators.bloom import probe_filter
 from hirelake.operators.captures import attach_latest_page
 from hirelake.operators.cards import extract_cards
 from hirelake.operators.listings import first_sightings, listing_keys, pending, with_posting_ids, without_errors
+from hirelake.plans.collect import summarize_store
 from hirelake.plans.workspace import Workspace
 from hirelake.reports import attempts, store
 from hirelake.schemas import KEY, LISTING, SIGHTING_ORDER
@@ -46,9 +47,9 @@ def assign_posting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stored_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a written Bloom filter of the stored keys answers for each listing; false means certainly new."""
     sightings, stored = read_inputs(spark, data_dir, "listing_runs", "raw_postings")
-    summary = Workspace.temporary(spark).table("postings/key_filter", BLOOM_FILTER)
-    summary.replace(build_filter(listing_keys(stored), KEY))
-    return probe_filter(listing_keys(sightings), KEY, summary.read(), "maybe_stored")
+    workspace = Workspace.temporary(spark, store=stored)
+    summarize_store(workspace)
+    return probe_filter(listing_keys(sightings), KEY, workspace.key_filter.read(), "maybe_stored")
 
 
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

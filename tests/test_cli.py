@@ -1,6 +1,6 @@
 import pytest
 
-from hirelake.cli import main
+from hirelake.cli import UPKEEP, main
 from hirelake.plans.workspace import Workspace
 from hirelake.sources.listing_csv import HEADER
 from tests.brute_force import BruteForce
@@ -30,6 +30,15 @@ def test_merge_reads_a_folder_of_run_files(spark, tmp_path):
     assert values(Workspace(spark, str(tmp_path / "state")).listings.read(), "run_id", "link") == [(2, "link2")]
 
 
+def test_upkeep_jobs_share_one_workspace(spark, awkward_dir, tmp_path):
+    options = ["--input", awkward_dir, "--state", str(tmp_path), "--store", f"{awkward_dir}/raw_postings.parquet"]
+    for name in UPKEEP:
+        main(["upkeep", name, *options])
+    workspace = Workspace(spark, str(tmp_path))
+    written = ["valid_listings", "listings", "run_numbers", "compacted", "store", "key_filter", "listing_state"]
+    assert not any(getattr(workspace, name).read().isEmpty() for name in [*written, "postings_by_link"])
+
+
 def test_stream_catches_up_with_its_inbox_in_several_batches(spark, awkward_dir, tmp_path):
     inbox = f"{awkward_dir}/raw_postings.parquet"
     main(["stream", "parse", "--inbox", inbox, "--state", str(tmp_path), "--max-bytes", "1"])
