@@ -80,40 +80,56 @@ def _core_words(folded_title: Column) -> Column:
     return F.transform(head_words, lambda word: F.coalesce(_look_up(ABBREVIATIONS, word), word))
 
 
-def _without_modifiers(cores: DataFrame) -> DataFrame:
-    """``(core_id, uses, stem)``, the stem being the core's words apart from learned modifiers."""
+def _modifiers(cores: DataFrame) -> DataFrame:
+    """``(word, leads, trails)``: the words that mostly leave a more common title when cut off that end."""
     others = F.size("core") - 1
-    cuts = F.array(
-        *[
-            F.struct(F.element_at("core", at).alias("word"), F.slice("core", start, others).alias("rest"))
-            for at, start in ((1, 2), (-1, 1))
-        ]
-    )
-    shortened = cores.filter(others > 0).select("uses", F.inline(cuts))
-    evidence = F.count_if(F.col("rest_uses") >= F.col("uses"))
-    modifiers = (
+
+    def cut(at_start: bool) -> Column:
+        word, rest = F.element_at("core", 1 if at_start else -1), F.slice("core", 2 if at_start else 1, others)
+        return F.struct(F.lit(at_start).alias("at_start"), word.alias("word"), rest.alias("rest"))
+
+    def modifies(at_end: Column) -> Column:
+        leaves_commoner = at_end & (F.col("rest_uses") >= F.col("uses"))
+        uses_for, uses_in_all = (F.sum(F.when(rows, F.col("uses"))) for rows in (leaves_commoner, at_end))
+        return (F.count_if(leaves_commoner) >= _MODIFIER_EVIDENCE) & (2 * uses_for >= uses_in_all)
+
+    shortened = cores.filter(others > 0).select("uses", F.inline(F.array(cut(True), cut(False))))
+    return (
         balanced_join(shortened, cores.select("core", "uses").toDF("rest", "rest_uses"), ["rest"], "left")
         .groupBy("word")
-        .agg(((evidence >= _MODIFIER_EVIDENCE) & (2 * evidence >= F.count("*"))).alias("is_modifier"))
-        .filter("is_modifier")
+        .agg(modifies(F.col("at_start")).alias("leads"), modifies(~F.col("at_start")).alias("trails"))
+        .filter("leads or trails")
     )
-    core_words = cores.select("core_id", "uses", F.posexplode("core").alias("at", "word"))
-    kept = balanced_join(core_words, modifiers, ["word"], "left_anti")
-    stem = F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ")
-    return kept.groupBy("core_id", "uses").agg(stem.alias("stem"))
 
 
-def _roles(stems: DataFrame, min_uses: int) -> DataFrame:
-    """``(stem, role, matched_by)`` for the stems that can be given a role."""
-    near = both_ways(close_pairs(stems, [], "stem", anchor=F.col("uses") >= min_uses), "stem", "role")
-    typos = near.drop("edits").join(stems, "stem").join(stems.toDF("role", "role_uses"), "role")
+def _without_modifiers(cores: DataFrame) -> DataFrame:
+    """``(core_id, uses, stem)``, the stem being what the modifiers at both ends of a core leave."""
+    core_words = cores.select("core_id", F.posexplode("core").alias("at", "word"))
+    marked = balanced_join(core_words, _modifiers(cores), ["word"], "left").fillna(False)
+    ends = marked.groupBy("core_id").agg(
+        F.min(F.when(~F.col("leads"), F.col("at"))).alias("first"),
+        F.max(F.when(~F.col("trails"), F.col("at"))).alias("last"),
+    )
+    stem = F.array_join(F.slice("core", F.col("first") + 1, F.col("last") - F.col("first") + 1), " ")
+    return cores.join(ends.filter("first <= last"), "core_id").select("core_id", "uses", stem.alias("stem"))
+
 
+def _contained_stems(stems: DataFrame) -> DataFrame:
+    """Each stem beside every stem, as ``role``, that is a stretch of its words; itself included."""
     spans = stems.select(F.xxhash64("stem").alias("stem_id"), F.split("stem", " ").alias("words"))
     spans = spans.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
     spans = spans.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_CONTAINED_ROLE))))
     spans = spans.select("stem_id", F.array_join(F.slice("words", "start", "length"), " ").alias("role"))
-    contained = balanced_join(never_broadcast(spans), stems.toDF("role", "role_uses"), ["role"]).distinct()
-    contained = contained.join(stems, F.col("stem_id") == F.xxhash64("stem")).drop("stem_id")
+    found = balanced_join(never_broadcast(spans), stems.toDF("role", "role_uses"), ["role"]).distinct()
+    parts = found.join(stems, F.col("stem_id") == F.xxhash64("stem")).drop("stem_id")
+    return union_all(parts, stems.withColumns({"role": F.col("stem"), "role_uses": F.col("uses")}))
+
+
+def _roles(stems: DataFrame, min_uses: int) -> DataFrame:
+    """``(stem, role, matched_by)`` for the stems that can be given a role."""
+    near = both_ways(close_pairs(stems, [], "stem", anchor=F.col("uses") >= min_uses), "stem", "role")
+    typos = near.drop("edits").join(stems, "stem").join(stems.toDF("role", "role_uses"), "role")
+    contained = _contained_stems(stems)
 
     options = union_all(typos.withColumn("is_typo", F.lit(True)), contained.withColumn("is_typo", F.lit(False)))
     options = materialize(options.filter(F.col("role_uses") >= min_uses))

@@ -102,13 +102,16 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
 
 def test_titles_are_mapped_to_learned_roles(spark, either_size):
     roles = ["Data Analyst", "BI Analyst", "HR Analyst", "R&D Chemist"]
-    usual = roles * 6 + [form.format(role) for role in roles for form in ("Senior {}", "{} II")]
+    usual = roles * 6 + [form.format(role) for role in roles for form in ("Senior {}", "Lead {}", "{} II")]
+    usual += ["Team Lead", "Head of Data and Analytics"] * 3
     expected = {
         "Sr. DATA  analyst II (m/f/d), Night Shift": ("data analyst", "senior", "exact"),
         "［New］ R&D Chemist - Part Time": ("r&d chemist", None, "exact"),
         "HR Analyst": ("hr analyst", None, "exact"),
         "Senior Data Analist": ("data analyst", "senior", "typo"),
         "Brilliant BI Analyst Wanted": ("bi analyst", None, "contained"),
+        "Senior Team Lead": ("team lead", "senior", "exact"),
+        "Head of Data and Analytics": ("head of data and analytics", None, "exact"),
         "Baker": (None, None, None),
         "🚀": (None, None, None),
     }
