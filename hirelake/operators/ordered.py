@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake import settings
 from hirelake.functions.text import as_column
-from hirelake.operators.skew import hot_key_test
+from hirelake.operators.skew import hot_keys
 from hirelake.sources.scratch import is_small, materialize
 
 # monotonically_increasing_id keeps the row's position within its partition in the lower 33 bits.
@@ -132,9 +132,9 @@ def over_groups(
     if not group_by:
         return _over_slices(rows, group_by, order_by, steps)
     rows = materialize(rows)
-    is_hot = hot_key_test(rows, group_by)
-    if is_hot is None:
+    if not (hot := hot_keys(rows, group_by)):
         return _over_whole_groups(rows, group_by, order_by, steps)
+    is_hot = F.xxhash64(*group_by).isin(list(hot))
     ordinary = _over_whole_groups(rows.filter(~is_hot), group_by, order_by, steps)
     return ordinary.unionByName(_over_slices(rows.filter(is_hot), group_by, order_by, steps))
 

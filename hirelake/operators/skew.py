@@ -1,5 +1,6 @@
 """Keeping work evenly spread: finding the keys that would overload a task, and joining around them."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -14,14 +15,14 @@ from hirelake.sources.scratch import is_small
 # How many sampled rows a key of the smallest hot size is expected to leave.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # More salts than tasks even out the chance collisions of hash partitioning.
-_SALTS_PER_TASK = 8
+_SALTS_PER_TASK = 16
 # Spark gives a scan task at least 4 MiB of a file, while 256 KiB of compressed text is worth a task.
 _SCAN_TASK_BYTES = 4 << 20
 _TEXT_TASK_BYTES = 256 << 10
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot values of ``keys``, or None if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The ``xxhash64`` of each hot value of ``keys``, with its share of the rows.
 
     A key is hot if it would fill half of an average shuffle partition, so there are at most twice as
     many hot keys as partitions, and only their hashes are collected. They are estimated from a
@@ -34,8 +35,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = hashes.rollup("hash").count().filter(F.col("count") >= least_rows * fraction)
     largest = dict(sizes.orderBy(F.desc("count"), "hash").limit(most_keys + 1).collect())
     total = largest.pop(None, 0)
-    hot = [key for key, size in largest.items() if size * most_keys >= total]
-    return F.xxhash64(*keys).isin(hot) if hot else None
+    return {key_hash: size / total for key_hash, size in largest.items() if size * most_keys >= total}
 
 
 def balanced_join(
@@ -43,21 +43,30 @@ def balanced_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``lookup`` with few rows per key.
 
-    Rows of hot keys are salted over all tasks and meet a copy of their lookup rows there. ``how`` is
+    Rows of hot keys are salted over many tasks and meet a copy of their lookup rows there. ``how`` is
     inner, left, left_semi or left_anti. ``rows`` is read twice, so it should be a scan or reusable.
     """
     join = join_on if nulls_match else DataFrame.join
-    is_hot = None if is_small(rows) else hot_key_test(rows, keys)
-    if is_hot is None:
+    hot = {} if is_small(rows) else hot_keys(rows, keys)
+    if not hot:
         return join(rows, lookup, list(keys), how)
-    salts = _SALTS_PER_TASK * settings.shuffle_partitions(rows.sparkSession)
+    salts = _salt_count(keys, hot, _SALTS_PER_TASK * settings.shuffle_partitions(rows.sparkSession))
     # Unlike a random salt, this is the same when a task is run again. The partition id parts copies.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salted = rows.withColumn("_salt", F.when(salts > 1, salt).otherwise(0))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salt_count(keys: Sequence[str], hot: dict[int, float], salts_for_all_rows: int) -> Column:
+    """Into how many parts a row's key is split. Parts follow the key's share, which bounds the lookup's copies."""
+    by_count = defaultdict(list)
+    for key_hash, share in hot.items():
+        by_count[1 << int(share * salts_for_all_rows).bit_length()].append(key_hash)
+    counts = [F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in by_count.items()]
+    return F.coalesce(*counts, F.lit(1))
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark rows that were multiplied out of a table; the optimizer would take them to be as small as it is."""
     return rows.hint("merge")

@@ -14,7 +14,7 @@ from hirelake.operators.components import connected_components
 from hirelake.operators.edit_join import close_pairs
 from hirelake.operators.keyed import first_per_key, first_per_new_key, join_on
 from hirelake.operators.quantiles import exact_quantiles
-from hirelake.operators.skew import balanced_join, hot_key_test, repeat_rows
+from hirelake.operators.skew import balanced_join, hot_keys, narrow_to, repeat_rows
 from tests.support import assert_same_rows, table, values
 
 
@@ -49,8 +49,14 @@ def test_salted_join_equals_plain_join(spark, as_if_large, how, nulls_match):
 
 def test_only_heavy_keys_are_hot(spark, as_if_large):
     rows = skewed_rows(spark)
-    assert set(values(rows.filter(hot_key_test(rows, ["key"])), "key")) == {"hot", None}
-    assert hot_key_test(rows, ["n"]) is None
+    assert set(values(rows.filter(F.xxhash64("key").isin(*hot_keys(rows, ["key"]))), "key")) == {"hot", None}
+    assert hot_keys(rows, ["n"]) == {}
+
+
+def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark, as_if_large):
+    rows = spark.range(500)
+    assert narrow_to(rows, spark.range(5), ["id"]).count() == 5
+    assert narrow_to(rows, spark.range(100), ["id"]) is rows
 
 
 def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, as_if_large):
