@@ -47,7 +47,7 @@ def balanced_join(
     inner, left, left_semi or left_anti. ``rows`` is read twice, so it should be a scan or reusable.
     """
     join = join_on if nulls_match else DataFrame.join
-    hot = {} if is_small(rows) else hot_keys(rows, keys)
+    hot = {} if is_small(rows) and is_small(lookup) else hot_keys(rows, keys)
     if not hot:
         return join(rows, lookup, list(keys), how)
     salts = _salt_count(keys, hot, _SALTS_PER_TASK * settings.shuffle_partitions(rows.sparkSession))
@@ -55,6 +55,9 @@ def balanced_join(
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     salted = rows.withColumn("_salt", F.when(salts > 1, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if not is_small(lookup):
+        # Broadcasting the rows would leave all matches of a hot key to the one task that holds its lookup row.
+        salted = never_broadcast(salted)
     return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -68,7 +71,7 @@ def _salt_count(keys: Sequence[str], hot: dict[int, float], salts_for_all_rows:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark rows that were multiplied out of a table; the optimizer would take them to be as small as it is."""
+    """Have ``rows`` joined by a shuffle. The optimizer takes exploded rows to be as small as their source."""
     return rows.hint("merge")
 
 

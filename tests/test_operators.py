@@ -14,8 +14,9 @@ from hirelake.operators.components import connected_components
 from hirelake.operators.edit_join import close_pairs
 from hirelake.operators.keyed import first_per_key, first_per_new_key, join_on
 from hirelake.operators.quantiles import exact_quantiles
-from hirelake.operators.skew import balanced_join, hot_keys, narrow_to, repeat_rows
-from tests.support import assert_same_rows, table, values
+from hirelake.operators.skew import balanced_join, hot_keys, narrow_to, repeat_rows, thin_copies
+from hirelake.settings import SMALL_INPUT_BYTES
+from tests.support import assert_same_rows, session_settings, table, values
 
 
 def skewed_rows(spark, count=400):
@@ -66,6 +67,12 @@ def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, as_if_large):
     assert largest_share(numbered.filter("place > 0")) < 0.25
 
 
+def test_few_rows_with_a_hot_key_are_not_broadcast_to_a_large_lookup(spark, as_if_large):
+    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") * 50))
+    with session_settings(spark, {SMALL_INPUT_BYTES: "1000000", "spark.sql.autoBroadcastJoinThreshold": "1000000"}):
+        assert largest_share(balanced_join(rows, spark.range(1_000_000).toDF("key"), ["key"])) < 0.25
+
+
 @pytest.mark.parametrize("group_by", [["key"], []])
 def test_sliced_windows_equal_plain_windows(spark, either_size, group_by):
     rows = skewed_rows(spark)
@@ -99,6 +106,11 @@ def test_row_numbers_are_consecutive_and_in_order(spark, either_size):
     assert ordered.number_rows(rows.limit(0), ["key"], "no").count() == 0
 
 
+def test_thinning_keeps_one_copy_per_task_and_every_distinct_row(spark):
+    rows = spark.range(0, 3000, 1, 2).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("value"))
+    assert values(thin_copies(rows), "value") == [1, 1, 2, 2, None, None]
+
+
 def test_repeat_rows_undoes_a_count(spark):
     counts = [("a", 1), ("b", 10), ("c", 11), (None, 35)]
     repeated = repeat_rows(table(spark, "key string, times long", [*counts, ("none", 0)]), "times", chunk_rows=10)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from hirelake import settings
 from hirelake.plans.workspace import Workspace
 from hirelake.queries import collection, streams
 from hirelake.schemas import INPUT_TABLES, KEY, LISTING, LONG, SIGHTING_ORDER, schema
@@ -108,6 +109,13 @@ def test_a_very_late_attempt_counts_in_its_own_hour(workspace):
     assert health == [(minute(0), 2, 0.5, 20.0), (minute(60_000), 1, 1.0, None)]
 
 
+def test_stream_settings_yield_to_the_session_and_leave_it_unchanged(spark):
+    own, unset = "spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"
+    with settings.defaults(spark, {own: "3", unset: "other"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "other")
+    assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
+
+
 def test_upserts_are_folded_together_when_they_become_many(spark, workspace):
     changes = workspace.table("counts", schema(id=LONG))
     upserted = monitors.UpsertTable(changes, lambda rows: rows.dropDuplicates(["id"]), max_commits=2)
