@@ -65,7 +65,7 @@ def _save_new_pages(folder: RunFolder, cards: DataFrame) -> None:
         further_name = F.replace(name, F.lit(".csv"), F.format_string("_after%06d.csv", "saved_before"))
         name = F.when(is_new_run, name).otherwise(further_name)
     write_run_files(cards.withColumn("file_name", name), folder.path)
-    folder.saved_pages.append(cards.select(_PAGE).dropna().distinct())
+    folder.saved_pages.append(cards.select(_PAGE).distinct())
 
 
 def read_runs(spark: SparkSession, folder: str) -> DataFrame:

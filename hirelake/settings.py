@@ -9,6 +9,7 @@ SMALL_INPUT_BYTES = "spark.hirelake.smallInputBytes"
 HOT_KEY_ROWS = "spark.hirelake.hotKeyRows"
 EDGES_PER_TASK = "spark.hirelake.edgesPerTask"
 BROADCAST_HASHES = "spark.hirelake.broadcastHashes"
+DIRECT_WRITE_SCHEMES = "spark.hirelake.directWriteSchemes"
 
 
 def small_input_bytes(spark: SparkSession) -> int:
@@ -31,6 +32,11 @@ def broadcast_hashes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_HASHES, "1000000"))
 
 
+def direct_write_schemes(spark: SparkSession) -> list[str]:
+    """The URI schemes to which tasks may write named files without going through Hadoop."""
+    return spark.conf.get(DIRECT_WRITE_SCHEMES, "file,s3,s3a,gs").split(",")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

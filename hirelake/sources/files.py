@@ -1,10 +1,8 @@
-"""File-system questions that the DataFrame API cannot answer, and files with exact names."""
+"""File-system operations that the DataFrame API lacks. This is the only module that calls into the JVM."""
 
 import uuid
-from collections.abc import Iterator
+from datetime import UTC, datetime
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 # Readers here take the _SUCCESS marker as proof of a finished write, and clusters may turn it off.
@@ -62,30 +60,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_into_place(spark: SparkSession, source: str, folder: str, name: str) -> None:
+    """Rename ``source`` to ``<folder>/<name>``. What had that name is kept under ``<folder>/_retired``."""
+    target = child(folder, name)
+    if exists(spark, target):
+        retired = child(folder, "_retired", f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        make_folder(spark, retired)
+        move(spark, target, child(retired, name))
+    move(spark, source, target)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size on disk of the largest source behind ``rows``; huge where Spark does not know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-
-
-def write_named_files(files: DataFrame, folder: str) -> None:
-    """Save each ``(file_name, content)`` row as one UTF-8 file in ``folder``.
-
-    Spark's writers choose their own file names, so the tasks write through Arrow's file systems,
-    which take their credentials from the executors' environment. A file gets its name only when it
-    is complete, so a lost task leaves nothing readable behind and its rerun writes the same bytes.
-    """
-    uri = make_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = arrow_fs.FileSystem.from_uri(uri)
-        unfinished = f"{root}/.unfinished-{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{name}")
-            yield batch.select(["file_name"])
-
-    saved = files.select("file_name", "content").mapInArrow(save, "file_name string")
-    saved.write.format("noop").mode("append").save()

@@ -13,6 +13,7 @@ from hirelake.operators.ordered import over_groups, row_no
 from hirelake.operators.skew import spread
 from hirelake.schemas import INT, LISTING, LISTING_CSV, LISTING_FIELDS, schema
 from hirelake.sources import files
+from hirelake.sources.named_files import write_named_files
 
 HEADER = ",".join(["", *LISTING])
 # Records may span lines, so a file cannot be split between tasks and has to stay small.
@@ -97,7 +98,7 @@ def write_run_files(cards: DataFrame, folder: str, records_per_file: int = RECOR
         F.when(F.col("part") == 0, F.col("file_name")).otherwise(continued).alias("file_name"),
         join_lines(F.concat(F.lit([HEADER]), "records.line", F.lit([""]))).alias("content"),
     )
-    files.write_named_files(contents, folder)
+    write_named_files(contents, folder)
 
 
 def _fields(record: Column) -> Column:

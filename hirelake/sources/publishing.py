@@ -5,7 +5,6 @@ Credentials come from the Spark or Hadoop configuration, never from here.
 
 import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,17 +43,12 @@ def publish(rows: DataFrame, destination: str, dataset: Dataset) -> None:
     The new version is written aside and then renamed into place, so a write that stops leaves the
     old one readable. The old one moves to ``_retired``, for a retention rule to expire.
     """
-    spark = rows.sparkSession
-    version = f"{dataset.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    incoming, target = files.child(destination, f"_incoming-{version}"), files.child(destination, dataset.name)
+    incoming = files.child(destination, f"_incoming-{uuid.uuid4().hex}")
     if dataset.file_format == "csv":
         write_listings_csv(rows, incoming)
     else:
         rows.select(dataset.schema.names).write.parquet(incoming, compression="zstd")
-    if files.exists(spark, target):
-        files.make_folder(spark, files.child(destination, "_retired"))
-        files.move(spark, target, files.child(destination, "_retired", version))
-    files.move(spark, incoming, target)
+    files.move_into_place(rows.sparkSession, incoming, destination, dataset.name)
 
 
 def load_published(spark: SparkSession, source: str, dataset: Dataset) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.schemas import LISTING, LONG, schema
+from hirelake.settings import DIRECT_WRITE_SCHEMES
 from hirelake.sources import publishing
 from hirelake.sources.folders import read_page_captures, read_text_files
 from hirelake.sources.inputs import conform
 from hirelake.sources.listing_csv import HEADER, parse_run_files, read_listings_csv, write_listings_csv, write_run_files
+from hirelake.sources.named_files import write_named_files
 from hirelake.sources.scratch import intermediate_tables, materialize, scratch_folder
 from hirelake.sources.state import StateTable
-from tests.support import assert_same_rows, stopped_at, table, values
+from tests.support import assert_same_rows, session_settings, stopped_at, table, values
 
 AWKWARD_CHARACTERS = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "\0", "#", "﻿", "🚀", "'", "NA", "null"]
 
@@ -76,6 +78,16 @@ def test_a_long_run_is_saved_in_parts_that_read_back_as_one(spark, tmp_path, eit
     assert_same_rows(records.select(expected.columns), expected)
 
 
+@pytest.mark.parametrize("schemes", ["file", ""], ids=["from tasks", "through Hadoop"])
+def test_named_files_have_exact_names_and_bytes(spark, tmp_path, schemes):
+    contents = {"list1.csv": "a\r\nb\n", "list 2 (100%).csv": "\n", "page.html": "<p>ä🚀"}
+    with session_settings(spark, {DIRECT_WRITE_SCHEMES: schemes}):
+        for rows in ([("list1.csv", "left by a stopped job")], contents.items()):
+            write_named_files(table(spark, "file_name string, content string", rows), str(tmp_path))
+    assert {name: (tmp_path / name).read_bytes().decode() for name in contents} == contents
+    assert read_text_files(spark, str(tmp_path)).count() == len(contents)
+
+
 def test_each_record_is_judged_alone(spark):
     content = '"",note,"link"\r\n\r\n0,x,a\\\r\n1,x\r\n 2,x,b\r\n3,x,c"d\r\n4,x,"cut\r\n5,x,e'
     records = parse_run_files(table(spark, "listing_files", [("n1/list7.csv", content), ("n1/notes", "a\nb")]))

@@ -133,10 +133,10 @@ def test_a_replayed_run_keeps_its_file_number(spark, workspace):
     with stopped_at(workspace.appended_runs.saved_pages):
         run_files.append_runs(workspace, table(spark, "result_pages", pages), earlier)
     run_files.append_runs(workspace, table(spark, "result_pages", pages), earlier)
-    before = files_in(workspace.appended_runs)
-    run_files.append_runs(workspace, table(spark, "result_pages", [(70, 2, None), page(3, 0, "c")]), earlier)
+    before, later = files_in(workspace.appended_runs), [(70, 2, None), page(3, 0, "c"), page(8, 1, "d")]
+    run_files.append_runs(workspace, table(spark, "result_pages", later), earlier)
     runs = run_files.describe_appended_runs(workspace)
-    assert values(runs, "run_id", "file_number", "card_count") == [(3, 13, 1), (8, 11, 0), (70, 12, 2)]
+    assert values(runs, "run_id", "file_number", "card_count") == [(3, 13, 1), (8, 11, 1), (70, 12, 2)]
     assert before.items() < files_in(workspace.appended_runs).items()
     assert before["postings_list11.csv"] == HEADER + "\n"
 
