@@ -63,8 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     state = argparse.ArgumentParser(add_help=False)
     state.add_argument("--state", required=True, help="URI of the workspace")
-    state.add_argument("--history", help="Parquet sightings from before the workspace, read in place")
-    state.add_argument("--store", help="Parquet raw postings from before the workspace, read in place")
+    state.add_argument("--history", help="Parquet sightings from before the workspace; remembered")
+    state.add_argument("--store", help="Parquet raw postings from before the workspace; remembered")
 
     run = commands.add_parser("run", parents=[state], help="run the stages once and publish their tables")
     run.add_argument("--input", required=True, help="folder with result_pages.parquet and detail_pages.parquet")
@@ -106,9 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
-    history = spark.read.schema(schemas.SIGHTINGS).parquet(args.history) if args.history else None
-    store = spark.read.schema(schemas.RAW_POSTINGS).parquet(args.store) if args.store else None
-    return Workspace(spark, args.state, history=history, store=store)
+    return Workspace.open(spark, args.state, args.history, args.store)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -10,7 +10,7 @@ from hirelake import schemas
 from hirelake.operators.bloom import BLOOM_FILTER
 from hirelake.operators.listings import blanks_to_null
 from hirelake.schemas import INT, LONG, TEXT, TIME, schema
-from hirelake.sources.files import child
+from hirelake.sources.files import absolute, child
 from hirelake.sources.inputs import conform
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.state import StateTable
@@ -91,6 +91,23 @@ class Workspace:
         self.rejected_listings = self._quarantine("listings", _CHECKED_LISTINGS)
         self.rejected_postings = self._quarantine("postings", schema(posting_id=LONG, link=TEXT))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, history: str | None = None, store: str | None = None) -> "Workspace":
+        """The workspace at ``root``, with ``history`` and ``store`` given as Parquet locations.
+
+        It remembers them, because a later run that lacked the old store would give out its ids again.
+        """
+        origins = StateTable(spark, child(root, "origins"), schema(history=TEXT, store=TEXT))
+        noted = origins.read().first()
+        known = {name: path for name, path in noted.asDict().items() if path} if noted else {}
+        given = {name: absolute(spark, path) for name, path in (("history", history), ("store", store)) if path}
+        columns = {"history": schemas.SIGHTINGS, "store": schemas.RAW_POSTINGS}
+        paths = known | given
+        tables = {name: spark.read.schema(columns[name]).parquet(path) for name, path in paths.items()}
+        if paths != known:
+            origins.replace(spark.range(1).withColumns({name: F.lit(path) for name, path in paths.items()}))
+        return cls(spark, root, **tables)
+
     @classmethod
     def temporary(
         cls, spark: SparkSession, *, history: DataFrame | None = None, store: DataFrame | None = None

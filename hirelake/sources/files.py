@@ -25,8 +25,14 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return file_system.exists(path)
 
 
+def absolute(spark: SparkSession, uri: str) -> str:
+    """``uri`` with its scheme, and no longer relative to the working folder."""
+    file_system, path = _resolve(spark, uri)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, uri: str) -> str:
-    """Create a folder with its parents, if need be, and return its full URI."""
+    """Create a folder with its parents, if need be, and return its full, percent-encoded URI."""
     file_system, path = _resolve(spark, uri)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toUri().toASCIIString()

@@ -9,9 +9,9 @@ from tests.support import assert_same_rows, values
 
 def test_stages_started_one_by_one_publish_what_the_whole_run_gives(spark, awkward_dir, tmp_path):
     options = ["--input", awkward_dir, "--state", str(tmp_path / "state"), "--destination", str(tmp_path / "public")]
-    options += ["--history", f"{awkward_dir}/listing_runs.parquet", "--store", f"{awkward_dir}/raw_postings.parquet"]
+    earlier = ["--history", f"{awkward_dir}/listing_runs.parquet", "--store", f"{awkward_dir}/raw_postings.parquet"]
     with pytest.raises(SystemExit, match="rejected row"):
-        main(["run", "--strict", *options])
+        main(["run", "--strict", *options, *earlier])
     for stage in ("ingest", "collect", "parse"):
         main(["run", "--stage", stage, *options])
     published = spark.read.parquet(str(tmp_path / "public" / "parsed_postings.parquet"))
