@@ -12,8 +12,6 @@ RECOMMENDED = {
     # These two let a job's many stages, and a stream's batches, reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Pages reach the Python workers without passing through the TCP stack.
-    "spark.python.unix.domain.socket.enabled": "true",
     # The default batch of 4,096 rows can hold a gigabyte of pages per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
