@@ -10,7 +10,7 @@ from hirelake.operators.edit_join import both_ways, close_pairs
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import listing_keys
 from hirelake.operators.skew import balanced_join, never_broadcast
-from hirelake.sources.scratch import materialize, reusable
+from hirelake.sources.scratch import materialize
 
 ABBREVIATIONS = {
     "dev": "developer",
@@ -60,8 +60,8 @@ def standard_roles(sightings: DataFrame, postings: DataFrame, min_uses: int = 3)
     titles = materialize(titles.withColumn("core_id", F.xxhash64("core")))
 
     cores = titles.filter(F.size("core") > 0).groupBy("core_id", "core").agg(F.sum("uses").alias("uses"))
-    stems = materialize(_without_modifiers(reusable(cores)))
-    roles = _roles(reusable(stems.groupBy("stem").agg(F.sum("uses").alias("uses"))), min_uses)
+    stems = materialize(_without_modifiers(materialize(cores)))
+    roles = _roles(materialize(stems.groupBy("stem").agg(F.sum("uses").alias("uses"))), min_uses)
     matches = balanced_join(stems.drop("uses"), roles, ["stem"])
     level = F.get(F.array_compact(F.transform("core", lambda word: _look_up(LEVELS, word))), 0)
     return balanced_join(titles, matches, ["core_id"], "left").select(

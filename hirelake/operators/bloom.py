@@ -4,6 +4,7 @@ Each key sets a few bits of one 64-bit word (a blocked filter; Putze, Sanders an
 two bytes per key, about one absent key in 250 is taken for present.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from hirelake import settings
 from hirelake.functions.text import fingerprint
 from hirelake.schemas import LONG, schema
 
@@ -23,8 +25,28 @@ _WORDS_PER_ROW = 64
 
 def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A filter for the values of ``keys`` in ``rows``. Nulls are values like any other."""
-    word_count = F.lit(rows.count() // _KEYS_PER_WORD + _WORDS_PER_ROW).cast("bigint")
-    word_no, bits = _place(keys, word_count)
+    return _build(rows, keys, rows.count() // _KEYS_PER_WORD + _WORDS_PER_ROW, _BITS_PER_KEY)
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose ``keys`` occur in ``batch``, and a few others; ``table`` is not shuffled.
+
+    A filter of the batch's keys is broadcast. It never outgrows ``spark.hirelake.broadcastBytes``: with
+    more keys than that size is meant for, it gradually lets more of the other rows through.
+    """
+    key_count = batch.agg(F.approx_count_distinct(fingerprint(*keys))).first()[0] + 1
+    size = min(key_count + _WORDS_PER_ROW, settings.broadcast_bytes(table.sparkSession) // 8)
+    bits_per_key = min(_BITS_PER_KEY, max(1, round(math.log(2) * 64 * size / key_count)))
+    word_no, bits = _place(keys, F.lit(size), bits_per_key)
+    offset = (word_no % _WORDS_PER_ROW).cast("int")
+    wanted = _build(batch, keys, size, bits_per_key).select("first_word", "words").toDF("_first_word", "_words")
+    is_set = (word_no - offset == F.col("_first_word")) & (F.col("_words")[offset].bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(wanted), is_set, "left_semi")
+
+
+def _build(rows: DataFrame, keys: Sequence[str], size: int, bits_per_key: int) -> DataFrame:
+    word_count = F.lit(size).cast("bigint")
+    word_no, bits = _place(keys, word_count, bits_per_key)
     words = rows.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
     offset = F.col("word_no") % _WORDS_PER_ROW
     packed = words.groupBy((F.col("word_no") - offset).alias("first_word")).agg(
@@ -43,10 +65,10 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], bloom_filter: DataFrame,
     return probed.select(*keys, F.col("word").bitwiseAND(bits).eqNullSafe(bits).alias(name))
 
 
-def _place(keys: Sequence[str], word_count: Column) -> tuple[Column, Column]:
+def _place(keys: Sequence[str], word_count: Column, bits_per_key: int = _BITS_PER_KEY) -> tuple[Column, Column]:
     """The number of a key's word, and the bits that the key sets in it."""
     hashed = fingerprint(*keys)
     # A shift uses only the lowest six bits of its distance.
-    distances = [F.hash(hashed, F.lit(index)) for index in range(_BITS_PER_KEY)]
+    distances = [F.hash(hashed, F.lit(index)) for index in range(bits_per_key)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), distance) for distance in distances]
     return F.pmod(hashed, word_count), reduce(lambda left, right: left.bitwiseOR(right), bits)

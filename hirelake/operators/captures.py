@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.skew import balanced_join, narrow_to
+from hirelake.operators.bloom import narrow_to
+from hirelake.operators.skew import balanced_join
 
 
 def usable(captures: DataFrame) -> DataFrame:

@@ -1,13 +1,10 @@
 """Connected components: which things are linked through any chain of shared values."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake import settings
-from hirelake.operators.keyed import union_all
 from hirelake.operators.skew import balanced_join
-from hirelake.sources.scratch import materialize, reusable
+from hirelake.sources.scratch import RollingTable, keeps_only_result, materialize
 
 
 def linked_groups(pairs: DataFrame, node: str, via: str) -> DataFrame:
@@ -23,55 +20,42 @@ def linked_groups(pairs: DataFrame, node: str, via: str) -> DataFrame:
     return connected_components(edges).withColumnRenamed("node", node)
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, group)`` for an undirected graph of ``(a, b)`` edges; a node without a row is its own group.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every node into
-    its neighbour of lowest random rank. That removes at least a quarter of the nodes on average,
-    whatever the graph's shape, so long chains need only logarithmically many passes. What is left
-    once the edges fit the task budget is finished without further shuffles.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020), repeated until no edge is left.
+    Each pass merges every node into its neighbour of lowest random rank. That removes at least a
+    quarter of the nodes on average, whatever the graph's shape, so long chains need only
+    logarithmically many passes. The first pass ranks nodes by their values, which folds a star around
+    its least node at once. Ranks are reduced before the shuffle, and the joins are plain ones, so
+    adaptive execution splits the edges of a hub over several tasks.
     """
-    budget = settings.edges_per_task(edges.sparkSession)
-    merges = []
-    edges = materialize(edges.filter("a != b").distinct())
-    while edges.count() > budget:
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        for end in ("a", "b"):
-            edges = reusable(_relabel(edges, end, merges[-1]))
-        edges = edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(edges.distinct())
-
-    groups = materialize(_finish(edges))
+    remaining, merges = RollingTable(), []
+    edges = remaining.advance(_undirected(edges))
+    while edges.count():
+        merges.append(materialize(_lowest_neighbours(edges, pass_no=len(merges))))
+        edges = remaining.advance(_undirected(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
+
+    groups = merges.pop() if merges else edges.toDF("node", "group")
     for merge in reversed(merges):
-        groups = materialize(_relabel(merge, "group", groups))
+        groups = _relabel(merge, "group", groups)
     return groups
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    both_ways = union_all(edges, edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab")
-    return both_ways.groupBy(F.col("a").alias("node")).agg(F.min(F.least(own, other))["id"].alias("group"))
-
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    joined = balanced_join(rows, groups.select("node", "group").toDF(column, "_label"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(table: pa.Table) -> pa.Table:
-        parent = {}
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower"))
+    return ends.groupBy("node").agg(F.min("lower")["id"].alias("group"))
 
-        def root(node):
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
 
-        for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-        kind = table.schema.field("a").type
-        return pa.table({"node": pa.array(list(parent), kind), "group": pa.array(map(root, list(parent)), kind)})
-
-    return edges.groupBy().applyInArrow(union_find, edges.toDF("node", "group").schema)
+def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
+    joined = rows.join(groups.select("node", "group").toDF(column, "_label"), column, "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

@@ -24,7 +24,7 @@ from hirelake.operators.deletions import pairs_sharing_a_form
 from hirelake.operators.keyed import union_all
 from hirelake.operators.skew import balanced_join, never_broadcast
 from hirelake.schemas import INT
-from hirelake.sources.scratch import materialize, reusable
+from hirelake.sources.scratch import materialize
 
 MAX_EDITS = 2
 _LONG_TEXT_BYTES = 200
@@ -52,7 +52,7 @@ def close_pairs(rows: DataFrame, block_by: Sequence[str], text: str, anchor: Col
     values = F.struct(F.lit(0).alias("_any"), *block_by).alias("values")
     texts = rows.dropna(subset=text).groupBy(values, F.col(text).alias("text"))
     texts = texts.agg(F.bool_or(F.lit(True) if anchor is None else anchor).alias("anchor"))
-    texts = reusable(texts.withColumn("block", F.xxhash64("values")))
+    texts = materialize(texts.withColumn("block", F.xxhash64("values")))
     texts = balanced_join(texts, texts.groupBy("block").count().filter("count > 1"), ["block"], "left_semi")
     texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
 

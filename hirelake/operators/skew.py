@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from hirelake import settings
 from hirelake.operators.keyed import join_on
 from hirelake.sources.files import input_bytes
-from hirelake.sources.scratch import is_small
 
 # How many sampled rows a key of the smallest hot size is expected to leave.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -44,21 +43,18 @@ def balanced_join(
     """Join ``rows``, in which a key may be very common, to a ``lookup`` with few rows per key.
 
     Rows of hot keys are salted over many tasks and meet a copy of their lookup rows there. ``how`` is
-    inner, left, left_semi or left_anti. ``rows`` is read twice, so it should be a scan or reusable.
+    inner, left, left_semi or left_anti. ``rows`` is read twice, so it should be a scan or materialized.
     """
     join = join_on if nulls_match else DataFrame.join
-    hot = {} if is_small(rows) and is_small(lookup) else hot_keys(rows, keys)
-    if not hot:
+    if not (hot := hot_keys(rows, keys)):
         return join(rows, lookup, list(keys), how)
     salts = _salt_count(keys, hot, _SALTS_PER_TASK * settings.shuffle_partitions(rows.sparkSession))
     # Unlike a random salt, this is the same when a task is run again. The partition id parts copies.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     salted = rows.withColumn("_salt", F.when(salts > 1, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if not is_small(lookup):
-        # Broadcasting the rows would leave all matches of a hot key to the one task that holds its lookup row.
-        salted = never_broadcast(salted)
-    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    # Broadcasting the rows would leave all matches of a hot key to the one task that holds its lookup row.
+    return join(never_broadcast(salted), copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _salt_count(keys: Sequence[str], hot: dict[int, float], salts_for_all_rows: int) -> Column:
@@ -75,18 +71,6 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of ``table`` whose ``keys`` occur in ``batch``.
-
-    If the batch is small enough, its key hashes are broadcast, so that a large table is scanned but
-    not shuffled for it. Otherwise the table is returned whole.
-    """
-    if is_small(table) or batch.count() > settings.broadcast_hashes(table.sparkSession):
-        return table
-    hashes = batch.select(F.xxhash64(*keys).alias("_wanted"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that lie close together, without a shuffle.
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake import settings
 from hirelake.functions.text import WORD_CHARACTERS, words
 from hirelake.operators.skew import balanced_join, never_broadcast, spread
-from hirelake.sources.scratch import is_small, materialize
+from hirelake.sources.scratch import materialize
+
+_ROW_OVERHEAD_BYTES = 100
 
 
 def skill_dictionary(skill_terms: DataFrame) -> DataFrame:
@@ -33,7 +36,8 @@ def mentions(rows: DataFrame, text: str, skill_terms: DataFrame) -> DataFrame:
     texts = spread(rows).withColumn(text, F.lower(text))
     # The empty word lets terms that are all punctuation meet every text.
     word = F.explode(F.array_union(words(text), F.lit([""]))).alias("_word")
-    if is_small(skill_terms):
+    entry_bytes = sum(F.octet_length(name) for name in entries.columns) + _ROW_OVERHEAD_BYTES
+    if (entries.agg(F.sum(entry_bytes)).first()[0] or 0) <= settings.broadcast_bytes(rows.sparkSession):
         candidates = texts.select("*", word).join(F.broadcast(entries), "_word")
     else:
         # A shuffle must not carry a copy of the text with each word, so words travel with an id.

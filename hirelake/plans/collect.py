@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.bloom import build_filter
+from hirelake.operators.bloom import narrow_to
 from hirelake.operators.captures import attach_latest_page, latest_per_url, usable, with_capture
 from hirelake.operators.extraction import extract
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import listing_keys, next_posting_id, pending, with_posting_ids
 from hirelake.operators.postings import DESCRIPTION_PATH, content_tag, content_text
-from hirelake.operators.skew import balanced_join, narrow_to
+from hirelake.operators.skew import balanced_join
 from hirelake.plans.workspace import MERGED_ORDER, Workspace
 from hirelake.schemas import KEY, RAW_POSTINGS
 from hirelake.sources import publishing

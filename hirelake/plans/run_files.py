@@ -18,7 +18,7 @@ from hirelake.plans.quarantine import set_aside
 from hirelake.plans.workspace import RunFolder, Workspace
 from hirelake.sources.folders import read_text_files
 from hirelake.sources.listing_csv import parse_run_files, write_run_files
-from hirelake.sources.scratch import intermediate_tables, reusable
+from hirelake.sources.scratch import intermediate_tables, materialize
 
 _PAGE = ["run_id", "page_no"]
 
@@ -45,7 +45,7 @@ def append_runs(
     workspace.run_numbers.append(number_rows(runs.join(known, "run_id", "left_anti"), ["run_id"], "file_number", start))
 
     without_cards = runs.join(cards.select("run_id").distinct(), "run_id", "left_anti")
-    rows = reusable(balanced_join(union_all(cards, without_cards), workspace.run_numbers.read(), ["run_id"]))
+    rows = materialize(balanced_join(union_all(cards, without_cards), workspace.run_numbers.read(), ["run_id"]))
     _save_new_pages(workspace.appended_runs, rows)
 
 
@@ -59,7 +59,7 @@ def _save_new_pages(folder: RunFolder, cards: DataFrame) -> None:
     if folder.saved_pages.commits():
         saved = folder.saved_pages.read()
         page_counts = saved.groupBy("run_id").agg(F.count("*").alias("saved_before"))
-        cards = balanced_join(reusable(cards.join(saved, _PAGE, "left_anti")), page_counts, ["run_id"], "left")
+        cards = balanced_join(materialize(cards.join(saved, _PAGE, "left_anti")), page_counts, ["run_id"], "left")
         is_new_run = F.isnull("saved_before")
         cards = cards.filter(is_new_run | F.isnotnull("pos"))
         further_name = F.replace(name, F.lit(".csv"), F.format_string("_after%06d.csv", "saved_before"))

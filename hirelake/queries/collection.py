@@ -12,7 +12,7 @@ from hirelake.plans.workspace import Workspace
 from hirelake.reports import attempts, store
 from hirelake.schemas import KEY, LISTING, SIGHTING_ORDER
 from hirelake.sources.inputs import read_input, read_inputs
-from hirelake.sources.scratch import reusable
+from hirelake.sources.scratch import materialize
 
 
 def pending_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def mark_collected(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_page_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose link was captured, each with the latest usable page."""
     sightings, captures = read_inputs(spark, data_dir, "listing_runs", "detail_pages")
-    return attach_latest_page(reusable(first_sightings(sightings).select(*LISTING)), captures)
+    return attach_latest_page(materialize(first_sightings(sightings).select(*LISTING)), captures)
 
 
 def assign_posting_ids(spark: SparkSession, data_dir: str) -> DataFrame:

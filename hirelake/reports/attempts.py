@@ -24,7 +24,7 @@ from hirelake.operators.ordered import (
 )
 from hirelake.operators.skew import balanced_join, thin_copies
 from hirelake.schemas import KEY, LISTING, SIGHTING_ORDER
-from hirelake.sources.scratch import reusable
+from hirelake.sources.scratch import materialize
 
 _IN_TIME = ("started_at", "attempt_id")
 
@@ -194,7 +194,7 @@ def fetch_lag(sightings: DataFrame, runs: DataFrame, attempts: DataFrame) -> Dat
     Joining on the link would pair all listings of a busy link with all its fetches. Instead both go
     on one timeline per link, read backwards, where each listing takes the fetch that was passed last.
     """
-    listings = reusable(first_sightings(sightings).select(*LISTING, "run_id"))
+    listings = materialize(first_sightings(sightings).select(*LISTING, "run_id"))
     listings = balanced_join(listings, runs.select("run_id", "started_at"), ["run_id"], "left")
     timeline = union_all(
         attempts.filter("ok").select("link", "started_at", F.lit(False).alias("is_listing")).distinct(),

@@ -13,7 +13,7 @@ from hirelake.operators.ordered import number_rows
 from hirelake.operators.postings import APPLICANT_NOTE, applicant_fields, content_text
 from hirelake.operators.skew import balanced_join, repeat_rows
 from hirelake.schemas import KEY, LISTING, SIGHTING_ORDER
-from hirelake.sources.scratch import reusable
+from hirelake.sources.scratch import materialize
 
 CANDIDATE_KEYS = {"listing_key": KEY, "listing_key_and_link": LISTING, "link": ("link",)}
 
@@ -25,7 +25,7 @@ def dropped_sightings(sightings: DataFrame) -> DataFrame:
     """
     sightings = blanks_to_null(sightings).select(*LISTING, *SIGHTING_ORDER)
     order = F.struct(*SIGHTING_ORDER)
-    kept = reusable(first_sightings(sightings)).withColumns({"kept_link": F.col("link"), "kept_at": order})
+    kept = materialize(first_sightings(sightings)).withColumns({"kept_link": F.col("link"), "kept_at": order})
 
     later = balanced_join(sightings, kept.select(*KEY, "kept_link", "kept_at"), KEY, nulls_match=True)
     surplus = sightings.groupBy(*SIGHTING_ORDER).agg((F.count("*") - 1).alias("surplus")).filter("surplus > 0")
@@ -71,7 +71,7 @@ def compare_repeated_postings(postings: DataFrame) -> DataFrame:
     Only the pages of such keys are parsed, and texts are compared by their SHA-256.
     """
     postings = blanks_to_null(postings)
-    repeated = reusable(_repeated_keys(postings, KEY, "posting_count"))
+    repeated = materialize(_repeated_keys(postings, KEY, "posting_count"))
     pages = balanced_join(postings.select(*KEY, "posting_html"), repeated, KEY, nulls_match=True)
     read = extract(pages, "posting_html", raw_text=content_text(), note=APPLICANT_NOTE)
     read = read.withColumns(applicant_fields("note") | {"digest": sha256("raw_text")})

@@ -12,7 +12,7 @@ from hirelake.operators.keyed import per_key, union_all
 from hirelake.operators.listings import blanks_to_null, listing_keys
 from hirelake.operators.skew import balanced_join
 from hirelake.schemas import KEY, SIGHTING_ORDER
-from hirelake.sources.scratch import materialize, reusable
+from hirelake.sources.scratch import materialize
 
 _FOLDED = {"folded_title": "job_title", "folded_company": "company_name", "folded_location": "location"}
 
@@ -80,9 +80,9 @@ def identity_clusters(sightings: DataFrame) -> DataFrame:
     """
     pairs = per_key(with_address(sightings), [*KEY, "address"], seen=F.min(F.struct(*SIGHTING_ORDER)))
     pairs = materialize(pairs.withColumn("node", F.unhex(sha256(F.to_json(F.array(*KEY))))))
-    grouped = reusable(_with_group(pairs, linked_groups(pairs, "node", "address"), "node"))
+    grouped = materialize(_with_group(pairs, linked_groups(pairs, "node", "address"), "node"))
     clusters = grouped.groupBy("group").agg(F.count_distinct("address").alias("address_count"))
-    keys = reusable(per_key(grouped, [*KEY, "group"], seen=F.min("seen")))
+    keys = materialize(per_key(grouped, [*KEY, "group"], seen=F.min("seen")))
     roots = keys.groupBy("group").agg(F.min("seen").alias("root"), F.count("*").alias("key_count"))
     return balanced_join(keys, roots.join(clusters, "group"), ["group"]).select(
         *KEY, *[F.col("root")[name].alias(f"root_{name}") for name in SIGHTING_ORDER], "key_count", "address_count"
@@ -92,9 +92,9 @@ def identity_clusters(sightings: DataFrame) -> DataFrame:
 def company_aliases(sightings: DataFrame) -> DataFrame:
     """Each company name with the most used name among those that shared job addresses tie it to."""
     pairs = with_address(sightings).select("company_name", "address").dropna(subset="company_name")
-    pairs = reusable(pairs.distinct())
+    pairs = materialize(pairs.distinct())
     names = pairs.groupBy("company_name").agg(F.count("address").alias("address_count"))
-    names = reusable(_with_group(names, linked_groups(pairs, "company_name", "address"), "company_name"))
+    names = materialize(_with_group(names, linked_groups(pairs, "company_name", "address"), "company_name"))
     best = F.min(F.struct(-F.col("address_count"), "company_name"))["company_name"]
     groups = names.groupBy("group").agg(best.alias("canonical_name"), F.count("*").alias("group_size"))
     return balanced_join(names, groups, ["group"]).drop("group")

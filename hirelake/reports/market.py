@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import listing_day, month_start, week_start
 from hirelake.functions.text import empty_to_null, split_lines, strip_text, tidy_text
 from hirelake.operators.listings import listing_keys
-from hirelake.sources.scratch import reusable
+from hirelake.sources.scratch import materialize
 
 _PLACE_LEVELS = ("country", "region", "city")
 
@@ -44,7 +44,7 @@ def top_companies(sightings: DataFrame, top: int = 10) -> DataFrame:
     """Each month's companies with the most listings, with their share and their count a month earlier."""
     listings = _dated_listings(sightings).dropna(subset="company_name")
     by_company = listings.groupBy(month_start("day").alias("month_start"), "company_name")
-    counts = reusable(by_company.agg(F.count("*").alias("listing_count")))
+    counts = materialize(by_company.agg(F.count("*").alias("listing_count")))
     # Spark applies this limit in every task before the shuffle, so a month is never gathered whole.
     rank = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("listing_count"), "company_name"))
     leaders = counts.withColumn("rank_no", rank).filter(F.col("rank_no") <= top)

@@ -9,7 +9,7 @@ from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import blanks_to_null
 from hirelake.operators.skew import balanced_join
 from hirelake.schemas import KEY
-from hirelake.sources.scratch import materialize, reusable
+from hirelake.sources.scratch import materialize
 
 # 2 ** 13 registers give a standard error of about 1.2%.
 _HLL_BITS = 13
@@ -62,7 +62,7 @@ def overlapping_searches(
     pairs = _prefix_candidates(sketches, min_overlap, sketch_size)
     for end in ("a", "b"):
         keys = sketches.select(F.col("search_name").alias(f"search_{end}"), F.col("sketch.key").alias(f"keys_{end}"))
-        pairs = balanced_join(reusable(pairs), keys, [f"search_{end}"])
+        pairs = balanced_join(materialize(pairs), keys, [f"search_{end}"])
     sample = F.slice(F.sort_array(F.array_union("keys_a", "keys_b")), 1, sketch_size)
     estimate = F.size(F.array_intersect(sample, F.array_intersect("keys_a", "keys_b"))) / F.size(sample)
     estimates = pairs.select("search_a", "search_b", estimate.alias("overlap_estimate"))

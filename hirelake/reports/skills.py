@@ -8,7 +8,7 @@ from hirelake.functions.text import empty_to_null
 from hirelake.operators.keyed import union_all
 from hirelake.operators.skew import balanced_join
 from hirelake.operators.terms import mentions, skill_sets, skills_of
-from hirelake.sources.scratch import materialize, reusable
+from hirelake.sources.scratch import materialize
 
 
 def tag_skills(postings: DataFrame, lists: DataFrame, skill_terms: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def frequent_sets(
     levels = []
     while len(levels) < max_size:
         if levels:
-            grown = balanced_join(reusable(grown.filter(F.size("rest") > 0)), levels[-1], ["chosen"], "left_semi")
+            grown = balanced_join(materialize(grown.filter(F.size("rest") > 0)), levels[-1], ["chosen"], "left_semi")
         grown = grown.select("*", F.posexplode("rest").alias("index", "skill")).select(
             F.array_append("chosen", F.col("skill")).alias("chosen"),
             F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),

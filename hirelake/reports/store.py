@@ -11,12 +11,12 @@ from hirelake.operators.listings import blanks_to_null, first_sightings, listing
 from hirelake.operators.postings import content_tag, has_bad_date
 from hirelake.operators.skew import balanced_join
 from hirelake.schemas import KEY, LISTING, SIGHTING_ORDER
-from hirelake.sources.scratch import reusable
+from hirelake.sources.scratch import materialize
 
 
 def match_stored(sightings: DataFrame, store: DataFrame) -> DataFrame:
     """Each listing beside every stored posting with its key (``both``), or alone (``left_only``)."""
-    listings = reusable(first_sightings(sightings).select(*LISTING))
+    listings = materialize(first_sightings(sightings).select(*LISTING))
     postings = blanks_to_null(store).select(*KEY, "posting_id", F.col("link").alias("stored_link"))
     matched = balanced_join(postings, listings, KEY, nulls_match=True)
     unmatched = join_on(listings, listing_keys(store).distinct(), KEY, "left_anti")
@@ -70,7 +70,7 @@ def funnel_by_company(sightings: DataFrame, attempts: DataFrame, captures: DataF
 
     listings = join_on(first_sightings(sightings), keys, KEY, "left").select("company_name", "link", "parsed")
     return (
-        balanced_join(reusable(listings), links, ["link"], "left")
+        balanced_join(materialize(listings), links, ["link"], "left")
         .groupBy("company_name")
         .agg(
             F.count("*").alias("listed"),

@@ -5,31 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SMALL_INPUT_BYTES = "spark.hirelake.smallInputBytes"
 HOT_KEY_ROWS = "spark.hirelake.hotKeyRows"
-EDGES_PER_TASK = "spark.hirelake.edgesPerTask"
-BROADCAST_HASHES = "spark.hirelake.broadcastHashes"
+BROADCAST_BYTES = "spark.hirelake.broadcastBytes"
 DIRECT_WRITE_SCHEMES = "spark.hirelake.directWriteSchemes"
 
 
-def small_input_bytes(spark: SparkSession) -> int:
-    """Inputs up to this size on disk are too small to be worth probing for skew or staging."""
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(6 << 20)))
-
-
 def hot_key_rows(spark: SparkSession) -> int:
     """A key with fewer rows than this is never split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
-def edges_per_task(spark: SparkSession) -> int:
-    """The most graph edges that one task may hold in memory."""
-    return int(spark.conf.get(EDGES_PER_TASK, "200000"))
-
-
-def broadcast_hashes(spark: SparkSession) -> int:
-    """The most 8-byte key hashes that may be broadcast to spare a large table a shuffle."""
-    return int(spark.conf.get(BROADCAST_HASHES, "1000000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest filter or dictionary that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def direct_write_schemes(spark: SparkSession) -> list[str]:

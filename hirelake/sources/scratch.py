@@ -1,14 +1,15 @@
 """Working space on storage that every executor shares, and intermediate tables kept there."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import settings
-from hirelake.sources.files import TemporaryFolder, input_bytes
+from hirelake.sources.files import TemporaryFolder
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -36,12 +37,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size. The
     table lasts until the enclosing :func:`intermediate_tables` block ends, or else the application.
     """
+    return _write_table(rows, _cleanup.get())[0]
+
+
+def _write_table(rows: DataFrame, cleanup: ExitStack | None) -> tuple[DataFrame, TemporaryFolder]:
     spark = rows.sparkSession
     folder = _temporary_folder(spark, "step")
-    if (cleanup := _cleanup.get()) is not None:
+    if cleanup is not None:
         cleanup.callback(folder.remove)
     rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri), folder
+
+
+class RollingTable:
+    """The working table of a loop, of which only the latest version takes up space.
+
+    That version lasts as long as a table materialized where this object was made.
+    """
+
+    def __init__(self) -> None:
+        self._cleanup = _cleanup.get()
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may be derived from the version before, and then remove that version."""
+        table, folder = _write_table(rows, self._cleanup)
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return table
 
 
 @contextmanager
@@ -52,11 +76,13 @@ def intermediate_tables() -> Iterator[None]:
         yield
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from so little data that an extra Spark job costs more than it can save."""
-    return input_bytes(rows) <= settings.small_input_bytes(rows.sparkSession)
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what the decorated function returns, and remove the tables that it made on the way."""
 
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        result = RollingTable()
+        with intermediate_tables():
+            return result.advance(job(*args, **kwargs))
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare derived rows for being read several times: materialized, unless recomputing is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+    return run

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
+from hirelake.operators.bloom import narrow_to
 from hirelake.operators.captures import usable
 from hirelake.operators.keyed import first_per_key
-from hirelake.operators.skew import narrow_to
 from hirelake.plans.workspace import Workspace
 from hirelake.reports.attempts import RetryRule, hourly_health, latest, link_tallies, with_retry_status
 from hirelake.schemas import LONG, TEXT, TIME, schema

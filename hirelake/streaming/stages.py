@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake.operators.bloom import narrow_to
 from hirelake.operators.cards import listing_cards
 from hirelake.operators.keyed import first_per_key, first_per_new_key
-from hirelake.operators.skew import narrow_to
 from hirelake.plans.collect import store_pending
 from hirelake.plans.parse import parse_tables
 from hirelake.plans.quarantine import set_aside
 from hirelake.plans.workspace import MERGED_ORDER, Workspace, as_merged
 from hirelake.schemas import KEY
-from hirelake.sources.scratch import reusable
+from hirelake.sources.scratch import materialize
 from hirelake.streaming.runtime import start
 
 
@@ -48,7 +48,7 @@ def collect_arriving_captures(workspace: Workspace, captures: DataFrame, interva
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         links = batch.select(F.col("url").alias("link"))
-        store_pending(workspace.store, reusable(narrow_to(workspace.listings.read(), links, ["link"])), batch)
+        store_pending(workspace.store, materialize(narrow_to(workspace.listings.read(), links, ["link"])), batch)
 
     return start(captures, workspace, "collect", write_batch, interval)
 

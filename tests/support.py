@@ -19,10 +19,8 @@ from hirelake.sources.state import StateTable
 
 # These make tiny tables take the ways meant for large, skewed ones: salts, slices and many tasks.
 AS_IF_LARGE = {
-    settings.SMALL_INPUT_BYTES: "0",
     settings.HOT_KEY_ROWS: "3",
-    settings.EDGES_PER_TASK: "10",
-    settings.BROADCAST_HASHES: "60",
+    settings.BROADCAST_BYTES: "64",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

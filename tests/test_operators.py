@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,14 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hirelake.operators import ordered
-from hirelake.operators.bloom import build_filter, probe_filter
+from hirelake.operators.bloom import build_filter, narrow_to, probe_filter
 from hirelake.operators.components import connected_components
 from hirelake.operators.edit_join import close_pairs
 from hirelake.operators.keyed import first_per_key, first_per_new_key, join_on
 from hirelake.operators.quantiles import exact_quantiles
-from hirelake.operators.skew import balanced_join, hot_keys, narrow_to, repeat_rows, thin_copies
-from hirelake.settings import SMALL_INPUT_BYTES
-from tests.support import assert_same_rows, session_settings, table, values
+from hirelake.operators.skew import balanced_join, hot_keys, repeat_rows, thin_copies
+from hirelake.settings import BROADCAST_BYTES
+from tests.support import assert_same_rows, plan_of, session_settings, table, values
 
 
 def skewed_rows(spark, count=400):
@@ -54,10 +55,24 @@ def test_only_heavy_keys_are_hot(spark, as_if_large):
     assert hot_keys(rows, ["n"]) == {}
 
 
-def test_only_a_small_batch_is_broadcast_to_narrow_a_table(spark, as_if_large):
-    rows = spark.range(500)
-    assert narrow_to(rows, spark.range(5), ["id"]).count() == 5
-    assert narrow_to(rows, spark.range(100), ["id"]) is rows
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(2_000_000).select(F.lit("hot").alias("key")).write.parquet(str(tmp_path / "log"))
+    assert list(hot_keys(spark.read.parquet(str(tmp_path / "log")), ["key"]).values()) == [1.0]
+
+
+def test_millions_of_wanted_keys_still_narrow_a_table_without_a_shuffle(spark):
+    rows, wanted = spark.range(0, 6_000_000, 1, 7), spark.range(0, 6_000_000, 4)
+    narrowed = narrow_to(rows.withColumn("read_by", F.spark_partition_id()), wanted, ["id"])
+    found = narrowed.select((F.col("id") % 4 == 0).alias("wanted"), F.col("read_by") == F.spark_partition_id())
+    counts = {(row[0], row[1]): row[2] for row in found.groupBy(found.columns).count().collect()}
+    assert counts.pop((True, True)) == 1_500_000
+    assert counts.pop((False, True), 0) < 45_000 and not counts
+
+
+def test_a_filter_that_is_too_small_lets_more_rows_through_but_loses_none(spark):
+    with session_settings(spark, {BROADCAST_BYTES: "512"}):
+        kept = set(values(narrow_to(spark.range(10_000), spark.range(1000), ["id"]), "id"))
+    assert set(range(1000)) < kept and len(kept) < 4000
 
 
 def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, as_if_large):
@@ -69,7 +84,7 @@ def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, as_if_large):
 
 def test_few_rows_with_a_hot_key_are_not_broadcast_to_a_large_lookup(spark, as_if_large):
     rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") * 50))
-    with session_settings(spark, {SMALL_INPUT_BYTES: "1000000", "spark.sql.autoBroadcastJoinThreshold": "1000000"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000000"}):
         assert largest_share(balanced_join(rows, spark.range(1_000_000).toDF("key"), ["key"])) < 0.25
 
 
@@ -139,6 +154,14 @@ def test_components_follow_long_chains_and_hubs(spark, either_size):
     assert all(group in members for group, members in groups.items())
 
 
+def test_components_leave_only_their_result_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    found = connected_components(spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert found.count() == 41 and found.select("group").distinct().count() == 1
+
+
 def edit_distance(a, b):
     row = range(len(b) + 1)
     for i, x in enumerate(a, 1):
