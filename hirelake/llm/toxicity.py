@@ -1,10 +1,10 @@
 """Toxicity by compression: a text resembles the class whose zstandard dictionary compresses it better.
 
 One dictionary is trained on ordinary text and one on toxic text. Nearly every word of a toxic
-document is ordinary too, so the second is trained on the stretches that set toxic documents apart,
-and is used in front of the first. Ordinary wording then costs the same either way, and the bytes
-that a window saves are due to toxic wording alone. Every window of a text is compressed, so a toxic
-passage counts wherever it stands.
+document is ordinary too, so the second is trained on the words and beginnings of words that set
+toxic documents apart, and is used on top of the first. Ordinary wording then costs the same either
+way, and the bytes that a window saves are due to toxic wording alone. Every window of a text is
+compressed, so a toxic passage counts wherever it stands.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,24 +12,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import scramble, text_chunks
+from hirelake.llm.batches import run_bounds, text_chunks
 from hirelake.operators.skew import spread
 from hirelake.sources.scratch import intermediate_tables, materialize
 
 _MATCH_BYTES = 6
 _WINDOW_BYTES, _WINDOW_OVERLAP = 256, 16
 _PASSAGE_WINDOWS = 16
-_ORDINARY_DICTIONARY_BYTES, _TOXIC_DICTIONARY_BYTES = 64 << 10, 16 << 10
+_PROSE_BYTES, _WORDING_BYTES = 4 << 10, 32 << 10
 _FOLDS = 4
 _WINDOW_THRESHOLDS = range(5)
-# A run of bytes is telling if it is this many times likelier in toxic text, with this log-likelihood ratio.
+# A beginning is telling if it is this many times likelier in toxic text, with this log-likelihood ratio.
 _TELLING_RATIO, _TELLING_EVIDENCE = 20, 9
+_BEGINNING_BYTES = range(_MATCH_BYTES - 2, 25)
 _ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+# Powers of 3 modulo 257 visit every byte once, so that words seldom have equal sums. Zero stays zero.
+_SCATTERED_BYTES = bytes(pow(3, byte, 257) - 1 for byte in range(256))
+# zstandard sizes its hash table by the dictionary. Padding keeps the two dictionaries from evicting each other.
+_PADDING_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             savings = _Savings(self.ordinary, self.toxic)
             for batch in batches:
-                found = [savings(_normalize(text)) for chunk in text_chunks(batch) for text in chunk.to_pylist()]
+                found = [savings(_words(text)) for chunk in text_chunks(batch) for text in chunk.to_pylist()]
                 scores = _logistic(_features(found, self.window_threshold) @ self.weights)
                 yield pa.array(scores * [len(windows) > 0 for windows in found], pa.float64())
 
@@ -96,37 +100,51 @@ def fit_toxicity(
     hashes = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"hash": list(chosen)})))
     sample = sorted(texts.join(hashes, "hash", "left_semi").select("hash", "text").distinct().collect())
     is_toxic = np.array([chosen[row["hash"]] == 1 for row in sample])
-    return _fit([_normalize(row["text"]) for row in sample], is_toxic, class_sizes[1] / class_sizes[0])
+    return _fit([_words(row["text"]) for row in sample], is_toxic, class_sizes[1] / class_sizes[0])
 
 
-def _fit(texts: list[bytes], is_toxic: np.ndarray, true_odds: float) -> ToxicityModel:
+def _fit(texts: list[list[bytes]], is_toxic: np.ndarray, true_odds: float) -> ToxicityModel:
     folds = np.where(is_toxic, is_toxic.cumsum(), (~is_toxic).cumsum()) % _FOLDS
-    ordinary, toxic = ([texts[n] for n in np.flatnonzero(is_toxic == label)] for label in (False, True))
-    runs = [_ByteRuns(ordinary, folds[~is_toxic]), _ByteRuns(toxic, folds[is_toxic])]
-
-    def dictionaries(without_fold: int) -> tuple[bytes, bytes]:
-        seen = [text for text, fold in zip(ordinary, folds[~is_toxic]) if fold != without_fold]
-        windows = [window for text in seen for window in _windows(text)]
-        stretches = runs[1].stretches_unlike(runs[0], without_fold)
-        return _train(windows, _ORDINARY_DICTIONARY_BYTES), _train(stretches, _TOXIC_DICTIONARY_BYTES)
+    vocabulary, uses = _count_uses(texts, is_toxic, folds)
+    prose = _train([window for n in np.flatnonzero(~is_toxic) for window in _windows(texts[n])], _PROSE_BYTES)
+
+    def dictionaries(without_fold: int | None) -> tuple[bytes, bytes]:
+        ordinary, toxic = uses[np.arange(_FOLDS) != without_fold].sum(axis=0)
+        lengths = _telling_lengths(vocabulary, ordinary, toxic)
+        telling = {vocabulary[n][: _BEGINNING_BYTES[0]] for n in np.flatnonzero(lengths)}
+        # Harmless words that begin like toxic ones must be in the ordinary dictionary, or they would seem toxic too.
+        look_alikes = [n for n in np.flatnonzero(lengths == 0) if vocabulary[n][: _BEGINNING_BYTES[0]] in telling]
+        harmless = [form for n in look_alikes for form in [_spell([vocabulary[n]])] * ordinary[n]]
+        harmful = [form for n in np.flatnonzero(lengths) for form in [_spell([vocabulary[n]])[: lengths[n] + 2]] * toxic[n]]
+        return prose + _train(harmless, _WORDING_BYTES), _train([form + b"\1" for form in harmful], _WORDING_BYTES)
 
     unseen = [_Savings(*dictionaries(fold)) for fold in range(_FOLDS)]
     savings = [unseen[fold](text) for text, fold in zip(texts, folds)]
     fits = {threshold: _regress(_features(savings, threshold), is_toxic) for threshold in _WINDOW_THRESHOLDS}
     threshold = min(fits, key=lambda candidate: fits[candidate][0])
     weights = fits[threshold][1]
-    weights[0] += np.log(true_odds * len(ordinary) / len(toxic))
-    return ToxicityModel(*dictionaries(_FOLDS), threshold, tuple(weights.tolist()))
+    weights[0] += np.log(true_odds * (~is_toxic).sum() / is_toxic.sum())
+    return ToxicityModel(*dictionaries(None), threshold, tuple(weights.tolist()))
+
+
+def _words(text: str) -> list[bytes]:
+    return text.lower().encode().translate(_ASCII_SIGNS_TO_SPACE).split()
 
 
-def _normalize(text: str) -> bytes:
-    """Lower-case words between pairs of spaces, which make the match of a whole word longer than a chance one."""
-    found = text.lower().encode().translate(_ASCII_SIGNS_TO_SPACE).split()
-    return b"  ".join([b"", *found, b""]) if found else b""
+def _spell(words: list[bytes]) -> bytes:
+    """The form in which words are compressed: each as the running sum of its bytes, between pairs of zeros.
+
+    Nothing is lost, but two words now match only from their beginnings on, and not in a syllable that
+    they happen to share. The zeros make even a short word long enough to be a match.
+    """
+    data = np.frombuffer(b"\0\0".join([b"", *words, b""]).translate(_SCATTERED_BYTES), np.uint8)
+    sums, gaps = np.cumsum(data, dtype=np.uint8), np.flatnonzero(data == 0)
+    return (sums - np.repeat(sums[gaps], np.diff(gaps, append=len(data)))).tobytes()
 
 
-def _windows(text: bytes) -> list[bytes]:
-    starts = range(0, max(len(text) - _WINDOW_OVERLAP, bool(text)), _WINDOW_BYTES - _WINDOW_OVERLAP)
+def _windows(words: list[bytes]) -> list[bytes]:
+    text = _spell(words)
+    starts = range(0, max(len(text) - _WINDOW_OVERLAP, bool(words)), _WINDOW_BYTES - _WINDOW_OVERLAP)
     return [text[start : start + _WINDOW_BYTES] for start in starts]
 
 
@@ -138,51 +156,49 @@ class _Savings:
         parameters = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=_MATCH_BYTES, hash_log=19, window_log=18
         )
+        shared = bytes(_PADDING_BYTES) + ordinary
         self._compressors = [
             zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(bytes(8) + front + ordinary, zstandard.DICT_TYPE_RAWCONTENT),
+                dict_data=zstandard.ZstdCompressionDict(shared + added + bytes(8), zstandard.DICT_TYPE_RAWCONTENT),
                 compression_params=parameters,
             )
-            for front in (bytes(len(toxic)), toxic)
+            for added in (b"\1" * len(toxic), toxic)
         ]
 
-    def __call__(self, text: bytes) -> np.ndarray:
+    def __call__(self, words: list[bytes]) -> np.ndarray:
         plain, toxic = (compressor.compress for compressor in self._compressors)
-        return np.array([len(plain(window)) - len(toxic(window)) for window in _windows(text)], int)
-
-
-class _ByteRuns:
-    """The runs of bytes in one class's texts that lie within a word and are long enough to be a match."""
-
-    def __init__(self, texts: list[bytes], folds: np.ndarray) -> None:
-        self._data = b"".join(texts)
-        self._folds = np.repeat(folds.astype(np.uint8), [len(text) for text in texts])
-        padded = bytes(4) + self._data + bytes(12)
-        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-        self._runs = eights[4 : len(self._data) + 4] & np.uint64((1 << 8 * _MATCH_BYTES) - 1)
-        # A run counts once per surroundings, so that copies of a passage add nothing.
-        surroundings = scramble(eights[: len(self._data)]) ^ eights[8 : len(self._data) + 8]
-        self._counted = np.unique(surroundings, return_index=True)[1]
-
-    def counts(self, without_fold: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct runs in ascending order, and how often each occurs."""
-        return np.unique(self._runs[self._counted[self._folds[self._counted] != without_fold]], return_counts=True)
-
-    def stretches_unlike(self, other: "_ByteRuns", without_fold: int) -> list[bytes]:
-        """Every stretch of these texts that consists of runs which are clearly rarer in ``other``."""
-        (runs, here), (other_runs, other_counts) = self.counts(without_fold), other.counts(without_fold)
-        if not len(runs) or not len(other_runs):
-            return []
-        at = np.searchsorted(other_runs, runs) % len(other_runs)
-        there = np.where(other_runs[at] == runs, other_counts[at], 0)
-        share, both = here.sum() / (here.sum() + other_counts.sum()), here + there
-        evidence = here * np.log(here / both / share) + there * np.log(np.maximum(there, 1) / both / (1 - share))
-        telling = runs[(evidence > _TELLING_EVIDENCE) & (here / share > _TELLING_RATIO * there / (1 - share))]
-        telling = [run for run in telling.tolist() if b" " not in run.to_bytes(_MATCH_BYTES, "little").strip()]
-        found = pc.is_in(self._runs, pa.array(telling, pa.uint64())).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(found & (self._folds != without_fold))
-        stretches = np.split(starts, np.flatnonzero(np.diff(starts) >= _MATCH_BYTES - 2) + 1) if len(starts) else []
-        return [self._data[stretch[0] : stretch[-1] + _MATCH_BYTES] + b"\0" for stretch in stretches]
+        return np.array([len(plain(window)) - len(toxic(window)) for window in _windows(words)], int)
+
+
+def _count_uses(texts: list[list[bytes]], is_toxic: np.ndarray, folds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The sorted words, and their uses by fold and class.
+
+    A word counts once between the same two neighbours, so that copies of a passage add nothing.
+    """
+    vocabulary = sorted({word for words in texts for word in words})
+    numbers = {word: number for number, word in enumerate(vocabulary)}
+    found = np.array([numbers[word] for words in texts for word in words], np.int64)
+    fold, label = (np.repeat(values, [len(words) for words in texts]) for values in (folds, is_toxic.astype(int)))
+    in_context = ((np.roll(found, 1) * len(vocabulary) + found) * len(vocabulary) + np.roll(found, -1)) * 2 + label
+    first = np.unique(in_context, return_index=True)[1]
+    uses = np.zeros((_FOLDS, 2, len(vocabulary)), int)
+    np.add.at(uses, (fold[first], label[first], found[first]), 1)
+    return vocabulary, uses
+
+
+def _telling_lengths(vocabulary: list[bytes], ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each word, the length of its longest beginning that is clearly commoner in toxic text, or 0."""
+    # With the two bytes that follow it, a whole word differs from the beginning of a longer one.
+    spelled = np.array([word + b"  " for word in vocabulary], f"S{_BEGINNING_BYTES[-1]}")
+    share, lengths = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2), np.zeros(len(vocabulary), int)
+    for length in _BEGINNING_BYTES if vocabulary else ():
+        bounds = run_bounds(spelled.astype(f"S{length}"))
+        there, here = np.add.reduceat([ordinary, toxic], bounds[:-1], axis=1)
+        both = np.maximum(here + there, 1)
+        evidence = sum(n * np.log(np.maximum(n, 1) / both / p) for n, p in ((here, share), (there, 1 - share)))
+        is_telling = (evidence > _TELLING_EVIDENCE) & (here / share > _TELLING_RATIO * there / (1 - share))
+        lengths[np.repeat(is_telling, np.diff(bounds))] = length
+    return lengths
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
