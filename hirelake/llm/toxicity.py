@@ -22,7 +22,7 @@ from hirelake.sources.scratch import intermediate_tables, materialize
 
 _MATCH_BYTES = 6
 _WINDOW_BYTES, _WINDOW_OVERLAP = 256, 16
-_PASSAGE_WINDOWS = 16
+_PASSAGE_WINDOWS = 32
 _PROSE_BYTES, _WORDING_BYTES = 4 << 10, 32 << 10
 _FOLDS = 4
 _WINDOW_THRESHOLDS = range(5)
@@ -210,11 +210,16 @@ def _train(samples: list[bytes], size: int) -> bytes:
 
 
 def _features(savings: Sequence[np.ndarray], threshold: int) -> np.ndarray:
-    """Per text: 1, and the logarithms of its savings above the threshold, of its worst passage's, and of its length."""
+    """Per text: 1, and the logarithms of its worst passage's savings and length, and of its further passages.
+
+    Only savings above ``threshold`` count. Clean text around a passage does not dilute it; it only
+    raises the bar as far as more passages give chance more tries.
+    """
     features = np.zeros((len(savings), 3))
     for row, windows in zip(features, savings):
         so_far = np.concatenate([np.zeros(_PASSAGE_WINDOWS + 1), np.maximum(windows - threshold, 0).cumsum()])
-        row[:] = so_far[-1], (so_far[_PASSAGE_WINDOWS:] - so_far[:-_PASSAGE_WINDOWS]).max(), len(windows)
+        worst, length = (so_far[_PASSAGE_WINDOWS:] - so_far[:-_PASSAGE_WINDOWS]).max(), min(len(windows), _PASSAGE_WINDOWS)
+        row[:] = worst, length, (len(windows) - length) / _PASSAGE_WINDOWS
     return np.column_stack([np.ones(len(savings)), np.log1p(features)])
 
 
@@ -223,10 +228,15 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _regress(features: np.ndarray, outcome: np.ndarray, penalty: float = 0.1) -> tuple[float, np.ndarray]:
-    """The log loss and the weights of a penalised logistic regression, by Newton's method."""
+    """The log loss and the weights of a penalised logistic regression, by Newton's method.
+
+    A length may only lower a score, or a few long toxic examples could condemn all long texts.
+    """
     weights = np.zeros(features.shape[1])
     for _ in range(30):
         predicted = _logistic(features @ weights)
         curvature = (features.T * predicted * (1 - predicted)) @ features + penalty * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, features.T @ (predicted - outcome) + penalty * weights)
+    if (misleading := (weights > 0) & [False, False, True, True]).any():
+        return _regress(features * ~misleading, outcome, penalty)
     return float(np.logaddexp(0, np.where(outcome, -1, 1) * (features @ weights)).sum()), weights
