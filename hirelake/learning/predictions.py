@@ -37,11 +37,12 @@ def infer_seniority(postings: DataFrame) -> DataFrame:
     return predicted.select("posting_id", "label", "split", F.col("predicted").alias("predicted_seniority"))
 
 
-def estimate_pay(postings: DataFrame) -> DataFrame:
+def estimate_pay(postings: DataFrame, outlier_share: float = 0.01) -> DataFrame:
     """Estimate every posting's monthly pay from its title, location and the lines that name no currency.
 
     A sparse linear model is fitted to the logarithm of pay, since level and place act as factors.
-    Stated amounts and estimates are held to the middle 98% of the train rows, against typing errors.
+    Against typing errors, stated amounts and estimates are held within the range of the train rows less
+    the ``outlier_share`` at each end.
     """
     unpriced = join_lines(F.filter(split_lines("raw_text"), lambda line: ~names_currency(line)))
     tokens = F.concat(field_words("job_title"), field_words("location"), words(unpriced))
@@ -49,7 +50,7 @@ def estimate_pay(postings: DataFrame) -> DataFrame:
     rows = rows.select("posting_id", pay_fields("phrase")["monthly_mid"].alias("stated_pay"), tokens.alias("tokens"))
     rows = materialize(hash_tokens(rows.withColumn("split", split_by_posting("stated_pay")), 1 << 13))
     train, kept = rows.filter(F.col("split") == "train"), ["posting_id", "stated_pay", "split"]
-    bounds = train.approxQuantile("stated_pay", [0.01, 0.99], 0.001)
+    bounds = train.approxQuantile("stated_pay", [outlier_share, 1 - outlier_share], 0.001)
     if not bounds:
         return rows.select(*kept, F.lit(None).cast("double").alias("estimated_pay"))
 

@@ -2,7 +2,7 @@
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import WORD_CHARACTERS, fold_text
@@ -41,43 +41,62 @@ _WORD = rf"[{WORD_CHARACTERS}][{WORD_CHARACTERS}&+#]*"
 _MODIFIER_EVIDENCE = 3
 # A spelling is a typing error only beside one that is this many times as common.
 _TYPO_RATIO = 5
-_LONGEST_CONTAINED_ROLE = 4
+# A piece is a title in itself if it stands alone in this share of its uses.
+_WHOLE_TITLE_SHARE = 0.25
 
 
 def standard_roles(sightings: DataFrame, postings: DataFrame, min_uses: int = 3) -> DataFrame:
     """Each distinct job title with its ``uses``, its ``level`` and the standard ``role`` it stands for.
 
-    Add-ons are cut off at brackets and separators. Modifiers such as *senior* or *II* are learned as
-    the words whose removal leaves a more common title. What remains is a role if it is used
-    ``min_uses`` times; ``matched_by`` tells whether a title is that role (``exact``), a misspelling
-    of it (``typo``) or has it among other words (``contained``). Other titles get no role.
+    Brackets are dropped and separators cut a title into pieces, of which the one most like a whole
+    title is its head, wherever it stands. Modifiers such as *senior* or *II* are learned as the words
+    whose removal leaves a more common head. What remains is a role if it is used ``min_uses`` times.
+    Every piece is then matched, the head first: ``matched_by`` tells whether it is a role (``exact``),
+    a misspelling of one (``typo``) or has one among other words (``contained``). Other titles get no role.
     """
     used = union_all(listing_keys(sightings).distinct(), listing_keys(postings))
     titles = used.dropna(subset="job_title").groupBy("job_title").agg(F.count("*").alias("uses"))
     # Folding would turn a line break, which sets off an add-on like a comma does, into a space.
-    folded = titles.withColumn("core", fold_text(F.translate("job_title", "\n", ",")))
-    titles = folded.withColumn("core", _core_words(F.col("core")))
-    titles = materialize(titles.withColumn("core_id", F.xxhash64("core")))
+    titles = materialize(titles.withColumn("folded", fold_text(F.translate("job_title", "\n", ","))))
+    pieces = materialize(_with_heads(_pieces(titles)))
 
-    cores = titles.filter(F.size("core") > 0).groupBy("core_id", "core").agg(F.sum("uses").alias("uses"))
-    stems = materialize(_without_modifiers(materialize(cores)))
+    head_uses = F.sum(F.when(F.col("is_head"), F.col("uses")).otherwise(0))
+    stems = materialize(_without_modifiers(materialize(pieces.groupBy("core_id", "core").agg(head_uses.alias("uses")))))
     roles = _roles(materialize(stems.groupBy("stem").agg(F.sum("uses").alias("uses"))), min_uses)
     matches = balanced_join(stems.drop("uses"), roles, ["stem"])
     level = F.get(F.array_compact(F.transform("core", lambda word: _look_up(LEVELS, word))), 0)
-    return balanced_join(titles, matches, ["core_id"], "left").select(
-        "job_title", "uses", "role", level.alias("level"), "matched_by"
-    )
+    preference = F.struct(F.isnotnull("role"), "is_head", -F.col("piece_no"))
+    best = F.max_by(F.struct("role", level.alias("level"), "matched_by"), preference).alias("best")
+    chosen = balanced_join(pieces, matches, ["core_id"], "left").groupBy("job_title").agg(best)
+    return titles.join(chosen, "job_title", "left").select("job_title", "uses", "best.*")
 
 
 def _look_up(table: dict[str, str], word: Column) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain(*table.items()))), word)
 
 
-def _core_words(folded_title: Column) -> Column:
-    parts = F.split(F.regexp_replace(folded_title, _BRACKETED, " "), _ADD_ON_MARK)
-    head = F.get(F.filter(parts, lambda part: part.rlike(_WORD)), 0)
-    head_words = F.regexp_extract_all(head, F.lit(_WORD), 0)
-    return F.transform(head_words, lambda word: F.coalesce(_look_up(ABBREVIATIONS, word), word))
+def _pieces(titles: DataFrame) -> DataFrame:
+    """One row per piece of each title, with its words as ``core`` and whether it stands ``alone``."""
+    parts = F.split(F.regexp_replace("folded", _BRACKETED, " "), _ADD_ON_MARK)
+    titles = titles.withColumn("parts", F.filter(parts, lambda part: part.rlike(_WORD)))
+    alone = (F.size("parts") == 1).alias("alone")
+    pieces = titles.select("job_title", "uses", alone, F.posexplode("parts").alias("piece_no", "core"))
+    found = F.regexp_extract_all("core", F.lit(_WORD), 0)
+    pieces = pieces.withColumn("core", F.transform(found, lambda word: F.coalesce(_look_up(ABBREVIATIONS, word), word)))
+    return materialize(pieces.withColumn("core_id", F.xxhash64("core")))
+
+
+def _with_heads(pieces: DataFrame) -> DataFrame:
+    """Add ``is_head``: the first piece that is a title in itself, or else the one whose words most often are."""
+    counts = [F.sum(name).alias(name) for name in ("uses", "alone")]
+    cores = pieces.withColumn("alone", F.col("uses") * F.col("alone").cast("int")).groupBy("core_id", "core").agg(*counts)
+    core_words = materialize(cores.withColumn("word", F.explode("core")).drop("core"))
+    shares = core_words.groupBy("word").agg((F.sum("alone") / F.sum("uses")).alias("share"))
+    scores = balanced_join(core_words, shares, ["word"]).groupBy("core_id")
+    is_title = F.max("alone") >= _WHOLE_TITLE_SHARE * F.max("uses")
+    scores = scores.agg(F.when(is_title, float("inf")).otherwise(F.round(F.sum("share"), 6)).alias("score"))
+    place = F.row_number().over(Window.partitionBy("job_title").orderBy(F.desc("score"), "piece_no"))
+    return balanced_join(pieces, scores, ["core_id"]).withColumn("is_head", place == 1).drop("score")
 
 
 def _modifiers(cores: DataFrame) -> DataFrame:
@@ -105,7 +124,7 @@ def _modifiers(cores: DataFrame) -> DataFrame:
 def _without_modifiers(cores: DataFrame) -> DataFrame:
     """``(core_id, uses, stem)``, the stem being what the modifiers at both ends of a core leave."""
     core_words = cores.select("core_id", F.posexplode("core").alias("at", "word"))
-    marked = balanced_join(core_words, _modifiers(cores), ["word"], "left").fillna(False)
+    marked = balanced_join(core_words, _modifiers(cores.filter("uses > 0")), ["word"], "left").fillna(False)
     ends = marked.groupBy("core_id").agg(
         F.min(F.when(~F.col("leads"), F.col("at"))).alias("first"),
         F.max(F.when(~F.col("trails"), F.col("at"))).alias("last"),
@@ -114,11 +133,12 @@ def _without_modifiers(cores: DataFrame) -> DataFrame:
     return cores.join(ends.filter("first <= last"), "core_id").select("core_id", "uses", stem.alias("stem"))
 
 
-def _contained_stems(stems: DataFrame) -> DataFrame:
-    """Each stem beside every stem, as ``role``, that is a stretch of its words; itself included."""
+def _contained_stems(stems: DataFrame, min_uses: int) -> DataFrame:
+    """Each stem beside every common stem, as ``role``, that is a stretch of its words; and beside itself."""
+    lengths = stems.filter(F.col("uses") >= min_uses).agg(F.collect_set(F.size(F.split("stem", " ")))).first()[0]
     spans = stems.select(F.xxhash64("stem").alias("stem_id"), F.split("stem", " ").alias("words"))
-    spans = spans.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-    spans = spans.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_CONTAINED_ROLE))))
+    spans = spans.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))).filter("length < size(words)")
+    spans = spans.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
     spans = spans.select("stem_id", F.array_join(F.slice("words", "start", "length"), " ").alias("role"))
     found = balanced_join(never_broadcast(spans), stems.toDF("role", "role_uses"), ["role"]).distinct()
     parts = found.join(stems, F.col("stem_id") == F.xxhash64("stem")).drop("stem_id")
@@ -129,7 +149,7 @@ def _roles(stems: DataFrame, min_uses: int) -> DataFrame:
     """``(stem, role, matched_by)`` for the stems that can be given a role."""
     near = both_ways(close_pairs(stems, [], "stem", anchor=F.col("uses") >= min_uses), "stem", "role")
     typos = near.drop("edits").join(stems, "stem").join(stems.toDF("role", "role_uses"), "role")
-    contained = _contained_stems(stems)
+    contained = _contained_stems(stems, min_uses)
 
     options = union_all(typos.withColumn("is_typo", F.lit(True)), contained.withColumn("is_typo", F.lit(False)))
     options = materialize(options.filter(F.col("role_uses") >= min_uses))

@@ -10,7 +10,6 @@ from hirelake.functions.text import words
 from hirelake.sources.scratch import materialize
 
 _HELD_OUT_ONE_IN = 5
-_MOST_CLASSES = 100
 
 
 def split_by_posting(label: str) -> Column:
@@ -33,16 +32,16 @@ def hash_tokens(rows: DataFrame, size: int) -> DataFrame:
 def predict_labels(rows: DataFrame, classifier: ProbabilisticClassifier, feature_count: int) -> DataFrame:
     """Learn ``label`` from the ``tokens`` of the train rows; add ``split``, ``predicted`` and ``confidence``.
 
-    Without train rows, the last two are null. Labels are free text and the model grows with their
-    number, so only the commonest are learned.
+    Without train rows, the last two are null. Every label is learned; the model has
+    ``feature_count`` weights for each.
     """
     rows = materialize(hash_tokens(rows.withColumn("split", split_by_posting("label")), feature_count))
     train, kept = rows.filter(F.col("split") == "train"), rows.drop("features").columns
-    commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MOST_CLASSES)
-    classes = [row.label for row in commonest.collect()]
+    by_frequency = train.groupBy("label").count().orderBy(F.desc("count"), "label")
+    classes = [row.label for row in by_frequency.collect()]
     if len(classes) > 1:
         class_no = F.array_position(F.lit(classes), F.col("label")) - 1
-        examples = train.select("features", class_no.alias("class_no")).filter("class_no >= 0")
+        examples = train.select("features", class_no.alias("class_no"))
         rows = classifier.fit(examples, {classifier.labelCol: "class_no"}).transform(rows)
         predicted = F.lit(classes)[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array("probability"))

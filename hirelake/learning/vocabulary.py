@@ -12,25 +12,32 @@ from hirelake.sources.scratch import materialize
 
 # Sentence punctuation is a token of its own; other punctuation stays in its word, as in "c++" or ".net".
 _TOKEN = r"[,;:()!?]|[^ ,;:()!?]*[^ ,;:()!?.]"
-_LONGEST_PHRASE = 3
 # An edit or two turn any short term into another, so a spelling may differ by one edit per this many characters.
 _CHARACTERS_PER_EDIT = 5
 
 
 def propose_terms(
-    lists: DataFrame, skill_terms: DataFrame, *, min_known: int = 3, min_score: float = 0.05, likely_score: float = 0.3
+    lists: DataFrame,
+    skill_terms: DataFrame,
+    *,
+    min_known: int = 3,
+    min_score: float = 0.05,
+    likely_score: float = 0.3,
+    extra_words: int = 1,
 ) -> DataFrame:
-    """Phrases of up to three words that the dictionary lacks, with a ``score`` for being a skill.
+    """Phrases that the dictionary lacks, with a ``score`` for being a skill.
 
     A context is the two words before a phrase and the one after it. Its worth is the share of its uses
     that known terms fill, provided that ``min_known`` different ones do. A phrase's score is the mean
     worth of the contexts it stands in, so one that is mostly used in other ways scores low.
     ``is_likely`` marks those that score like known skills; the others are for a person to look through.
     ``spelling_of`` names the known skill of which the phrase looks like another spelling.
+    A phrase may have ``extra_words`` more than the dictionary's longest term.
     """
     dictionary = skill_dictionary(skill_terms).select(F.array_join(_tokens("term"), " ").alias("phrase"), "skill")
     dictionary = dictionary.groupBy("phrase").agg(F.min("skill").alias("skill"))
-    uses = materialize(_phrase_uses(lists).join(dictionary, "phrase", "left"))
+    longest = dictionary.agg(F.max(F.size(F.split("phrase", " ")))).first()[0] or 1
+    uses = materialize(_phrase_uses(lists, longest + extra_words).join(dictionary, "phrase", "left"))
 
     worth = F.sum(F.when(F.isnotnull("skill"), F.col("uses"))) / F.sum("uses")
     contexts = uses.groupBy("context").agg(F.count("skill").alias("known"), worth.alias("worth"))
@@ -54,12 +61,12 @@ def _tokens(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _phrase_uses(lists: DataFrame) -> DataFrame:
+def _phrase_uses(lists: DataFrame, longest: int) -> DataFrame:
     """``(phrase, context, uses)``. A posting that repeats a line uses it once."""
     lines = bullet_lines(lists).groupBy("line").agg(F.count_distinct("posting_id").alias("uses"))
     padded = lines.select("uses", F.concat(F.lit(["^", "^"]), _tokens("line"), F.lit(["$"])).alias("tokens"))
     spans = padded.withColumn("start", F.explode(F.sequence(F.lit(3), F.size("tokens"))))
-    spans = spans.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_PHRASE))))
+    spans = spans.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.size("tokens")))))
     start, after = F.col("start"), F.col("start") + F.col("length")
     phrase = F.array_join(F.slice("tokens", start, F.col("length")), " ")
     context = F.concat_ws(" ", F.slice("tokens", start - 2, 2), F.lit("_"), F.element_at("tokens", after))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import settings
-from hirelake.operators.skew import never_broadcast
+from hirelake.operators.skew import balanced_join, never_broadcast
 from hirelake.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,7 +37,7 @@ def pairs_sharing_a_form(texts: DataFrame) -> DataFrame:
     )
     shared = packed.groupBy("shard").applyInArrow(_shared_forms, "form long, id long")
     shared = never_broadcast(materialize(shared))
-    return shared.toDF("form", "a").join(shared.toDF("form", "b"), "form").filter("a < b").drop("form")
+    return balanced_join(shared.toDF("form", "a"), shared.toDF("form", "b"), ["form"]).filter("a < b").drop("form")
 
 
 def _form_hashes(text: str) -> Iterator[np.ndarray]:

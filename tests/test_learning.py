@@ -77,6 +77,18 @@ def test_only_train_rows_are_learned_from(spark, labelled_id, kind):
     assert values(predictions.classify_lists(lists, labels), "predicted_kind") == [kind, kind]
 
 
+def test_every_one_of_many_labels_is_learned(spark):
+    kinds = {n: f"kind{n // 5}" for n in range(750)}
+    lists = table(spark, "archived_lists", [(n, "link", 0, f"about {kind}") for n, kind in kinds.items()])
+    labels = table(spark, "list_labels", [(n, n, 0, kind) for n, kind in kinds.items()])
+    assert dict(values(predictions.classify_lists(lists, labels), "posting_id", "predicted_kind")) == kinds
+    # Two words per label keep the labels separable where two words hash to the same feature.
+    html = {n: site.detail_page(f"{kind} {kind}s", facts=[("Seniority", kind)]) for n, kind in kinds.items()}
+    rows = [{"posting_id": n, "posting_html": page} for n, page in html.items()]
+    inferred = predictions.infer_seniority(table(spark, "raw_postings", rows))
+    assert dict(values(inferred, "posting_id", "predicted_seniority")) == kinds
+
+
 def test_the_stated_pay_is_no_input_to_the_estimate(spark):
     texts = [f"Same work\n{n}000-{n}000 {'EUR' if n % 2 else '€'} per month" for n in range(1, 9)] + ["Same work"]
     postings = table(spark, "archived_postings", [{"posting_id": n, "raw_text": text} for n, text in enumerate(texts)])
@@ -112,6 +124,11 @@ def test_titles_are_mapped_to_learned_roles(spark, either_size):
         "Brilliant BI Analyst Wanted": ("bi analyst", None, "contained"),
         "Senior Team Lead": ("team lead", "senior", "exact"),
         "Head of Data and Analytics": ("head of data and analytics", None, "exact"),
+        "Brilliant Head of Data and Analytics Wanted": ("head of data and analytics", None, "contained"),
+        "Remote - Data Analyst": ("data analyst", None, "exact"),
+        "Remote, Data Analyst": ("data analyst", None, "exact"),
+        "Remote | Lead BI Analyst II": ("bi analyst", "lead", "exact"),
+        "Urgent | Data Analyst": ("data analyst", None, "exact"),
         "Baker": (None, None, None),
         "🚀": (None, None, None),
     }
@@ -122,15 +139,33 @@ def test_titles_are_mapped_to_learned_roles(spark, either_size):
     assert {row.job_title: row[2:] for row in mapped if row.job_title in expected} == expected
 
 
+def test_learned_roles_agree_with_the_readers(spark, ample_data):
+    roles = dict(values(content.normalize_job_titles(spark, ample_data), "job_title", "role"))
+    labels = [row for row in read_rows(ample_data, "title_labels") if row["role"] and row["job_title"] in roles]
+    assert set(roles.values()) - {None} == {row["role"].lower() for row in labels}
+    assert np.mean([roles[row["job_title"]] == row["role"].lower() for row in labels]) >= 0.95
+
+
+def test_an_early_dictionary_is_extended_by_the_terms_of_the_later_one(spark, ample_data):
+    early, later = (
+        {(row["term"] or "").strip().lower() for row in read_rows(ample_data, name)}
+        for name in ("early_skill_terms", "skill_terms")
+    )
+    dictionary = spark.read.parquet(f"{ample_data}/early_skill_terms.parquet")
+    proposals = propose_terms(read_input(spark, ample_data, "archived_lists"), dictionary)
+    likely = set(values(proposals.filter("is_likely"), "phrase"))
+    assert likely <= later - early and len(likely) >= 0.9 * len(later - early)
+
+
 def test_new_skills_and_spellings_are_told_from_ordinary_phrases(spark, either_size):
-    known = ["SQL", "Qel++", "data modelling", "Kapli.io"]
+    known = ["SQL", "Qel++", "data modelling", "Kapli.io", "key account management"]
     forms = ["Strong command of {}.", "You know {} well", "Paid courses in {}, and more"]
-    lines = [form.format(term) for form in forms for term in [*known, "Zo#", "data modeling"]]
+    lines = [form.format(term) for form in forms for term in [*known, "Zo#", "data modeling", "supply chain risk analysis"]]
     lines += ["You know the team well", "Lunch with the team", "Help the team", "Lead the team", "", None]
     lists = table(spark, "archived_lists", [(n, "link", 0, line) for n, line in enumerate(lines)])
     proposals = propose_terms(lists, table(spark, "skill_terms", [*zip(known, known), (None, "x")]))
     likely = values(proposals.filter("is_likely"), "phrase", "spelling_of")
-    assert likely == [("data modeling", "data modelling"), ("zo#", None)]
+    assert likely == [("data modeling", "data modelling"), ("supply chain risk analysis", None), ("zo#", None)]
 
 
 def test_terms_taken_out_of_the_dictionary_are_found_again(spark, ample_data):
