@@ -7,12 +7,14 @@ from hirelake.functions.dates import week_start
 from hirelake.functions.text import fingerprint
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import blanks_to_null
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, spread
 from hirelake.schemas import KEY
 from hirelake.sources.scratch import materialize
 
 # 2 ** 13 registers give a standard error of about 1.2%.
 _HLL_BITS = 13
+# Two searches that overlap by 0.3 agree in one of these bands with a probability of 99.9%.
+_BANDS, _HASHES_PER_BAND = 256, 3
 
 
 def _hashed_sightings(sightings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -47,21 +49,19 @@ def overlapping_searches(
 ) -> DataFrame:
     """Pairs of searches whose sets of listings have an estimated Jaccard overlap of ``min_overlap`` or more.
 
-    A search is summarised by its ``sketch_size`` smallest key hashes, which is exact for small searches
-    and has a standard error of at most 0.016 otherwise. The default threshold thus keeps practically
-    every pair that overlaps by 0.3.
+    Banded MinHash proposes the pairs. Their overlap is then estimated from each search's ``sketch_size``
+    smallest key hashes, which is exact for small searches and has a standard error of at most 0.016
+    otherwise. The default threshold thus keeps practically every pair that overlaps by 0.3.
     """
-    members = _hashed_sightings(sightings, runs).select("search_name", "key").distinct()
+    members = materialize(_hashed_sightings(sightings, runs).select("search_name", "key").distinct())
     # Spark applies this limit in every task before the shuffle, so a search is never gathered whole.
     rank = F.row_number().over(Window.partitionBy("search_name").orderBy("key"))
-    members = materialize(members.withColumn("rank", rank).filter(F.col("rank") <= sketch_size).drop("rank"))
-    rarity = members.groupBy("key").agg(F.count("*").alias("searches"))
-    sketches = balanced_join(members, rarity, ["key"]).groupBy("search_name")
-    sketches = materialize(sketches.agg(F.sort_array(F.collect_list(F.struct("searches", "key"))).alias("sketch")))
+    smallest = members.withColumn("rank", rank).filter(F.col("rank") <= sketch_size)
+    sketches = materialize(smallest.groupBy("search_name").agg(F.collect_list("key").alias("keys")))
 
-    pairs = _prefix_candidates(sketches, min_overlap, sketch_size)
+    pairs = candidate_pairs(members)
     for end in ("a", "b"):
-        keys = sketches.select(F.col("search_name").alias(f"search_{end}"), F.col("sketch.key").alias(f"keys_{end}"))
+        keys = sketches.toDF(f"search_{end}", f"keys_{end}")
         pairs = balanced_join(materialize(pairs), keys, [f"search_{end}"])
     sample = F.slice(F.sort_array(F.array_union("keys_a", "keys_b")), 1, sketch_size)
     estimate = F.size(F.array_intersect(sample, F.array_intersect("keys_a", "keys_b"))) / F.size(sample)
@@ -69,31 +69,14 @@ def overlapping_searches(
     return estimates.filter(F.col("overlap_estimate") >= min_overlap)
 
 
-def _prefix_candidates(sketches: DataFrame, min_overlap: float, sketch_size: int) -> DataFrame:
-    """The pairs that can still reach ``min_overlap``, by prefix and position filters (Xiao et al., 2008).
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """``(search_a, search_b)``: the searches of ``(search_name, key)`` rows that agree in a band of MinHash values.
 
-    Sketches list their rarest keys first. Two that overlap enough must share a key early in both, so
-    the listings that nearly every search shows, which stand last, pair up no searches by themselves.
+    The chance of that falls with the cube of their overlap, so a few popular listings in common pair
+    up hardly any searches. A crowded bucket is split over tasks.
     """
-
-    def needed(size: Column, other_size: Column) -> Column:
-        """The fewest keys that two sketches must share, less a margin for rounding."""
-        return F.least((size + other_size) / (1 + min_overlap), F.lit(sketch_size)) * min_overlap - 1e-6
-
-    size = F.col("search.size")
-    entries = sketches.select(F.struct(F.size("sketch").alias("size"), "search_name").alias("search"), "sketch")
-    entries = entries.select("search", F.posexplode("sketch").alias("at", "entry")).filter("entry.searches > 1")
-    entries = entries.select("entry.key", "search", (size - F.col("at")).alias("left"))
-    smaller = entries.filter(F.col("left") >= needed(size, size)).toDF("key", "small", "left_in_small")
-    larger = entries.filter(F.col("left") >= needed(size, size * min_overlap)).toDF("key", "large", "left_in_large")
-
-    reachable = F.count("*") - 1 + F.least(F.min("left_in_small"), F.min("left_in_large"))
-    names = ["small.search_name", "large.search_name"]
-    return (
-        balanced_join(larger, smaller, ["key"])
-        .filter("small < large")
-        .groupBy("small", "large")
-        .agg(reachable.alias("reachable"))
-        .filter(F.col("reachable") >= needed(F.col("small.size"), F.col("large.size")))
-        .select(F.least(*names).alias("search_a"), F.greatest(*names).alias("search_b"))
-    )
+    banded = spread(members).withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    least = [F.min(F.xxhash64("band", F.lit(index), "key")) for index in range(_HASHES_PER_BAND)]
+    buckets = materialize(banded.groupBy("search_name", "band").agg(F.xxhash64(*least).alias("bucket")).drop("band"))
+    pairs = balanced_join(buckets.toDF("search_a", "bucket"), buckets.toDF("search_b", "bucket"), ["bucket"])
+    return pairs.filter("search_a < search_b").drop("bucket").distinct()

@@ -5,7 +5,7 @@ from datetime import timedelta
 from itertools import combinations
 
 from hirelake.queries import collection, history
-from hirelake.reports.sketches import overlapping_searches
+from hirelake.reports.sketches import candidate_pairs, overlapping_searches
 from tests.brute_force import distinct, grouped, key_of
 from tests.support import read_rows, rows_of, table, values
 
@@ -59,6 +59,12 @@ def test_overlap_of_searches_far_larger_or_smaller_than_their_sketch(spark):
     assert_overlaps_found(pairs, sets)
 
 
+def test_popular_listings_pair_up_few_searches(spark):
+    rng = random.Random(0)
+    members = [(f"s{n}", key) for n in range(2000) for key in rng.sample(range(600), 30)]
+    assert candidate_pairs(table(spark, "search_name string, key long", members)).count() < 0.02 * 2000 * 1999 / 2
+
+
 def test_fetch_time_quantiles(spark, data_dir):
     attempts = [row for row in distinct(read_rows(data_dir, "fetch_attempts")) if row["duration_ms"] is not None]
     groups = grouped(attempts, lambda row: (row["started_at"].date(), bool(row["ok"])))
