@@ -94,17 +94,18 @@ class Page:
         self.tags = tags = [tag.lower() if tag else "" for tag in pieces[0::3]]
         self._attributes, self._texts = pieces[1::3], pieces[2::3]
         self.ends = ends = list(range(len(tags)))
-        open_elements, awaited = [0], [""]
+        open_elements, open_counts = [0], dict.fromkeys(tags, 0)
         for index, tag in enumerate(tags):
             if not tag or tag in _VOID:
                 continue
             if tag[0] != "/":
                 open_elements.append(index)
-                awaited.append("/" + tag)
-            elif tag == awaited[-1] or tag in awaited:
-                ends[open_elements.pop()] = index
-                while awaited.pop() != tag:
-                    ends[open_elements.pop()] = index
+                open_counts[tag] += 1
+            elif open_counts.get(name := tag[1:]):
+                closed = None
+                while closed != name:
+                    ends[element := open_elements.pop()] = index
+                    open_counts[closed := tags[element]] -= 1
         for element in open_elements:
             ends[element] = len(tags)
         self._verbatim = set()

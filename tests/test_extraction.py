@@ -1,5 +1,7 @@
 """Reading pages. The markup here is made up, and much of it is broken on purpose."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -80,6 +82,12 @@ def test_tag_soup_reads_as_with_the_standard_parser(html):
     assert read(every("div.b > li", text("\n")), html) == [dom.text(node) for node in items]
 
 
+def test_stray_end_tags_do_not_stall_a_deeply_nested_page():
+    started = time.process_time()
+    assert read(first("p", text()), "<p>" + "<b>" * 100_000 + "</i>" * 100_000 + "end") == "end"
+    assert time.process_time() - started < 10
+
+
 def test_a_bad_card_leaves_its_neighbours_alone(spark):
     page = site.results_page(site.card("a?x=1&y", "One"), "<li>Advert</li>", site.card("", "Two", company_name=""))
     pages = [(1, 0, page), (1, 0, page), (1, 1, site.results_page()), (1, 2, site.SIGN_IN), (1, 3, None)]
