@@ -3,20 +3,23 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
-from hirelake.operators.postings import DESCRIPTION_PATH
-from hirelake.plans import collect, ingest, run_files, upserts
+from hirelake.plans import collect, ingest, parse, run_files, upserts
+from hirelake.plans.publish import dataset_rows, publish_workspace
 from hirelake.plans.quarantine import RejectedRowError
 from hirelake.plans.restore import restore_workspace
-from hirelake.plans.stages import STAGES, run_stages
+from hirelake.plans.stages import STAGES, run_saved_pages, run_stages
 from hirelake.plans.workspace import Workspace
 from hirelake.queries.catalog import find_queries
+from hirelake.reports.published import Loader, audit_datasets
 from hirelake.session import build_session
+from hirelake.sources import files, publishing
 from hirelake.sources.folders import read_text_files
-from hirelake.sources.inputs import read_inputs
+from hirelake.sources.inputs import read_inputs, substituted
 from hirelake.streaming import monitors, stages
 from hirelake.streaming.runtime import arrivals
 
@@ -33,8 +36,9 @@ UPKEEP = {
     "start-postings-by-link": (upserts.start_postings_by_link, ["archived_postings", "archived_lists"]),
     "upsert-postings-by-link": (upserts.upsert_postings_by_link, ["raw_postings"]),
 }
-# Each stream with the schema of the files in its inbox.
+# Each stream with the schemas of the files in its inboxes.
 STREAMS = {
+    "all": (stages.run_arriving_pages, schemas.RESULT_PAGES, schemas.DETAIL_PAGES),
     "sightings": (stages.merge_arriving_sightings, schemas.SIGHTINGS),
     "ingest": (stages.ingest_arriving_pages, schemas.RESULT_PAGES),
     "collect": (stages.collect_arriving_captures, schemas.DETAIL_PAGES),
@@ -43,6 +47,12 @@ STREAMS = {
     "retries": (monitors.track_retries, schemas.FETCH_ATTEMPTS),
     "fetch-health": (monitors.track_fetch_health, schemas.FETCH_ATTEMPTS),
 }
+# The input tables for which a query can read the stages' own output.
+OWN_OUTPUT = {
+    "raw_postings": publishing.POSTINGS,
+    "archived_postings": publishing.PARSED_POSTINGS,
+    "archived_lists": publishing.BULLET_LISTS,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,15 +75,33 @@ def _parser() -> argparse.ArgumentParser:
     state.add_argument("--state", required=True, help="URI of the workspace")
     state.add_argument("--history", help="Parquet sightings from before the workspace; remembered")
     state.add_argument("--store", help="Parquet raw postings from before the workspace; remembered")
-
-    run = commands.add_parser("run", parents=[state], help="run the stages once and publish their tables")
+    state.add_argument(
+        "--description-path",
+        action="append",
+        default=[],
+        help="a further element path of the description, tried after the known ones; may be repeated; remembered",
+    )
+    public = argparse.ArgumentParser(add_help=False, parents=[state])
+    public.add_argument("--destination", required=True, help="URI to publish at")
+
+    run = commands.add_parser("run", parents=[public], help="run the stages once and publish their tables")
     run.add_argument("--input", required=True, help="folder with result_pages.parquet and detail_pages.parquet")
-    run.add_argument("--destination", required=True, help="URI to publish at")
     run.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
     run.add_argument("--strict", action="store_true", help="fail on a bad row instead of quarantining it")
-    run.add_argument("--description-path", default=DESCRIPTION_PATH, help="element path of the description")
     run.set_defaults(action=_run)
 
+    saved = commands.add_parser("run-saved", parents=[public], help="run the stages on folders of saved HTML files")
+    saved.add_argument("--results", required=True, help="folder with run<run>_page<page>.html files")
+    saved.add_argument("--details", required=True, help="folder with detail pages and their index.parquet")
+    saved.add_argument("--strict", action="store_true", help="fail on a bad row instead of quarantining it")
+    saved.set_defaults(action=_run_saved)
+
+    recover = commands.add_parser("recover", parents=[public], help="parse the quarantined postings again and publish")
+    recover.set_defaults(action=_recover)
+
+    publish = commands.add_parser("publish", parents=[public], help="publish the workspace's tables as they are")
+    publish.set_defaults(action=_publish)
+
     merge = commands.add_parser("merge", parents=[state], help="merge a folder of run files into the listings")
     merge.add_argument("--folder", required=True, help="folder with the crawlers' CSV files")
     merge.add_argument("--strict", action="store_true", help="fail on a bad record instead of quarantining it")
@@ -90,28 +118,51 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", parents=[state], help="process the Parquet files that land in a folder")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder to watch")
+    stream.add_argument("--inbox", required=True, nargs="+", help="folder to watch; for 'all', results and then details")
+    stream.add_argument("--destination", help="URI to publish at when the stream has caught up")
     stream.add_argument("--interval", help='keep running, with a batch this often ("1 minute")')
     stream.add_argument("--max-bytes", type=int, help="the most input per batch")
     stream.set_defaults(action=_stream)
 
     query = commands.add_parser("query", help="run a named query over the input tables")
     query.add_argument("name", choices=find_queries(), metavar="name", help="one of those that 'list' prints")
-    query.add_argument("--input", required=True, help="folder with the input tables")
-    query.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+    query.add_argument("--input", default=".", help="folder with the input tables")
     query.set_defaults(action=_query)
 
+    audit = commands.add_parser("audit", help="look for repeated keys in the list, the store and the parsed postings")
+    audit.set_defaults(action=_audit)
+
+    for report in (query, audit):
+        location = report.add_mutually_exclusive_group(required=report is audit)
+        location.add_argument("--state", help="read stored and parsed postings and their lists from this workspace")
+        location.add_argument("--published", help="read them from the datasets published at this URI")
+        report.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+
     commands.add_parser("list", help="list the named queries")
     return parser
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
-    return Workspace.open(spark, args.state, args.history, args.store)
+    return Workspace.open(spark, args.state, args.history, args.store, args.description_path)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"strict": args.strict, "description_path": args.description_path}
-    run_stages(_workspace(spark, args), args.input, args.destination, args.stage or STAGES, **options)
+    run_stages(_workspace(spark, args), args.input, args.destination, args.stage or STAGES, strict=args.strict)
+
+
+def _run_saved(spark: SparkSession, args: argparse.Namespace) -> None:
+    run_saved_pages(_workspace(spark, args), args.results, args.details, args.destination, strict=args.strict)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    _require_workspace(spark, args.state)
+    workspace = _workspace(spark, args)
+    parse.recover_rejected(workspace, args.destination, workspace.description_paths)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    _require_workspace(spark, args.state)
+    publish_workspace(_workspace(spark, args), args.destination)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,14 +179,40 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    start_stream, schema = STREAMS[args.name]
-    rows = arrivals(spark, args.inbox, schema, args.max_bytes)
-    start_stream(_workspace(spark, args), rows, args.interval).awaitTermination()
+    start_stream, *columns = STREAMS[args.name]
+    if len(args.inbox) != len(columns):
+        raise SystemExit(f"hirelake: the stream {args.name} watches {len(columns)} folder(s)")
+    streams = [arrivals(spark, inbox, schema, args.max_bytes) for inbox, schema in zip(args.inbox, columns)]
+    start_stream(_workspace(spark, args), *streams, args.interval).awaitTermination()
+    if args.destination:
+        _publish(spark, args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = find_queries()[args.name](spark, args.input)
-    if args.output:
-        result.write.parquet(args.output)
+    load = _loader(spark, args)
+    with substituted({name: load(dataset) for name, dataset in OWN_OUTPUT.items()} if load else {}):
+        _report(find_queries()[args.name](spark, args.input), args.output)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    _report(audit_datasets(_loader(spark, args)), args.output)
+
+
+def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader | None:
+    if args.state:
+        _require_workspace(spark, args.state)
+        return partial(dataset_rows, Workspace.open(spark, args.state))
+    return partial(publishing.load_published, spark, args.published) if args.published else None
+
+
+def _require_workspace(spark: SparkSession, root: str) -> None:
+    """A mistyped workspace would read as empty, and could replace published datasets by empty ones."""
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"there is no workspace at {root}")
+
+
+def _report(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)

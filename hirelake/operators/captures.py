@@ -19,10 +19,13 @@ def latest_per_url(captures: DataFrame) -> DataFrame:
     return captures.groupBy("url").agg(latest.alias("latest")).select("url", "latest.*")
 
 
-def with_capture(listings: DataFrame, captures: DataFrame) -> DataFrame:
-    """The listings whose link has a usable capture. No page is shuffled."""
-    links = usable(captures).select(F.col("url").alias("link")).distinct()
-    return balanced_join(listings, links, ["link"], "left_semi")
+def latest_pages(listings: DataFrame, captures: DataFrame) -> DataFrame:
+    """``link``, ``captured_at`` and ``posting_html`` of the latest usable capture of at least the listings' links.
+
+    Nearly all pages of other links are dropped where they are read, before the shuffle.
+    """
+    wanted = narrow_to(usable(captures), listings.select(F.col("link").alias("url")), ["url"])
+    return latest_per_url(wanted).withColumnsRenamed({"url": "link", "html": "posting_html"})
 
 
 def attach_latest_page(listings: DataFrame, captures: DataFrame) -> DataFrame:
@@ -30,6 +33,4 @@ def attach_latest_page(listings: DataFrame, captures: DataFrame) -> DataFrame:
 
     Listings without one are left out. The join reuses the shuffle that picks the latest captures.
     """
-    wanted = narrow_to(usable(captures), listings.select(F.col("link").alias("url")), ["url"])
-    pages = latest_per_url(wanted).withColumnsRenamed({"url": "link", "html": "posting_html"})
-    return balanced_join(listings, pages, ["link"])
+    return balanced_join(listings, latest_pages(listings, captures), ["link"])

@@ -9,7 +9,7 @@ values; cleaning, validating and reshaping them is left to Spark expressions.
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -73,17 +73,40 @@ def record(**fields: Reader) -> Reader:
     return Reader(data_type, lambda page, element: tuple([read(page, element) for read in reads]))
 
 
-def first(path: str, value: Reader) -> Reader:
-    """``value`` of the first element on ``path``; null if there is none."""
-    steps = element_path(path)
+def first(paths: str | Sequence[str], value: Reader) -> Reader:
+    """``value`` of the first element on a path, or on the first of several paths that has one; else null."""
+    find = _finder(paths)
 
     def read(page: Page, scope: int) -> Any:
-        element = next(page.select(steps, scope), None)
+        _, element = find(page, scope)
         return None if element is None else value.read(page, element)
 
     return Reader(value.data_type, read)
 
 
+def first_numbered(paths: str | Sequence[str], value: Reader) -> Reader:
+    """:func:`first` as a struct of ``path_no``, which counts the paths from 1, and the ``value``."""
+    find = _finder(paths)
+
+    def read(page: Page, scope: int) -> tuple | None:
+        path_no, element = find(page, scope)
+        return None if element is None else (path_no, value.read(page, element))
+
+    return Reader(schema(path_no=INT, value=value.data_type), read)
+
+
+def _finder(paths: str | Sequence[str]) -> Callable[[Page, int], tuple[int | None, int | None]]:
+    alternatives = [element_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
+
+    def find(page: Page, scope: int) -> tuple[int | None, int | None]:
+        for path_no, steps in enumerate(alternatives, 1):
+            for element in page.select(steps, scope):
+                return path_no, element
+        return None, None
+
+    return find
+
+
 def every(path: str, value: Reader) -> Reader:
     """An array with ``value`` of each element on ``path``, in document order."""
     steps = element_path(path)

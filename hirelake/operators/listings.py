@@ -49,7 +49,12 @@ def next_posting_id(store: DataFrame) -> int:
 
 def with_posting_ids(listings: DataFrame, store: DataFrame, order_by: Sequence[str] = SIGHTING_ORDER) -> DataFrame:
     """Number listings consecutively in ``order_by``, going on from the store's highest ``posting_id``."""
-    return number_rows(listings, [*order_by, *LISTING], "posting_id", start=next_posting_id(store))
+    return numbered_from(listings, next_posting_id(store), order_by)
+
+
+def numbered_from(listings: DataFrame, first_id: int, order_by: Sequence[str]) -> DataFrame:
+    """Add consecutive values of ``posting_id`` in ``order_by``."""
+    return number_rows(listings, [*order_by, *LISTING], "posting_id", start=first_id)
 
 
 def check_listings(sightings: DataFrame) -> DataFrame:

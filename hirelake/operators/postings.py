@@ -1,13 +1,18 @@
 """Descriptions, bullet lists and side facts from the detail pages of postings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import format_listing_date, parse_listing_date
 from hirelake.functions.text import empty_to_null, split_lines, strip_text
-from hirelake.operators.extraction import Reader, every, extract, first, record, tag_name, text
+from hirelake.operators.extraction import Reader, every, extract, first, first_numbered, record, tag_name, text
 from hirelake.schemas import KEY, PARSED_POSTINGS
 
+# One element path, or several of which the first that matches a page counts.
+Paths = str | Sequence[str]
+
 # Where the job site's detail pages keep the description, the applicant count and the list of facts.
 DESCRIPTION_PATH = (
     "#main-content"
@@ -22,43 +27,44 @@ _TEXT = text("\n")
 _LISTS = every("ul", _TEXT)
 
 
-def content_text(path: str = DESCRIPTION_PATH) -> Reader:
+def content_text(path: Paths = DESCRIPTION_PATH) -> Reader:
     """The text nodes of the first element on ``path``, joined by newlines."""
     return first(path, _TEXT)
 
 
-def content_lists(path: str = DESCRIPTION_PATH) -> Reader:
+def content_lists(path: Paths = DESCRIPTION_PATH) -> Reader:
     """The text of each ``ul`` in that element. A nested list also stands in its parent's text."""
     return first(path, _LISTS)
 
 
-def content_tag(path: str = DESCRIPTION_PATH) -> Reader:
+def content_tag(path: Paths = DESCRIPTION_PATH) -> Reader:
     """Null unless the page has an element on ``path``."""
     return first(path, tag_name())
 
 
-def description_text(postings: DataFrame, path: str = DESCRIPTION_PATH) -> DataFrame:
+def description_text(postings: DataFrame, path: Paths = DESCRIPTION_PATH) -> DataFrame:
     """Replace ``posting_html`` by ``raw_text`` and an ``error`` that says if there is no description."""
     texts = extract(postings, "posting_html", raw_text=content_text(path))
     return texts.withColumn("error", F.when(F.isnull("raw_text"), "no_description"))
 
 
-def bullet_list_lines(postings: DataFrame, path: str = DESCRIPTION_PATH) -> DataFrame:
+def bullet_list_lines(postings: DataFrame, path: Paths = DESCRIPTION_PATH) -> DataFrame:
     """Replace ``posting_html`` by ``parsed_lists``: one array of lines per list of the description."""
     lists = extract(postings, "posting_html", parsed_lists=content_lists(path))
     return lists.withColumn("parsed_lists", F.transform("parsed_lists", split_lines))
 
 
-def parse_stored_pages(postings: DataFrame, path: str = DESCRIPTION_PATH) -> DataFrame:
-    """Raw postings with ``raw_text``, ``lists``, a normalised date and the ``error`` that rejects them."""
-    parsed = extract(postings, "posting_html", content=first(path, record(raw_text=_TEXT, lists=_LISTS)))
+def parse_stored_pages(postings: DataFrame, path: Paths = DESCRIPTION_PATH) -> DataFrame:
+    """Raw postings with ``raw_text``, ``lists``, their ``path_no``, a normalised date and any ``error``."""
+    parsed = extract(postings, "posting_html", content=first_numbered(path, record(raw_text=_TEXT, lists=_LISTS)))
     return parsed.select(
         "posting_id",
         "link",
         *[empty_to_null(name).alias(name) for name in KEY if name != "listing_date"],
         format_listing_date(parse_listing_date("listing_date")).alias("listing_date"),
-        "content.raw_text",
-        "content.lists",
+        "content.value.raw_text",
+        "content.value.lists",
+        "content.path_no",
         F.when(F.isnull("content"), "no_description").when(has_bad_date(), "bad_date").alias("error"),
     )
 

@@ -3,26 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.bloom import build_filter
-from hirelake.operators.bloom import narrow_to
-from hirelake.operators.captures import attach_latest_page, latest_per_url, usable, with_capture
+from hirelake.operators.bloom import build_filter, narrow_to
+from hirelake.operators.captures import latest_pages, latest_per_url, usable
 from hirelake.operators.extraction import extract
 from hirelake.operators.keyed import union_all
-from hirelake.operators.listings import listing_keys, next_posting_id, pending, with_posting_ids
-from hirelake.operators.postings import DESCRIPTION_PATH, content_tag, content_text
+from hirelake.operators.listings import listing_keys, next_posting_id, numbered_from, pending
+from hirelake.operators.postings import content_tag, content_text
 from hirelake.operators.skew import balanced_join
+from hirelake.plans.publish import publish_workspace
 from hirelake.plans.workspace import MERGED_ORDER, Workspace
 from hirelake.schemas import KEY, RAW_POSTINGS
 from hirelake.sources import publishing
+from hirelake.sources.folders import read_detail_captures
 from hirelake.sources.scratch import intermediate_tables, materialize
 from hirelake.sources.state import StateTable
 
 
 def collect_pages(workspace: Workspace, captures: DataFrame, destination: str) -> None:
-    """Store every pending listing that has a capture, then compact and publish the store."""
+    """Store every pending listing that has a capture, then write the whole store once, compacted, as published."""
     store_pending(workspace.store, workspace.listings.read(), captures)
-    compact_store(workspace)
-    publishing.publish(workspace.compacted.read(), destination, publishing.POSTINGS)
+    publish_workspace(workspace, destination, publishing.POSTINGS)
+
+
+def load_detail_captures(workspace: Workspace, folder: str) -> None:
+    """Turn a folder of saved detail pages and its index into the page table, which is far cheaper to scan."""
+    workspace.detail_pages.replace(read_detail_captures(workspace.spark, folder))
 
 
 @intermediate_tables()
@@ -33,14 +38,18 @@ def store_pending(store: StateTable, listings: DataFrame, captures: DataFrame, *
     part of the work, to cut a long backlog into separate commits. The work and the next id are read
     from the store, so any later session goes on without repeats or gaps.
     """
-    stored = store.read()
-    stored_keys = narrow_to(listing_keys(stored), listing_keys(listings), KEY)
-    waiting = materialize(pending(listings, stored_keys, MERGED_ORDER))
+    waiting = materialize(pending(listings, store.read(), MERGED_ORDER))
+    store_waiting(store, waiting, captures, next_posting_id(store.read()), share)
+
+
+def store_waiting(store: StateTable, waiting: DataFrame, captures: DataFrame, first_id: int, share: float = 1.0) -> None:
+    """Append listings that are known to be pending. Captures are read once, and only wanted pages go any further."""
+    pages = materialize(latest_pages(waiting, captures))
     # Numbering comes before the pages are attached, which keeps them out of the sort.
-    numbered = with_posting_ids(with_capture(waiting, captures), stored, MERGED_ORDER)
+    numbered = numbered_from(balanced_join(waiting, pages.select("link"), ["link"], "left_semi"), first_id, MERGED_ORDER)
     if share < 1:
-        numbered = numbered.filter(F.col("posting_id") < next_posting_id(stored) + int(share * numbered.count()))
-    store.append(attach_latest_page(numbered, captures))
+        numbered = numbered.filter(F.col("posting_id") < first_id + int(share * numbered.count()))
+    store.append(balanced_join(numbered, pages, ["link"]))
 
 
 def compact_store(workspace: Workspace) -> None:
@@ -56,13 +65,13 @@ def summarize_store(workspace: Workspace) -> None:
     workspace.key_filter.replace(build_filter(listing_keys(workspace.store.read()), KEY))
 
 
-def repair_store(workspace: Workspace, captures: DataFrame, path: str = DESCRIPTION_PATH) -> DataFrame:
+def repair_store(workspace: Workspace, captures: DataFrame) -> DataFrame:
     """Replace stored pages without a description by the latest capture of their link that has one.
 
     Returns one row per such posting, with ``repaired`` and the new page's time and text. Only captures
     of the failed links are parsed.
     """
-    stored = workspace.store.read()
+    stored, path = workspace.store.read(), workspace.description_paths
     checked = extract(stored.select(RAW_POSTINGS.names), "posting_html", description=content_tag(path))
     failed = materialize(checked.filter(F.isnull("description")).drop("description"))
 

@@ -7,6 +7,7 @@ from hirelake.operators.cards import JOB_CARDS, CardLayout, listing_cards
 from hirelake.operators.keyed import first_per_key, per_key, union_all
 from hirelake.operators.listings import check_listings
 from hirelake.plans.concurrency import run_together
+from hirelake.plans.publish import publish_workspace
 from hirelake.plans.quarantine import set_aside, split_rejected
 from hirelake.plans.run_files import save_runs
 from hirelake.plans.workspace import MERGED_ORDER, Workspace, as_merged, source_name
@@ -32,7 +33,7 @@ def ingest_pages(
     run_together(
         workspace.spark, lambda: save_runs(workspace, cards), lambda: merge_sightings(workspace, cards, "page")
     )
-    publishing.publish(workspace.listings.read(), destination, publishing.LISTINGS)
+    publish_workspace(workspace, destination, publishing.LISTINGS)
 
 
 @intermediate_tables()

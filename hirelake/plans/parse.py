@@ -2,37 +2,78 @@
 
 from pyspark.sql import DataFrame
 
-from hirelake.operators.postings import DESCRIPTION_PATH, parse_stored_pages, split_parent_child
+from hirelake.operators.bloom import narrow_to
+from hirelake.operators.keyed import union_all
+from hirelake.operators.postings import Paths, parse_stored_pages, split_parent_child
 from hirelake.plans.concurrency import run_together
+from hirelake.plans.publish import publish_workspace
 from hirelake.plans.quarantine import split_rejected
 from hirelake.plans.workspace import Workspace
 from hirelake.schemas import RAW_POSTINGS
 from hirelake.sources import publishing
 from hirelake.sources.scratch import intermediate_tables, materialize
-from hirelake.sources.state import StateTable
 
 
-def parse_tables(
-    postings: DataFrame, *, strict: bool = False, path: str = DESCRIPTION_PATH
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def parse_tables(postings: DataFrame, paths: Paths, *, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The parent rows, child rows and rejected rows of raw postings, from one pass over their pages."""
-    parsed = materialize(parse_stored_pages(postings.select(RAW_POSTINGS.names), path))
-    accepted, rejected = split_rejected(parsed, strict)
+    accepted, rejected = split_rejected(_parse(postings, paths), strict)
     return *split_parent_child(accepted), rejected
 
 
 @intermediate_tables()
-def parse_store(workspace: Workspace, destination: str, *, strict: bool = False, path: str = DESCRIPTION_PATH) -> None:
-    """Parse the whole store, replace the parent, child and quarantine tables, and publish the first two."""
-    parents, children, rejected = parse_tables(workspace.store.read(), strict=strict, path=path)
+def parse_store(
+    workspace: Workspace, destination: str, postings: DataFrame | None = None, *, strict: bool = False
+) -> None:
+    """Parse ``postings`` or the whole store, replace the parent, child and quarantine tables and publish the first two."""
+    postings = workspace.store.read() if postings is None else postings
+    parents, children, rejected = parse_tables(postings, workspace.description_paths, strict=strict)
+    run_together(
+        workspace.spark,
+        lambda: workspace.parsed.replace(parents),
+        lambda: workspace.bullet_lists.replace(children),
+        lambda: workspace.rejected_postings.replace(rejected),
+    )
+    publish_workspace(workspace, destination, publishing.PARSED_POSTINGS, publishing.BULLET_LISTS)
 
-    def replace_and_publish(table: StateTable, rows: DataFrame, dataset: publishing.Dataset) -> None:
-        table.replace(rows)
-        publishing.publish(table.read(), destination, dataset)
 
+@intermediate_tables()
+def parse_new(workspace: Workspace, postings: DataFrame) -> None:
+    """Parse those of ``postings`` that are neither parsed nor quarantined yet, and append them.
+
+    The tables alone say what is done, so a posting may be offered any number of times.
+    """
+    for done in (workspace.parsed, workspace.rejected_postings):
+        postings = done.missing(postings, ["posting_id"])
+    accepted, rejected = split_rejected(_parse(postings, workspace.description_paths).distinct(), strict=False)
     run_together(
         workspace.spark,
-        lambda: replace_and_publish(workspace.parsed, parents, publishing.PARSED_POSTINGS),
-        lambda: replace_and_publish(workspace.bullet_lists, children, publishing.BULLET_LISTS),
-        lambda: workspace.rejected_postings.replace(rejected),
+        lambda: _append_accepted(workspace, accepted),
+        lambda: workspace.rejected_postings.append(rejected),
     )
+
+
+def recover_rejected(workspace: Workspace, destination: str, paths: Paths) -> DataFrame:
+    """Parse the quarantined postings again with ``paths``, add those now accepted and publish both tables.
+
+    Postings that were parsed before are neither read nor changed. Returns ``posting_id``, ``path_no``
+    and ``error`` of each posting that was taken up again.
+    """
+    quarantined = workspace.rejected_postings.read()
+    pages = narrow_to(workspace.store.read(), quarantined, ["posting_id"]).join(quarantined, "posting_id", "left_semi")
+    retried = _parse(pages, paths)
+    accepted, rejected = split_rejected(retried, strict=False)
+    _append_accepted(workspace, accepted)
+    workspace.rejected_postings.replace(union_all(quarantined.join(retried, "posting_id", "left_anti"), rejected))
+    publish_workspace(workspace, destination, publishing.PARSED_POSTINGS, publishing.BULLET_LISTS)
+    return retried.select("posting_id", "path_no", "error")
+
+
+def _parse(postings: DataFrame, paths: Paths) -> DataFrame:
+    return materialize(parse_stored_pages(postings.select(RAW_POSTINGS.names), paths))
+
+
+def _append_accepted(workspace: Workspace, accepted: DataFrame) -> None:
+    """Children come first, so that a posting that has its parent row is complete."""
+    parents, children = split_parent_child(accepted)
+    workspace.bullet_lists.append_missing(children, ["posting_id"])
+    workspace.parsed.append_missing(parents, ["posting_id"])

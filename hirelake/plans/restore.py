@@ -7,6 +7,7 @@ from hirelake.operators.listings import with_posting_ids
 from hirelake.plans.concurrency import run_together
 from hirelake.plans.workspace import Workspace, as_merged
 from hirelake.sources import publishing
+from hirelake.sources.listing_csv import with_record_order
 from hirelake.sources.scratch import intermediate_tables
 
 
@@ -15,11 +16,11 @@ def restore_workspace(workspace: Workspace, source: str) -> None:
     """Replace the merged list and the store by the copies published at ``source``.
 
     Nothing is written if either is missing. The published list names no runs, so its rows come back
-    as page 0 of run 0, ahead of everything merged later. Postings that another tool published without
-    an id are given the next free ones.
+    as run 0, in their published order and ahead of everything merged later. Postings that another tool
+    published without an id are given the next free ones.
     """
     spark = workspace.spark
-    listings = publishing.load_published(spark, source, publishing.LISTINGS)
+    listings = with_record_order(publishing.load_published(spark, source, publishing.LISTINGS))
     listings = as_merged(listings.withColumns({"run_id": F.lit(0), "page_no": F.lit(0)}), "table")
     postings = publishing.load_published(spark, source, publishing.POSTINGS)
     unnumbered = postings.filter(F.isnull("posting_id")).drop("posting_id")

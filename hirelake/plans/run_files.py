@@ -52,19 +52,16 @@ def append_runs(
 def _save_new_pages(folder: RunFolder, cards: DataFrame) -> None:
     """Write the cards of pages that are not saved yet, and then record those pages as saved.
 
-    Pages that follow after their run was saved go to a further file with the same number, so finished
+    Pages that follow after their run was saved go to further parts under the same name, so finished
     files are never touched. A stop between the two writes only makes the rerun repeat the first.
     """
-    name = sequence_name(RUN_FILE_NAME, "file_number")
-    if folder.saved_pages.commits():
-        saved = folder.saved_pages.read()
-        page_counts = saved.groupBy("run_id").agg(F.count("*").alias("saved_before"))
-        cards = balanced_join(materialize(cards.join(saved, _PAGE, "left_anti")), page_counts, ["run_id"], "left")
-        is_new_run = F.isnull("saved_before")
-        cards = cards.filter(is_new_run | F.isnotnull("pos"))
-        further_name = F.replace(name, F.lit(".csv"), F.format_string("_after%06d.csv", "saved_before"))
-        name = F.when(is_new_run, name).otherwise(further_name)
-    write_run_files(cards.withColumn("file_name", name), folder.path)
+    if folder.saved_pages.live_commits():
+        page_counts = folder.saved_pages.read().groupBy("run_id").agg(F.count("*").alias("delivery"))
+        cards = balanced_join(materialize(folder.saved_pages.missing(cards, _PAGE)), page_counts, ["run_id"], "left")
+        cards = cards.fillna(0, "delivery").filter("delivery = 0 or pos is not null")
+    else:
+        cards = cards.withColumn("delivery", F.lit(0))
+    write_run_files(cards.withColumn("file_name", sequence_name(RUN_FILE_NAME, "file_number")), folder.path)
     folder.saved_pages.append(cards.select(_PAGE).distinct())
 
 

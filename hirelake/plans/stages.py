@@ -2,9 +2,8 @@
 
 from collections.abc import Collection
 
-from hirelake.operators.postings import DESCRIPTION_PATH
-from hirelake.plans.collect import collect_pages
-from hirelake.plans.ingest import ingest_pages
+from hirelake.plans.collect import collect_pages, load_detail_captures
+from hirelake.plans.ingest import ingest_pages, load_captures
 from hirelake.plans.parse import parse_store
 from hirelake.plans.workspace import Workspace
 from hirelake.sources.inputs import read_input
@@ -19,7 +18,6 @@ def run_stages(
     stages: Collection[str] = STAGES,
     *,
     strict: bool = False,
-    description_path: str = DESCRIPTION_PATH,
 ) -> None:
     """Run the chosen stages in order on the ``result_pages`` and ``detail_pages`` in ``data_dir``.
 
@@ -34,4 +32,15 @@ def run_stages(
     if "collect" in stages:
         collect_pages(workspace, read_input(spark, data_dir, "detail_pages"), destination)
     if "parse" in stages:
-        parse_store(workspace, destination, strict=strict, path=description_path)
+        parse_store(workspace, destination, workspace.collected_postings(), strict=strict)
+
+
+def run_saved_pages(
+    workspace: Workspace, results_folder: str, details_folder: str, destination: str, *, strict: bool = False
+) -> None:
+    """Load folders of saved results and detail pages into the page tables, and run all stages on those."""
+    load_captures(workspace, results_folder)
+    load_detail_captures(workspace, details_folder)
+    ingest_pages(workspace, workspace.result_pages.read().drop("file_name"), destination, strict=strict)
+    collect_pages(workspace, workspace.detail_pages.read().drop("file_name"), destination)
+    parse_store(workspace, destination, workspace.collected_postings(), strict=strict)

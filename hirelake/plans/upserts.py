@@ -64,7 +64,7 @@ def upsert_postings_by_link(workspace: Workspace, raw_postings: DataFrame, *, st
     Each table's new rows depend only on its own old rows and on the batch, so a run that stopped
     between the two writes ends with matching tables when it is repeated.
     """
-    parents, children, rejected = parse_tables(raw_postings, strict=strict)
+    parents, children, rejected = parse_tables(raw_postings, workspace.description_paths, strict=strict)
     workspace.rejected_postings.append_missing(rejected, ["posting_id"])
     new_links = parents.select("link").distinct()
     parents, children = _newest_per_link(parents, children)

@@ -1,19 +1,21 @@
 """The tables through which the stages hand over their work."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from hirelake import schemas
 from hirelake.operators.bloom import BLOOM_FILTER
 from hirelake.operators.listings import blanks_to_null
+from hirelake.operators.postings import DESCRIPTION_PATH
 from hirelake.schemas import INT, LONG, TEXT, TIME, schema
 from hirelake.sources.files import absolute, child
 from hirelake.sources.inputs import conform
 from hirelake.sources.scratch import scratch_folder
-from hirelake.sources.state import StateTable
+from hirelake.sources.state import SortedCopy, StateTable
 
 # Where a sighting was read. Within one run, an earlier source wins.
 SOURCES = ("table", "file", "page")
@@ -61,15 +63,23 @@ class Workspace:
 
     ``history`` (sightings) and ``store`` (raw postings) are what the installation had before. They are
     read in place and never changed. Until the first merge, ``listings`` therefore reads as the raw
-    history, repeats included; every job takes the first row of each key.
+    history, repeats included; every job takes the first row of each key. Every job that parses pages
+    tries the ``description_paths`` in order.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, *, history: DataFrame | None = None, store: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        history: DataFrame | None = None,
+        store: DataFrame | None = None,
+        description_paths: Sequence[str] = (DESCRIPTION_PATH,),
     ) -> None:
-        self.spark, self.root = spark, root
+        self.spark, self.root, self.description_paths = spark, root, tuple(description_paths)
 
         self.result_pages = self.table("listings/result_pages", schema(schemas.RESULT_PAGES, file_name=TEXT))
+        self.detail_pages = self.table("postings/detail_pages", schema(schemas.DETAIL_PAGES, file_name=TEXT))
         self.runs = self._run_folder("listings/runs")
         self.appended_runs = self._run_folder("listings/appended_runs")
         self.run_numbers = self.table("listings/appended_runs/numbers", schema(run_id=LONG, file_number=LONG))
@@ -78,7 +88,7 @@ class Workspace:
         self.valid_listings = self.table("listings/valid", _CHECKED_LISTINGS)
         self.listing_state = self.table("listings/state", _LISTING_STATE)
 
-        self.store = StateTable(spark, child(root, "postings/raw"), _STORED_POSTINGS, store, _POSTINGS_PER_FILE)
+        self.store = self.table("postings/raw", _STORED_POSTINGS, store, rows_per_file=_POSTINGS_PER_FILE)
         self.compacted = self.table("postings/compacted", schemas.RAW_POSTINGS)
         self.key_filter = self.table("postings/key_filter", BLOOM_FILTER)
         self.parsed = self.table("parsed/parsed_postings.parquet", schemas.PARSED_POSTINGS)
@@ -86,27 +96,40 @@ class Workspace:
         self.postings_by_link = self.table("by_link/postings", schema(schemas.PARSED_POSTINGS, change=TEXT))
         self.lists_by_link = self.table("by_link/bullet_lists", schemas.BULLET_LISTS)
 
+        self.listed_keys = self._sorted_copy("listed_keys", self.listings, schemas.KEY, "listing_date")
+        self.listings_by_link = self._sorted_copy("listings_by_link", self.listings, MERGED_LISTINGS.names, "link")
+        self.stored_keys = self._sorted_copy("stored_keys", self.store, schemas.KEY, "listing_date")
+
         self.rejected_cards = self._quarantine("cards", schemas.SIGHTING_FIELDS)
         self.rejected_records = self._quarantine("records", schema(file_path=TEXT, record_no=INT))
         self.rejected_listings = self._quarantine("listings", _CHECKED_LISTINGS)
         self.rejected_postings = self._quarantine("postings", schema(posting_id=LONG, link=TEXT))
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, history: str | None = None, store: str | None = None) -> "Workspace":
+    def open(
+        cls,
+        spark: SparkSession,
+        root: str,
+        history: str | None = None,
+        store: str | None = None,
+        more_paths: Sequence[str] = (),
+    ) -> "Workspace":
         """The workspace at ``root``, with ``history`` and ``store`` given as Parquet locations.
 
         It remembers them, because a later run that lacked the old store would give out its ids again.
+        It also remembers ``more_paths``, the description paths to try after those that it knows already.
         """
-        origins = StateTable(spark, child(root, "origins"), schema(history=TEXT, store=TEXT))
+        origins = StateTable(spark, child(root, "origins"), schema(history=TEXT, store=TEXT, paths=ArrayType(TEXT)))
         noted = origins.read().first()
-        known = {name: path for name, path in noted.asDict().items() if path} if noted else {}
-        given = {name: absolute(spark, path) for name, path in (("history", history), ("store", store)) if path}
+        known = {name: value for name, value in noted.asDict().items() if value} if noted else {}
+        now = known | {name: absolute(spark, path) for name, path in (("history", history), ("store", store)) if path}
+        if more_paths:
+            now["paths"] = list(dict.fromkeys([*known.get("paths", []), *more_paths]))
         columns = {"history": schemas.SIGHTINGS, "store": schemas.RAW_POSTINGS}
-        paths = known | given
-        tables = {name: spark.read.schema(columns[name]).parquet(path) for name, path in paths.items()}
-        if paths != known:
-            origins.replace(spark.range(1).withColumns({name: F.lit(path) for name, path in paths.items()}))
-        return cls(spark, root, **tables)
+        tables = {name: spark.read.schema(columns[name]).parquet(now[name]) for name in columns if name in now}
+        if now != known:
+            origins.replace(spark.range(1).withColumns({name: F.lit(value) for name, value in now.items()}))
+        return cls(spark, root, **tables, description_paths=[DESCRIPTION_PATH, *now.get("paths", [])])
 
     @classmethod
     def temporary(
@@ -115,9 +138,17 @@ class Workspace:
         """A new workspace in shared scratch space, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "workspace"), history=history, store=store)
 
-    def table(self, name: str, columns: StructType, seed: DataFrame | None = None) -> StateTable:
-        """The table kept in the subfolder ``name``."""
-        return StateTable(self.spark, child(self.root, name), columns, seed)
+    def collected_postings(self) -> DataFrame:
+        """The store as stage two hands it on: empty listing values are null, as they are in the list."""
+        return blanks_to_null(self.store.read())
+
+    def table(self, name: str, columns: StructType, seed: DataFrame | None = None, **layout) -> StateTable:
+        """The table kept in the subfolder ``name``; ``layout`` holds further settings of :class:`StateTable`."""
+        return StateTable(self.spark, child(self.root, name), columns, seed, **layout)
+
+    def _sorted_copy(self, name: str, source: StateTable, columns: Sequence[str], sorted_by: str) -> SortedCopy:
+        kept = StructType([source.schema[column] for column in columns])
+        return SortedCopy(source, self.table(f"lookup/{name}", kept, sorted_by=sorted_by))
 
     def _run_folder(self, name: str) -> RunFolder:
         saved_pages = self.table(f"{name}/saved_pages", schema(run_id=LONG, page_no=INT))

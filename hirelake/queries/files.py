@@ -4,16 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators.listings import first_sightings
+from hirelake.operators.listings import first_sightings, next_posting_id
 from hirelake.plans import run_files
 from hirelake.plans.concurrency import run_together
 from hirelake.plans.restore import restore_workspace
+from hirelake.plans.stages import run_stages
 from hirelake.plans.workspace import Workspace
+from hirelake.reports.published import numbered_list
 from hirelake.reports.store import stored_per_listing
+from hirelake.schemas import SIGHTING_ORDER
 from hirelake.sources import publishing
 from hirelake.sources.inputs import read_input, read_inputs
 from hirelake.sources.listing_csv import parse_run_files
-from hirelake.sources.scratch import scratch_folder
+from hirelake.sources.scratch import materialize, scratch_folder
 
 _PUBLISHED_FROM = {
     publishing.LISTINGS: "listing_runs",
@@ -28,7 +31,9 @@ def _publish_inputs(spark: SparkSession, data_dir: str, *datasets: publishing.Da
 
     def publish(dataset: publishing.Dataset) -> None:
         rows = read_input(spark, data_dir, _PUBLISHED_FROM[dataset])
-        publishing.publish(first_sightings(rows) if dataset is publishing.LISTINGS else rows, destination, dataset)
+        if dataset is publishing.LISTINGS:
+            rows = materialize(first_sightings(rows)).orderBy(*SIGHTING_ORDER)
+        publishing.publish(rows, destination, dataset)
 
     run_together(spark, *[partial(publish, dataset) for dataset in datasets])
     return destination
@@ -66,3 +71,12 @@ def restore_published_state(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark)
     restore_workspace(workspace, _publish_inputs(spark, data_dir, publishing.LISTINGS, publishing.POSTINGS))
     return stored_per_listing(workspace.listings.read(), workspace.store.read())
+
+
+def continue_after_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list in order, with its new postings, after a workspace restored from published copies listed and collected."""
+    workspace = Workspace.temporary(spark)
+    restore_workspace(workspace, public := _publish_inputs(spark, data_dir, publishing.LISTINGS, publishing.POSTINGS))
+    first_new_id = next_posting_id(workspace.store.read())
+    run_stages(workspace, data_dir, public, ["ingest", "collect"])
+    return numbered_list(partial(publishing.load_published, spark, public), first_new_id)

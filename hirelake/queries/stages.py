@@ -1,23 +1,30 @@
 """The three stages and the jobs that keep their tables in order."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import sha256
 from hirelake.operators.cards import listing_cards
 from hirelake.operators.keyed import union_all
-from hirelake.operators.listings import blanks_to_null, without_errors
-from hirelake.operators.postings import with_list_count
+from hirelake.operators.listings import next_posting_id, without_errors
+from hirelake.operators.postings import DESCRIPTION_PATH, with_list_count
 from hirelake.plans import collect, ingest, parse, upserts
 from hirelake.plans.stages import run_stages
 from hirelake.plans.workspace import Workspace, source_name
+from hirelake.reports.published import audit_datasets
 from hirelake.reports.quality import outcomes_per_input
 from hirelake.reports.store import listing_progress
 from hirelake.schemas import LISTING, SIGHTING_ORDER
+from hirelake.sources import publishing
 from hirelake.sources.inputs import read_input, read_inputs
 from hirelake.sources.listing_csv import parse_run_files
 from hirelake.sources.scratch import scratch_folder
 
+# In the site's other layout, an article stands around the description.
+ARTICLE_PATH = DESCRIPTION_PATH.removesuffix(" > div") + " > article > div"
+
 
 def page_hash() -> Column:
     """``html_sha256``, which stands for a stored page in results."""
@@ -30,9 +37,9 @@ def merged_list(workspace: Workspace) -> DataFrame:
 
 
 def running_installation(spark: SparkSession, data_dir: str) -> Workspace:
-    """A temporary workspace that starts from the history and the store in ``data_dir``, blanks read as null."""
+    """A temporary workspace that starts from the history and the store in ``data_dir``."""
     history, store = read_inputs(spark, data_dir, "listing_runs", "raw_postings")
-    return Workspace.temporary(spark, history=history, store=blanks_to_null(store))
+    return Workspace.temporary(spark, history=history, store=store)
 
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +51,11 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two: the whole store after every pending listing with a captured page was added to it."""
-    workspace = running_installation(spark, data_dir)
-    collect.collect_pages(workspace, read_input(spark, data_dir, "detail_pages"), scratch_folder(spark, "published"))
-    is_new = (F.col("commit_no") > 0).alias("is_new")
-    return workspace.store.read_with_commit_no().select("posting_id", *LISTING, page_hash(), is_new)
+    workspace, destination = running_installation(spark, data_dir), scratch_folder(spark, "published")
+    is_new = (F.col("posting_id") >= next_posting_id(workspace.store.read())).alias("is_new")
+    collect.collect_pages(workspace, read_input(spark, data_dir, "detail_pages"), destination)
+    published = publishing.load_published(spark, destination, publishing.POSTINGS)
+    return published.select("posting_id", *LISTING, page_hash(), is_new)
 
 
 def _parsed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
@@ -74,6 +82,25 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_list_count(workspace.parsed.read(), workspace.bullet_lists.read()).join(origins, "posting_id")
 
 
+def recover_changed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored posting as kept, recovered or rejected after the quarantine was parsed with a second path."""
+    workspace = Workspace.temporary(spark, store=read_input(spark, data_dir, "raw_postings"))
+    load = partial(publishing.load_published, spark, destination := scratch_folder(spark, "published"))
+    parse.parse_store(workspace, destination)
+    retried = parse.recover_rejected(workspace, destination, [DESCRIPTION_PATH, ARTICLE_PATH])
+    outcomes = retried.withColumn("state", F.when(F.isnull("error"), "recovered").otherwise("rejected"))
+    published = with_list_count(load(publishing.PARSED_POSTINGS), load(publishing.BULLET_LISTS)).drop("link")
+    rows = workspace.store.read().join(outcomes, "posting_id", "left").join(published, "posting_id", "left")
+    state, path_no = F.coalesce("state", F.lit("kept")), F.when(F.isnull("state"), 1).otherwise(F.col("path_no"))
+    return rows.select("posting_id", "link", state.alias("state"), path_no.alias("path_no"), "raw_text", "list_count")
+
+
+def audit_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of candidate keys on the list, the store and the parsed postings that a whole run has published."""
+    run_stages(running_installation(spark, data_dir), data_dir, destination := scratch_folder(spark, "published"))
+    return audit_datasets(partial(publishing.load_published, spark, destination))
+
+
 def first_run_from_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each listing got when all three stages ran on a fresh installation."""
     workspace = Workspace.temporary(spark)

@@ -1,13 +1,20 @@
 """Each stream backfilled from its stored input table, and the table it has written by the end."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.text import sha256
+from hirelake.operators.listings import next_posting_id
 from hirelake.operators.postings import with_list_count
+from hirelake.plans.publish import publish_workspace
 from hirelake.plans.workspace import Workspace
 from hirelake.queries.stages import merged_list, page_hash, running_installation
+from hirelake.reports.published import listing_states
 from hirelake.schemas import LISTING, SIGHTING_ORDER
-from hirelake.sources.inputs import read_input
+from hirelake.sources.inputs import read_input, read_inputs
+from hirelake.sources.publishing import load_published
+from hirelake.sources.scratch import scratch_folder
 from hirelake.streaming import monitors, stages
 from hirelake.streaming.backfill import backfill
 
@@ -41,6 +48,16 @@ def stream_parse_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_list_count(workspace.parsed.read(), workspace.bullet_lists.read())
 
 
+def stream_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published listing's state after results pages and detail pages arrived side by side."""
+    workspace, destination = running_installation(spark, data_dir), scratch_folder(spark, "published")
+    first_new_id = next_posting_id(workspace.store.read())
+    pages = read_inputs(spark, data_dir, "result_pages", "detail_pages")
+    backfill(workspace, pages, stages.run_arriving_pages, ascending_by="run_id")
+    publish_workspace(workspace, destination)
+    return listing_states(partial(load_published, spark, destination), first_new_id)
+
+
 def stream_latest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest usable capture of each url after the captures arrived out of order."""
     workspace = Workspace.temporary(spark)

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.hirelake.hotKeyRows"
 BROADCAST_BYTES = "spark.hirelake.broadcastBytes"
-DIRECT_WRITE_SCHEMES = "spark.hirelake.directWriteSchemes"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -20,11 +19,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
-def direct_write_schemes(spark: SparkSession) -> list[str]:
-    """The URI schemes to which tasks may write named files without going through Hadoop."""
-    return spark.conf.get(DIRECT_WRITE_SCHEMES, "file,s3,s3a,gs").split(",")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

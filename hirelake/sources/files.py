@@ -38,6 +38,16 @@ def make_folder(spark: SparkSession, uri: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` if need be, and return the URI by which Arrow's file systems know it."""
+    return make_folder(spark, folder).replace("s3a://", "s3://", 1)
+
+
+def timestamp() -> str:
+    """The present moment, as part of a name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 class TemporaryFolder:
     """A folder made under a new name in ``parent``, and removed at the latest when the application ends."""
 
@@ -70,7 +80,7 @@ def move_into_place(spark: SparkSession, source: str, folder: str, name: str) ->
     """Rename ``source`` to ``<folder>/<name>``. What had that name is kept under ``<folder>/_retired``."""
     target = child(folder, name)
     if exists(spark, target):
-        retired = child(folder, "_retired", f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        retired = child(folder, "_retired", timestamp())
         make_folder(spark, retired)
         move(spark, target, child(retired, name))
     move(spark, source, target)

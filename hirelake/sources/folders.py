@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.names import base_name
+from hirelake.operators.skew import balanced_join
+from hirelake.schemas import TEXT, TIME, schema
+from hirelake.sources.files import child
 
 _CAPTURE_NAME = r"\Arun(-?[0-9]+)_page(-?[0-9]+)\.html\z"
 
@@ -24,3 +27,14 @@ def read_page_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("content").alias("html"),
     )
     return pages.dropna(subset=["run_id", "page_no"])
+
+
+def read_detail_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail pages saved as ``.html`` files, which several captures may share.
+
+    The table ``index.parquet`` in the folder has each capture's ``url``, ``captured_at`` and
+    ``file_name``. A capture whose file is missing has a null ``html``.
+    """
+    index = spark.read.schema(schema(url=TEXT, captured_at=TIME, file_name=TEXT)).parquet(child(folder, "index.parquet"))
+    pages = read_text_files(spark, folder, "*.html").select(base_name("file_path"), "content").toDF("file_name", "html")
+    return balanced_join(index, pages, ["file_name"], "left")

@@ -1,5 +1,9 @@
 """The input tables, read with their declared schemas."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -7,9 +11,23 @@ from pyspark.sql.types import StructField, StructType
 from hirelake.schemas import INPUT_TABLES
 from hirelake.sources.files import child
 
+_substitutes: ContextVar[Mapping[str, DataFrame]] = ContextVar("substitutes", default={})
+
+
+@contextmanager
+def substituted(tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Within the block, read ``tables`` in the place of the input tables of those names."""
+    before = _substitutes.set(tables)
+    try:
+        yield
+    finally:
+        _substitutes.reset(before)
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``, stored as the Parquet file or folder ``<data_dir>/<name>.parquet``."""
+    if name in _substitutes.get():
+        return conform(_substitutes.get()[name], INPUT_TABLES[name])
     return spark.read.schema(INPUT_TABLES[name]).parquet(child(data_dir, f"{name}.parquet"))
 
 

@@ -7,8 +7,7 @@ values and ending records inside quotes.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.names import sequence_from_name
-from hirelake.functions.text import join_lines
+from hirelake.functions.names import base_name, sequence_from_name
 from hirelake.operators.ordered import over_groups, row_no
 from hirelake.operators.skew import spread
 from hirelake.schemas import INT, LISTING, LISTING_CSV, LISTING_FIELDS, schema
@@ -18,6 +17,8 @@ from hirelake.sources.named_files import write_named_files
 HEADER = ",".join(["", *LISTING])
 # Records may span lines, so a file cannot be split between tasks and has to stay small.
 RECORDS_PER_FILE = 100_000
+# A run that was saved here is a folder of ordered parts, under the name that a crawler would give to its file.
+_PART_NAME = r"(?<=\.csv)/part-[0-9]{6,}-[0-9]{6,}\.csv\z"
 
 _WRITING = {
     "escape": '"',
@@ -46,6 +47,15 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, header=True, enforceSchema=False).toDF(*LISTING_CSV.names)
 
 
+def with_record_order(records: DataFrame) -> DataFrame:
+    """Add to what :func:`read_listings_csv` returns ``file_path`` and ``record_no``, which sort it as it was written.
+
+    A file is never split, so its records pass through one task in order.
+    """
+    position = F.monotonically_increasing_id().bitwiseAND((1 << 31) - 1).cast("int")
+    return records.withColumns({"file_path": base_name(F.input_file_name()), "record_no": position})
+
+
 def parse_run_files(run_files: DataFrame) -> DataFrame:
     """One row per record of each ``(file_path, content)`` file, with an ``error`` if it cannot be used.
 
@@ -56,7 +66,7 @@ def parse_run_files(run_files: DataFrame) -> DataFrame:
     """
     split = spread(run_files).select(
         "file_path",
-        sequence_from_name("file_path").alias("run_id"),
+        sequence_from_name(F.regexp_replace("file_path", _PART_NAME, "")).alias("run_id"),
         F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "").alias("records"),
     )
     split = split.withColumn("header", F.transform(_fields(F.get("records", 0)), _value))
@@ -84,21 +94,17 @@ def parse_run_files(run_files: DataFrame) -> DataFrame:
 def write_run_files(cards: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Save cards under their ``file_name``, with positions from 0 in ``(page_no, pos)`` order.
 
-    A run too long for one file goes on in ``<name>_000001.csv`` and so forth, which carry the same
-    run number. A row with a null ``pos`` stands for a run without cards and gives a bare header.
+    At any size that name is a folder of parts, each with a header, whose names sort in record order;
+    a long run's parts are written by different tasks. ``delivery`` tells apart pages of one run that
+    were saved at different times. A row with a null ``pos`` stands for a run without cards.
     """
     numbered = over_groups(cards, ["file_name"], ["page_no", "pos"], {"place": row_no()})
     position = F.col("place") - 1
+    header = F.when(position % records_per_file == 0, F.lit(HEADER))
     line = F.when(F.isnotnull("pos"), F.to_csv(F.struct(position, *LISTING), _WRITING))
-    parts = numbered.groupBy("file_name", F.floor(position / records_per_file).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("records")
-    )
-    continued = F.regexp_replace("file_name", r"\.csv\z", F.format_string("_%06d.csv", "part"))
-    contents = parts.select(
-        F.when(F.col("part") == 0, F.col("file_name")).otherwise(continued).alias("file_name"),
-        join_lines(F.concat(F.lit([HEADER]), "records.line", F.lit([""]))).alias("content"),
-    )
-    write_named_files(contents, folder)
+    part = F.format_string("%s/part-%06d-%06d.csv", "file_name", "delivery", F.floor(position / records_per_file))
+    lines = numbered.select(part.alias("file_name"), "place", F.concat_ws("\n", header, line, F.lit("")).alias("content"))
+    write_named_files(lines, folder, ["place"])
 
 
 def _fields(record: Column) -> Column:

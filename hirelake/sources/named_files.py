@@ -1,56 +1,39 @@
 """Writing files whose names come from the data. Spark's own writers choose the names themselves."""
 
 import uuid
-from collections.abc import Iterator
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hirelake import settings
 from hirelake.sources import files
 
 
-def write_named_files(rows: DataFrame, folder: str) -> None:
-    """Save each ``(file_name, content)`` row as one UTF-8 file in ``folder``. No content may be empty.
+def write_named_files(rows: DataFrame, folder: str, order_by: Sequence[str] = ()) -> None:
+    """Save the ``content`` of all rows of one ``file_name``, in ``order_by``, as one UTF-8 file below ``folder``.
 
-    A file gets its name only when it is complete, so a lost task leaves nothing readable behind and
-    its rerun writes the same bytes.
+    Without ``order_by`` every name must have one row, and nothing is shuffled. The tasks write through
+    Arrow's file systems (local, HDFS, S3, Google Cloud Storage, Azure), which take credentials from
+    the executors' environment. A file gets its name only when it is complete, so a lost task leaves
+    nothing readable behind and its rerun writes the same bytes.
     """
-    uri = files.make_folder(rows.sparkSession, folder)
-    rows = rows.select("file_name", "content")
-    if uri.partition(":")[0] in settings.direct_write_schemes(rows.sparkSession):
-        _write_from_tasks(rows, uri.replace("s3a://", "s3://", 1))
-    else:
-        _write_and_rename(rows, folder)
-
-
-def _write_from_tasks(rows: DataFrame, uri: str) -> None:
-    """The fast way, through Arrow's file systems, which take credentials from the executors' environment."""
+    uri = files.arrow_uri(rows.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
         unfinished = f"{root}/.unfinished-{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(unfinished, compression=None) as stream:
+        pieces = (piece for batch in batches for piece in zip(batch["file_name"].to_pylist(), batch["content"]))
+        for name, own in groupby(pieces, lambda piece: piece[0]):
+            with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
+                for _, content in own:
                     stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{name}")
-            yield batch.select(["file_name"])
-
-    rows.mapInArrow(save, "file_name string").write.format("noop").mode("append").save()
-
-
-def _write_and_rename(rows: DataFrame, folder: str) -> None:
-    """The way for any Hadoop file system: Spark writes a subfolder per name, and each file is moved out of it."""
-    spark, ending = rows.sparkSession, F.right("content", F.lit(1))
-    staging = files.TemporaryFolder(spark, folder, "_unfinished")
-    # The text writer ends every row with a separator, so each content's own last character serves as that.
-    for (separator,) in rows.select(ending).distinct().collect():
-        bodies = rows.filter(ending == separator).select("file_name", F.left("content", F.length("content") - 1))
-        bodies.write.mode("append").partitionBy("file_name").text(staging.uri, lineSep=separator)
-    for path in files.glob(spark, files.child(staging.uri, "file_name=*", "part-*")):
-        files.move_into_place(spark, path, folder, unquote(path.split("/")[-2].removeprefix("file_name=")))
-    staging.remove()
+            if "/" in name:
+                file_system.create_dir(f"{root}/{name.rpartition('/')[0]}")
+            file_system.move(unfinished, f"{root}/{name}")
+        return iter(())
+
+    if order_by:
+        rows = rows.repartition("file_name").sortWithinPartitions("file_name", *order_by)
+    rows.select("file_name", "content").mapInArrow(save, "file_name string").write.format("noop").mode("append").save()

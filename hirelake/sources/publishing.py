@@ -40,14 +40,15 @@ DATASETS = (LISTINGS, POSTINGS, PARSED_POSTINGS, BULLET_LISTS)
 def publish(rows: DataFrame, destination: str, dataset: Dataset) -> None:
     """Make ``rows`` the whole content of ``<destination>/<dataset.name>``.
 
-    The new version is written aside and then renamed into place, so a write that stops leaves the
-    old one readable. The old one moves to ``_retired``, for a retention rule to expire.
+    The new version is written aside and then renamed into place, so after a stop at any point
+    :func:`load_published` finds a whole version. The old one moves to ``_retired``, for a retention
+    rule to expire. Sorted rows keep their order across the files.
     """
-    incoming = files.child(destination, f"_incoming-{uuid.uuid4().hex}")
+    incoming = files.child(destination, "_incoming", f"{files.timestamp()}-{uuid.uuid4().hex}-{dataset.name}")
     if dataset.file_format == "csv":
         write_listings_csv(rows, incoming)
     else:
-        rows.select(dataset.schema.names).write.parquet(incoming, compression="zstd")
+        rows.select(dataset.schema.names).write.options(**files.WRITE_OPTIONS).parquet(incoming, compression="zstd")
     files.move_into_place(rows.sparkSession, incoming, destination, dataset.name)
 
 
@@ -55,7 +56,10 @@ def load_published(spark: SparkSession, source: str, dataset: Dataset) -> DataFr
     """Read a published dataset with its declared schema. A missing one is an error, not an empty table."""
     path = files.child(source, dataset.name)
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"{dataset.name} is not published at {source}")
+        # Publishing may have stopped after the old version was moved away and before the new one took its name.
+        if not (finished := files.glob(spark, files.child(source, "_incoming", f"*-{dataset.name}", "_SUCCESS"))):
+            raise FileNotFoundError(f"{dataset.name} is not published at {source}")
+        path = finished[-1].removesuffix("/_SUCCESS")
     if dataset.file_format == "csv":
         return read_listings_csv(spark, path)
     return spark.read.schema(dataset.schema).parquet(path)

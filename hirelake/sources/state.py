@@ -6,7 +6,7 @@ a ``_SUCCESS`` marker. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,24 +15,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.operators.keyed import join_on
+from hirelake.operators.ranges import prune_to
 from hirelake.sources import files
 from hirelake.sources.inputs import conform, empty_table
 
-_COMMIT = r"commit-([0-9]+)-(replace|append)-?([^/]*)"
+_COMMIT = r"commit-([0-9]+)-(replace|append|fold)-?([^/]*)"
 
 
 class Commit(NamedTuple):
-    """One write to a table."""
+    """One write to a table. It takes the place of the writes from number ``first`` on; a replacement, of all."""
 
     number: int
-    replaces: bool
-    label: str
+    first: int
     path: str
 
     @classmethod
     def at(cls, path: str) -> "Commit":
-        number, mode, label = re.search(f"{_COMMIT}$", path).groups()
-        return cls(int(number), mode == "replace", label, path)
+        number, mode, first = re.search(f"{_COMMIT}$", path).groups()
+        return cls(int(number), int({"replace": 0, "append": number, "fold": first}[mode]), path)
+
+    @property
+    def version(self) -> int:
+        """The number of the last write whose changes this one holds. A fold changes nothing itself."""
+        return self.number - (0 < self.first < self.number)
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,8 @@ class StateTable:
 
     ``seed`` holds rows that existed before the table did. They are read in place instead of being
     copied, and count as commit 0 until the table is replaced. ``rows_per_file`` is unlimited at 0.
+    Files are sorted by the column ``sorted_by``, so that readers can skip most of them. Beyond
+    ``max_commits`` live commits, the latest ones are folded into one, passing through ``merge`` if given.
     """
 
     spark: SparkSession
@@ -48,22 +55,21 @@ class StateTable:
     schema: StructType
     seed: DataFrame | None = None
     rows_per_file: int = 0
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        markers = files.glob(self.spark, files.child(self.path, "commit-*", "_SUCCESS"))
-        return sorted(Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+    sorted_by: str | None = None
+    max_commits: int = 16
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the current rows. Other subfolders are safe to expire."""
-        commits = self.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.replaces), default=0)
-        return commits[start:]
+        """The finished writes that make up the current rows, oldest first. Other subfolders are safe to expire."""
+        live = []
+        for commit in reversed(self._started()):
+            if (not live or commit.number < live[0].first) and files.exists(self.spark, f"{commit.path}/_SUCCESS"):
+                live.insert(0, commit)
+        return live
 
     def next_commit_no(self) -> int:
         """The number of the next write. Numbers of unfinished writes are not used again."""
-        started = files.glob(self.spark, files.child(self.path, "commit-*"))
-        return max((Commit.at(path).number for path in started), default=0) + 1
+        return max((commit.number for commit in self._started()), default=0) + 1
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change a DataFrame that was already returned."""
@@ -72,36 +78,83 @@ class StateTable:
     def read_with_commit_no(self) -> DataFrame:
         """The current rows, each with the number of the write that stored it."""
         live = self.live_commits()
-        if not live:
-            start = empty_table(self.spark, self.schema) if self.seed is None else self.seed
-            return conform(start, self.schema).withColumn("commit_no", F.lit(0))
-        commit_no = F.regexp_extract("_metadata.file_path", f"{_COMMIT}/[^/]*$", 1).cast("int")
-        written = self.spark.read.schema(self.schema).parquet(*[commit.path for commit in live])
-        written = written.withColumn("commit_no", commit_no)
-        if self.seed is None or live[0].replaces:
-            return written
-        return written.unionByName(conform(self.seed, self.schema).withColumn("commit_no", F.lit(0)))
+        if self.seed is None or live and live[0].first == 0:
+            return self._read(live)
+        return self._read(live).unionByName(conform(self.seed, self.schema).withColumn("commit_no", F.lit(0)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
         self._write(rows, "replace")
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``. A second append under the same ``label`` is a replay and does nothing."""
-        if label is None:
-            self._write(rows, "append")
-        elif not self.has(label):
-            self._write(rows, f"append-{label}")
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        self._write(rows, "append")
+        if len(live := self.live_commits()) > self.max_commits:
+            self._fold([commit for commit in live if commit.first])
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose ``keys`` the table lacks, so that a rerun adds nothing."""
-        self.append(join_on(rows, self.read().select(*keys), keys, "left_anti"))
+        self.append(self.missing(rows, keys))
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose ``keys`` the table lacks. Only its parts that can hold their first key are read."""
+        if self.seed is None and not self.live_commits():
+            return rows
+        return join_on(rows, prune_to(self.read(), rows, keys[0]).select(*keys), keys, "left_anti")
+
+    def follow(self, bookmark: str, take: Callable[[DataFrame, bool], None]) -> None:
+        """Hand ``take`` the rows added since the last finished call with the folder ``bookmark``, if there are any.
+
+        Its second argument says whether they are the whole table: at first, and after a replacement.
+        A row can be handed over more than once.
+        """
+        marks = files.glob(self.spark, files.child(bookmark, "version-*"))
+        seen, live = max((int(mark.rpartition("-")[2]) for mark in marks), default=-1), self.live_commits()
+        if (fresh := [commit for commit in live if commit.version > seen]) or seen < 0:
+            is_whole = seen < 0 or fresh[0].first == 0
+            take(self.read() if is_whole else self._read(fresh).drop("commit_no"), is_whole)
+            files.make_folder(self.spark, files.child(bookmark, f"version-{live[-1].version if live else 0}"))
+
+    def _started(self) -> list[Commit]:
+        return sorted(map(Commit.at, files.glob(self.spark, files.child(self.path, "commit-*"))))
+
+    def _read(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            return empty_table(self.spark, self.schema).withColumn("commit_no", F.lit(0))
+        commit_no = F.regexp_extract("_metadata.file_path", f"{_COMMIT}/[^/]*$", 1).cast("int")
+        written = self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
+        return written.withColumn("commit_no", commit_no)
 
-    def has(self, label: str) -> bool:
-        """Whether an append under ``label`` has finished."""
-        return any(commit.label == label for commit in self.commits())
+    def _fold(self, commits: list[Commit]) -> None:
+        """Leave out old commits that stand for more writes than all later ones, so that a row is seldom rewritten."""
+        while len(commits) > 2 and commits[0].number - commits[0].first >= commits[-1].number - commits[0].number:
+            commits = commits[1:]
+        rows = self._read(commits) if self.merge is None else self.merge(self._read(commits))
+        rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows.hint("rebalance")
+        self._write(rows, f"fold-{commits[0].first:06d}")
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         path = files.child(self.path, f"commit-{self.next_commit_no():06d}-{suffix}")
-        writer = conform(rows, self.schema).write.options(**files.WRITE_OPTIONS, maxRecordsPerFile=self.rows_per_file)
-        writer.parquet(path, compression="zstd")
+        rows = conform(rows, self.schema)
+        writer = (rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows).write
+        writer.options(**files.WRITE_OPTIONS, maxRecordsPerFile=self.rows_per_file).parquet(path, compression="zstd")
+
+
+@dataclass(frozen=True)
+class SortedCopy:
+    """Some columns of ``source``, kept in the order of one of them, so that a batch can look rows up cheaply."""
+
+    source: StateTable
+    copy: StateTable
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """At least the source's rows that have a value of ``batch`` in the sorted column, perhaps more than once."""
+        column = self.copy.sorted_by
+
+        def take(rows: DataFrame, is_whole: bool) -> None:
+            # The other columns part the rows of a very common value.
+            rows = conform(rows, self.copy.schema).repartitionByRange(column, F.xxhash64(*self.copy.schema.names))
+            (self.copy.replace if is_whole else self.copy.append)(rows)
+
+        self.source.follow(files.child(self.copy.path, "bookmark"), take)
+        return prune_to(self.copy.read(), batch, column)

@@ -1,8 +1,8 @@
 """Feeding a stored table to a stream, which builds the stream's state from past data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,28 +13,35 @@ from hirelake.streaming.runtime import arrivals
 
 def backfill(
     workspace: Workspace,
-    table: DataFrame,
-    start_stream: Callable[[Workspace, DataFrame], StreamingQuery],
+    tables: DataFrame | Sequence[DataFrame],
+    start_stream: Callable[..., StreamingQuery],
     *,
     batches: int = 3,
     ascending_by: str | None = None,
-) -> str:
-    """Deliver all of ``table`` to the stream's inbox in ``batches`` parts, running the stream after each.
+) -> list[str]:
+    """Deliver all of each table to its inbox in ``batches`` parts, running the stream after each delivery.
 
-    The parts follow no order, unless ``ascending_by`` names a numeric column whose values are to
-    arrive whole and in order. Returns the inbox, from which the stream can go on with live data.
+    The parts follow no order, unless ``ascending_by`` names a numeric column of the table, whose values
+    are to arrive whole and in order. Returns the inboxes, from which the stream can go on with live data.
     """
-    spark = workspace.spark
-    if ascending_by is None:
-        part = F.pmod(F.xxhash64(*table.columns), F.lit(batches))
-    else:
-        bounds = table.approxQuantile(ascending_by, [index / batches for index in range(1, batches)], 0.01)
-        part = sum(((F.col(ascending_by) > bound).cast("int") for bound in bounds), F.lit(0))
-
-    waiting, inbox = (files.child(workspace.root, kind, start_stream.__name__) for kind in ("backfill", "inbox"))
-    table.withColumn("part", F.format_string("%06d", part)).write.partitionBy("part").parquet(waiting)
-    for folder in files.glob(spark, files.child(waiting, "part=*")):
-        stream = arrivals(spark, inbox, table.schema)
-        files.move(spark, folder, files.child(inbox, f"backfill-{folder.rpartition('=')[2]}"))
-        start_stream(workspace, stream).awaitTermination()
-    return inbox
+    spark, tables = workspace.spark, [tables] if isinstance(tables, DataFrame) else tables
+    waiting, inboxes = (
+        [files.child(workspace.root, kind, f"{start_stream.__name__}-{index}") for index in range(len(tables))]
+        for kind in ("backfill", "inbox")
+    )
+    for table, folder in zip(tables, waiting):
+        table.withColumn("part", _part(table, batches, ascending_by)).write.partitionBy("part").parquet(folder)
+    for part in range(batches):
+        streams = [arrivals(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes)]
+        for folder, inbox in zip(waiting, inboxes):
+            for delivery in files.glob(spark, files.child(folder, f"part={part}")):
+                files.move(spark, delivery, files.child(inbox, f"backfill-{part}"))
+        start_stream(workspace, *streams).awaitTermination()
+    return inboxes
+
+
+def _part(table: DataFrame, batches: int, ascending_by: str | None) -> Column:
+    if ascending_by not in table.columns:
+        return F.pmod(F.xxhash64(*table.columns), F.lit(batches))
+    bounds = table.approxQuantile(ascending_by, [index / batches for index in range(1, batches)], 0.01)
+    return sum((F.when(F.col(ascending_by) > bound, 1).otherwise(0) for bound in bounds), F.lit(0))

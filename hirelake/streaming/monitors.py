@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
-from hirelake.operators.bloom import narrow_to
 from hirelake.operators.captures import usable
 from hirelake.operators.keyed import first_per_key
 from hirelake.plans.workspace import Workspace
@@ -39,37 +38,30 @@ class UpsertTable:
     """A table to which a batch writes only the rows that it changed. Reading merges a key's versions."""
 
     changes: StateTable
-    merge: Callable[[DataFrame], DataFrame]
-    max_commits: int = 32
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return self.merge(self.changes.read_with_commit_no()).select(self.changes.schema.names)
+        return self.changes.merge(self.changes.read_with_commit_no()).select(self.changes.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Record changed rows, and fold all changes into one commit when they have become many."""
+        """Record changed rows, without reading what is there."""
         self.changes.append(rows)
-        if len(self.changes.live_commits()) > self.max_commits:
-            self.changes.replace(self.read())
 
 
 def latest_captures(workspace: Workspace) -> UpsertTable:
     """Each url's latest usable capture, and the time of its first."""
-    return UpsertTable(workspace.table("monitors/latest_captures", _CAPTURES), _merge_captures)
+    return UpsertTable(workspace.table("monitors/latest_captures", _CAPTURES, sorted_by="url", merge=_merge_captures))
 
 
-def track_latest_captures(workspace: Workspace, captures: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`latest_captures` up to date. Pages stay out of the state store and are written once."""
-    table = latest_captures(workspace)
+def record_captures(table: UpsertTable, captures: DataFrame) -> None:
+    """Add each url's latest capture of a batch. One that is out of date loses when it is read or folded."""
+    table.upsert(_merge_captures(usable(captures).withColumn("first_captured_at", F.col("captured_at"))))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = _merge_captures(usable(batch).withColumn("first_captured_at", F.col("captured_at")))
-        spans = narrow_to(table.changes.read(), batch, ["url"]).groupBy("url")
-        spans = spans.agg(F.min("first_captured_at").alias("known_from"), F.max("captured_at").alias("known_until"))
-        is_stale = (F.col("first_captured_at") >= F.col("known_from")) & (F.col("captured_at") < F.col("known_until"))
-        table.upsert(arrived.join(spans, "url", "left").filter(~is_stale.eqNullSafe(True)))
 
-    return start(captures, workspace, "latest_captures", write_batch, interval)
+def track_latest_captures(workspace: Workspace, captures: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep :func:`latest_captures` up to date. Pages stay out of the state store."""
+    table = latest_captures(workspace)
+    return start(captures, workspace, "latest_captures", lambda batch, _: record_captures(table, batch), interval)
 
 
 def retry_states(workspace: Workspace, rule: RetryRule = RetryRule()) -> DataFrame:
@@ -86,7 +78,7 @@ def track_retries(workspace: Workspace, attempts: DataFrame, interval: str | Non
 
 def fetch_health(workspace: Workspace) -> UpsertTable:
     """The crawlers' throughput and failure rate per clock hour."""
-    return UpsertTable(workspace.table("monitors/fetch_health", _HEALTH), _newest_per("hour_start"))
+    return UpsertTable(workspace.table("monitors/fetch_health", _HEALTH, merge=_newest_per("hour_start")))
 
 
 def track_fetch_health(workspace: Workspace, attempts: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -96,7 +88,7 @@ def track_fetch_health(workspace: Workspace, attempts: DataFrame, interval: str
 
 
 def _link_tallies(workspace: Workspace) -> UpsertTable:
-    return UpsertTable(workspace.table("monitors/link_tallies", _TALLIES), _newest_per("link"))
+    return UpsertTable(workspace.table("monitors/link_tallies", _TALLIES, merge=_newest_per("link")))
 
 
 def _newest_per(key: str) -> Callable[[DataFrame], DataFrame]:

@@ -1,23 +1,29 @@
 """The three stages as streams over the same workspace tables that the batch jobs use.
 
-The tables themselves are the state. A listing key must never be forgotten and ``listing_date`` is no
-arrival time, so there is no watermark; and streaming deduplication would keep an arbitrary sighting
-where the first one is needed.
+The tables themselves are the state, so a stream that loses its saved progress repeats and loses
+nothing, and batch jobs may run between its starts. A batch does not scan them: it reads the parts of
+narrow, sorted copies that lie around its own dates, links and ids. A listing key must never be
+forgotten and ``listing_date`` is no arrival time, so there is no watermark.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.operators.bloom import narrow_to
+from hirelake.operators.captures import usable
 from hirelake.operators.cards import listing_cards
-from hirelake.operators.keyed import first_per_key, first_per_new_key
-from hirelake.plans.collect import store_pending
-from hirelake.plans.parse import parse_tables
+from hirelake.operators.keyed import first_per_key, first_per_new_key, union_all
+from hirelake.operators.listings import next_posting_id, pending
+from hirelake.operators.ranges import prune_to
+from hirelake.plans.collect import store_waiting
+from hirelake.plans.concurrency import run_together
+from hirelake.plans.parse import parse_new
 from hirelake.plans.quarantine import set_aside
 from hirelake.plans.workspace import MERGED_ORDER, Workspace, as_merged
-from hirelake.schemas import KEY
+from hirelake.schemas import KEY, LONG, schema
+from hirelake.sources.files import child
 from hirelake.sources.scratch import materialize
+from hirelake.streaming import monitors
 from hirelake.streaming.runtime import start
 
 
@@ -34,12 +40,7 @@ def merge_arriving_sightings(workspace: Workspace, sightings: DataFrame, interva
 def ingest_arriving_pages(workspace: Workspace, result_pages: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Extract the cards of results pages as they land and append the new listings to the merged list."""
     _settle_history(workspace)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cards = set_aside(listing_cards(batch), workspace.rejected_cards, strict=False)
-        _append_new_listings(workspace, cards, "page")
-
-    return start(result_pages, workspace, "ingest", write_batch, interval)
+    return start(result_pages, workspace, "ingest", lambda batch, _: _ingest(workspace, batch), interval)
 
 
 def collect_arriving_captures(workspace: Workspace, captures: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -47,33 +48,84 @@ def collect_arriving_captures(workspace: Workspace, captures: DataFrame, interva
     _settle_history(workspace)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        links = batch.select(F.col("url").alias("link"))
-        store_pending(workspace.store, materialize(narrow_to(workspace.listings.read(), links, ["link"])), batch)
+        waiting = _pending_at(workspace, usable(batch).select("url"))
+        store_waiting(workspace.store, waiting, batch, _next_id(workspace))
 
     return start(captures, workspace, "collect", write_batch, interval)
 
 
 def parse_arriving_postings(workspace: Workspace, postings: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Parse each stored page once as it lands, appending to the parent, child and quarantine tables."""
+    return start(postings, workspace, "parse", lambda batch, _: parse_new(workspace, batch), interval)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parents, children, rejected = parse_tables(batch)
-        label = f"batch{batch_id}"
-        workspace.rejected_postings.append(rejected, label)
-        workspace.bullet_lists.append(children, label)
-        workspace.parsed.append(parents, label)
 
-    return start(postings, workspace, "parse", write_batch, interval)
+def run_arriving_pages(
+    workspace: Workspace, result_pages: DataFrame, captures: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """List, collect and parse as results pages and detail pages land, in either order.
+
+    Both inputs feed one query, which is the only writer of the tables. Each url's latest capture is
+    kept, so that a card that comes after its page still finds it.
+    """
+    _settle_history(workspace)
+    kept = monitors.latest_captures(workspace)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        cards = _sound_cards(workspace, batch.filter("is_list").select(result_pages.columns))
+        arrived = usable(batch.filter("not is_list").select(captures.columns))
+        run_together(
+            workspace.spark,
+            lambda: _append_new_listings(workspace, cards, "page"),
+            lambda: monitors.record_captures(kept, arrived),
+        )
+        waiting = _pending_at(workspace, cards.select("link").union(arrived.select("url")))
+        pages = prune_to(kept.changes.read(), waiting.select(F.col("link").alias("url")), "url")
+        store_waiting(workspace.store, waiting, pages.select(captures.columns), _next_id(workspace))
+        workspace.store.follow(child(workspace.parsed.path, "bookmark"), lambda rows, _: parse_new(workspace, rows))
+
+    both = union_all(result_pages.withColumn("is_list", F.lit(True)), captures.withColumn("is_list", F.lit(False)))
+    return start(both, workspace, "all", write_batch, interval)
 
 
 def _settle_history(workspace: Workspace) -> None:
     """Write the starting history as a merged list, once, so that batches only have to append to it."""
     listings = workspace.listings
-    if listings.seed is not None and not listings.commits():
+    if listings.seed is not None and not listings.live_commits():
         listings.replace(first_per_key(listings.read(), KEY, MERGED_ORDER))
 
 
+def _sound_cards(workspace: Workspace, result_pages: DataFrame) -> DataFrame:
+    return set_aside(listing_cards(result_pages), workspace.rejected_cards, strict=False)
+
+
+def _ingest(workspace: Workspace, result_pages: DataFrame) -> None:
+    _append_new_listings(workspace, _sound_cards(workspace, result_pages), "page")
+
+
 def _append_new_listings(workspace: Workspace, sightings: DataFrame, source: str) -> None:
     batch = as_merged(sightings, source, merge_no=workspace.listings.next_commit_no())
-    listed = narrow_to(workspace.listings.read(), batch, KEY)
-    workspace.listings.append(first_per_new_key(batch, listed, KEY, MERGED_ORDER))
+    workspace.listings.append(first_per_new_key(batch, workspace.listed_keys.near(batch), KEY, MERGED_ORDER))
+
+
+def _pending_at(workspace: Workspace, links: DataFrame) -> DataFrame:
+    """The listings that have one of ``links`` and are not stored yet."""
+    links = links.toDF("link")
+    listings = materialize(workspace.listings_by_link.near(links).join(links.distinct(), "link", "left_semi"))
+    # A stored date may be empty where its listing's is null.
+    dates = listings.select("listing_date").union(listings.select("listing_date").fillna(""))
+    return materialize(pending(listings, workspace.stored_keys.near(dates), MERGED_ORDER))
+
+
+def _next_id(workspace: Workspace) -> int:
+    """The next posting id, from a running maximum that only has to see the store's new rows."""
+    highest = workspace.table("lookup/highest_id", schema(posting_id=LONG), merge=_highest_id)
+
+    def take(rows: DataFrame, is_whole: bool) -> None:
+        (highest.replace if is_whole else highest.append)(_highest_id(rows))
+
+    workspace.store.follow(child(highest.path, "bookmark"), take)
+    return next_posting_id(highest.read())
+
+
+def _highest_id(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("posting_id").alias("posting_id"))

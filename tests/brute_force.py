@@ -77,9 +77,9 @@ def csv_records(content):
     return records[:-1] if records[-1] == ["END"] else [*records[:-1], None]
 
 
-def accepted(postings):
+def accepted(postings, steps=dom.DESCRIPTION_STEPS):
     for posting in postings:
-        content = dom.description(posting["posting_html"])
+        content = dom.description(posting["posting_html"], steps)
         try:
             date = normal_date(posting["listing_date"])
         except ValueError:
@@ -264,6 +264,42 @@ class BruteForce:
         store += self._collected(self.ingest_listings(), store)
         return [pick(row, "posting_id", *LISTING, "raw_text", "list_count", "is_new") for row in accepted(store)]
 
+    def audit_published_tables(self):
+        listings = self.ingest_listings()
+        store = [*map(cleaned, self._store), *self._collected(listings, self._store)]
+        tables = {"postings_list.csv": listings, "postings.parquet": store}
+        key_sets = {"listing_key": KEY, "listing_key_and_link": LISTING, "link": ["link"]}
+        for dataset, rows in (tables | {"parsed_postings.parquet": self.run_all_stages()}).items():
+            for key_set, columns in key_sets.items():
+                sizes = Counter(tuple(row[name] for name in columns) for row in rows).values()
+                repeated = [size for size in sizes if size > 1]
+                yield {
+                    "dataset": dataset,
+                    "key_set": key_set,
+                    "row_count": len(rows),
+                    "distinct_values": len(sizes),
+                    "duplicated_values": len(repeated),
+                    "duplicated_rows": sum(repeated),
+                    "has_duplicates": bool(repeated),
+                }
+
+    def continue_after_restore(self):
+        listings = self.ingest_listings()
+        added = {key_of(row): row for row in self._collected(listings, self._store)}
+        for list_no, row in enumerate(listings, 1):
+            posting = added.get(key_of(row))
+            found = {"posting_id": posting and posting["posting_id"], "list_no": list_no}
+            yield pick(row, *LISTING) | found | {"html_sha256": posting and sha256(posting["posting_html"])}
+
+    def recover_changed_layout(self):
+        paths = {1: dom.DESCRIPTION_STEPS, 2: dom.ARTICLE_STEPS}
+        for row in self._store:
+            path_no = next((n for n, steps in paths.items() if dom.description(row["posting_html"], steps)), None)
+            parsed = next(accepted([row], paths[path_no or 1]), {})
+            state = "rejected" if not parsed else "kept" if path_no == 1 else "recovered"
+            texts = {name: parsed.get(name) for name in ("raw_text", "list_count")}
+            yield pick(row, "posting_id", "link") | {"state": state, "path_no": path_no} | texts
+
     def first_run_from_empty(self):
         listings = firsts(self._cards())
         store = {key_of(row): row for row in self._collected(listings, [])}

@@ -38,6 +38,8 @@ def either_size(request):
 
 @pytest.fixture(scope="session")
 def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,6 +7,7 @@ from tests.site import RAIL
 VOID = {"br", "hr", "img", "input", "link", "meta"}
 DESCRIPTION_STEPS = [f"section {RAIL}", "div", "div", "section core-section-container my-3 description"]
 DESCRIPTION_STEPS += ["div", "div", "section", "div"]
+ARTICLE_STEPS = [*DESCRIPTION_STEPS[:-1], "article", "div"]
 
 
 class Node:
@@ -92,10 +93,10 @@ def attribute(node, name):
     return node and node.attributes.get(name)
 
 
-def description(html):
+def description(html, steps=DESCRIPTION_STEPS):
     for node in parse(html).find_all("div"):
         chain = [node, *node.ancestors]
-        if len(chain) > 8 and chain[8].attributes.get("id") == "main-content":
-            if all(step.matches(test) for step, test in zip(chain, reversed(DESCRIPTION_STEPS))):
+        if len(chain) > len(steps) and chain[len(steps)].attributes.get("id") == "main-content":
+            if all(step.matches(test) for step, test in zip(chain, reversed(steps))):
                 return node
     return None

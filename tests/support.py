@@ -130,7 +130,7 @@ def stopped_at(state_table):
     def write_or_stop(self, rows, suffix):
         write(self, rows, suffix)
         if self.path == state_table.path:
-            Path(self.commits()[-1].path.removeprefix("file:"), "_SUCCESS").unlink()
+            Path(self.live_commits()[-1].path.removeprefix("file:"), "_SUCCESS").unlink()
             raise Stopped("stopped on purpose")
 
     with patch.object(StateTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):

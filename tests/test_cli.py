@@ -1,10 +1,13 @@
+from datetime import datetime
+
 import pytest
 
 from hirelake.cli import UPKEEP, main
 from hirelake.plans.workspace import Workspace
 from hirelake.sources.listing_csv import HEADER
+from tests import site
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, table, values
 
 
 def test_stages_started_one_by_one_publish_what_the_whole_run_gives(spark, awkward_dir, tmp_path):
@@ -22,6 +25,42 @@ def test_stages_started_one_by_one_publish_what_the_whole_run_gives(spark, awkwa
     assert Workspace(spark, str(tmp_path / "elsewhere")).store.read().count() >= len(expected)
 
 
+def test_from_saved_pages_to_published_tables_and_reports_on_them(spark, tmp_path):
+    results, details, state, public = (str(tmp_path / name) for name in ("results", "details", "state", "public"))
+    saved = {
+        "results/run1_page0.html": site.results_page(site.card("a", "One"), site.card("a", "Two"), site.card("b", "Three")),
+        "details/x.html": site.detail_page("<ul>first</ul>"),
+        "details/y.html": site.detail_page("second", wrapper="<article>{}</article>"),
+    }
+    for name, html in saved.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(html)
+    index = [(url, datetime(2024, 1, 5), name) for url, name in zip("abc", ["x.html", "y.html", "missing.html"])]
+    table(spark, "url string, captured_at timestamp_ntz, file_name string", index).write.parquet(f"{details}/index.parquet")
+
+    def report(*arguments):
+        main([*arguments, "--output", output := str(tmp_path / f"report{len(list(tmp_path.iterdir()))}")])
+        return spark.read.parquet(output)
+
+    for command in (["audit", "--published", public], ["publish", "--state", state, "--destination", public]):
+        with pytest.raises(SystemExit, match="not published|no workspace"):
+            main(command)
+    for _ in range(2):
+        main(["run-saved", "--results", results, "--details", details, "--state", state, "--destination", public])
+    audit = report("audit", "--published", public)
+    assert values(audit.filter("has_duplicates"), "dataset", "key_set", "row_count") == [
+        ("parsed_postings.parquet", "link", 2),
+        ("postings.parquet", "link", 3),
+        ("postings_list.csv", "link", 3),
+    ]
+    assert_same_rows(report("audit", "--state", state), audit)
+
+    main(["recover", "--description-path", "article", "--state", state, "--destination", public])
+    main(["publish", "--state", state, "--destination", str(tmp_path / "mirror")])
+    for location in (["--state", state], ["--published", public], ["--published", str(tmp_path / "mirror")]):
+        assert values(report("query", "audit_candidate_keys", *location), "row_count") == [3] * 3
+
+
 def test_merge_reads_a_folder_of_run_files(spark, tmp_path):
     (tmp_path / "runs").mkdir()
     for number in (10, 2):
@@ -43,7 +82,7 @@ def test_stream_catches_up_with_its_inbox_in_several_batches(spark, awkward_dir,
     inbox = f"{awkward_dir}/raw_postings.parquet"
     main(["stream", "parse", "--inbox", inbox, "--state", str(tmp_path), "--max-bytes", "1"])
     lists = Workspace(spark, str(tmp_path)).bullet_lists
-    assert len(lists.commits()) == 3
+    assert len(lists.live_commits()) == 3
     assert_same_rows(lists.read(), list(BruteForce(awkward_dir).parse_bullet_lists()))
 
 

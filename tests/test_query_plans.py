@@ -55,3 +55,10 @@ def test_no_table_is_crossed_with_another(plan, name):
 
 def test_rankings_are_cut_before_the_shuffle(plan):
     assert any("Partial" in node for node in nodes(plan("top_hiring_companies"), "WindowGroupLimit"))
+
+
+@pytest.mark.parametrize("name", ["run_yield", "pay_by_skill"])
+def test_a_window_over_a_whole_table_sees_only_the_summaries_of_its_slices(spark, sample_data, name):
+    windows = nodes(plan_of(find_queries()[name](spark, str(sample_data / "sf0.01"))), "Window")
+    unpartitioned = [window for window in windows if re.search(r"windowspecdefinition\(\S+ ASC", window)]
+    assert all("_slice" in window for window in unpartitioned)

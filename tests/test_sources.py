@@ -3,22 +3,21 @@
 import csv
 import random
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.schemas import LISTING, LONG, schema
-from hirelake.settings import DIRECT_WRITE_SCHEMES
-from hirelake.sources import publishing
+from hirelake.sources import files, publishing
 from hirelake.sources.folders import read_page_captures, read_text_files
 from hirelake.sources.inputs import conform
 from hirelake.sources.listing_csv import HEADER, parse_run_files, read_listings_csv, write_listings_csv, write_run_files
 from hirelake.sources.named_files import write_named_files
 from hirelake.sources.scratch import intermediate_tables, materialize, scratch_folder
 from hirelake.sources.state import StateTable
-from tests.support import assert_same_rows, session_settings, stopped_at, table, values
+from tests.support import assert_same_rows, stopped_at, table, values
 
 AWKWARD_CHARACTERS = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "\0", "#", "﻿", "🚀", "'", "NA", "null"]
 
@@ -65,25 +64,32 @@ def test_a_merged_list_with_other_columns_is_refused(spark, tmp_path):
         read_listings_csv(spark, str(tmp_path / "merged.csv")).collect()
 
 
+def as_run_12(cards):
+    return cards.withColumns({"file_name": F.lit("postings_list12.csv"), "delivery": F.lit(0)})
+
+
 def test_a_long_run_is_saved_in_parts_that_read_back_as_one(spark, tmp_path, either_size, awkward_listings):
     folder = tmp_path / "node 7"
-    write_run_files(awkward_listings.withColumn("file_name", F.lit("postings_list12.csv")), str(folder), 800)
-    assert sorted(path.name for path in folder.iterdir()) == [
+    write_run_files(as_run_12(awkward_listings), str(folder), 800)
+    assert sorted(str(path.relative_to(folder)) for path in folder.rglob("*")) == [
         "postings_list12.csv",
-        "postings_list12_000001.csv",
-        "postings_list12_000002.csv",
+        *[f"postings_list12.csv/part-000000-00000{part}.csv" for part in range(3)],
     ]
     records = parse_run_files(read_text_files(spark, str(folder)))
     expected = awkward_listings.select(F.lit(12).alias("run_id"), "pos", *LISTING)
     assert_same_rows(records.select(expected.columns), expected)
 
 
-@pytest.mark.parametrize("schemes", ["file", ""], ids=["from tasks", "through Hadoop"])
-def test_named_files_have_exact_names_and_bytes(spark, tmp_path, schemes):
-    contents = {"list1.csv": "a\r\nb\n", "list 2 (100%).csv": "\n", "page.html": "<p>ä🚀"}
-    with session_settings(spark, {DIRECT_WRITE_SCHEMES: schemes}):
-        for rows in ([("list1.csv", "left by a stopped job")], contents.items()):
-            write_named_files(table(spark, "file_name string, content string", rows), str(tmp_path))
+@pytest.mark.parametrize("size", [1, 101_000])
+def test_a_run_of_any_size_reads_back_whole_from_its_name(spark, tmp_path, size):
+    write_run_files(as_run_12(conform(spark.range(size).toDF("pos"), schemas.SIGHTINGS)), str(tmp_path))
+    assert values(read_listings_csv(spark, str(tmp_path / "postings_list12.csv")), "pos") == list(range(size))
+
+
+def test_named_files_have_exact_names_and_bytes(spark, tmp_path):
+    contents = {"list1.csv": "a\r\nb\n", "list 2 (100%).csv": "\n", "pages/page.html": "<p>ä🚀"}
+    for rows in ([("list1.csv", "left by a stopped job")], contents.items()):
+        write_named_files(table(spark, "file_name string, content string", rows), str(tmp_path))
     assert {name: (tmp_path / name).read_bytes().decode() for name in contents} == contents
     assert read_text_files(spark, str(tmp_path)).count() == len(contents)
 
@@ -117,14 +123,32 @@ def test_conform_fills_casts_and_drops(spark):
 def test_state_table_keeps_its_seed_until_replaced(spark, tmp_path):
     assert StateTable(spark, str(tmp_path / "none"), schema(id=LONG)).read().collect() == []
     state = StateTable(spark, str(tmp_path / "t"), schema(id=LONG), seed=spark.range(1))
-    state.append(spark.range(1, 2), "first")
-    state.append(spark.range(7, 8), "first")
+    state.append(spark.range(1, 2))
     state.append_missing(spark.range(3), ["id"])
     assert values(state.read_with_commit_no(), "id", "commit_no") == [(0, 0), (1, 1), (2, 2)]
     state.replace(state.read().filter("id = 2"))
     assert values(state.read(), "id") == [2] and len(state.live_commits()) == 1
 
 
+def test_commits_are_folded_and_a_follower_misses_none_of_their_rows(spark, tmp_path):
+    state, seen = StateTable(spark, str(tmp_path / "t"), schema(id=LONG), spark.range(1), max_commits=3), []
+
+    def follow():
+        state.follow(str(tmp_path / "mark"), lambda rows, is_whole: seen.append((values(rows, "id"), is_whole)))
+
+    for number in range(1, 14):
+        state.append(spark.range(number, number + 1, 1, 1))
+        assert len(state.live_commits()) <= 3
+        if number % 3 == 1:
+            follow()
+    follow()
+    assert values(state.read(), "id") == list(range(14)) == sorted({n for ids, _ in seen for n in ids})
+    assert [is_whole for _, is_whole in seen] == [True] + [False] * 4
+    state.replace(spark.range(2))
+    follow()
+    assert seen[-1] == ([0, 1], True)
+
+
 @pytest.mark.parametrize("write", [StateTable.append, StateTable.replace])
 def test_an_unfinished_write_is_never_read(spark, tmp_path, write):
     state = StateTable(spark, str(tmp_path), schema(id=LONG))
@@ -148,6 +172,26 @@ def test_publishing_replaces_the_earlier_version_only_when_the_new_one_is_whole(
     assert values(publishing.load_published(spark, destination, dataset), "posting_id") == [7]
 
 
+def test_a_stop_between_the_two_renames_leaves_the_dataset_loadable(spark, tmp_path):
+    destination, dataset, move = str(tmp_path), publishing.BULLET_LISTS, files.move
+
+    def publish(number):
+        publishing.publish(conform(spark.range(number, number + 1).toDF("posting_id"), dataset.schema), destination, dataset)
+
+    def move_or_stop(spark, source, target):
+        if "_incoming" in source:
+            raise OSError("stopped on purpose")
+        move(spark, source, target)
+
+    publish(1)
+    with patch.object(files, "move", move_or_stop), pytest.raises(OSError):
+        publish(2)
+    assert not (tmp_path / dataset.name).exists()
+    assert values(publishing.load_published(spark, destination, dataset), "posting_id") == [2]
+    publish(3)
+    assert values(publishing.load_published(spark, destination, dataset), "posting_id") == [3]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_end_with_their_block(spark):
     lasting = materialize(spark.range(3))
     with intermediate_tables():

@@ -17,7 +17,7 @@ from hirelake.sources.inputs import read_input, read_inputs
 from hirelake.sources.listing_csv import HEADER
 from tests import site
 from tests.brute_force import BruteForce, pick
-from tests.support import assert_same_rows, rows_of, stopped_at, table, values
+from tests.support import assert_same_rows, rows_of, session_settings, stopped_at, table, values
 
 
 def installation(spark, data_dir, root):
@@ -26,7 +26,7 @@ def installation(spark, data_dir, root):
 
 
 def everything_written(workspace, destination):
-    names = ["listings", "store", "compacted", "parsed", "bullet_lists", "rejected_cards", "rejected_postings"]
+    names = ["listings", "store", "parsed", "bullet_lists", "rejected_cards", "rejected_postings"]
     tables = {name: getattr(workspace, name).read().drop("merge_no") for name in names}
     tables |= {d.name: publishing.load_published(workspace.spark, destination, d) for d in publishing.DATASETS}
     files = [{"name": name, "content": content} for name, content in files_in(workspace.runs).items()]
@@ -34,7 +34,7 @@ def everything_written(workspace, destination):
 
 
 def files_in(folder):
-    return {path.name: path.read_bytes().decode() for path in Path(folder.path).iterdir()}
+    return {f"{path.parent.name}/{path.name}": path.read_bytes().decode() for path in Path(folder.path).glob("*/*")}
 
 
 def page(run_id, page_no, *titles):
@@ -66,7 +66,7 @@ def test_bad_rows_are_quarantined_and_nothing_is_lost(undisturbed, awkward_dir):
 
 def test_stopped_and_repeated_runs_end_with_the_same_tables(spark, awkward_dir, tmp_path, undisturbed):
     workspace, destination = installation(spark, awkward_dir, tmp_path), str(tmp_path / "public")
-    for victim in (workspace.runs.saved_pages, workspace.store, workspace.compacted, workspace.parsed):
+    for victim in (workspace.runs.saved_pages, workspace.store, workspace.bullet_lists, workspace.parsed):
         with stopped_at(victim):
             run_stages(workspace, awkward_dir, destination)
     for _ in range(2):
@@ -124,7 +124,7 @@ def test_late_pages_are_saved_beside_their_run_and_lose_to_what_is_listed(spark,
     saved = run_files.read_runs(spark, workspace.runs.path)
     assert values(saved, "run_id", "job_title") == [(1, "a"), *zip([5] * 4, "aabc")]
     records = [f"{pos},{title}?run=5,{title},Acme,Oulu,2024-01-05" for pos, title in enumerate("aba")]
-    assert files_in(workspace.runs)["postings_list5.csv"].splitlines() == [HEADER, *records]
+    assert files_in(workspace.runs)["postings_list5.csv/part-000000-000000.csv"].splitlines() == [HEADER, *records]
 
 
 def test_a_replayed_run_keeps_its_file_number(spark, workspace):
@@ -138,7 +138,7 @@ def test_a_replayed_run_keeps_its_file_number(spark, workspace):
     runs = run_files.describe_appended_runs(workspace)
     assert values(runs, "run_id", "file_number", "card_count") == [(3, 13, 1), (8, 11, 1), (70, 12, 2)]
     assert before.items() < files_in(workspace.appended_runs).items()
-    assert before["postings_list11.csv"] == HEADER + "\n"
+    assert before["postings_list11.csv/part-000000-000000.csv"] == HEADER + "\n"
 
 
 def test_merging_the_same_files_twice_changes_nothing(spark, workspace, awkward_dir):
@@ -170,6 +170,49 @@ def test_repair_changes_only_the_pages_it_can_improve(spark, awkward_dir, tmp_pa
     assert_same_rows(workspace.store.read(), after)
 
 
+def test_many_small_files_are_compacted_into_few_of_even_size(spark, workspace, tmp_path):
+    page = "concat_ws('', transform(sequence(1, 20), n -> sha2(concat(id, n), 256))) as posting_html"
+    workspace.store.append(spark.range(0, 6000, 1, 60).selectExpr("id as posting_id", page))
+    sizing = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with session_settings(spark, sizing):
+        collect.compact_store(workspace)
+        collect.collect_pages(workspace, table(spark, "detail_pages", []), str(tmp_path / "public"))
+    for rows in (workspace.compacted.read(), publishing.load_published(spark, str(tmp_path / "public"), publishing.POSTINGS)):
+        sizes = [Path(path.removeprefix("file://")).stat().st_size for path in rows.inputFiles()]
+        assert rows.count() == 6000 and 2 <= len(sizes) <= 6 and max(sizes) < 2.5 * min(sizes)
+
+
+def test_a_further_description_path_adds_postings_in_every_job_and_loses_none(spark, tmp_path):
+    pages = [site.detail_page("old"), site.detail_page("new", wrapper="<article><div>{}</div></article>"), site.SIGN_IN]
+    store = table(spark, "raw_postings", [{"posting_id": n, "link": str(n), "posting_html": p} for n, p in enumerate(pages)])
+    root, destination = str(tmp_path / "state"), str(tmp_path / "public")
+    Workspace.open(spark, root).store.append(store)
+    parse.parse_store(Workspace.open(spark, root), destination)
+    Workspace.open(spark, root, more_paths=[queries.ARTICLE_PATH])
+    workspace = Workspace.open(spark, root)
+    with stopped_at(workspace.parsed):
+        parse.recover_rejected(workspace, destination, workspace.description_paths)
+
+    def recover():
+        parse.recover_rejected(workspace, destination, workspace.description_paths)
+
+    for job in (recover, recover, lambda: parse.parse_store(workspace, destination)):
+        job()
+        assert values(publishing.load_published(spark, destination, publishing.PARSED_POSTINGS), "raw_text") == ["new", "old"]
+        assert values(workspace.bullet_lists.read(), "posting_id") == [0, 1]
+        assert values(workspace.rejected_postings.read(), "posting_id") == [2]
+    upserts.upsert_postings_by_link(workspace, store)
+    assert values(workspace.postings_by_link.read(), "raw_text") == ["new", "old"]
+    assert values(collect.repair_store(workspace, table(spark, "detail_pages", [])), "posting_id") == [2]
+    streamed = Workspace(spark, str(tmp_path / "streamed"), description_paths=workspace.description_paths)
+    parse.parse_new(streamed, store)
+    assert values(streamed.parsed.read(), "raw_text") == ["new", "old"]
+
+
 def test_listing_state_only_moves_forward(spark, workspace):
     def apply(*pages):
         upserts.update_listing_state(workspace, table(spark, "result_pages", pages))
@@ -203,7 +246,7 @@ def test_restore_needs_both_datasets_and_numbers_postings_without_ids(spark, wor
     (source / "postings_list.csv").write_text(f"{HEADER}\n0,a,Analyst,,,\n")
     with pytest.raises(FileNotFoundError, match="postings.parquet"):
         restore_workspace(workspace, str(source))
-    assert not workspace.listings.commits()
+    assert not workspace.listings.live_commits()
 
     workspace.store.append(table(spark, "raw_postings", [(7, "stale")]))
     postings = table(spark, "raw_postings", [{"link": "b"}, {"link": "a"}]).select(RAW_POSTINGS.names[1:])

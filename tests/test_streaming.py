@@ -1,5 +1,6 @@
 """Streams across restarts, replayed batches and late or repeated rows."""
 
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from hirelake.schemas import INPUT_TABLES, KEY, LISTING, LONG, SIGHTING_ORDER, s
 from hirelake.streaming import monitors, stages
 from hirelake.streaming.runtime import arrivals
 from tests import site
-from tests.brute_force import BruteForce, cleaned, pick, sha256
+from tests.brute_force import BruteForce, accepted, cleaned, key_of, pick, sha256
 from tests.support import assert_same_rows, read_rows, rows_of, stopped_at, table, values
 
 
@@ -41,6 +42,11 @@ def forget_last_batch(workspace):
         path.unlink(missing_ok=True)
 
 
+def without_progress(workspace, root):
+    shutil.copytree(workspace.root, root, ignore=shutil.ignore_patterns("progress"))
+    return Workspace(workspace.spark, str(root))
+
+
 def test_a_listing_is_emitted_once(workspace, either_size):
     def arrive(*sightings):
         rows = [{"run_id": run, "page_no": 0, "pos": pos, "job_title": key} for pos, (run, key) in enumerate(sightings)]
@@ -83,6 +89,54 @@ def test_a_batch_that_stopped_between_its_tables_leaves_no_row_twice(workspace):
     assert values(workspace.rejected_postings.read(), "posting_id") == [1]
 
 
+def test_a_parse_stream_that_lost_its_progress_loses_and_repeats_no_posting(spark, workspace, tmp_path):
+    pages = [site.detail_page("<ul>a</ul>"), site.SIGN_IN] * 2
+    rows = [{"posting_id": n, "posting_html": page} for n, page in enumerate(pages)]
+    deliver(workspace, stages.parse_arriving_postings, "raw_postings", rows[:2])
+    moved = without_progress(workspace, tmp_path / "moved")
+    deliver(moved, stages.parse_arriving_postings, "raw_postings", rows[2:] * 2)
+    assert values(moved.parsed.read(), "posting_id") == values(moved.bullet_lists.read(), "posting_id") == [0, 2]
+    assert values(moved.rejected_postings.read(), "posting_id") == [1, 3]
+
+
+def test_cards_and_captures_meet_in_either_order_through_stops_and_lost_progress(spark, workspace, tmp_path):
+    def arrive(workspace, run_id, links, urls):
+        cards = [(run_id, 0, site.results_page(*[site.card(link, link) for link in links]))]
+        captures = [(url, minute(run_id), site.detail_page(url)) for url in urls]
+        streams = []
+        for name, rows in (("result_pages", cards), ("detail_pages", captures)):
+            table(spark, name, rows).write.mode("append").parquet(f"{workspace.root}/{name}")
+            streams.append(arrivals(spark, f"{workspace.root}/{name}", INPUT_TABLES[name]))
+        stages.run_arriving_pages(workspace, *streams).awaitTermination()
+
+    with stopped_at(workspace.parsed):
+        arrive(workspace, 1, ["card first", "together", "never"], ["page first", "together"])
+    moved = without_progress(workspace, tmp_path / "moved")
+    arrive(moved, 2, ["page first"], ["card first", "together"])
+    assert values(moved.parsed.read(), "posting_id", "raw_text") == [(1, "together"), (2, "card first"), (3, "page first")]
+    assert values(moved.bullet_lists.read(), "posting_id") == [1, 2, 3] and moved.listings.read().count() == 4
+
+
+def rows_scanned(frame):
+    """How many rows the Parquet scans hand on to compute ``frame``."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path):
+    columns = ["sha1(string(id)) as link", "string(id) as job_title", "string(date_add('1990-01-01', int(id / 500))) as listing_date"]
+    batch, scanned = spark.range(70_000, 70_003).selectExpr(*columns), []
+    for size in (200_000, 1_600_000):
+        workspace = Workspace(spark, str(tmp_path / str(size)), history=spark.range(size).selectExpr(*columns))
+        for copy in (workspace.listed_keys, workspace.listings_by_link):
+            found = copy.near(batch)
+            assert found.filter("job_title = '70001'").count() == 1
+            scanned.append(rows_scanned(found))
+    # A Parquet page holds up to 20,000 rows.
+    assert 0 < max(scanned) <= 3 * 20_000
+
+
 def test_an_older_capture_never_replaces_a_newer_one(workspace):
     for rows in ([("u", minute(5), "b")], [("u", minute(1), "z"), ("u", minute(9), None)], [("u", minute(5), "a")]):
         deliver(workspace, monitors.track_latest_captures, "detail_pages", rows)
@@ -117,8 +171,8 @@ def test_stream_settings_yield_to_the_session_and_leave_it_unchanged(spark):
 
 
 def test_upserts_are_folded_together_when_they_become_many(spark, workspace):
-    changes = workspace.table("counts", schema(id=LONG))
-    upserted = monitors.UpsertTable(changes, lambda rows: rows.dropDuplicates(["id"]), max_commits=2)
+    changes = workspace.table("counts", schema(id=LONG), merge=lambda rows: rows.dropDuplicates(["id"]), max_commits=2)
+    upserted = monitors.UpsertTable(changes)
     for count in (1, 3, 2):
         upserted.upsert(spark.range(count))
     assert len(changes.live_commits()) == 1 and values(upserted.read(), "id") == [0, 1, 2]
@@ -143,3 +197,21 @@ def test_streamed_captures_store_every_pending_listing_that_has_one(spark, data_
     assert {(row["link"], row["captured_at"], row["html_sha256"]) for row in added} <= captures
     start = max((row["posting_id"] for row in read_rows(data_dir, "raw_postings")), default=0) + 1
     assert sorted(row["posting_id"] for row in added) == list(range(start, start + len(added)))
+
+
+def test_all_stages_as_one_stream_publish_what_the_batch_run_does(spark, data_dir):
+    model, rows = BruteForce(data_dir), rows_of(streams.stream_all_stages(spark, data_dir))
+    stored = {key_of(row) for row in read_rows(data_dir, "raw_postings")}
+    pages = {(row["url"], sha256(row["html"])): row["html"] for row in read_rows(data_dir, "detail_pages") if row["html"]}
+    urls = {url for url, _ in pages}
+
+    def state(row):
+        return "known" if key_of(row) in stored else "collected" if row["link"] in urls else "pending"
+
+    expected = [pick(row, *LISTING) | {"state": state(row)} for row in model.ingest_listings()]
+    assert_same_rows([pick(row, *LISTING, "state") for row in rows], expected)
+    added = [row for row in rows if row["state"] == "collected"]
+    assert len({row["posting_id"] for row in rows} - {None}) == len(added)
+    parsed = accepted([pick(row, "posting_id", *LISTING) | {"posting_html": pages[row["link"], row["html_sha256"]]} for row in added])
+    found = {row["posting_id"]: (row["raw_text"], row["list_count"]) for row in rows if row["raw_text"] is not None}
+    assert found == {row["posting_id"]: (row["raw_text"], row["list_count"]) for row in parsed}
