@@ -91,7 +91,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id: in
     spark, index_folder = docs.sparkSession, files.child(folder, "index.parquet")
     if files.exists(spark, index_folder):
         raise FileExistsError(f"{folder} already holds records")
-    uri, run = _arrow_uri(spark, folder), uuid.uuid4().hex[:8]
+    uri, run = files.arrow_uri(spark, folder), uuid.uuid4().hex[:8]
     written = schema(schema(range_no=INT), INDEX)
     arrow_schema = to_arrow_schema(written)
 
@@ -139,7 +139,7 @@ def read_records(index: DataFrame, folder: str, shuffle_seed: int | None = None)
     ``ids`` holds little-endian unsigned 32-bit numbers. With ``shuffle_seed``, rows come in a random
     order that depends on the seed alone. Records that lie side by side are fetched in one read.
     """
-    tasks, uri = settings.shuffle_partitions(index.sparkSession), _arrow_uri(index.sparkSession, folder)
+    tasks, uri = settings.shuffle_partitions(index.sparkSession), files.arrow_uri(index.sparkSession, folder)
     if shuffle_seed is None:
         stretch = F.expr(f"offset div {_READ_TASK_BYTES}")
         index = index.repartition(tasks, "file", stretch).sortWithinPartitions("record_no")
@@ -164,10 +164,6 @@ def _masked_checksum(data: bytes) -> bytes:
     return (((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF).to_bytes(_CHECKSUM_BYTES, "little")
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return files.make_folder(spark, folder).replace("s3a://", "s3://", 1)
-
-
 def _batch(rows: list[tuple], arrow_schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(arrow_schema)))
 
