@@ -5,13 +5,12 @@ cut where the tokenizer is certain to cut them too, and the library sees each di
 task. The ids are exactly those of the whole text, in a fifth of the time.
 """
 
+import codecs
 import hashlib
-import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,11 @@ from pyspark.sql import functions as F
 from hirelake.llm.batches import text_chunks
 
 _REMEMBERED_PIECES = 1_000_000
-_PIECES_PER_CALL = 1000
+# Pieces of Latin or Cyrillic letters, which the tokenizer would not cut any further.
+_ONE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# Byte-level models write each byte as a character; those that cannot be printed take the ones from U+0100 on.
+_UNPRINTABLE = (*range(33), *range(127, 161), 173)
+_BYTE_CHARACTERS = "".join(chr(256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
 # The last byte but one of every white-space character that takes several bytes in UTF-8.
 _BEFORE_LAST_BYTE_OF_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -96,24 +99,24 @@ class Encoder:
         return library
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray | None:
-        """How many bytes of text each id stands for; None unless this is a plain byte-level BPE."""
-        definition = json.loads(self._tokenizer.definition)
-        splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
-        extras = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-        extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
-        extras += [token["lstrip"] or token["rstrip"] for token in added]
-        if splitter.get("type") != "ByteLevel" or model.get("type") != "BPE" or any(extras):
-            return None
-        sizes = {token_id: len(token) for token, token_id in model["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-        return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
+    def _cuts_at_words(self) -> bool:
+        """Whether this is a plain byte-level BPE. Any other tokenizer is given whole texts."""
+        library, splitter = self._library, self._library.pre_tokenizer
+        added = library.get_added_tokens_decoder().values()
+        return (
+            isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and isinstance(library.model, tokenizers.models.BPE)
+            and splitter.use_regex
+            and library.normalizer is None
+            and not (splitter.add_prefix_space or library.model.dropout)
+            and not any(token.lstrip or token.rstrip for token in added)
+        )
 
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def _encode_chunk(self, texts: pa.StringArray) -> pa.ListArray:
-        if self._token_bytes is None:
+        if not self._cuts_at_words:
             whole = (self._library.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
             return pa.array(whole, pa.list_(pa.int32()))
         added = [token.content for token in self._library.get_added_tokens_decoder().values()]
@@ -128,16 +131,22 @@ class Encoder:
         places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        calls = (new[start : start + _PIECES_PER_CALL].to_pylist() for start in range(0, len(new), _PIECES_PER_CALL))
-        encoded = (self._library.encode(call, is_pretokenized=True, add_special_tokens=False).ids for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        ends = np.searchsorted(self._token_bytes[ids].cumsum(), pc.binary_length(new).to_numpy().cumsum(), "right")
-        new_ids = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), ids)
+        merge, encode = self._library.model.tokenize, self._library.encode
+        new_ids = (
+            [token.id for token in merge(codecs.charmap_decode(piece, "strict", _BYTE_CHARACTERS)[0])]
+            if is_word
+            else encode(piece.decode(), add_special_tokens=False).ids
+            for piece, is_word in zip(*map(_as_list, (new.cast(pa.binary()), pc.match_substring_regex(new, _ONE_WORD))))
+        )
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, self._known_ids.type, size=len(new))])
         return self._known_ids.take(places)
 
 
+def _as_list(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _cut(texts: pa.StringArray, added_tokens: list[str]) -> tuple[pa.StringArray, np.ndarray]:
     """The non-empty pieces of all texts, and the number of each text's first piece followed by their count."""
     bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
