@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hirelake.operators.ordered import number_rows
+from hirelake.operators.skew import never_broadcast
 from hirelake.sources.scratch import materialize
 
 _FOCUS_COORDINATES = 4
@@ -57,33 +58,31 @@ def top_inner_products(
     vectors = vectors.withColumn("block", F.expr(f"place div {blocking.block_vectors}"))
     queries = number_rows(_measured(queries, kind), ["vec_id"], "query_no", start=0)
     queries = queries.withColumn("query_block", F.expr(f"query_no div {blocking.block_queries}"))
-    blocks, query_blocks = -(-vectors.count() // blocking.block_vectors), -(-queries.count() // blocking.block_queries)
 
-    def search(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        offered = offered.withColumn("query_block", F.explode(_numbers(0, query_blocks)))
-        sides = [side.groupBy("query_block", "block") for side in (asking, offered)]
+    def search(asking: DataFrame) -> DataFrame:
+        """Send a block of vectors to just those blocks of queries in which one asks for it."""
+        wanted = materialize(asking.select("query_block", "block").distinct())
+        sides = [side.groupBy("query_block", "block") for side in (asking, vectors.join(wanted, "block"))]
         return sides[0].cogroup(sides[1]).applyInArrow(
             lambda left, right: _search_block(left, right, k, skip_own, blocking.bucket_vectors),
             f"query_no long, query_id long, vec_id long, score {kind}",
         )
 
     unbounded = {"block": F.lit(0).cast("long"), "threshold": F.lit(float("-inf"))}
-    first = materialize(search(queries.withColumns(unbounded), vectors.filter("block = 0")))
-    kth_best = first.groupBy("query_no").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("threshold"))
-    asking = queries.join(kth_best, "query_no", "left").fillna(float("-inf"), "threshold")
-    longest = vectors.filter(F.col("place") % blocking.block_vectors == 0).selectExpr("block", "length as longest")
-    asking = asking.withColumn("block", F.explode(_numbers(1, blocks))).join(longest, "block")
+    first = materialize(search(queries.withColumns(unbounded)))
+    kth_best = F.when(F.count("*") == k, F.min("score").cast("double")).alias("threshold")
+    asking = queries.join(first.groupBy("query_no").agg(kth_best), "query_no", "left")
+    heads = vectors.filter(F.col("place") % blocking.block_vectors == 0)
+    longest = materialize(heads.selectExpr("block", "length as longest"))
+    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(max(longest.count() - 1, 1)))))
+    asking = never_broadcast(asking.fillna(float("-inf"), "threshold")).withColumn("block", F.col("block").cast("long"))
     reachable = F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("threshold")
-    found = first.union(search(asking.filter(reachable), vectors.filter("block > 0").toDF(*vectors.columns)))
+    found = first.union(search(asking.join(longest, "block").filter(reachable)))
 
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
-def _numbers(start: int, stop: int) -> Column:
-    return (F.sequence(F.lit(start), F.lit(stop - 1)) if start < stop else F.array()).cast("array<long>")
-
-
 def _measured(rows: DataFrame, kind: str) -> DataFrame:
     squares = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
