@@ -134,7 +134,9 @@ def candidate_edges(sets: DataFrame, paths: Paths, task_sets: int) -> DataFrame:
 
 def _chance_of_sharing(similarity: float) -> np.ndarray:
     """The probabilities that two sets share 0, 1, ... of their sampled tokens."""
-    return np.array([math.comb(SAMPLES, n) * similarity**n * (1 - similarity) ** (SAMPLES - n) for n in range(SAMPLES + 1)], float)
+    shared = np.arange(SAMPLES + 1)
+    ways = np.array([math.comb(SAMPLES, n) for n in shared], float)
+    return ways * similarity**shared * (1 - similarity) ** (SAMPLES - shared)
 
 
 def _matrix(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -150,7 +152,8 @@ def _by_density(members: DataFrame, buckets: DataFrame, sketches: DataFrame, pat
 
     pivots = materialize(buckets.join(sketches.toDF("pivot", "pivot_sketch"), "pivot"))
     rows = balanced_join(members, pivots, ["path"]).join(sketches, "set_no")
-    rows = materialize(rows.select("path", "set_no", "sketch", "pivot", alike("sketch", "pivot_sketch").alias("settled")))
+    settled = alike("sketch", "pivot_sketch").alias("settled")
+    rows = materialize(rows.select("path", "set_no", "sketch", "pivot", settled))
     shares = materialize(rows.groupBy("path").agg(F.avg(F.col("settled").cast("int")).alias("share")))
     rows = balanced_join(rows, shares, ["path"])
     return [rows.filter(F.col("share") >= _DENSE_SHARE), rows.filter(F.col("share") < _DENSE_SHARE)]

@@ -92,7 +92,8 @@ def _classes(docs: DataFrame, keep: Sequence[str], rules: JoinRules, count_links
     linked = facts.groupBy("set_no").agg(*known, F.sum("links").alias("links")).filter("copies > 1 or links > 0")
     linked = materialize(linked.withColumn("class_no", F.coalesce("class_no", "set_no")))
     leaders = linked.groupBy("class_no").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size"))
-    found = balanced_join(rows.drop("sketch", "paths"), balanced_join(linked, leaders, ["class_no"]), ["digest"], "left")
+    per_text = balanced_join(linked, leaders, ["class_no"])
+    found = balanced_join(rows.drop("sketch", "paths"), per_text, ["digest"], "left")
     return found.selectExpr(
         "row",
         "coalesce(leader.doc_id, doc_id) as class_id",

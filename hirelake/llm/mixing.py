@@ -54,7 +54,7 @@ class Mix(NamedTuple):
     """A mix as three tables."""
 
     documents: DataFrame
-    """Each input row's kept columns, ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken``."""
+    """Each row's kept columns, ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken``."""
     spans: DataFrame
     """What to read: ``shard``, ``source``, ``block``, the kept columns, ``epoch``, ``start`` in the row, ``length``."""
     quotas: DataFrame
@@ -90,7 +90,8 @@ def mix_sources(
     fine_enough = sum(targets.values()) // (_BLOCKS_PER_SOURCE * max(len(sizes), 1))
     block_size = rules.block_size or min(_LARGEST_BLOCK, max(1, fine_enough))
     # A source that is wanted whole also gets its last, short block.
-    votes = np.array([math.ceil(t / block_size) if t == limits[s] else t / block_size for s, t in targets.items()], float)
+    worth = {source: target / block_size for source, target in targets.items()}
+    votes = np.array([math.ceil(worth[s]) if targets[s] == limits[s] else worth[s] for s in sizes], float)
     blocks = np.floor(votes + 0.5).astype(int).tolist()
 
     columns = {
@@ -119,7 +120,7 @@ def mix_sources(
 
 
 def capped_shares(total: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, int]) -> dict:
-    """Share ``total`` by weight, exactly. What exceeds a source's limit goes to the others, as far as they have room."""
+    """Share ``total`` by weight, exactly. What exceeds a source's limit goes to the others that have room."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights cannot be negative")
     weighted = {source: Fraction(weights[source]) for source in limits if weights.get(source)}
@@ -166,7 +167,7 @@ def _fill_quotas(rows: DataFrame, quotas: DataFrame, block_size: int, rules: Mix
     laid = laid.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(rules.max_epochs - 1))))
     laid = laid.withColumn("first", F.expr("end - size - source_start + epoch * source_size"))
     laid = laid.filter("first < source_taken").withColumn("stop", F.expr("least(first + size, source_taken)"))
-    parts = laid.withColumn("block", F.explode(F.expr(f"sequence(first div {block_size}, (stop - 1) div {block_size})")))
+    parts = laid.withColumn("block", F.expr(f"explode(sequence(first div {block_size}, (stop - 1) div {block_size}))"))
     begin, stop = F.greatest("first", F.col("block") * block_size), F.least("stop", (F.col("block") + 1) * block_size)
     parts = parts.withColumns({"start": begin - F.col("first"), "length": stop - begin})
     won = quotas.selectExpr("shard", "source_no", "explode(sequence(first_block, first_block + blocks - 1)) block")

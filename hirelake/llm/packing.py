@@ -14,7 +14,7 @@ from hirelake.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Batching:
-    """Sequences of up to ``max_length`` tokens go into ``buckets``; a batch holds ``batch_tokens``, padding included."""
+    """Sequences of up to ``max_length`` tokens go into ``buckets``; a batch holds ``batch_tokens`` with padding."""
 
     max_length: int = 4096
     buckets: int = 16

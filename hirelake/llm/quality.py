@@ -97,9 +97,9 @@ def _total(numbers: Column) -> Column:
 def _common_words(docs: DataFrame, count: int) -> dict[str | None, list[str]]:
     """Each language's ``count`` most frequent words of letters only, counted over all its documents."""
     uses = docs.select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word").count()
-    uses = uses.withColumn("count", F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"), F.col("count"))).dropna(
-        subset="count"
-    )
+    # A filter on the word alone would be pushed below the count, and test every use instead of every word.
+    of_letters = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"), F.col("count"))
+    uses = uses.withColumn("count", of_letters).dropna(subset="count")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = uses.withColumn("place", place).filter(F.col("place") <= count)
     found = commonest.groupBy("lang").agg(F.sort_array(F.collect_list("word"))).take(_MOST_LANGUAGES + 1)
@@ -173,7 +173,7 @@ def _with_equal_keys(items: Column, key: Callable[[Column], Column]) -> Column:
 
     def beside_an_equal(ordered: Column) -> Column:
         return F.filter(
-            ordered, lambda item, n: (key(item) == key(F.get(ordered, n - 1))) | (key(item) == key(F.get(ordered, n + 1)))
+            ordered, lambda item, n: key(item).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1)))
         )
 
     return let(F.sort_array(items), beside_an_equal)
@@ -232,14 +232,18 @@ def _judge(profiles: DataFrame, references: list[dict], rules: QualityRules) ->
             ),
         )
 
-    def too_far(name: str, limit: float, bins: int, items: Column, least_items: int) -> Column:
+    def too_far(name: str, limit: float, bins: int, items: Column) -> Column:
         # Chance alone gives a sample of n items a divergence of about (bins - 1) / (8 n ln 2); twice that is allowed.
         noise = F.try_divide(F.lit((bins - 1) / (4 * math.log(2))), items)
-        return ((items >= least_items) & (F.col(name) > F.sqrt(limit**2 + noise))).eqNullSafe(True)
+        return (F.col(name) > F.sqrt(limit**2 + noise)).eqNullSafe(True)
 
     classes = len(CHARACTER_CLASSES)
-    odd_characters = too_far("character_distance", rules.max_character_distance, classes, n_characters, rules.min_characters)
-    odd_words = too_far("word_distance", rules.max_word_distance, rules.common_words + 1, n_words, rules.min_sample_words)
+    odd_characters = (n_characters >= rules.min_characters) & too_far(
+        "character_distance", rules.max_character_distance, classes, n_characters
+    )
+    odd_words = (n_words >= rules.min_sample_words) & too_far(
+        "word_distance", rules.max_word_distance, rules.common_words + 1, n_words
+    )
     has_reference = F.isnull("lang") | F.array_contains(known["lang"], F.col("lang")).eqNullSafe(True)
     compared = profiles.select("*", F.inline(F.array(F.array_min(F.transform(known, compare)))))
     return compared.withColumn("kept", ~(F.col("base_failed") | odd_characters | odd_words & has_reference))

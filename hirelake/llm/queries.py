@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import records
+from hirelake.llm import chat, records
 from hirelake.llm.corpus import read_table, words
 from hirelake.llm.jaccard_join import similarity_classes
 from hirelake.llm.mixing import Mix, MixRules, mix_sources
@@ -126,10 +126,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_of(read_table(spark, data_dir, "documents"), "doc_id").documents
 
 
+def chat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, with the spans that count towards the loss."""
+    turns = read_table(spark, data_dir, "conversations")
+    return chat.format_conversations(turns.withColumn("parts", chat.text_parts("text")), Tokenizer.load())
+
+
+def write_token_records(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write all documents to ``folder`` as token records."""
+    records.write_records(read_table(spark, data_dir, "documents"), folder, Tokenizer.load(), END_OF_DOCUMENT)
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records, and read back each one's place, length and checksum."""
     folder = scratch_folder(spark, "records")
-    records.write_records(read_table(spark, data_dir, "documents"), folder, Tokenizer.load(), END_OF_DOCUMENT)
+    write_token_records(spark, data_dir, folder)
     found = records.read_records(records.read_index(spark, folder), folder)
     return found.selectExpr("doc_id", "start", "length(ids) div 4 as n_tokens", "crc32(ids) as ids_crc32")
 

@@ -148,7 +148,8 @@ class _Best:
         """Take in the ``possible`` ones of a matrix of scores, and raise the thresholds."""
         loses_tie = (scores == self._last_scores[rows, None]) & (ids > self._last_ids[rows, None])
         row, column = np.nonzero(possible & (scores >= self.thresholds[rows, None]) & ~loses_tie)
-        rows, ids, scores = np.r_[self.rows, rows[row]], np.r_[self.ids, ids[column]], np.r_[self.scores, scores[row, column]]
+        rows, ids = np.append(self.rows, rows[row]), np.append(self.ids, ids[column])
+        scores = np.append(self.scores, scores[row, column])
         order = np.lexsort((ids, -scores, rows))
         rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         kept, last = order[rank < self._k], order[rank == self._k - 1]

@@ -34,6 +34,8 @@ _ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32
 _SCATTERED_BYTES = bytes(pow(3, byte, 257) - 1 for byte in range(256))
 # zstandard sizes its hash table by the dictionary. Padding keeps the two dictionaries from evicting each other.
 _PADDING_BYTES = 64 << 10
+# Parts the entries of the toxic dictionary, and stands in for all of it so that both have the same length.
+_FILLER = b"\1"
 
 
 @dataclass(frozen=True)
@@ -115,8 +117,9 @@ def _fit(texts: list[list[bytes]], is_toxic: np.ndarray, true_odds: float) -> To
         # Harmless words that begin like toxic ones must be in the ordinary dictionary, or they would seem toxic too.
         look_alikes = [n for n in np.flatnonzero(lengths == 0) if vocabulary[n][: _BEGINNING_BYTES[0]] in telling]
         harmless = [form for n in look_alikes for form in [_spell([vocabulary[n]])] * ordinary[n]]
-        harmful = [form for n in np.flatnonzero(lengths) for form in [_spell([vocabulary[n]])[: lengths[n] + 2]] * toxic[n]]
-        return prose + _train(harmless, _WORDING_BYTES), _train([form + b"\1" for form in harmful], _WORDING_BYTES)
+        beginnings = {n: _spell([vocabulary[n]])[: lengths[n] + 2] + _FILLER for n in np.flatnonzero(lengths)}
+        harmful = [form for n, form in beginnings.items() for _ in range(toxic[n])]
+        return prose + _train(harmless, _WORDING_BYTES), _train(harmful, _WORDING_BYTES)
 
     unseen = [_Savings(*dictionaries(fold)) for fold in range(_FOLDS)]
     savings = [unseen[fold](text) for text, fold in zip(texts, folds)]
@@ -162,7 +165,7 @@ class _Savings:
                 dict_data=zstandard.ZstdCompressionDict(shared + added + bytes(8), zstandard.DICT_TYPE_RAWCONTENT),
                 compression_params=parameters,
             )
-            for added in (b"\1" * len(toxic), toxic)
+            for added in (_FILLER * len(toxic), toxic)
         ]
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
@@ -218,7 +221,8 @@ def _features(savings: Sequence[np.ndarray], threshold: int) -> np.ndarray:
     features = np.zeros((len(savings), 3))
     for row, windows in zip(features, savings):
         so_far = np.concatenate([np.zeros(_PASSAGE_WINDOWS + 1), np.maximum(windows - threshold, 0).cumsum()])
-        worst, length = (so_far[_PASSAGE_WINDOWS:] - so_far[:-_PASSAGE_WINDOWS]).max(), min(len(windows), _PASSAGE_WINDOWS)
+        worst = (so_far[_PASSAGE_WINDOWS:] - so_far[:-_PASSAGE_WINDOWS]).max()
+        length = min(len(windows), _PASSAGE_WINDOWS)
         row[:] = worst, length, (len(windows) - length) / _PASSAGE_WINDOWS
     return np.column_stack([np.ones(len(savings)), np.log1p(features)])
 

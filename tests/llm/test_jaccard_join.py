@@ -94,7 +94,8 @@ def test_similarities_are_exact():
 @pytest.mark.parametrize("recall", [0.7, 0.99])
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(recall):
     rng, pairs, paths = np.random.default_rng(0), 1500, Paths.for_recall(0.8, recall)
-    passage, shared, own = (rng.integers(2**63, size=size, dtype=np.uint64) for size in (35, (pairs, 45), (2 * pairs, 10)))
+    sizes = (35, (pairs, 45), (2 * pairs, 10))
+    passage, shared, own = (rng.integers(2**63, size=size, dtype=np.uint64) for size in sizes)
     sets = np.hstack([np.tile(passage, (2 * pairs, 1)), np.repeat(shared, 2, axis=0), own])
     sketches = np.tile(sample_tokens(sets.ravel(), np.full(2 * pairs, 90)).astype(np.uint8), (paths.runs, 1))
     roots = np.repeat(np.arange(paths.runs, dtype=np.uint64), 2 * pairs)

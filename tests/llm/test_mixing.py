@@ -42,7 +42,8 @@ def test_excess_is_shared_until_no_source_is_above_its_limit(total, sources):
 def test_blocks_quotas_and_spans_agree(spark):
     rng, weights = random.Random(0), {"hot": 1, "a": 3, "tiny": 2, None: 1, "absent": 9}
     rows = [(n, rng.choice(["hot", "hot", "hot", "a", None, "unweighted"]), rng.randint(1, 90)) for n in range(400)]
-    rows += [(400, "tiny", 3), (401, "a", 5000), (402, "a", 0), (403, "a", None), (None, "a", 9), *[(404, "hot", 7)] * 30]
+    rows += [(400, "tiny", 3), (401, "a", 5000), (402, "a", 0), (403, "a", None), (None, "a", 9)]
+    rows += [(404, "hot", 7)] * 30
     docs = with_clashes(table(spark, SIZED, rows), "row", "taken", "block", "first")
     rules = MixRules(budget=1.2, max_epochs=2, block_size=64, shard_blocks=20)
     mix = mix_sources(docs, weights, rules)

@@ -31,13 +31,15 @@ def assert_sound(rows, batching):
         is_last = batch_id + 1 not in batches or batches[batch_id + 1][0].bucket != members[0].bucket
         assert is_last or length * (len(members) + 1) > batching.batch_tokens
     histogram = Counter(row.n_tokens for row in rows)
-    assert sum(row.padded_length for row in rows) == padded_size(histogram, optimal_boundaries(histogram, batching.buckets))
+    least = padded_size(histogram, optimal_boundaries(histogram, batching.buckets))
+    assert sum(row.padded_length for row in rows) == least
 
 
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 1000), min_size=1, max_size=11), st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
     *shorter, longest = sorted(histogram)
-    least = min(padded_size(histogram, [*chosen, longest]) for n in range(buckets) for chosen in combinations(shorter, n))
+    choices = (chosen for n in range(buckets) for chosen in combinations(shorter, n))
+    least = min(padded_size(histogram, [*chosen, longest]) for chosen in choices)
     found = optimal_boundaries(histogram, buckets)
     assert len(found) <= buckets and padded_size(histogram, found) == least
 

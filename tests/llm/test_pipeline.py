@@ -11,14 +11,16 @@ from tests.support import table, values
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids):
-    clean = [(n, prose(150, n), "en", "abc"[n % 3]) for n in range(150)] + [(None, prose(20_000, 999), None, None, None)]
+    clean = [(n, prose(150, n), "en", "abc"[n % 3]) for n in range(150)]
+    clean += [(None, prose(20_000, 999), None, None, None)]
     toxic = [(n, insulting(150, n)) for n in range(200, 240)]
     poor = [(300, None), (301, ""), (302, prose(200, 302).upper()), (303, "the same five words again " * 20)]
     copies = [(400, clean[0][1]), (401, edited(clean[1][1], 1, 0)), clean[2]]
     labels = [(n, 0) for n in range(100)] + [(n, 1) for n in range(200, 232)]
     table(spark, LABELS, labels).write.parquet(str(tmp_path / "labels.parquet"))
 
-    results = [with_clashes(documents(spark, clean + toxic + poor + copies), "score", "kept", "row_key", "times", "size")]
+    docs = documents(spark, clean + toxic + poor + copies)
+    results = [with_clashes(docs, "score", "kept", "row_key", "times", "size")]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], str(tmp_path))))
     assert all(result.columns == DOCUMENTS.names for result in results[1:-1])

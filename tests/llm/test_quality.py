@@ -55,14 +55,16 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark):
 
 def test_distance_matches_its_definition(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([0.25, 0.75], [0.0, 1.0])]
-    found = table(spark, "p array<double>, q array<double>", pairs).select(jensen_shannon_distance(F.col("p"), F.col("q")))
+    distance = jensen_shannon_distance(F.col("p"), F.col("q"))
+    found = table(spark, "p array<double>, q array<double>", pairs).select(distance)
     third = math.sqrt((0.25 + 0.75 * math.log2(0.75 / 0.875) + math.log2(1 / 0.875)) / 2)
     assert [row[0] for row in found.collect()] == pytest.approx([0, 1, third])
 
 
 def test_without_references_only_the_base_rules_apply(spark):
     assert assess_quality(documents(spark, [])).count() == 0
-    assert values(assess_quality(documents(spark, [prose(100).upper(), "1 2"])), "doc_id", "kept") == [(0, True), (1, False)]
+    judged = assess_quality(documents(spark, [prose(100).upper(), "1 2"]))
+    assert values(judged, "doc_id", "kept") == [(0, True), (1, False)]
 
 
 def test_texts_stay_in_the_jvm_and_are_not_shuffled(spark):
@@ -75,5 +77,6 @@ def test_sample_corpus_agrees_with_brute_force_and_with_its_labels(spark, sample
     expected = [base_measures(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     assert_same_rows(judged.select(*expected[0]), expected)
     kept = dict(values(judged.filter("not base_failed"), "doc_id", "kept"))
-    outcomes = Counter((row["quality"], kept[row["doc_id"]]) for row in read_rows(sample_dir, "labels") if row["doc_id"] in kept)
+    labels = [row for row in read_rows(sample_dir, "labels") if row["doc_id"] in kept]
+    outcomes = Counter((row["quality"], kept[row["doc_id"]]) for row in labels)
     assert outcomes[1, False] < 0.01 * outcomes[1, True] and outcomes[0, True] < 0.25 * outcomes[0, False]

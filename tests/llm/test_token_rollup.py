@@ -57,5 +57,5 @@ def test_a_stopped_commit_counts_once_and_order_does_not_matter(spark, tmp_path)
 def test_counts_cover_whole_texts(spark, tokenizer, plain_ids):
     texts = [None, "", "é😀", prose(40_000)]
     counts = count_tokens(with_clashes(documents(spark, texts), "n_tokens", GROUP[2]), tokenizer)
-    expected = [(n, len(plain_ids(text)), len((text or "").encode()), tokenizer.version) for n, text in enumerate(texts)]
+    expected = [(n, len(plain_ids(t)), len((t or "").encode()), tokenizer.version) for n, t in enumerate(texts)]
     assert values(counts, "doc_id", "n_tokens", "n_bytes", "tokenizer_version") == expected

@@ -12,16 +12,17 @@ from tests.support import assert_same_rows, read_rows, table, values
 SMALL = Blocking(block_queries=16, block_vectors=100, bucket_vectors=12)
 NAN, INFINITY = float("nan"), float("inf")
 ODD = [(0, [0.5, -0.5]), (20, None), (40, [None, 1.0]), (60, [NAN, 1.0]), (80, [INFINITY, 1.0]), (100, [0.0, 0.0])]
-ODD += [(None, [1.0, 1.0]), (1, []), (2, [1.0]), (3, [-1.0, 0.3, 9.0]), (4, [0.5, -0.5]), (4, [0.5, -0.5]), (0, [0.5, -0.5])]
+ODD += [(None, [1.0, 1.0]), (1, []), (2, [1.0]), (3, [-1.0, 0.3, 9.0])]
+ODD += [(4, [0.5, -0.5]), (4, [0.5, -0.5]), (0, [0.5, -0.5])]
 
 
 def brute_force(asked, offered, k, skip_own):
-    return [
-        (query_id, rank, vec_id, -negated)
-        for query_id, query in asked
-        for scored in [[(-sum(a * b for a, b in zip(query, v)), n) for n, v in offered if not skip_own or n != query_id]]
-        for rank, (negated, vec_id) in enumerate(sorted(scored)[:k], 1)
-    ]
+    results = []
+    for query_id, query in asked:
+        candidates = [(n, vector) for n, vector in offered if not skip_own or n != query_id]
+        scored = sorted((-sum(a * b for a, b in zip(query, vector)), n) for n, vector in candidates)
+        results += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(scored[:k], 1)]
+    return results
 
 
 def made_up_vectors(shape):

@@ -33,7 +33,7 @@ def test_toxic_passages_are_found_anywhere_and_odd_texts_get_a_score(spark, corp
     toxic = [insulting(100, 1000), insulting(100, 1001).upper(), prose(20_000, 1002) + " " + insulting(400, 1003)]
     clean = [prose(100, 1004), prose(20_000, 1005), prose(200, 1006, "de"), "😀" * 5000, None, "", "?!"]
     rows = [*enumerate(toxic + clean), (0, toxic[0])]
-    scored = score_toxicity(with_clashes(documents(spark, rows), "score", "predicted"), model).orderBy("doc_id").collect()
+    scored = score_toxicity(with_clashes(documents(spark, rows), "score", "predicted"), model).sort("doc_id").collect()
     assert [row.predicted for row in scored] == [1] * 4 + [0] * 7
     assert [row.score for row in scored[-3:]] == [0, 0, 0] and all(0 <= row.score <= 1 for row in scored)
 

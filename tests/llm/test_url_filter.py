@@ -52,7 +52,8 @@ def test_a_list_beyond_the_broadcast_limit_is_refused(spark):
 @pytest.mark.parametrize("urls", ["sample", ODD_URLS, []], ids=["sample", "odd", "empty"])
 def test_verdicts_match_their_statement(spark, sample_dir, tmp_path, urls):
     urls = [row["url"] for row in read_rows(sample_dir, "pages")] if urls == "sample" else urls
-    pages = pa.table({"page_id": pa.array([n or None for n in range(len(urls))], pa.int64()), "url": pa.array(urls, pa.string())})
+    ids = pa.array([n or None for n in range(len(urls))], pa.int64())
+    pages = pa.table({"page_id": ids, "url": pa.array(urls, pa.string())})
     pq.write_table(pages, tmp_path / "pages.parquet")
     judged = queries.url_verdicts(spark, str(tmp_path))
     assert_same_rows(judged, pa.table(duckdb.sql(queries.URL_VERDICTS_SQL)).to_pylist())
@@ -60,7 +61,8 @@ def test_verdicts_match_their_statement(spark, sample_dir, tmp_path, urls):
 
 
 def test_ties_and_odd_entries(spark):
-    rules = [("allow", "b.com", "/x"), ("block", "B.com", "/x"), ("allow", "a.com", None), ("block", "com", "/y"), ("block", None, "")]
+    rules = [("allow", "b.com", "/x"), ("block", "B.com", "/x")]
+    rules += [("allow", "a.com", None), ("block", "com", "/y"), ("block", None, "")]
     rules, nothing = table(spark, "verdict string, host string, path string", rules), table(spark, "host string", [])
     pages = table(spark, "url string", [("ftp://a.com/y",), ("ftp://b.com/x",), ("ftp://c.com/",)])
     judged = judge_urls(with_clashes(pages, "host", "rule", "verdict", "row", "key"), rules, nothing)
