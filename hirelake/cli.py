@@ -118,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", parents=[state], help="process the Parquet files that land in a folder")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, nargs="+", help="folder to watch; for 'all', results and then details")
+    stream.add_argument("--inbox", required=True, nargs="+", help="folder to watch; for 'all', results, then details")
     stream.add_argument("--destination", help="URI to publish at when the stream has caught up")
     stream.add_argument("--interval", help='keep running, with a batch this often ("1 minute")')
     stream.add_argument("--max-bytes", type=int, help="the most input per batch")

@@ -89,7 +89,8 @@ def _pieces(titles: DataFrame) -> DataFrame:
 def _with_heads(pieces: DataFrame) -> DataFrame:
     """Add ``is_head``: the first piece that is a title in itself, or else the one whose words most often are."""
     counts = [F.sum(name).alias(name) for name in ("uses", "alone")]
-    cores = pieces.withColumn("alone", F.col("uses") * F.col("alone").cast("int")).groupBy("core_id", "core").agg(*counts)
+    weighted = pieces.withColumn("alone", F.col("uses") * F.col("alone").cast("int"))
+    cores = weighted.groupBy("core_id", "core").agg(*counts)
     core_words = materialize(cores.withColumn("word", F.explode("core")).drop("core"))
     shares = core_words.groupBy("word").agg((F.sum("alone") / F.sum("uses")).alias("share"))
     scores = balanced_join(core_words, shares, ["word"]).groupBy("core_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.bloom import build_filter, narrow_to
+from hirelake.operators.bloom import build_filter
 from hirelake.operators.captures import latest_pages, latest_per_url, usable
 from hirelake.operators.extraction import extract
 from hirelake.operators.keyed import union_all
@@ -42,11 +42,14 @@ def store_pending(store: StateTable, listings: DataFrame, captures: DataFrame, *
     store_waiting(store, waiting, captures, next_posting_id(store.read()), share)
 
 
-def store_waiting(store: StateTable, waiting: DataFrame, captures: DataFrame, first_id: int, share: float = 1.0) -> None:
+def store_waiting(
+    store: StateTable, waiting: DataFrame, captures: DataFrame, first_id: int, share: float = 1.0
+) -> None:
     """Append listings that are known to be pending. Captures are read once, and only wanted pages go any further."""
     pages = materialize(latest_pages(waiting, captures))
     # Numbering comes before the pages are attached, which keeps them out of the sort.
-    numbered = numbered_from(balanced_join(waiting, pages.select("link"), ["link"], "left_semi"), first_id, MERGED_ORDER)
+    captured = balanced_join(waiting, pages.select("link"), ["link"], "left_semi")
+    numbered = numbered_from(captured, first_id, MERGED_ORDER)
     if share < 1:
         numbered = numbered.filter(F.col("posting_id") < first_id + int(share * numbered.count()))
     store.append(balanced_join(numbered, pages, ["link"]))

@@ -24,7 +24,7 @@ def parse_tables(postings: DataFrame, paths: Paths, *, strict: bool = False) ->
 def parse_store(
     workspace: Workspace, destination: str, postings: DataFrame | None = None, *, strict: bool = False
 ) -> None:
-    """Parse ``postings`` or the whole store, replace the parent, child and quarantine tables and publish the first two."""
+    """Parse ``postings`` or the whole store, replace the parent, child and quarantine tables, and publish."""
     postings = workspace.store.read() if postings is None else postings
     parents, children, rejected = parse_tables(postings, workspace.description_paths, strict=strict)
     run_together(

@@ -74,7 +74,7 @@ def restore_published_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continue_after_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list in order, with its new postings, after a workspace restored from published copies listed and collected."""
+    """The list in order, with its new postings, after a restored workspace went on listing and collecting."""
     workspace = Workspace.temporary(spark)
     restore_workspace(workspace, public := _publish_inputs(spark, data_dir, publishing.LISTINGS, publishing.POSTINGS))
     first_new_id = next_posting_id(workspace.store.read())

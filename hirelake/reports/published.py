@@ -23,7 +23,8 @@ Loader = Callable[[Dataset], DataFrame]
 def audit_datasets(load: Loader) -> DataFrame:
     """The audit of candidate keys for the list, the store and the parsed postings, to show where repeats arise."""
     datasets = (LISTINGS, POSTINGS, PARSED_POSTINGS)
-    return union_all(*[audit_keys(blanks_to_null(load(d))).select(F.lit(d.name).alias("dataset"), "*") for d in datasets])
+    audits = {dataset.name: audit_keys(blanks_to_null(load(dataset))) for dataset in datasets}
+    return union_all(*[audit.select(F.lit(name).alias("dataset"), "*") for name, audit in audits.items()])
 
 
 def numbered_list(load: Loader, first_new_id: int) -> DataFrame:
@@ -34,7 +35,7 @@ def numbered_list(load: Loader, first_new_id: int) -> DataFrame:
 
 
 def listing_states(load: Loader, first_new_id: int) -> DataFrame:
-    """Each listing as ``known`` before ``first_new_id``, ``collected`` since, with its parsed posting, or ``pending``."""
+    """Each listing as ``known`` before ``first_new_id``, ``collected`` since (with its posting) or ``pending``."""
     known = load(POSTINGS).filter(F.col("posting_id") < first_new_id).select(*KEY, F.lit("known").alias("state"))
     parsed = with_list_count(load(PARSED_POSTINGS), load(BULLET_LISTS)).select("posting_id", "raw_text", "list_count")
     added = _added(load, first_new_id).drop("link").join(parsed, "posting_id", "left")

@@ -35,6 +35,7 @@ def read_detail_captures(spark: SparkSession, folder: str) -> DataFrame:
     The table ``index.parquet`` in the folder has each capture's ``url``, ``captured_at`` and
     ``file_name``. A capture whose file is missing has a null ``html``.
     """
-    index = spark.read.schema(schema(url=TEXT, captured_at=TIME, file_name=TEXT)).parquet(child(folder, "index.parquet"))
+    columns = schema(url=TEXT, captured_at=TIME, file_name=TEXT)
+    index = spark.read.schema(columns).parquet(child(folder, "index.parquet"))
     pages = read_text_files(spark, folder, "*.html").select(base_name("file_path"), "content").toDF("file_name", "html")
     return balanced_join(index, pages, ["file_name"], "left")

@@ -103,8 +103,8 @@ def write_run_files(cards: DataFrame, folder: str, records_per_file: int = RECOR
     header = F.when(position % records_per_file == 0, F.lit(HEADER))
     line = F.when(F.isnotnull("pos"), F.to_csv(F.struct(position, *LISTING), _WRITING))
     part = F.format_string("%s/part-%06d-%06d.csv", "file_name", "delivery", F.floor(position / records_per_file))
-    lines = numbered.select(part.alias("file_name"), "place", F.concat_ws("\n", header, line, F.lit("")).alias("content"))
-    write_named_files(lines, folder, ["place"])
+    lines = numbered.select(part, "place", F.concat_ws("\n", header, line, F.lit("")))
+    write_named_files(lines.toDF("file_name", "place", "content"), folder, ["place"])
 
 
 def _fields(record: Column) -> Column:

@@ -28,7 +28,7 @@ def test_stages_started_one_by_one_publish_what_the_whole_run_gives(spark, awkwa
 def test_from_saved_pages_to_published_tables_and_reports_on_them(spark, tmp_path):
     results, details, state, public = (str(tmp_path / name) for name in ("results", "details", "state", "public"))
     saved = {
-        "results/run1_page0.html": site.results_page(site.card("a", "One"), site.card("a", "Two"), site.card("b", "Three")),
+        "results/run1_page0.html": site.results_page(*map(site.card, "aab", ["One", "Two", "Three"])),
         "details/x.html": site.detail_page("<ul>first</ul>"),
         "details/y.html": site.detail_page("second", wrapper="<article>{}</article>"),
     }
@@ -36,7 +36,8 @@ def test_from_saved_pages_to_published_tables_and_reports_on_them(spark, tmp_pat
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(html)
     index = [(url, datetime(2024, 1, 5), name) for url, name in zip("abc", ["x.html", "y.html", "missing.html"])]
-    table(spark, "url string, captured_at timestamp_ntz, file_name string", index).write.parquet(f"{details}/index.parquet")
+    index = table(spark, "url string, captured_at timestamp_ntz, file_name string", index)
+    index.write.parquet(f"{details}/index.parquet")
 
     def report(*arguments):
         main([*arguments, "--output", output := str(tmp_path / f"report{len(list(tmp_path.iterdir()))}")])

@@ -160,7 +160,8 @@ def test_an_early_dictionary_is_extended_by_the_terms_of_the_later_one(spark, am
 def test_new_skills_and_spellings_are_told_from_ordinary_phrases(spark, either_size):
     known = ["SQL", "Qel++", "data modelling", "Kapli.io", "key account management"]
     forms = ["Strong command of {}.", "You know {} well", "Paid courses in {}, and more"]
-    lines = [form.format(term) for form in forms for term in [*known, "Zo#", "data modeling", "supply chain risk analysis"]]
+    unknown = ["Zo#", "data modeling", "supply chain risk analysis"]
+    lines = [form.format(term) for form in forms for term in known + unknown]
     lines += ["You know the team well", "Lunch with the team", "Help the team", "Lead the team", "", None]
     lists = table(spark, "archived_lists", [(n, "link", 0, line) for n, line in enumerate(lines)])
     proposals = propose_terms(lists, table(spark, "skill_terms", [*zip(known, known), (None, "x")]))

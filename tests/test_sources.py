@@ -176,7 +176,8 @@ def test_a_stop_between_the_two_renames_leaves_the_dataset_loadable(spark, tmp_p
     destination, dataset, move = str(tmp_path), publishing.BULLET_LISTS, files.move
 
     def publish(number):
-        publishing.publish(conform(spark.range(number, number + 1).toDF("posting_id"), dataset.schema), destination, dataset)
+        rows = spark.range(number, number + 1).toDF("posting_id")
+        publishing.publish(conform(rows, dataset.schema), destination, dataset)
 
     def move_or_stop(spark, source, target):
         if "_incoming" in source:

@@ -92,7 +92,7 @@ def test_lost_tasks_change_nothing(spark, awkward_dir, tmp_path, undisturbed):
     workspace, destination = Workspace(spark, str(tmp_path), history=history, store=store), str(tmp_path / "public")
     ingest.ingest_pages(workspace, pages, destination)
     collect.collect_pages(workspace, captures, destination)
-    parse.parse_store(workspace, destination)
+    parse.parse_store(workspace, destination, workspace.collected_postings())
     for name, rows in everything_written(workspace, destination).items():
         assert_same_rows(rows, undisturbed[name])
 
@@ -181,14 +181,16 @@ def test_many_small_files_are_compacted_into_few_of_even_size(spark, workspace,
     with session_settings(spark, sizing):
         collect.compact_store(workspace)
         collect.collect_pages(workspace, table(spark, "detail_pages", []), str(tmp_path / "public"))
-    for rows in (workspace.compacted.read(), publishing.load_published(spark, str(tmp_path / "public"), publishing.POSTINGS)):
+    published = publishing.load_published(spark, str(tmp_path / "public"), publishing.POSTINGS)
+    for rows in (workspace.compacted.read(), published):
         sizes = [Path(path.removeprefix("file://")).stat().st_size for path in rows.inputFiles()]
         assert rows.count() == 6000 and 2 <= len(sizes) <= 6 and max(sizes) < 2.5 * min(sizes)
 
 
 def test_a_further_description_path_adds_postings_in_every_job_and_loses_none(spark, tmp_path):
     pages = [site.detail_page("old"), site.detail_page("new", wrapper="<article><div>{}</div></article>"), site.SIGN_IN]
-    store = table(spark, "raw_postings", [{"posting_id": n, "link": str(n), "posting_html": p} for n, p in enumerate(pages)])
+    rows = [{"posting_id": n, "link": str(n), "posting_html": html} for n, html in enumerate(pages)]
+    store = table(spark, "raw_postings", rows)
     root, destination = str(tmp_path / "state"), str(tmp_path / "public")
     Workspace.open(spark, root).store.append(store)
     parse.parse_store(Workspace.open(spark, root), destination)
@@ -202,7 +204,8 @@ def test_a_further_description_path_adds_postings_in_every_job_and_loses_none(sp
 
     for job in (recover, recover, lambda: parse.parse_store(workspace, destination)):
         job()
-        assert values(publishing.load_published(spark, destination, publishing.PARSED_POSTINGS), "raw_text") == ["new", "old"]
+        published = publishing.load_published(spark, destination, publishing.PARSED_POSTINGS)
+        assert values(published, "raw_text") == ["new", "old"]
         assert values(workspace.bullet_lists.read(), "posting_id") == [0, 1]
         assert values(workspace.rejected_postings.read(), "posting_id") == [2]
     upserts.upsert_postings_by_link(workspace, store)

@@ -113,7 +113,8 @@ def test_cards_and_captures_meet_in_either_order_through_stops_and_lost_progress
         arrive(workspace, 1, ["card first", "together", "never"], ["page first", "together"])
     moved = without_progress(workspace, tmp_path / "moved")
     arrive(moved, 2, ["page first"], ["card first", "together"])
-    assert values(moved.parsed.read(), "posting_id", "raw_text") == [(1, "together"), (2, "card first"), (3, "page first")]
+    parsed = values(moved.parsed.read(), "posting_id", "raw_text")
+    assert parsed == [(1, "together"), (2, "card first"), (3, "page first")]
     assert values(moved.bullet_lists.read(), "posting_id") == [1, 2, 3] and moved.listings.read().count() == 4
 
 
@@ -125,7 +126,8 @@ def rows_scanned(frame):
 
 
 def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path):
-    columns = ["sha1(string(id)) as link", "string(id) as job_title", "string(date_add('1990-01-01', int(id / 500))) as listing_date"]
+    columns = ["sha1(string(id)) as link", "string(id) as job_title"]
+    columns += ["string(date_add('1990-01-01', int(id / 500))) as listing_date"]
     batch, scanned = spark.range(70_000, 70_003).selectExpr(*columns), []
     for size in (200_000, 1_600_000):
         workspace = Workspace(spark, str(tmp_path / str(size)), history=spark.range(size).selectExpr(*columns))
@@ -202,7 +204,8 @@ def test_streamed_captures_store_every_pending_listing_that_has_one(spark, data_
 def test_all_stages_as_one_stream_publish_what_the_batch_run_does(spark, data_dir):
     model, rows = BruteForce(data_dir), rows_of(streams.stream_all_stages(spark, data_dir))
     stored = {key_of(row) for row in read_rows(data_dir, "raw_postings")}
-    pages = {(row["url"], sha256(row["html"])): row["html"] for row in read_rows(data_dir, "detail_pages") if row["html"]}
+    usable = [row for row in read_rows(data_dir, "detail_pages") if row["html"]]
+    pages = {(row["url"], sha256(row["html"])): row["html"] for row in usable}
     urls = {url for url, _ in pages}
 
     def state(row):
@@ -212,6 +215,6 @@ def test_all_stages_as_one_stream_publish_what_the_batch_run_does(spark, data_di
     assert_same_rows([pick(row, *LISTING, "state") for row in rows], expected)
     added = [row for row in rows if row["state"] == "collected"]
     assert len({row["posting_id"] for row in rows} - {None}) == len(added)
-    parsed = accepted([pick(row, "posting_id", *LISTING) | {"posting_html": pages[row["link"], row["html_sha256"]]} for row in added])
+    parsed = accepted([row | {"posting_html": pages[row["link"], row["html_sha256"]]} for row in added])
     found = {row["posting_id"]: (row["raw_text"], row["list_count"]) for row in rows if row["raw_text"] is not None}
     assert found == {row["posting_id"]: (row["raw_text"], row["list_count"]) for row in parsed}
