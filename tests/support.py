@@ -54,11 +54,10 @@ def read_rows(data_dir, name):
 
 
 def run_sql(data_dir, statement):
-    """The result of a DuckDB statement over the input tables, as an Arrow table."""
+    """The result of a DuckDB statement over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
