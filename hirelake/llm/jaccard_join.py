@@ -26,6 +26,7 @@ from hirelake.operators.skew import balanced_join, spread
 from hirelake.sources.scratch import keeps_only_result, materialize
 
 _ROUNDING = 1e-12
+_CENTRE_TEXTS = 7
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ def _classes(docs: DataFrame, keep: Sequence[str], rules: JoinRules, count_links
 def _verify(members: DataFrame, rules: JoinRules, count_links: bool) -> DataFrame:
     """``(set_no, linked_to, links)`` rows: edges that span the true links, and counts that add up to each set's."""
     load = F.greatest(F.lit(1 / rules.block_sets), F.octet_length("text") / rules.block_bytes)
-    members = _settle_around_pivots(members.withColumn("load", load), rules, count_links)
+    members = _settle_around_centres(members.withColumn("load", load), rules, count_links)
     cores = members.filter("settled").select("group", "set_no", "copies")
     hubs = cores.groupBy("group").agg(F.min("set_no").alias("linked_to"), F.sum("copies").alias("total"))
     settled = balanced_join(cores, hubs, ["group"]).selectExpr("set_no", "linked_to", "total - copies as links")
@@ -128,25 +129,42 @@ def _verify(members: DataFrame, rules: JoinRules, count_links: bool) -> DataFram
     return materialize(compared.union(settled))
 
 
-def _settle_around_pivots(members: DataFrame, rules: JoinRules, count_links: bool) -> DataFrame:
+def _settle_around_centres(members: DataFrame, rules: JoinRules, count_links: bool) -> DataFrame:
     """Mark as ``settled`` the members of large groups that need not be compared with each other.
 
-    Jaccard distance obeys the triangle inequality, so all sets within half the allowed distance of
-    one pivot are linked to each other. To be of one class, it is enough that each is linked to the pivot.
+    Jaccard distance obeys the triangle inequality, so all sets within half the allowed distance of a
+    centre are linked to each other. To be of one class, it is enough that each is linked to the member
+    nearest to the centre. Any centre gives the same result; a good one settles more members.
     """
-    pivot = F.min_by("set_no", F.xxhash64("set_no")).alias("set_no")
-    large = materialize(members.groupBy("group").agg(pivot, F.sum("load").alias("load")).filter("load > 1"))
+    large = materialize(members.groupBy("group").agg(F.sum("load").alias("load")).filter("load > 1").drop("load"))
     if large.isEmpty():
         return members.withColumn("settled", F.lit(False))
-    least = (1 + rules.threshold) / 2 if count_links else rules.threshold
 
-    @F.arrow_udf("boolean")
-    def is_close(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        pairs = zip(*(shingle_sets(side, rules.shingle_words) for side in (texts, pivots)))
+    @F.arrow_udf("double")
+    def distance(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs = zip(shingle_sets(texts, rules.shingle_words), (np.frombuffer(c.as_py(), np.uint64) for c in centres))
         common, both = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs]).T
-        return pa.array(common / (both - common) >= least)
-
-    pivots = materialize(members.join(large, "set_no", "left_semi").selectExpr("group", "text as pivot"))
-    around = balanced_join(members, pivots, ["group"]).withColumn("settled", is_close("text", "pivot")).drop("pivot")
-    others = balanced_join(members, large.select("group"), ["group"], "left_anti").withColumn("settled", F.lit(False))
-    return others.unionByName(materialize(around))
+        return pa.array(1 - common / (both - common))
+
+    around = balanced_join(members, _centres(members, large, rules.shingle_words), ["group"])
+    around = materialize(around.withColumn("distance", distance("text", "centre")).drop("centre"))
+    radius = F.lit((1 - rules.threshold) / 2)
+    if not count_links:
+        around = balanced_join(around, around.groupBy("group").agg(F.min("distance").alias("nearest")), ["group"])
+        radius = 1 - rules.threshold - F.col("nearest")
+    others = balanced_join(members, large, ["group"], "left_anti").withColumn("settled", F.lit(False))
+    return others.unionByName(around.withColumn("settled", F.col("distance") <= radius).select(others.columns))
+
+
+def _centres(members: DataFrame, groups: DataFrame, width: int) -> DataFrame:
+    """Each group's ``centre``: the shingles that most of a few of its members have, which undoes their edits."""
+
+    def majority(sample: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(sample["text"].combine_chunks(), width))
+        hashes, holders = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.table({"group": sample["group"][:1], "centre": [hashes[2 * holders > len(sets)].tobytes()]})
+
+    slots = members.groupBy("group", F.pmod(F.xxhash64("set_no"), F.lit(_CENTRE_TEXTS)))
+    drawn = materialize(slots.agg(F.min("set_no").alias("set_no")).join(groups, "group").select("set_no"))
+    samples = members.join(drawn, "set_no").select("group", "text").groupBy("group")
+    return materialize(samples.applyInArrow(majority, "group long, centre binary"))

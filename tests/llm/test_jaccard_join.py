@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.llm import chosen_path, queries
+from hirelake.llm import chosen_path, jaccard_join, queries
 from hirelake.llm.chosen_path import Paths
 from hirelake.llm.jaccard_join import JoinRules, drop_near_duplicates, similarity_classes
 from hirelake.llm.shingles import sample_tokens, shingle_sets, similarities
@@ -62,6 +62,22 @@ def test_one_document_of_each_class_stays(spark, crowded):
     assert values(kept, "doc_id", "text") == [(n, crowded[n]) for n, first, *_ in brute_force(crowded) if n == first]
 
 
+def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared = []
+
+    def counting_tiles(members, group):
+        tiles = in_tiles(members, group)
+        compared.append(tiles.count())
+        return tiles
+
+    for module in (chosen_path, jaccard_join):
+        monkeypatch.setattr(module, "in_tiles", counting_tiles)
+    original = prose(300, 1)
+    docs = documents(spark, [edited(original, 2, seed) for seed in range(3000)])
+    assert summary(similarity_classes(docs, JoinRules(task_sets=500))) == [(n, 0, 2999, 3000) for n in range(3000)]
+    assert compared[-1] == 0 and sum(compared) < 5 * 3000
+
+
 def test_odd_rows(spark):
     numbers = [str(n) for n in range(15)]
     texts = [None, None, "", " \n", "one", "One ", "one two", "a b c d e", "A\tb\nc  d e", prose(50_000, 9)]
