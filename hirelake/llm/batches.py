@@ -1,5 +1,7 @@
 """Array helpers for code that runs inside tasks. They keep its memory independent of the size of a batch."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -7,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def run_bounds(keys: np.ndarray) -> np.ndarray:
@@ -24,7 +26,16 @@ def by_size(sizes: np.ndarray, budget: int = _CHUNK_BYTES) -> Iterator[slice]:
 def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """``texts`` in order, a few megabytes at a time, with nulls made empty. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (texts[chunk].fill_null("").cast(pa.string()) for chunk in by_size(sizes))
+    for chunk in by_size(sizes):
+        yield texts[chunk].fill_null("").cast(pa.string())
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -39,6 +50,7 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
                 yield table.slice(0, last)
     if held is not None:
         yield held
+    release_memory()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
