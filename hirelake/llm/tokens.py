@@ -2,7 +2,7 @@
 
 A byte-level BPE never merges across the end of a word, and a corpus repeats its words. So texts are
 cut where the tokenizer is certain to cut them too, and the library sees each distinct piece once per
-task. The ids are exactly those of the whole text, in a fifth of the time.
+task. The ids are exactly those of the whole text, in a fraction of the time.
 """
 
 import codecs
