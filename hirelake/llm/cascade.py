@@ -4,6 +4,9 @@ The first level holds the listed keys. The second holds the other keys of the un
 lets through, the third the listed keys that the second lets through, and so on until a level makes
 no mistake. The first level that turns a key away tells which kind it is. Asking needs no join, and
 the size grows with the list but only with the logarithm of the universe.
+
+Levels are sent to every executor, so their size is limited. If the next one would not fit, its keys
+stay a table instead, and a join with that table corrects the answers of the levels before it.
 """
 
 import math
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 from hirelake import settings
 from hirelake.llm.batches import scramble
-from hirelake.sources.scratch import intermediate_tables, materialize
+from hirelake.operators.skew import balanced_join, never_broadcast
+from hirelake.sources.scratch import RollingTable, intermediate_tables, materialize
 
 _MOST_LEVELS = 200
 
@@ -39,9 +43,10 @@ class Level:
 
 @dataclass(frozen=True)
 class Cascade:
-    """The levels for one list and one universe."""
+    """The levels for one list and one universe, and a table of each ``key`` that they get wrong, if there is any."""
 
     levels: tuple[Level, ...]
+    mistakes: DataFrame | None = None
 
     def members(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is listed. One from outside the universe may get through by mistake."""
@@ -50,12 +55,28 @@ class Cascade:
 
     def flag(self, rows: DataFrame, keys: Column, name: str) -> DataFrame:
         """Add the array ``name``, which says for each of ``keys`` whether it is listed. Only hashes leave the JVM."""
+        if self.mistakes is None:
+            return self._ask_levels(rows, keys, name)
+        packed = rows.select(F.struct("*").alias("row"), keys.alias("keys"))
+        asked = materialize(packed.select("keys").distinct()).withColumn("key", F.explode("keys"))
+        mistaken = balanced_join(asked, never_broadcast(self.mistakes), ["key"], "left_semi")
+        per_row = mistaken.groupBy("keys").agg(F.collect_set("key").alias("mistaken"))
+        packed = balanced_join(packed, never_broadcast(per_row), ["keys"], "left")
+
+        def corrected(key: Column, answer: Column) -> Column:
+            return answer != F.array_contains("mistaken", key).eqNullSafe(True)
+
+        row = F.col("row").withField(name, F.zip_with("keys", "answers", corrected))
+        return self._ask_levels(packed, F.col("keys"), "answers").select(row.alias("row")).select("row.*")
+
+    def _ask_levels(self, rows: DataFrame, keys: Column, name: str) -> DataFrame:
+        levels = self.levels
 
         @F.arrow_udf("array<boolean>")
         def is_listed(lists: pa.Array) -> pa.Array:
             hashes = _as_pairs(lists.flatten())
             listed, passing = np.zeros(len(hashes), bool), np.arange(len(hashes))
-            for level in self.levels:
+            for level in levels:
                 passing = passing[level.admits(hashes[passing])]
                 listed[passing] ^= True
             offsets = lists.offsets.to_numpy()
@@ -66,27 +87,26 @@ class Cascade:
         return hashed.withColumn(name, is_listed(name))
 
 
-@intermediate_tables()
 def build_cascade(listed: DataFrame, universe: DataFrame, error_rate: float = 1 / 32) -> Cascade:
     """The cascade for two tables of one text column each. Null keys are ignored and repeats do no harm.
 
     ``error_rate`` is that of a single level. The first level is made stricter still, so that it lets
-    no more strangers through than there are listed keys; only those are ever shuffled. A list whose
-    levels would exceed ``spark.hirelake.broadcastBytes`` (about 20 million keys by default) is refused.
+    no more strangers through than there are listed keys; only those are ever shuffled. The levels
+    never exceed ``spark.hirelake.broadcastBytes``, which by default is enough for about 20 million keys.
+    A longer list gives the same answers, with the help of a join.
     """
-    encoded = materialize(listed.toDF("key").dropna().distinct())
-    others = universe.toDF("key").dropna()
-    levels, room = [], settings.broadcast_bytes(listed.sparkSession)
-    while count := encoded.count():
-        rate = error_rate if levels else min(error_rate, count / max(others.count(), 1))
-        size = math.ceil(-count * math.log(rate) / math.log(2) ** 2 / 64)
-        if (room := room - 8 * size) < 0:
-            raise ValueError(f"the list is too long for {settings.BROADCAST_BYTES}; raise that or split the list")
-        if len(levels) == _MOST_LEVELS:
-            raise ValueError("the cascade does not end; lower its error_rate")
-        levels.append(_build_level(encoded, len(levels), max(1, round(-math.log2(rate))), size))
-        mistaken = Cascade((levels[-1],)).members(others, "key")
-        encoded, others = materialize(mistaken if len(levels) > 1 else _without(mistaken, encoded)), encoded
+    levels, room, mistakes = [], settings.broadcast_bytes(listed.sparkSession), RollingTable()
+    with intermediate_tables():
+        encoded = materialize(listed.toDF("key").dropna().distinct())
+        others = universe.toDF("key").dropna()
+        while count := encoded.count():
+            rate = error_rate if levels else min(error_rate, count / max(others.count(), 1))
+            size = math.ceil(-count * math.log(rate) / math.log(2) ** 2 / 64)
+            if (room := room - 8 * size) < 0 or len(levels) == _MOST_LEVELS:
+                return Cascade(tuple(levels), mistakes.advance(encoded))
+            levels.append(_build_level(encoded, len(levels), max(1, round(-math.log2(rate))), size))
+            mistaken = Cascade((levels[-1],)).members(others, "key")
+            encoded, others = materialize(mistaken if len(levels) > 1 else _without(mistaken, encoded)), encoded
     return Cascade(tuple(levels))
 
 

@@ -33,7 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame) -
     ``host`` of ``blocked_domains``, and allowed otherwise.
 
     Rules and domains are the listed keys of one Bloom filter cascade. Its universe is every key that
-    any of the pages could match, so each answer is exact, and the pages are only scanned.
+    any of the pages could match, so each answer is exact. The pages are only scanned, unless the list
+    is too long for its cascade to be broadcast.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Entries without a
     host are ignored, and a null path is empty. Repeated rows are each returned, and columns with the

@@ -10,7 +10,7 @@ from hirelake.llm.cascade import build_cascade
 from hirelake.llm.url_filter import judge_urls
 from hirelake.settings import BROADCAST_BYTES
 from tests.llm.support import with_clashes
-from tests.support import assert_same_rows, plan_of, read_rows, session_settings, table, values
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, read_rows, rows_of, session_settings, table, values
 
 ODD_URLS = [
     None,
@@ -43,10 +43,25 @@ def test_cascade_is_exact_on_its_universe_although_its_levels_are_not(spark):
     assert values(cascade.members(universe, "key"), "key") == expected
 
 
-def test_a_list_beyond_the_broadcast_limit_is_refused(spark):
-    keys = spark.range(1000).selectExpr("cast(id as string)")
-    with session_settings(spark, {BROADCAST_BYTES: "100"}), pytest.raises(ValueError, match="too long"):
-        build_cascade(keys, keys)
+@pytest.mark.parametrize(("room", "levels"), [(100, 0), (600, 1), (900, 2)])
+def test_a_list_beyond_the_broadcast_limit_is_still_exact(spark, room, levels):
+    universe = spark.range(6000).selectExpr("cast(id as string) as key")
+    with session_settings(spark, {BROADCAST_BYTES: str(room)}):
+        cascade = build_cascade(universe.filter("key % 6 = 0"), universe, error_rate=1 / 8)
+    assert len(cascade.levels) == levels and sum(level.words.value.nbytes for level in cascade.levels) <= room
+    assert values(cascade.members(universe, "key"), "key") == sorted(map(str, range(0, 6000, 6)))
+
+
+def test_verdicts_do_not_depend_on_the_broadcast_limit(spark):
+    rules = table(spark, "verdict string, host string, path string", queries.URL_RULES)
+    domains = table(spark, "host string", [(host,) for host in queries.BLOCKED_DOMAINS])
+    pages = table(spark, "url string", [(url,) for url in ODD_URLS + ["http://hot.com/de/"] * 30])
+    pages = with_clashes(pages, "rule", "row", "keys", "mistaken", "answers")
+    with session_settings(spark, AS_IF_LARGE | {BROADCAST_BYTES: "0"}):
+        judged = judge_urls(pages, rules, domains)
+        assert "Join" in plan_of(judged) and "Broadcast" not in plan_of(judged)
+        found = rows_of(judged)
+    assert_same_rows(found, judge_urls(pages, rules, domains))
 
 
 @pytest.mark.parametrize("urls", ["sample", ODD_URLS, []], ids=["sample", "odd", "empty"])
