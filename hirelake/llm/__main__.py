@@ -10,6 +10,7 @@ JOBS = {
     "quality": queries.document_quality,
     "urls": queries.url_verdicts,
     "batches": queries.length_bucket_batches,
+    "padded-batches": queries.padded_batches,
     "neighbours": queries.nearest_vectors,
     "toxicity": queries.toxicity_scores,
     "duplicates": queries.duplicate_classes,
@@ -20,18 +21,35 @@ JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one job."""
-    parser = argparse.ArgumentParser(prog="python -m hirelake.llm", description=__doc__)
-    parser.add_argument("job", choices=[*JOBS, "records"])
-    parser.add_argument("--input", required=True, help="folder with the corpus tables")
-    parser.add_argument("--output", required=True, help="new folder for the result: record files, or else Parquet")
-    parser.add_argument("--master", help="the Spark master, when not started by spark-submit")
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     spark = build_session(args.master)
-    if args.job == "records":
+    if args.job == "totals":
+        totals = queries.update_token_totals(spark, args.state, args.batch, args.added, args.removed)
+        if args.output:
+            totals.write.parquet(args.output)
+    elif args.job == "records":
         queries.write_token_records(spark, args.input, args.output)
     else:
         JOBS[args.job](spark, args.input).write.parquet(args.output)
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="python -m hirelake.llm", description=__doc__)
+    jobs = parser.add_subparsers(dest="job", required=True)
+    for name, function in {**JOBS, "records": queries.write_token_records}.items():
+        job = jobs.add_parser(name, help=function.__doc__)
+        job.add_argument("--input", required=True, help="folder with the corpus tables")
+        job.add_argument("--output", required=True, help="new folder for the result")
+    totals = jobs.add_parser("totals", help="Keep token totals current as documents come, change and go.")
+    totals.add_argument("--state", required=True, help="folder in which the totals are kept")
+    totals.add_argument("--batch", required=True, help="a name for these changes; they count once, however often sent")
+    totals.add_argument("--added", help="folder whose documents are new, or new versions")
+    totals.add_argument("--removed", help="folder whose documents are deleted, or superseded versions")
+    totals.add_argument("--output", help="new folder for a copy of the totals after these changes")
+    for job in jobs.choices.values():
+        job.add_argument("--master", help="the Spark master, when not started by spark-submit")
+    return parser
+
+
 if __name__ == "__main__":
     main()

@@ -6,18 +6,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import chat, records
+from hirelake.llm import chat, records, token_rollup
 from hirelake.llm.corpus import read_table, words
 from hirelake.llm.jaccard_join import similarity_classes
 from hirelake.llm.mixing import Mix, MixRules, mix_sources
-from hirelake.llm.packing import plan_batches
+from hirelake.llm.packing import fill_batches, plan_batches
 from hirelake.llm.quality import assess_quality
 from hirelake.llm.tokens import Tokenizer
 from hirelake.llm.top_k import top_inner_products
 from hirelake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from hirelake.llm.url_filter import judge_urls
+from hirelake.operators.keyed import union_all
 from hirelake.operators.skew import spread
-from hirelake.sources.scratch import scratch_folder
+from hirelake.sources.scratch import materialize, scratch_folder
 
 # The crawl policy: rules as (verdict, host, path), and the domains to block where no rule decides.
 URL_RULES = (
@@ -50,7 +51,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the crawl policy."""
     rules = spark.createDataFrame(pa.table(dict(zip(("verdict", "host", "path"), zip(*URL_RULES)))))
     domains = spark.createDataFrame(pa.table({"host": BLOCKED_DOMAINS}))
-    judged = judge_urls(read_table(spark, data_dir, "pages"), rules, domains)
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules, domains)
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed_domain")
 
 
@@ -83,6 +84,33 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches_of(read_table(spark, data_dir, "documents"))
 
 
+def padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents and batch them by length, as matrices that are padded with the end-of-document id."""
+    texts = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    ids = F.array_append(Tokenizer.load().ids("text"), END_OF_DOCUMENT)
+    tokenized = materialize(texts.select("doc_id", ids.alias("token_ids")))
+    plan = plan_batches(tokenized.withColumn("n_tokens", F.size("token_ids")))
+    return fill_batches(plan, tokenized, END_OF_DOCUMENT)
+
+
+def update_token_totals(
+    spark: SparkSession, path: str, batch_id: str, added_dir: str | None, removed_dir: str | None = None
+) -> DataFrame:
+    """Add the documents of one folder to the totals at ``path``, take away those of another, and return the totals.
+
+    A revised document stands in both folders, and either may be left out. Repeating a batch changes nothing.
+    """
+    tokenizer, rollup = Tokenizer.load(), token_rollup.TokenRollup(spark, path)
+    changes = [
+        signed(token_rollup.count_tokens(read_table(spark, folder, "documents"), tokenizer))
+        for signed, folder in ((token_rollup.inserted, added_dir), (token_rollup.deleted, removed_dir))
+        if folder is not None
+    ]
+    if changes:
+        rollup.commit(batch_id, union_all(*changes))
+    return rollup.totals()
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the 20 other vectors with the highest inner product, in steps of 1/64."""
     quantized = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(64 * x)))

@@ -1,6 +1,7 @@
 from hirelake.llm import records
 from hirelake.llm.__main__ import main
-from tests.support import read_rows
+from tests.llm.support import documents, prose
+from tests.support import read_rows, values
 
 
 def test_jobs_write_their_results(spark, sample_dir, tokenizer_dir, tmp_path):
@@ -9,3 +10,28 @@ def test_jobs_write_their_results(spark, sample_dir, tokenizer_dir, tmp_path):
     conversations = {row["conv_id"] for row in read_rows(sample_dir, "conversations")}
     assert spark.read.parquet(str(tmp_path / "chat")).filter("segment = 0").count() == len(conversations)
     assert records.read_index(spark, str(tmp_path / "records")).count() == len(read_rows(sample_dir, "documents"))
+
+
+def corpus(spark, folder, rows):
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
+def test_padded_batches_hold_every_document(spark, plain_ids, tmp_path):
+    texts = [None, "", *(prose(count) for count in range(1, 40))]
+    main(["padded-batches", "--input", corpus(spark, tmp_path, texts), "--output", str(tmp_path / "out")])
+    batches = spark.read.parquet(str(tmp_path / "out")).collect()
+    found = [(doc_id, ids[:n]) for row in batches for doc_id, n, ids in zip(row.doc_ids, row.lengths, row.input_ids)]
+    assert sorted(found) == [(doc_id, [*plain_ids(text), 0]) for doc_id, text in enumerate(texts)]
+
+
+def test_totals_follow_a_revision_that_is_sent_twice(spark, plain_ids, tmp_path):
+    kept, old, new = (prose(count) for count in (5, 20, 50))
+    totals = ["totals", "--state", str(tmp_path / "state")]
+    main([*totals, "--batch", "first", "--added", corpus(spark, tmp_path / "first", [kept, old, None])])
+    revision = ["--batch", "second", "--added", corpus(spark, tmp_path / "new", [new])]
+    revision += ["--removed", corpus(spark, tmp_path / "old", [old])]
+    main([*totals, *revision])
+    main([*totals, *revision, "--output", str(tmp_path / "out")])
+    found = values(spark.read.parquet(str(tmp_path / "out")), "n_documents", "n_tokens")
+    assert found == [(3, len(plain_ids(kept)) + len(plain_ids(new)))]
