@@ -38,15 +38,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    hot: dict[int, float] | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``lookup`` with few rows per key.
 
     Rows of hot keys are salted over many tasks and meet a copy of their lookup rows there. ``how`` is
-    inner, left, left_semi or left_anti. ``rows`` is read twice, so it should be a scan or materialized.
+    inner, left, left_semi or left_anti. Unless its :func:`hot_keys` are given as ``hot``, ``rows`` is
+    read twice, so it should be a scan or materialized.
     """
     join = join_on if nulls_match else DataFrame.join
-    if not (hot := hot_keys(rows, keys)):
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
         return join(rows, lookup, list(keys), how)
     salts = _salt_count(keys, hot, _SALTS_PER_TASK * settings.shuffle_partitions(rows.sparkSession))
     # Unlike a random salt, this is the same when a task is run again. The partition id parts copies.

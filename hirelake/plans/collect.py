@@ -9,7 +9,8 @@ from hirelake.operators.extraction import extract
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import listing_keys, next_posting_id, numbered_from, pending
 from hirelake.operators.postings import content_tag, content_text
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, hot_keys
+from hirelake.plans.concurrency import run_together
 from hirelake.plans.publish import publish_workspace
 from hirelake.plans.workspace import MERGED_ORDER, Workspace
 from hirelake.schemas import KEY, RAW_POSTINGS
@@ -38,17 +39,22 @@ def store_pending(store: StateTable, listings: DataFrame, captures: DataFrame, *
     part of the work, to cut a long backlog into separate commits. The work and the next id are read
     from the store, so any later session goes on without repeats or gaps.
     """
-    waiting = materialize(pending(listings, store.read(), MERGED_ORDER))
-    store_waiting(store, waiting, captures, next_posting_id(store.read()), share)
+    stored = store.read()
+    waiting, first_id = run_together(
+        store.spark, lambda: materialize(pending(listings, stored, MERGED_ORDER)), lambda: next_posting_id(stored)
+    )
+    store_waiting(store, waiting, captures, first_id, share)
 
 
 def store_waiting(
     store: StateTable, waiting: DataFrame, captures: DataFrame, first_id: int, share: float = 1.0
 ) -> None:
     """Append listings that are known to be pending. Captures are read once, and only wanted pages go any further."""
-    pages = materialize(latest_pages(waiting, captures))
+    pages, hot = run_together(
+        store.spark, lambda: materialize(latest_pages(waiting, captures)), lambda: hot_keys(waiting, ["link"])
+    )
     # Numbering comes before the pages are attached, which keeps them out of the sort.
-    captured = balanced_join(waiting, pages.select("link"), ["link"], "left_semi")
+    captured = balanced_join(waiting, pages.select("link"), ["link"], "left_semi", hot=hot)
     numbered = numbered_from(captured, first_id, MERGED_ORDER)
     if share < 1:
         numbered = numbered.filter(F.col("posting_id") < first_id + int(share * numbered.count()))

@@ -8,9 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run all ``actions`` in the caller's job group, wait for each of them and raise the first error."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run all ``actions`` to their end in the caller's job group. Return their results or raise the first error."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in running:
-        outcome.result()
+    return [outcome.result() for outcome in running]
