@@ -1,4 +1,4 @@
-"""Running independent writes side by side, so that one uses the cores that another's last tasks leave idle."""
+"""Running independent jobs side by side, so that one uses the cores that another's last tasks leave idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

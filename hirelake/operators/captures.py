@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.concurrency import run_together
 from hirelake.operators.bloom import narrow_to
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, hot_keys
 
 
 def usable(captures: DataFrame) -> DataFrame:
@@ -33,4 +34,7 @@ def attach_latest_page(listings: DataFrame, captures: DataFrame) -> DataFrame:
 
     Listings without one are left out. The join reuses the shuffle that picks the latest captures.
     """
-    return balanced_join(listings, latest_pages(listings, captures), ["link"])
+    pages, hot = run_together(
+        listings.sparkSession, lambda: latest_pages(listings, captures), lambda: hot_keys(listings, ["link"])
+    )
+    return balanced_join(listings, pages, ["link"], hot=hot)

@@ -7,17 +7,25 @@ _RANGES = 64
 
 
 def prune_to(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """At least the rows of ``table`` whose ``column`` has a value, or the null, that it has in ``batch``.
+    """At least the rows of ``table`` whose ``column`` has a value, or the null, that it has in ``batch``."""
+    return table.filter(covering(batch, column))
+
+
+def covering(batch: DataFrame, column: str) -> Column:
+    """A condition that holds for every value of ``column`` in ``batch``, null included.
 
     The batch's distinct values are covered by a fixed number of ranges, which are single values if
     there are few. Parquet then skips the files, row groups and pages that lie outside them all.
     """
     ranges = batch.select(column).distinct().repartitionByRange(_RANGES, column)
     bounds = ranges.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column), F.bool_or(F.isnull(column)))
-    tests = []
+    value, tests = F.col(column), []
     for _, low, high, has_null in bounds.collect():
-        tests += [F.col(column).between(low, high)] * (low is not None) + [F.isnull(column)] * has_null
-    return table.filter(_any(tests))
+        if low is not None:
+            tests.append(value == low if low == high else value.between(low, high))
+        if has_null:
+            tests.append(value.isNull())
+    return _any(tests)
 
 
 def _any(tests: list[Column]) -> Column:

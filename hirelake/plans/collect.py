@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.concurrency import run_together
 from hirelake.operators.bloom import build_filter
 from hirelake.operators.captures import latest_pages, latest_per_url, usable
 from hirelake.operators.extraction import extract
@@ -10,7 +11,6 @@ from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import listing_keys, next_posting_id, numbered_from, pending
 from hirelake.operators.postings import content_tag, content_text
 from hirelake.operators.skew import balanced_join, hot_keys
-from hirelake.plans.concurrency import run_together
 from hirelake.plans.publish import publish_workspace
 from hirelake.plans.workspace import MERGED_ORDER, Workspace
 from hirelake.schemas import KEY, RAW_POSTINGS

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.concurrency import run_together
 from hirelake.operators.cards import JOB_CARDS, CardLayout, listing_cards
 from hirelake.operators.keyed import first_per_key, per_key, union_all
 from hirelake.operators.listings import check_listings
-from hirelake.plans.concurrency import run_together
 from hirelake.plans.publish import publish_workspace
 from hirelake.plans.quarantine import set_aside, split_rejected
 from hirelake.plans.run_files import save_runs

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from hirelake.concurrency import run_together
 from hirelake.operators.bloom import narrow_to
 from hirelake.operators.keyed import union_all
 from hirelake.operators.postings import Paths, parse_stored_pages, split_parent_child
-from hirelake.plans.concurrency import run_together
 from hirelake.plans.publish import publish_workspace
 from hirelake.plans.quarantine import split_rejected
 from hirelake.plans.workspace import Workspace

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from hirelake.concurrency import run_together
 from hirelake.operators.keyed import first_per_key
-from hirelake.plans.concurrency import run_together
 from hirelake.plans.workspace import MERGED_ORDER, Workspace
 from hirelake.schemas import KEY, LISTING
 from hirelake.sources import publishing

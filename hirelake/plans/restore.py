@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from hirelake.concurrency import run_together
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import with_posting_ids
-from hirelake.plans.concurrency import run_together
 from hirelake.plans.workspace import Workspace, as_merged
 from hirelake.sources import publishing
 from hirelake.sources.listing_csv import with_record_order

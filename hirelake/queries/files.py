@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.concurrency import run_together
 from hirelake.operators.listings import first_sightings, next_posting_id
 from hirelake.plans import run_files
-from hirelake.plans.concurrency import run_together
 from hirelake.plans.restore import restore_workspace
 from hirelake.plans.stages import run_stages
 from hirelake.plans.workspace import Workspace

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.concurrency import run_together
 from hirelake.operators.keyed import join_on
-from hirelake.operators.ranges import prune_to
+from hirelake.operators.ranges import covering, prune_to
 from hirelake.sources import files
 from hirelake.sources.inputs import conform, empty_table
 
@@ -67,6 +68,10 @@ class StateTable:
                 live.insert(0, commit)
         return live
 
+    def is_new(self) -> bool:
+        """Whether the table has neither a seed nor a finished write."""
+        return self.seed is None and not self.live_commits()
+
     def next_commit_no(self) -> int:
         """The number of the next write. Numbers of unfinished writes are not used again."""
         return max((commit.number for commit in self._started()), default=0) + 1
@@ -98,7 +103,7 @@ class StateTable:
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``keys`` the table lacks. Only its parts that can hold their first key are read."""
-        if self.seed is None and not self.live_commits():
+        if self.is_new():
             return rows
         return join_on(rows, prune_to(self.read(), rows, keys[0]).select(*keys), keys, "left_anti")
 
@@ -149,12 +154,16 @@ class SortedCopy:
 
     def near(self, batch: DataFrame) -> DataFrame:
         """At least the source's rows that have a value of ``batch`` in the sorted column, perhaps more than once."""
-        column = self.copy.sorted_by
+        if self.source.is_new():
+            return empty_table(self.source.spark, self.copy.schema)
+        column, bookmark = self.copy.sorted_by, files.child(self.copy.path, "bookmark")
 
         def take(rows: DataFrame, is_whole: bool) -> None:
             # The other columns part the rows of a very common value.
             rows = conform(rows, self.copy.schema).repartitionByRange(column, F.xxhash64(*self.copy.schema.names))
             (self.copy.replace if is_whole else self.copy.append)(rows)
 
-        self.source.follow(files.child(self.copy.path, "bookmark"), take)
-        return prune_to(self.copy.read(), batch, column)
+        wanted, _ = run_together(
+            self.source.spark, lambda: covering(batch, column), lambda: self.source.follow(bookmark, take)
+        )
+        return self.copy.read().filter(wanted)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake.concurrency import run_together
 from hirelake.operators.captures import usable
 from hirelake.operators.cards import listing_cards
 from hirelake.operators.keyed import first_per_key, first_per_new_key, union_all
 from hirelake.operators.listings import next_posting_id, pending
 from hirelake.operators.ranges import prune_to
 from hirelake.plans.collect import store_waiting
-from hirelake.plans.concurrency import run_together
 from hirelake.plans.parse import parse_new
 from hirelake.plans.quarantine import set_aside
 from hirelake.plans.workspace import MERGED_ORDER, Workspace, as_merged

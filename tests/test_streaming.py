@@ -139,6 +139,13 @@ def test_what_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path):
     assert 0 < max(scanned) <= 3 * 20_000
 
 
+def test_a_lookup_in_a_new_table_writes_nothing_and_misses_no_later_row(spark, workspace):
+    batch = table(spark, "job_title string, listing_date string", [("a", "2024-01-01"), ("b", None)])
+    assert workspace.listed_keys.near(batch).collect() == [] and workspace.listed_keys.copy.is_new()
+    workspace.listings.append(batch)
+    assert values(workspace.listed_keys.near(batch), "job_title") == ["a", "b"]
+
+
 def test_an_older_capture_never_replaces_a_newer_one(workspace):
     for rows in ([("u", minute(5), "b")], [("u", minute(1), "z"), ("u", minute(9), None)], [("u", minute(5), "a")]):
         deliver(workspace, monitors.track_latest_captures, "detail_pages", rows)
