@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from hirelake import settings
 from hirelake.functions.text import as_column
 from hirelake.operators.skew import repeat_rows
 from hirelake.schemas import INT, LONG, TEXT, WEB_PAGES, schema
@@ -58,6 +59,16 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return conform(docs, DOCUMENTS).withColumn("row_key", digest(F.concat(described, or_empty("text"))))
 
 
+def count_out(rows: DataFrame, times: str, name: str, chunk: int = 10_000) -> DataFrame:
+    """Each row ``times`` times, numbered from 0 in the column ``name``. Many tasks share a much repeated row."""
+    starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))
+    chunks = rows.filter(F.col(times) > 0).withColumn("_first", F.explode(starts))
+    numbers = F.sequence("_first", F.least(F.col("_first") + chunk, times) - 1)
+    # Left to itself, Spark would put the few bytes of all chunks into one task, however many rows they become.
+    dealt = chunks.repartition(settings.shuffle_partitions(rows.sparkSession), *chunks.columns)
+    return dealt.withColumn(name, F.explode(numbers)).drop("_first")
+
+
 def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each distinct row of ``docs`` as often as the ``(row_key, times)`` rows of ``wanted`` ask for it together."""
     wanted = materialize(wanted.groupBy("row_key").agg(F.sum("times").alias("times")).filter("times > 0"))

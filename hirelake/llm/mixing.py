@@ -4,35 +4,33 @@ Each source's documents are laid end to end in seeded order, once per epoch, and
 equal size. Block after block goes to the source with the highest quotient target / (2 * blocks won + 1).
 That method never takes a block back as more are given out, so cutting the sequence into shards
 gives each shard whole quotas, and the mix is in proportion after every shard. The quotas are then
-filled with the sources' next blocks.
+filled with the sources' next blocks. Sources, blocks and quotas are all tables, and only totals are
+collected, so a source may be as fine as a web site.
 """
 
-import heapq
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake import settings
+from hirelake.llm.corpus import count_out
 from hirelake.operators import ordered
 from hirelake.operators.keyed import join_on
-from hirelake.operators.skew import never_broadcast
+from hirelake.operators.skew import balanced_join, never_broadcast
 from hirelake.sources.scratch import materialize
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+Weights = Mapping[str | None, float] | Column
 
-# One row per source is collected and broadcast, so their number is checked.
-_MOST_SOURCES = 500_000
 _LARGEST_BLOCK = 2048
 _BLOCKS_PER_SOURCE = 1000
-_SOURCES = "source string, source_no int, source_size long, target double, source_start long, source_taken long"
+# What a source's row takes in a broadcast table, besides its name.
+_SOURCE_BYTES = 128
+# Unlike doubles, decimals add up to the same sum in every order.
+_WEIGHT = "decimal(33, 15)"
 
 
 @dataclass(frozen=True)
@@ -49,6 +47,11 @@ class MixRules:
     shard_blocks: int = 1024
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        counts = (self.max_epochs, self.block_size, self.shard_blocks)
+        if self.budget < 0 or any(count is not None and count < 1 for count in counts):
+            raise ValueError("the budget cannot be negative, and epochs, blocks and shards cannot be empty")
+
 
 class Mix(NamedTuple):
     """A mix as three tables."""
@@ -66,46 +69,44 @@ def mix_sources(
 ) -> Mix:
     """Mix ``docs``, which has ``source`` and ``size`` (in tokens). The columns ``keep`` identify and order rows.
 
-    ``weights`` maps sources to weights, or makes such a map from the sources in order, null last. A
-    source without a weight is left out. What a source cannot supply is shared among the others by
-    weight. Each source's tokens are within half a block of its target, and at most one of its
-    documents is taken in part.
+    ``weights`` maps sources to weights, or is an expression over ``source``, ``source_size`` and
+    ``source_no``, which counts the sources in order from 0, null last. Weights count to 15 decimal
+    places. A source without a weight is left out. What a source cannot supply is shared among the
+    others by weight. Each source's tokens are within half a block of its target, and at most one of
+    its documents is taken in part.
 
     Null is a source like any other. A null size is 0, and nothing is taken from such a row. Repeated
     rows count as separate documents. The result depends on the rows and the seed, not on their order
     or partitioning. A kept column gives way to a new one of its name.
     """
-    spark = docs.sparkSession
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     rows = docs.select(F.struct(*keep).alias("row"), "source", size, F.monotonically_increasing_id().alias("row_no"))
     rows = materialize(rows)
-    sizes = dict(rows.groupBy("source").sum("size").take(_MOST_SOURCES + 1))
-    if len(sizes) > _MOST_SOURCES:
-        raise ValueError(f"there are over {_MOST_SOURCES} sources; group them into those that are to be weighted")
-    sizes = {source: sizes[source] for source in sorted(sizes, key=lambda source: (source is None, source))}
-
-    limits = {source: rules.max_epochs * total for source, total in sizes.items()}
-    weights = weights(list(sizes)) if callable(weights) else weights
-    targets = capped_shares(Fraction(rules.budget) * sum(sizes.values()), weights, limits)
-    fine_enough = sum(targets.values()) // (_BLOCKS_PER_SOURCE * max(len(sizes), 1))
+    sources = _weighted_sources(rows, weights).withColumn("supply", rules.max_epochs * F.col("source_size"))
+    totals = sources.selectExpr(
+        "count(*)", "sum(octet_length(source))", "sum(source_size)", "sum(if(weight > 0, supply, 0))", "min(weight)"
+    )
+    source_count, name_bytes, corpus_size, supply, least_weight = (total or 0 for total in totals.first())
+    if least_weight < 0:
+        raise ValueError("weights cannot be negative")
+
+    wanted = rules.budget * corpus_size
+    fine_enough = int(min(wanted, supply) // (_BLOCKS_PER_SOURCE * max(source_count, 1)))
     block_size = rules.block_size or min(_LARGEST_BLOCK, max(1, fine_enough))
     # A source that is wanted whole also gets its last, short block.
-    worth = {source: target / block_size for source, target in targets.items()}
-    votes = np.array([math.ceil(worth[s]) if targets[s] == limits[s] else worth[s] for s in sizes], float)
-    blocks = np.floor(votes + 0.5).astype(int).tolist()
-
-    columns = {
-        "source": list(sizes),
-        "source_no": range(len(sizes)),
-        "source_size": sizes.values(),
-        "target": map(float, targets.values()),
-        "source_start": list(accumulate(sizes.values(), initial=0))[:-1],
-        "source_taken": (min(count * block_size, limit) for count, limit in zip(blocks, limits.values())),
-    }
-    sources = F.broadcast(spark.createDataFrame(pa.table({n: list(v) for n, v in columns.items()}), _SOURCES))
-    quotas = _quotas(spark, votes, sum(blocks), rules.shard_blocks)
-    rows = join_on(rows, sources, ["source"])
-    spans = _fill_quotas(rows, quotas, block_size, rules)
+    worth = F.col("target") / block_size
+    votes = F.when(F.col("target") == F.col("supply"), F.ceil(worth)).otherwise(worth)
+    sources = capped_shares(sources, wanted).withColumn("votes", votes)
+    won = sainte_lague(sources.select("source", "source_no", "votes"))
+    won = won.withColumn("shard", F.expr(f"seat div {rules.shard_blocks}"))
+
+    source_taken = F.least(_seats("votes") * block_size, "supply").alias("source_taken")
+    sources = sources.select("source", "source_no", "source_size", "source_start", "target", source_taken)
+    if name_bytes + source_count * _SOURCE_BYTES <= settings.broadcast_bytes(docs.sparkSession):
+        rows = join_on(rows, F.broadcast(sources), ["source"])
+    else:
+        rows = materialize(balanced_join(rows, never_broadcast(sources), ["source"], nulls_match=True))
+    spans = _fill_blocks(rows, won.select("shard", "source_no", "block"), block_size, rules)
 
     def with_kept(table: DataFrame, before: list[str], after: list[str]) -> DataFrame:
         kept = [F.col("row")[name].alias(name) for name in keep if name.lower() not in before + after]
@@ -115,50 +116,57 @@ def mix_sources(
     return Mix(
         with_kept(taken, [], ["size", "source_size", "target", "taken", "source"]),
         with_kept(spans, ["shard", "source", "block"], ["epoch", "start", "length"]),
-        quotas.join(sources, "source_no").select("shard", "source", "first_block", "blocks"),
+        won.groupBy("shard", "source").agg(F.min("block").alias("first_block"), F.count("*").alias("blocks")),
     )
 
 
-def capped_shares(total: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, int]) -> dict:
-    """Share ``total`` by weight, exactly. What exceeds a source's limit goes to the others that have room."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights cannot be negative")
-    weighted = {source: Fraction(weights[source]) for source in limits if weights.get(source)}
-    shares, open_weight = dict.fromkeys(limits, Fraction(0)), sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: limits[source] / weighted[source]):
-        shares[source] = min(total * weighted[source] / open_weight, Fraction(limits[source]))
-        total, open_weight = total - shares[source], open_weight - weighted[source]
-    return shares
-
-
-def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
-    """How many of the ``seats`` highest quotients votes / 1, votes / 3, ... each party has. Earlier ones win ties."""
-    # Rounding the shares of a slightly smaller house gives out the highest quotients in one step.
-    won = np.floor(votes * (max(seats - len(votes), 0) / votes.sum()) + 0.5).astype(np.int64)
-    waiting = [(-quotient, party) for party, quotient in enumerate((votes / (2 * won + 1)).tolist())]
-    heapq.heapify(waiting)
-    for _ in range(seats - won.sum()):
-        party = waiting[0][1]
-        won[party] += 1
-        heapq.heapreplace(waiting, (-votes[party] / (2 * won[party] + 1), party))
-    return won
-
-
-def _quotas(spark: SparkSession, votes: np.ndarray, blocks: int, shard_blocks: int) -> DataFrame:
-    """A shard's quotas are the difference of two apportionments, so tasks work them out independently."""
-
-    def apportion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch[0].to_pylist()):
-            before, after = (sainte_lague(votes, min(end * shard_blocks, blocks)) for end in (shard, shard + 1))
-            winners = np.flatnonzero(after > before)
-            columns = [np.full(len(winners), shard), winners, before[winners], (after - before)[winners]]
-            yield pa.record_batch(columns, ["shard", "source_no", "first_block", "blocks"])
-
-    shards = spark.range(-(-blocks // shard_blocks))
-    return shards.mapInArrow(apportion, "shard long, source_no long, first_block long, blocks long")
-
-
-def _fill_quotas(rows: DataFrame, quotas: DataFrame, block_size: int, rules: MixRules) -> DataFrame:
+def capped_shares(sources: DataFrame, total: float) -> DataFrame:
+    """Add each source's ``target``: its share of ``total`` by ``weight``, but no more than its ``supply``.
+
+    The excess of full sources goes to the others until no further one fills up. Each pass is one sum.
+    """
+    weight, supply = F.col("weight"), F.col("supply")
+    share, is_full, full_before = F.lit(0.0), F.lit(False), -1
+    while True:
+        sums = sources.agg(F.count_if(is_full), F.sum(F.when(is_full, supply)), F.sum(F.when(~is_full, weight)))
+        full, given, open_weight = (value or 0 for value in sums.first())
+        if full <= full_before or not open_weight:
+            return sources.withColumn("target", F.least(share, supply.cast("double")))
+        share = float(max(total - given, 0)) * weight.cast("double") / float(open_weight)
+        is_full, full_before = share >= supply, full
+
+
+def sainte_lague(sources: DataFrame) -> DataFrame:
+    """Hand out blocks by the highest quotients ``votes`` / 1, ``votes`` / 3, ...; the lower ``source_no`` wins ties.
+
+    One row is the ``block``-th that a source wins, as the ``seat``-th of all, both from 0. Any number
+    of first seats is thus apportioned by this method. Votes are counted in blocks, and seats end where
+    quotients fall below one half, since any further block would take its source away from its target.
+    """
+    claims = count_out(sources.withColumn("seats", _seats("votes")), "seats", "block")
+    claims = claims.withColumn("quotient", F.col("votes") / (2 * F.col("block") + 1)).drop("votes", "seats")
+    return ordered.number_rows(claims, [F.desc("quotient"), "source_no"], "seat", start=0)
+
+
+def _seats(votes: str) -> Column:
+    """How many of a source's quotients reach one half."""
+    return F.floor(F.col(votes) + 0.5)
+
+
+def _weighted_sources(rows: DataFrame, weights: Weights) -> DataFrame:
+    """One row per source, with its number, size and weight, and the size of all sources before it."""
+    sizes = rows.groupBy(F.isnull("source").alias("unnamed"), "source").agg(F.sum("size").alias("source_size"))
+    so_far = {"place": ordered.row_no(), "end": ordered.running_sum("source_size")}
+    sources = ordered.over_groups(sizes, [], ["unnamed", "source"], so_far)
+    sources = sources.selectExpr("source", "source_size", "place - 1 as source_no", "end - source_size as source_start")
+    if isinstance(weights, Mapping):
+        listed = pa.table({"source": pa.array(list(weights), pa.string()), "weight": [*map(float, weights.values())]})
+        listed = rows.sparkSession.createDataFrame(listed, "source string, weight double")
+        sources, weights = join_on(sources, listed, ["source"], "left"), F.col("weight")
+    return materialize(sources.withColumn("weight", F.coalesce(weights, F.lit(0)).cast(_WEIGHT)))
+
+
+def _fill_blocks(rows: DataFrame, won: DataFrame, block_size: int, rules: MixRules) -> DataFrame:
     """One row for each part of a document that lies in a block which some shard takes."""
     drawn = rows.filter("size > 0").withColumn("draw", F.xxhash64(F.lit(rules.seed), "row", "size"))
     # One running sum over all sources is cut into even slices, however large a single source is.
@@ -170,5 +178,4 @@ def _fill_quotas(rows: DataFrame, quotas: DataFrame, block_size: int, rules: Mix
     parts = laid.withColumn("block", F.expr(f"explode(sequence(first div {block_size}, (stop - 1) div {block_size}))"))
     begin, stop = F.greatest("first", F.col("block") * block_size), F.least("stop", (F.col("block") + 1) * block_size)
     parts = parts.withColumns({"start": begin - F.col("first"), "length": stop - begin})
-    won = quotas.selectExpr("shard", "source_no", "explode(sequence(first_block, first_block + blocks - 1)) block")
     return parts.join(never_broadcast(won), ["source_no", "block"])

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.corpus import count_out
 from hirelake.operators.ordered import number_rows
 from hirelake.operators.skew import balanced_join
 from hirelake.sources.scratch import materialize
@@ -56,7 +57,7 @@ def plan_batches(docs: DataFrame, batching: Batching = Batching()) -> DataFrame:
     bucket = F.size(F.filter(_longs(boundaries), lambda boundary: boundary < F.col("n_tokens")))
     names = ["doc_id", "token_start", "n_tokens"]
     draw = F.xxhash64(F.lit(batching.seed), "copy", *names)
-    drawn = _each_copy(filled).select(*names, bucket.alias("bucket"), draw.alias("draw"))
+    drawn = count_out(filled, "copies", "copy").select(*names, bucket.alias("bucket"), draw.alias("draw"))
     place = F.col("place") - of_bucket(accumulate(sizes, initial=0))
     placed = number_rows(drawn, ["bucket", "draw", *names], "place", start=0).select(
         *names,
@@ -116,10 +117,3 @@ def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
 
 def _longs(values) -> Column:
     return F.lit(list(values)).cast("array<long>")
-
-
-def _each_copy(rows: DataFrame, chunk: int = 10_000) -> DataFrame:
-    """Each row ``copies`` times, numbered by ``copy``. A much repeated row is expanded by many tasks."""
-    chunks = rows.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(chunk))))
-    numbers = F.sequence("first", F.least(F.col("first") + chunk, "copies") - 1)
-    return chunks.repartition(*chunks.columns).withColumn("copy", F.explode(numbers))

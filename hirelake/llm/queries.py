@@ -1,7 +1,5 @@
 """Each operator with its production settings, applied to a whole table of ``data_dir``."""
 
-from itertools import cycle
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,7 +179,8 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 def mix_of(docs: DataFrame, key: str) -> Mix:
     """The production mix of ``docs``, measured in words, with rows named by the column ``key``."""
     sized = spread(docs.select(key, "source", "text")).withColumn("size", F.size(words("text")))
-    return mix_sources(sized, lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))), MIX_RULES, [key])
+    in_turn = F.lit(list(SOURCE_WEIGHTS))[F.col("source_no") % len(SOURCE_WEIGHTS)]
+    return mix_sources(sized, in_turn, MIX_RULES, [key])
 
 
 def batches_of(docs: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 
-import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hirelake.llm import queries
+from hirelake.llm.corpus import count_out
 from hirelake.llm.mixing import MixRules, capped_shares, mix_sources, sainte_lague
 from tests.llm.support import with_clashes, words_of
 from tests.support import assert_same_rows, read_rows, table, values
@@ -26,20 +27,50 @@ def reshared(total, weights, limits):
     return full
 
 
-@given(st.lists(st.integers(0, 50), min_size=1, max_size=8).filter(any), st.integers(0, 120))
-def test_seats_go_to_the_highest_quotients(votes, seats):
-    quotients = sorted((-Fraction(v, 2 * n + 1), party) for party, v in enumerate(votes) for n in range(seats))
-    won = Counter(party for _, party in quotients[:seats])
-    assert sainte_lague(np.array(votes, float), seats).tolist() == [won[party] for party in range(len(votes))]
+def test_every_number_of_seats_goes_to_the_highest_quotients(spark):
+    rng = random.Random(0)
+    votes = [rng.randint(0, 200) / 4 for _ in range(300)] + [0.0, 0.25, 0.5, 25_000.0]
+    claims = [(-Fraction(v) / (2 * n + 1), party, n) for party, v in enumerate(votes) for n in range(int(v) + 3)]
+    expected = [(seat, party, n) for seat, (quotient, party, n) in enumerate(sorted(claims)) if -quotient >= 0.5]
+    won = sainte_lague(table(spark, "source_no long, votes double", list(enumerate(votes))))
+    assert values(won, "seat", "source_no", "block") == expected
 
 
+@settings(max_examples=15, deadline=None)
 @given(st.integers(0, 500), st.lists(st.tuples(st.integers(1, 5), st.integers(0, 100)), max_size=7))
-def test_excess_is_shared_until_no_source_is_above_its_limit(total, sources):
+@example(100, [(1, 0), (1, 24), (1, 25), (1, 26), (1, 90)])
+@example(60, [(1, 10), (2, 20), (3, 30)])
+@example(500, [(5, 1), (2, 0), (1, 7)])
+def test_excess_is_shared_until_no_source_is_above_its_limit(spark, total, sources):
     weights, limits = ({n: source[field] for n, source in enumerate(sources)} for field in (0, 1))
-    assert capped_shares(Fraction(total), weights, limits) == reshared(total, weights, limits)
+    rows = table(spark, "n long, weight long, supply long", [(n, *source) for n, source in enumerate(sources)])
+    expected = {n: float(target) for n, target in reshared(total, weights, limits).items()}
+    assert dict(capped_shares(rows, total).select("n", "target").collect()) == expected
 
 
-def test_blocks_quotas_and_spans_agree(spark):
+def test_the_blocks_of_a_hot_source_are_counted_out_by_many_tasks(spark):
+    blocks = count_out(spark.range(1).withColumn("seats", F.lit(1_000_000)), "seats", "block")
+    per_task = values(blocks.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1_000_000 and max(per_task) < 300_000
+
+
+def test_a_source_may_be_as_fine_as_a_site(spark):
+    docs = spark.range(780_000).selectExpr("id as doc_id", "if(id % 3 = 0, null, 'site' || id) as source", "4 as size")
+    mix = mix_sources(docs, F.col("source_size"), MixRules(budget=0.5, block_size=2))
+    taken = mix.documents.groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+    found = values(taken.groupBy("target", "taken").count(), "target", "taken", "count")
+    assert found == [(2, 2, 520_000), (520_000, 520_000, 1)]
+
+
+def test_senseless_settings_are_refused(spark):
+    for wrong in ({"budget": -1}, {"max_epochs": 0}, {"block_size": 0}, {"shard_blocks": 0}):
+        with pytest.raises(ValueError, match="cannot be"):
+            MixRules(**wrong)
+    with pytest.raises(ValueError, match="negative"):
+        mix_sources(table(spark, SIZED, [(1, "a", 5)]), {"a": -1})
+
+
+def test_blocks_quotas_and_spans_agree(spark, either_size):
     rng, weights = random.Random(0), {"hot": 1, "a": 3, "tiny": 2, None: 1, "absent": 9}
     rows = [(n, rng.choice(["hot", "hot", "hot", "a", None, "unweighted"]), rng.randint(1, 90)) for n in range(400)]
     rows += [(400, "tiny", 3), (401, "a", 5000), (402, "a", 0), (403, "a", None), (None, "a", 9)]
