@@ -13,21 +13,22 @@ other buckets go through deletions. The work per text thus depends on its length
 neighbours, not on the size of its block.
 """
 
-from collections.abc import Sequence
-from os.path import commonprefix
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import product
+from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.deletions import pairs_sharing_a_form
 from hirelake.operators.keyed import union_all
 from hirelake.operators.skew import balanced_join, never_broadcast
-from hirelake.schemas import INT
 from hirelake.sources.scratch import materialize
 
 MAX_EDITS = 2
-_LONG_TEXT_BYTES = 200
+# How many characters of each text a replacement, a deletion and an insertion take up.
+_EDITS = ((1, 1), (1, 0), (0, 1))
 # Checking one candidate pair costs about as much as making and shuffling this many deletion signatures.
 _COMPARISON_COST = 8
 _SEGMENTS = MAX_EDITS + 1
@@ -69,7 +70,7 @@ def close_pairs(rows: DataFrame, block_by: Sequence[str], text: str, anchor: Col
         F.greatest("row_a.text", "row_b.text").alias("text_b"),
         _edits(F.col("row_a.text"), F.col("row_b.text")).alias("edits"),
     )
-    return pairs.filter(F.col("edits").between(1, MAX_EDITS))
+    return pairs.filter(F.col("edits").isin(1, MAX_EDITS))
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -79,23 +80,32 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def _edits(a: Column, b: Column) -> Column:
-    """The edit distance if it is at most two. Spark's takes quadratic time even so, which rules out long texts."""
-
-    def distance(a: str, b: str, limit: int = MAX_EDITS) -> int:
-        same = len(commonprefix([a, b]))
-        if same in (len(a), len(b)):
-            return abs(len(a) - len(b))
-        rests = [(a[same + i :], b[same + j :]) for i, j in ((1, 1), (1, 0), (0, 1)) if limit]
-        return 1 + min((distance(*rest, limit - 1) for rest in rests), default=0)
-
-    @F.arrow_udf(INT)
-    def linear_distance(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([a and distance(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.int32())
-
-    is_long = F.octet_length(a) > _LONG_TEXT_BYTES
-    # Marked so that the optimizer does not compute it once for the filter and again for the result.
-    long_distance = linear_distance.asNondeterministic()(F.when(is_long, a), F.when(is_long, b))
-    return F.coalesce(long_distance, F.levenshtein(a, b, MAX_EDITS))
+    """The edit distance if it is at most two, and else null, in time n log n. Spark's own takes quadratic time.
+
+    Without their common beginning and end, two texts differ in their first and in their last
+    character. So one edit has to lie at each of those, and everything between has to be equal.
+    """
+
+    def common(end: Callable, most: Column, then: Callable[[Column], Column]) -> Column:
+        """``then`` of the length, at most ``most``, over which the texts agree at one ``end``; found bit by bit."""
+
+        def extend(found: Column, bit: Column) -> Column:
+            length = found + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when((length <= most) & (end(a, length) == end(b, length)), length).otherwise(found)
+
+        return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0)), F.lit(0), extend, then)
+
+    def between(head: Column, tail: Column) -> Column:
+        def inner(text: Column, first: int, last: int) -> Column:
+            return F.substring(text, head + (first + 1), F.length(text) - head - tail - (first + last))
+
+        ends = product(_EDITS, repeat=2)
+        two_suffice = reduce(or_, (inner(a, first[0], last[0]) == inner(b, first[1], last[1]) for first, last in ends))
+        differing = F.greatest(F.length(a), F.length(b)) - head - tail
+        return F.when(differing < MAX_EDITS, differing).when(two_suffice, MAX_EDITS)
+
+    shorter = F.least(F.length(a), F.length(b))
+    return common(F.left, shorter, lambda head: common(F.right, shorter - head, lambda tail: between(head, tail)))
 
 
 def _segment_signatures(texts: DataFrame) -> DataFrame:

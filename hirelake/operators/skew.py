@@ -98,7 +98,8 @@ def repeat_rows(rows: DataFrame, times: str, chunk_rows: int = 10_000) -> DataFr
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk_rows))
     chunks = rows.filter(F.col(times) > 0).withColumn("_start", F.explode(starts))
     size = F.least(F.col(times) - F.col("_start"), F.lit(chunk_rows))
-    spread = chunks.repartition(*columns, "_start")
+    # Left to itself, Spark would put the few bytes of all chunks into one task, however many rows they become.
+    spread = chunks.repartition(settings.shuffle_partitions(rows.sparkSession), *columns, "_start")
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).select(columns)
 
 

@@ -1,7 +1,7 @@
 """The general operators against brute force, on the ways for small tables and for large, skewed ones."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -195,12 +195,26 @@ def test_close_pairs_finds_exactly_the_pairs_within_two_edits(spark, either_size
     assert_same_rows(close_pairs(frame, ["block"], "text", F.col("even") if anchored else None), expected)
 
 
+def test_all_short_texts_get_their_true_distances_without_python(spark):
+    texts = ["".join(letters) for length in range(7) for letters in product("a🚀", repeat=length)]
+    expected = [(*sorted(pair), edits) for pair in combinations(texts, 2) if (edits := edit_distance(*pair)) <= 2]
+    pairs = close_pairs(table(spark, "text string", [(text,) for text in texts]), [], "text")
+    assert sorted(map(tuple, pairs.collect())) == sorted(expected)
+    assert "EvalPython" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_very_long_texts_are_compared_whole(spark):
     middle = " ".join(map(str, range(100_000)))
     texts = table(spark, "text string", [(f"{start}{middle}{end}",) for start, end in ("ax", "by", ("ccc", "x"))])
     assert values(close_pairs(texts, [], "text"), F.left("text_b", F.lit(1)), "edits") == [("b", 2)]
 
 
+def test_a_much_repeated_row_is_expanded_by_many_tasks(spark):
+    copies = repeat_rows(spark.range(1).withColumn("times", F.lit(1_000_000)), "times")
+    per_task = values(copies.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1_000_000 and max(per_task) < 300_000
+
+
 def test_bloom_filter_is_small_and_never_misses(spark, tmp_path):
     keys = spark.range(200_000).select(F.when(F.col("id") % 7 > 0, F.col("id") % 9).alias("a"), "id")
     build_filter(keys.filter("id < 100000"), ["a", "id"]).write.parquet(str(tmp_path / "filter"))
