@@ -59,30 +59,41 @@ def top_inner_products(
     queries = number_rows(_measured(queries, kind), ["vec_id"], "query_no", start=0)
     queries = queries.withColumn("query_block", F.expr(f"query_no div {blocking.block_queries}"))
 
-    def search(asking: DataFrame) -> DataFrame:
-        """Send a block of vectors to just those blocks of queries in which one asks for it."""
-        wanted = materialize(asking.select("query_block", "block").distinct())
+    def search(asking: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Bring together the ``wanted`` pairs of a block of queries and a block of vectors."""
         sides = [side.groupBy("query_block", "block") for side in (asking, vectors.join(wanted, "block"))]
         return sides[0].cogroup(sides[1]).applyInArrow(
             lambda left, right: _search_block(left, right, k, skip_own, blocking.bucket_vectors),
             f"query_no long, query_id long, vec_id long, score {kind}",
         )
 
-    unbounded = {"block": F.lit(0).cast("long"), "threshold": F.lit(float("-inf"))}
-    first = materialize(search(queries.withColumns(unbounded)))
+    unbounded = queries.withColumns({"block": F.lit(0).cast("long"), "threshold": F.lit(float("-inf"))})
+    first = materialize(search(unbounded, materialize(unbounded.select("query_block", "block").distinct())))
     kth_best = F.when(F.count("*") == k, F.min("score").cast("double")).alias("threshold")
     asking = queries.join(first.groupBy("query_no").agg(kth_best), "query_no", "left")
-    heads = vectors.filter(F.col("place") % blocking.block_vectors == 0)
-    longest = materialize(heads.selectExpr("block", "length as longest"))
-    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(max(longest.count() - 1, 1)))))
-    asking = never_broadcast(asking.fillna(float("-inf"), "threshold")).withColumn("block", F.col("block").cast("long"))
-    reachable = F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("threshold")
-    found = first.union(search(asking.join(longest, "block").filter(reachable)))
+    least_length = F.greatest(F.try_divide("threshold", F.col("length") * (1 + _SLACK)), F.lit(0.0))
+    asking = materialize(asking.withColumn("least_length", least_length).fillna(float("-inf"), "threshold"))
+    wanted = _blocks_in_reach(asking, vectors.filter(F.col("place") % blocking.block_vectors == 0))
+    # Naming the columns anew keeps them apart from those that the vectors get from the same table.
+    reaching = asking.join(wanted.toDF(*wanted.columns), "query_block").filter("longest >= least_length")
+    found = first.union(search(reaching.drop("longest", "least_length"), wanted.drop("longest")))
 
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
+def _blocks_in_reach(queries: DataFrame, heads: DataFrame) -> DataFrame:
+    """``(query_block, block, longest)`` for the later blocks whose first vector is long enough for one of the queries.
+
+    Only numbers of blocks are paired, so no query is copied for a block that it cannot use.
+    """
+    longest = materialize(heads.filter("block > 0").selectExpr("block", "length as longest"))
+    needs = queries.groupBy("query_block").agg(F.min("least_length").alias("least_length"))
+    later_blocks = F.sequence(F.lit(1), F.lit(max(longest.count(), 1)).cast("long"))
+    pairs = never_broadcast(needs.withColumn("block", F.explode(later_blocks))).join(longest, "block")
+    return materialize(pairs.filter("longest >= least_length").select("query_block", "block", "longest"))
+
+
 def _measured(rows: DataFrame, kind: str) -> DataFrame:
     squares = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
