@@ -9,19 +9,24 @@ from hirelake.operators.extraction import extract
 from hirelake.operators.keyed import join_on, per_key, union_all
 from hirelake.operators.listings import blanks_to_null, first_sightings, listing_keys
 from hirelake.operators.postings import content_tag, has_bad_date
-from hirelake.operators.skew import balanced_join
+from hirelake.operators.skew import balanced_join, hot_keys
 from hirelake.schemas import KEY, LISTING, SIGHTING_ORDER
 from hirelake.sources.scratch import materialize
 
 
 def match_stored(sightings: DataFrame, store: DataFrame) -> DataFrame:
     """Each listing beside every stored posting with its key (``both``), or alone (``left_only``)."""
-    listings = materialize(first_sightings(sightings).select(*LISTING))
+    listings = first_sightings(sightings).select(*LISTING)
     postings = blanks_to_null(store).select(*KEY, "posting_id", F.col("link").alias("stored_link"))
-    matched = balanced_join(postings, listings, KEY, nulls_match=True)
-    unmatched = join_on(listings, listing_keys(store).distinct(), KEY, "left_anti")
+    if hot := hot_keys(postings, KEY):
+        # A salted join cannot tell which listings have no match, so those are found apart.
+        listings = materialize(listings)
+        unmatched = join_on(listings, listing_keys(store).distinct(), KEY, "left_anti")
+        matches = union_all(balanced_join(postings, listings, KEY, nulls_match=True, hot=hot), unmatched)
+    else:
+        matches = join_on(listings, postings, KEY, "left")
     state = F.when(F.isnull("posting_id"), "left_only").otherwise("both")
-    return union_all(matched, unmatched).select(*LISTING, state.alias("match_state"), "posting_id", "stored_link")
+    return matches.select(*LISTING, state.alias("match_state"), "posting_id", "stored_link")
 
 
 def stored_per_listing(listings: DataFrame, store: DataFrame) -> DataFrame:

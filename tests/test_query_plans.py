@@ -38,6 +38,10 @@ def test_pages_are_parsed_once_and_not_shuffled(plan, name):
     assert not any("html" in exchange for exchange in nodes(text, "Exchange"))
 
 
+def test_marking_is_one_join_where_no_key_is_hot(spark, awkward_dir):
+    assert len(nodes(plan_of(find_queries()["mark_collected"](spark, awkward_dir)), r"\w+Join")) == 1
+
+
 def test_attaching_pages_shuffles_them_once(spark, sample_data):
     text = plan_of(find_queries()["attach_page_html"](spark, str(sample_data / "sf0.1")))
     assert sum("url" in exchange for exchange in nodes(text, "Exchange")) == 1
