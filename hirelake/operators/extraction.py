@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
+from hirelake import settings
 from hirelake.operators import markup
 from hirelake.operators.markup import Page, element_path
 from hirelake.operators.skew import spread
@@ -28,6 +30,9 @@ from hirelake.schemas import INT, TEXT, schema
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# As Python objects, pages and the values read from them take several times the bytes of their HTML.
+_CHUNK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Reader:
@@ -119,19 +124,32 @@ def every(path: str, value: Reader) -> Reader:
 def extract(pages: DataFrame, html_column: str, *, keep_html: bool = False, **values: Reader) -> DataFrame:
     """Replace ``html_column`` by one column per reader. A null page gives nulls.
 
-    Spark cannot prune columns through Python, so select the ones to keep beforehand.
+    Spark cannot prune columns through Python, so select the ones to keep beforehand. A task reads about
+    a megabyte of whole pages at a time, so its memory does not follow the size of its partition.
     """
+    settings.limit_python_batches(pages.sparkSession)
     kept = pages if keep_html else pages.drop(html_column)
     kept_names = kept.columns
     whole = record(**values)
     arrow_type = to_arrow_type(whole.data_type)
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Copies of a page within a batch are read once.
-            sources = batch[html_column].dictionary_encode("encode")
+        for chunk in _chunks(batches, html_column):
+            # Copies of a page within a chunk are read once.
+            sources = chunk[html_column].dictionary_encode("encode")
             found = [whole.read(Page(source or ""), 0) for source in sources.dictionary.to_pylist()]
-            columns = batch.select(kept_names).columns + pa.array(found, arrow_type).take(sources.indices).flatten()
+            columns = chunk.select(kept_names).columns + pa.array(found, arrow_type).take(sources.indices).flatten()
             yield pa.record_batch(columns, names=[*kept_names, *values])
 
     return spread(pages).mapInArrow(read_pages, schema(kept.schema, whole.data_type))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], html_column: str) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in slices whose HTML exceeds the chunk size by one page at most."""
+    for batch in batches:
+        start = held = 0
+        for stop, size in enumerate(pc.binary_length(batch[html_column]).to_pylist(), 1):
+            held += size or 0
+            if held >= _CHUNK_BYTES or stop == batch.num_rows:
+                yield batch[start:stop]
+                start, held = stop, 0

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.hirelake.hotKeyRows"
 BROADCAST_BYTES = "spark.hirelake.broadcastBytes"
+PYTHON_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -29,6 +30,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Send Python tasks 4 MiB at a time instead of Spark's 64, unless the session has set a size itself.
+
+    Spark reads the size only when a plan runs, so it stays set for the session.
+    """
+    if spark.conf.get(PYTHON_BATCH_BYTES, None) is None:
+        spark.conf.set(PYTHON_BATCH_BYTES, str(4 << 20))
+
+
 @contextmanager
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``values`` that the session has not set itself."""
