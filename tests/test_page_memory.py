@@ -15,6 +15,7 @@ from tests.support import Stopped, session_settings, table, values
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGE_QUERIES = [
     "first_run_from_empty",
+    "ingest_listings",
 ]
 
 
