@@ -16,6 +16,7 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGE_QUERIES = [
     "first_run_from_empty",
     "ingest_listings",
+    "bullets_with_headings",
 ]
 
 
