@@ -15,7 +15,7 @@ from hirelake.plans.publish import publish_workspace
 from hirelake.plans.workspace import MERGED_ORDER, Workspace
 from hirelake.schemas import KEY, RAW_POSTINGS
 from hirelake.sources import publishing
-from hirelake.sources.folders import read_detail_captures
+from hirelake.sources.folders import many_small_files, read_detail_captures
 from hirelake.sources.scratch import intermediate_tables, materialize
 from hirelake.sources.state import StateTable
 
@@ -28,7 +28,8 @@ def collect_pages(workspace: Workspace, captures: DataFrame, destination: str) -
 
 def load_detail_captures(workspace: Workspace, folder: str) -> None:
     """Turn a folder of saved detail pages and its index into the page table, which is far cheaper to scan."""
-    workspace.detail_pages.replace(read_detail_captures(workspace.spark, folder))
+    with many_small_files(workspace.spark):
+        workspace.detail_pages.replace(read_detail_captures(workspace.spark, folder))
 
 
 @intermediate_tables()

@@ -13,7 +13,7 @@ from hirelake.plans.run_files import save_runs
 from hirelake.plans.workspace import MERGED_ORDER, Workspace, as_merged, source_name
 from hirelake.schemas import KEY, SIGHTINGS
 from hirelake.sources import publishing
-from hirelake.sources.folders import read_page_captures
+from hirelake.sources.folders import many_small_files, read_page_captures
 from hirelake.sources.inputs import conform
 from hirelake.sources.listing_csv import parse_run_files
 from hirelake.sources.scratch import intermediate_tables, materialize
@@ -87,4 +87,5 @@ def validate_sightings(workspace: Workspace, sightings: DataFrame, *, strict: bo
 
 def load_captures(workspace: Workspace, folder: str) -> None:
     """Turn a folder of saved results pages into the page table, which is far cheaper to scan."""
-    workspace.result_pages.replace(read_page_captures(workspace.spark, folder).hint("rebalance"))
+    with many_small_files(workspace.spark):
+        workspace.result_pages.replace(read_page_captures(workspace.spark, folder).hint("rebalance"))

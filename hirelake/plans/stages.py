@@ -2,10 +2,12 @@
 
 from collections.abc import Collection
 
+from hirelake.concurrency import run_together
 from hirelake.plans.collect import collect_pages, load_detail_captures
 from hirelake.plans.ingest import ingest_pages, load_captures
 from hirelake.plans.parse import parse_store
 from hirelake.plans.workspace import Workspace
+from hirelake.sources.folders import many_small_files
 from hirelake.sources.inputs import read_input
 
 STAGES = ("ingest", "collect", "parse")
@@ -38,9 +40,17 @@ def run_stages(
 def run_saved_pages(
     workspace: Workspace, results_folder: str, details_folder: str, destination: str, *, strict: bool = False
 ) -> None:
-    """Load folders of saved results and detail pages into the page tables, and run all stages on those."""
-    load_captures(workspace, results_folder)
-    load_detail_captures(workspace, details_folder)
-    ingest_pages(workspace, workspace.result_pages.read().drop("file_name"), destination, strict=strict)
+    """Load folders of saved results and detail pages into the page tables, and run all stages on those.
+
+    Stage one needs no detail page, so it uses the cores that would idle while their folder is listed.
+    """
+
+    def load_and_ingest() -> None:
+        load_captures(workspace, results_folder)
+        ingest_pages(workspace, workspace.result_pages.read().drop("file_name"), destination, strict=strict)
+
+    # One block around both loads keeps the first that ends from taking the settings away from the other.
+    with many_small_files(workspace.spark):
+        run_together(workspace.spark, load_and_ingest, lambda: load_detail_captures(workspace, details_folder))
     collect_pages(workspace, workspace.detail_pages.read().drop("file_name"), destination)
     parse_store(workspace, destination, workspace.collected_postings(), strict=strict)

@@ -1,14 +1,28 @@
 """Folders of files that crawlers leave behind, as tables with one whole file per row."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake import settings
 from hirelake.functions.names import base_name
 from hirelake.operators.skew import balanced_join
 from hirelake.schemas import TEXT, TIME, schema
 from hirelake.sources.files import child
 
 _CAPTURE_NAME = r"\Arun(-?[0-9]+)_page(-?[0-9]+)\.html\z"
+_SMALL_FILES = {
+    # Spark counts 4 MiB for opening a file, which gives a task 32 pages however small they are.
+    "spark.sql.files.openCostInBytes": str(64 << 10),
+    # Asking where each file's blocks lie slows down the listing, and a task's many files lie everywhere.
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which scans give a task up to some 2,000 files. It must hold both the read and the action."""
+    return settings.defaults(spark, _SMALL_FILES)
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

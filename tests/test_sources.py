@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.plans.collect import load_detail_captures
+from hirelake.plans.ingest import load_captures
+from hirelake.plans.workspace import Workspace
 from hirelake.schemas import LISTING, LONG, schema
 from hirelake.sources import files, publishing
 from hirelake.sources.folders import read_page_captures, read_text_files
@@ -115,6 +118,25 @@ def test_captures_are_loaded_byte_for_byte(spark, tmp_path):
     assert values(read_page_captures(spark, str(tmp_path)), "run_id", "page_no", "html") == [(12, 3, page)]
 
 
+@pytest.mark.parametrize(("load", "name"), [(load_captures, "result_pages"), (load_detail_captures, "detail_pages")])
+def test_many_small_captures_are_loaded_by_few_tasks(spark, tmp_path, load, name):
+    pages = {f"run{n}_page0.html": f"<p>{n}</p>" for n in range(4000)}
+    for file_name, page in pages.items():
+        (tmp_path / file_name).write_text(page)
+    table(spark, "url string, file_name string", zip(pages, pages)).write.parquet(str(tmp_path / "index.parquet"))
+    workspace, context, tracker = Workspace.temporary(spark), spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        load(workspace, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert values(getattr(workspace, name).read(), "file_name", "html") == sorted(pages.items())
+    stages = [stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
+    assert max(tasks) <= max(16, 2 * context.defaultParallelism)
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_conform_fills_casts_and_drops(spark):
     rows = conform(table(spark, "extra int, page_no string, run_id int", [(1, "2", 3)]), schemas.RESULT_PAGES)
     assert rows.schema == schemas.RESULT_PAGES and values(rows, *rows.columns) == [(3, 2, None)]
