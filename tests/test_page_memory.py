@@ -19,6 +19,7 @@ PAGE_QUERIES = [
     "bullets_with_headings",
     "pending_from_pages",
     "extract_listing_cards",
+    "stream_all_stages",
 ]
 
 
