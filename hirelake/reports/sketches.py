@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake import settings
 from hirelake.functions.dates import week_start
 from hirelake.functions.text import fingerprint
 from hirelake.operators.keyed import union_all
 from hirelake.operators.listings import blanks_to_null
-from hirelake.operators.skew import balanced_join, spread
+from hirelake.operators.skew import balanced_join
 from hirelake.schemas import KEY
 from hirelake.sources.scratch import materialize
 
@@ -15,6 +16,10 @@ from hirelake.sources.scratch import materialize
 _HLL_BITS = 13
 # Two searches that overlap by 0.3 agree in one of these bands with a probability of 99.9%.
 _BANDS, _HASHES_PER_BAND = 256, 3
+# A bucket of more searches than this is a crowd.
+_CROWD_SIZE = 16
+# Popular listings put a search into more crowds than this only if they are some 40% of its listings.
+_CHANCE_CROWDS = 16
 
 
 def _hashed_sightings(sightings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def overlapping_searches(
     smallest = members.withColumn("rank", rank).filter(F.col("rank") <= sketch_size)
     sketches = materialize(smallest.groupBy("search_name").agg(F.collect_list("key").alias("keys")))
 
-    pairs = candidate_pairs(members)
+    pairs = candidate_pairs(members, sketches.select("search_name", F.explode("keys").alias("key")), min_overlap)
     for end in ("a", "b"):
         keys = sketches.toDF(f"search_{end}", f"keys_{end}")
         pairs = balanced_join(materialize(pairs), keys, [f"search_{end}"])
@@ -69,14 +74,52 @@ def overlapping_searches(
     return estimates.filter(F.col("overlap_estimate") >= min_overlap)
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
+def candidate_pairs(members: DataFrame, sketched: DataFrame | None = None, min_overlap: float = 0.0) -> DataFrame:
     """``(search_a, search_b)``: the searches of ``(search_name, key)`` rows that agree in a band of MinHash values.
 
-    The chance of that falls with the cube of their overlap, so a few popular listings in common pair
-    up hardly any searches. A crowded bucket is split over tasks.
+    The chance of that falls with the cube of their overlap, yet a listing that every search shows still
+    gathers a fixed share of them in crowded buckets. Two searches that meet there by chance are paired only
+    if they share one of their rarer keys. That loses no pair that has ``min_overlap`` of each one's
+    ``sketched`` rows, by default all ``members``, in common. A bucket that stays crowded is split over tasks.
     """
-    banded = spread(members).withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    buckets = materialize(_shared_buckets(materialize(_band_buckets(members))))
+    strays, sketched = buckets.filter("by_chance"), members if sketched is None else sketched
+    their_keys = materialize(sketched.join(strays, "search_name", "left_semi"))
+    by_key = strays.join(_rarer_keys(their_keys, min_overlap), "search_name")
+    by_key = materialize(by_key.select("search_name", F.xxhash64("bucket", "key").alias("bucket")))
+
+    ones = buckets.filter("not by_chance").drop("by_chance").union(by_key).toDF("one", "bucket")
+    others = buckets.drop("by_chance").union(by_key).toDF("other", "bucket")
+    ends = F.least("one", "other").alias("search_a"), F.greatest("one", "other").alias("search_b")
+    return balanced_join(ones, others, ["bucket"]).filter("one != other").select(*ends).distinct()
+
+
+def _band_buckets(members: DataFrame) -> DataFrame:
+    """``(search_name, bucket)``, one row per band.
+
+    Each task shuffles all bands of every search that it sees. Ranges keep a search's keys together, so
+    that this happens about once per search, and still share out a very large one.
+    """
+    tasks = settings.shuffle_partitions(members.sparkSession)
+    together = members.repartitionByRange(tasks, "search_name", "key").sortWithinPartitions("search_name")
+    banded = together.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
     least = [F.min(F.xxhash64("band", F.lit(index), "key")) for index in range(_HASHES_PER_BAND)]
-    buckets = materialize(banded.groupBy("search_name", "band").agg(F.xxhash64(*least).alias("bucket")).drop("band"))
-    pairs = balanced_join(buckets.toDF("search_a", "bucket"), buckets.toDF("search_b", "bucket"), ["bucket"])
-    return pairs.filter("search_a < search_b").drop("bucket").distinct()
+    return banded.groupBy("search_name", "band").agg(F.xxhash64(*least).alias("bucket")).drop("band")
+
+
+def _shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets with several searches. ``by_chance`` marks those in a crowd whose search is in few crowds."""
+    shared = balanced_join(buckets, buckets.groupBy("bucket").count().filter("count > 1"), ["bucket"])
+    is_crowd = F.col("count") > _CROWD_SIZE
+    crowds = F.count_if(is_crowd).over(Window.partitionBy("search_name"))
+    return shared.select("search_name", "bucket", (is_crowd & (crowds <= _CHANCE_CROWDS)).alias("by_chance"))
+
+
+def _rarer_keys(members: DataFrame, min_overlap: float) -> DataFrame:
+    """``members`` without each search's commonest keys, as many as stay below a share of ``min_overlap``.
+
+    All searches order their keys alike, so two with that share in common both keep the rarest common key.
+    """
+    counted = balanced_join(members, members.groupBy("key").count(), ["key"])
+    share = F.cume_dist().over(Window.partitionBy("search_name").orderBy(F.desc("count"), "key"))
+    return counted.withColumn("share", share).filter(F.col("share") >= min_overlap).select("search_name", "key")

@@ -3,6 +3,9 @@
 import random
 from datetime import timedelta
 from itertools import combinations
+from unittest.mock import patch
+
+from pyspark.sql import functions as F
 
 from hirelake.queries import collection, history
 from hirelake.reports.sketches import candidate_pairs, overlapping_searches
@@ -65,6 +68,35 @@ def test_popular_listings_pair_up_few_searches(spark):
     assert candidate_pairs(table(spark, "search_name string, key long", members)).count() < 0.02 * 2000 * 1999 / 2
 
 
+def test_a_listing_that_every_search_shows_pairs_up_few(spark):
+    keys = F.when(F.col("id") % 6 == 0, -1).otherwise(F.col("id"))
+    members = spark.range(6 * 10_000).select(F.expr("string(id div 6)").alias("search_name"), keys.alias("key"))
+    assert candidate_pairs(members, min_overlap=0.25).count() < 2000
+
+
+def test_thinning_crowded_buckets_loses_no_overlap(spark):
+    rng = random.Random(0)
+    sets = [{-1, *rng.sample(range(900), rng.choice([0, 1, 2, 2, 2, 3, 3, 4]))} for _ in range(600)]
+    rows = [{"run_id": n, "job_title": str(key)} for n, keys in enumerate(sets) for key in keys]
+    tables = table(spark, "listing_runs", rows), table(spark, "crawl_runs", [(n, f"s{n}") for n in range(len(sets))])
+    with patch("hirelake.reports.sketches._CROWD_SIZE", len(sets)):
+        unthinned = values(overlapping_searches(*tables), "search_a", "search_b", "overlap_estimate")
+    assert unthinned and values(overlapping_searches(*tables), "search_a", "search_b", "overlap_estimate") == unthinned
+
+
+def test_the_bands_of_a_search_are_not_shuffled_by_every_task(spark):
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled_bytes():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    members = spark.range(0, 200 * 64, 1, 64).selectExpr("string(id % 200) as search_name", "id as key")
+    before = shuffled_bytes()
+    candidate_pairs(members).count()
+    assert shuffled_bytes() - before < 200 * 256 * 200
+
+
 def test_fetch_time_quantiles(spark, data_dir):
     attempts = [row for row in distinct(read_rows(data_dir, "fetch_attempts")) if row["duration_ms"] is not None]
     groups = grouped(attempts, lambda row: (row["started_at"].date(), bool(row["ok"])))
