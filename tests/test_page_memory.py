@@ -20,6 +20,7 @@ PAGE_QUERIES = [
     "pending_from_pages",
     "extract_listing_cards",
     "stream_all_stages",
+    "audit_published_tables",
 ]
 
 
