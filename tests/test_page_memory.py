@@ -21,6 +21,7 @@ PAGE_QUERIES = [
     "extract_listing_cards",
     "stream_all_stages",
     "audit_published_tables",
+    "stream_parse_postings",
 ]
 
 
