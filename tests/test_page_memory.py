@@ -22,6 +22,7 @@ PAGE_QUERIES = [
     "stream_all_stages",
     "audit_published_tables",
     "stream_parse_postings",
+    "stream_ingest_pages",
 ]
 
 
