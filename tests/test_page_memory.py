@@ -23,6 +23,7 @@ PAGE_QUERIES = [
     "audit_published_tables",
     "stream_parse_postings",
     "stream_ingest_pages",
+    "relearn_description_path",
 ]
 
 
