@@ -24,6 +24,7 @@ PAGE_QUERIES = [
     "stream_parse_postings",
     "stream_ingest_pages",
     "relearn_description_path",
+    "layout_drift",
 ]
 
 
