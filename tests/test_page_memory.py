@@ -25,6 +25,7 @@ PAGE_QUERIES = [
     "stream_ingest_pages",
     "relearn_description_path",
     "layout_drift",
+    "append_listing_runs",
 ]
 
 
