@@ -26,6 +26,8 @@ PAGE_QUERIES = [
     "relearn_description_path",
     "layout_drift",
     "append_listing_runs",
+    "run_all_stages",
+    "run_all_stages",
 ]
 
 
